@@ -1,0 +1 @@
+SELECT id, cat, subcat, maintenance FROM erp_px_cat_g1v2
