@@ -1,14 +1,14 @@
 """Equi-joins that broadcast a side only after checking its size, and otherwise split the hot keys."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from starloom.scratch import checkpoint, observed
+from starloom.scratch import checkpoint, counted, observed
 
 # Columns to join on: names that both sides share, or left names mapped to right names.
 JoinKeys = str | Sequence[str] | Mapping[str, str]
@@ -18,6 +18,7 @@ _DECOMPRESSION = 10
 _SAMPLE_RATE = 0.01
 # Hot keys are cut finer than the shuffle, so that pieces hashed to the same task even out.
 _PIECES_PER_TASK = 8
+_MIN_PIECE_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -81,12 +82,10 @@ def lookup(
     keys = {left: f"_key{place}" for place, left in enumerate(pairs)}
     right = table.rows.withColumnsRenamed({pairs[left]: alias for left, alias in keys.items()})
     if table.small:
-        return rows.join(F.broadcast(right), equal(keys, nulls_match), how).drop(*keys.values())
-    if not nulls_match:
-        right = right.dropna(subset=list(keys.values()))
-    if how in ("semi", "anti"):
-        right = right.select(*keys.values()).distinct()
-    return _split_join(rows, right, keys, how, nulls_match, rows if skew_like is None else skew_like)
+        joined = rows.join(F.broadcast(right), equal(keys, nulls_match), how)
+    else:
+        joined = _split_join(rows, right, keys, how, nulls_match, rows if skew_like is None else skew_like)
+    return joined.drop(*keys.values())
 
 
 def key_pairs(on: JoinKeys) -> dict[str, str]:
@@ -111,8 +110,8 @@ def hot_keys(keys: DataFrame) -> DataFrame:
     """
     pieces = _PIECES_PER_TASK * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = keys.sample(_SAMPLE_RATE, seed=0).groupBy(*keys.columns).agg(F.count("*").alias("_rows"))
-    share = F.try_divide("_rows", counts.agg(F.sum("_rows")).scalar())
-    return counts.select(*keys.columns, F.ceil(share * pieces).alias("pieces")).where("pieces > 1")
+    per_piece = counts.selectExpr(f"greatest(sum(_rows) / {pieces}, {_MIN_PIECE_ROWS * _SAMPLE_RATE})").scalar()
+    return counts.select(*keys.columns, F.ceil(F.col("_rows") / per_piece).alias("pieces")).where("pieces > 1")
 
 
 def _split_join(
@@ -125,14 +124,22 @@ def _split_join(
     it repeats when a lost task is run again.
     """
     names = [f"_hot{place}" for place in range(len(keys))]
-    heights = hot_keys(skew_like.select(*keys).toDF(*names)).withColumnRenamed("pieces", "_height")
-    widths = hot_keys(right.select(*keys.values()).toDF(*names)).withColumnRenamed("pieces", "_width")
-    grids = heights.unionByName(widths, allowMissingColumns=True).groupBy(*names)
-    grids = checkpoint(grids.agg(F.max("_height").alias("_height"), F.max("_width").alias("_width")))
-
-    def with_grid(side: DataFrame, side_keys) -> DataFrame:
-        matched = side.join(F.broadcast(grids), equal(dict(zip(side_keys, names))), "left")
-        return matched.drop(*names).fillna(1, ["_height", "_width"])
+    grids = hot_keys(skew_like.select(*keys).toDF(*names)).selectExpr(*names, "pieces AS _height", "1L AS _width")
+    if not nulls_match:
+        right = right.dropna(subset=list(keys.values()))
+    if how in ("semi", "anti"):
+        right = right.select(*keys.values()).distinct()
+    else:
+        widths = hot_keys(right.select(*keys.values()).toDF(*names)).selectExpr(*names, "1L", "pieces")
+        grids = grids.union(widths).groupBy(*names).max("_height", "_width").toDF(*grids.columns)
+    grids, count = counted(grids)
+    if not count:
+        return left.join(right.hint("merge"), equal(keys, nulls_match), how)
+
+    def with_grid(side: DataFrame, side_keys: Iterable[str]) -> DataFrame:
+        return side.join(F.broadcast(grids), equal(dict(zip(side_keys, names))), "left").selectExpr(
+            f"* EXCEPT ({', '.join(grids.columns)})", "coalesce(_height, 1) AS _height", "coalesce(_width, 1) AS _width"
+        )
 
     left = with_grid(left, keys).selectExpr(
         "*", "spark_partition_id() % _height AS _row", "explode(sequence(0, _width - 1)) AS _column"
@@ -147,4 +154,4 @@ def _split_join(
     if how == "left":
         # A key with several columns exists on the right, so a miss in one of them is not a miss.
         joined = joined.where("_right_row IS NOT NULL OR _width = 1")
-    return joined.drop("_height", "_width", *keys.values(), *cell, *cell.values())
+    return joined.drop("_height", "_width", *cell, *cell.values())

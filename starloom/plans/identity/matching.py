@@ -23,9 +23,15 @@ from starloom.sources.extract import Extract, read_extract
 
 log = logging.getLogger(__name__)
 
+# Serial numbers are dense, so a slip in the letters says far more than a digit that differs.
+_NUMBER_LEVEL = """CASE WHEN number = crm.number THEN 4
+                        WHEN edits = 0 THEN 3
+                        WHEN edits IS NULL THEN 0
+                        WHEN regexp_replace(number, '[^0-9]', '') = regexp_replace(crm.number, '[^0-9]', '') THEN 2
+                        ELSE 1 END"""
 # Each comparison's number of levels, and the SQL that gives a pair's level.
 COMPARISONS = {
-    "number_level": (4, "CASE WHEN number = crm.number THEN 3 WHEN edits = 0 THEN 2 WHEN edits = 1 THEN 1 ELSE 0 END"),
+    "number_level": (5, _NUMBER_LEVEL),
     "name_level": (3, "int(erp.name = crm.name) + int(levenshtein(erp.name, crm.name, 2) >= 0)"),
     "birthdate_level": (2, "int(erp.birthdate = crm.birthdate)"),
     "country_level": (2, "int(erp.country = crm.country)"),

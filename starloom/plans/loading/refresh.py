@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.loading.gate import Audit, replace_star
+from starloom.plans.loading.relational import replace_database_star
 from starloom.plans.star.facts import build_star, stored_star
 from starloom.scratch import Scratch
+from starloom.sinks.database import Database
 from starloom.sinks.warehouse import Warehouse
 from starloom.sources.csv_folder import read_csv_extract
 
@@ -28,6 +30,13 @@ def refresh_star(spark: SparkSession, source_folder: str, target: str, as_of: da
         return replace_star(Warehouse(spark, target), build_star(extract, as_of))
 
 
+def refresh_database(database: Database, source_folder: str, as_of: date) -> list[Audit]:
+    """Like ``refresh_star``, with the star in a relational database."""
+    with Scratch(database.spark) as scratch:
+        extract = read_csv_extract(database.spark, source_folder, scratch)
+        return replace_database_star(database, build_star(extract, as_of))
+
+
 def stored_sales(spark: SparkSession, target: str) -> DataFrame:
     """Every stored fact row, with who bought and what was bought."""
     star = stored_star(Warehouse(spark, target))

@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 # Session settings that start with this are JDBC options: ``url``, ``user``, ``password`` and so on.
 SETTINGS_PREFIX = "spark.starloom.jdbc."
 
+_INDEXED = {table: [key] for table, key in SURROGATE_KEYS.items()} | {FACT_SALES: ["product_key", "customer_key"]}
+
 
 def create_star_tables(database: Database) -> None:
     """Create those of the three tables that don't exist, with their keys."""
@@ -31,7 +33,7 @@ def reload_tables(database: Database, star: Star, audits: list[Audit]) -> None:
     for table in reversed(STAR_TABLES):
         database.empty(table)
     for rows, audit in zip(star, audits):
-        database.fill(audit.table, rows, audit.offered_rows)
+        database.fill(audit.table, rows, audit.offered_rows, _INDEXED[audit.table])
 
 
 def replace_database_star(database: Database, star: Star) -> list[Audit]:
@@ -45,8 +47,7 @@ def replace_database_star(database: Database, star: Star) -> list[Audit]:
 
 def read_database_star(database: Database) -> Star:
     """The three tables as the database holds them."""
-    dimensions = [database.read(table, [key]) for table, key in SURROGATE_KEYS.items()]
-    return Star(*dimensions, database.read(FACT_SALES, list(SURROGATE_KEYS.values())))
+    return Star(*[database.read(table, _INDEXED[table]) for table in STAR_TABLES])
 
 
 def configured_database(spark: SparkSession) -> Database | None:
