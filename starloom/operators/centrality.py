@@ -1,6 +1,6 @@
 """Weighted PageRank over the graph in which items are linked by the baskets they share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.baskets import Baskets
@@ -10,6 +10,8 @@ from starloom.scratch import checkpoint, counted, observed
 # About how many links of one item are kept in one row, so that a best seller's links span many tasks.
 _LINKS_PER_PIECE = 2048
 _CHECKPOINT_EVERY = 5
+# What travels with an item's score, so that no iteration has to look it up.
+_CONSTANTS = ("giants", "strength", "pieces")
 
 
 def item_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -20,43 +22,46 @@ def item_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
     """
     links = _links(baskets)
     nodes, count = counted(_nodes(baskets, links))
+    even_share = 1 / max(count, 1)
+    constants = nodes.select("id", *_CONSTANTS)
+    aggregates = [F.expr(f"max({name}) AS {name}") for name in _CONSTANTS]
+    aggregates.append(((1 - damping) * even_share + damping * F.sum("received")).alias("score"))
+
     outgoing = _outgoing(links, nodes).persist()
-    constants = ("giants", "strength", "pieces")
-    pools = {
-        f"giant_{bit}": f"coalesce(sum(getbit(giants, {bit}) * score / strength), 0D)"
-        for bit in range(len(baskets.giant_sizes))
-    }
     try:
+        # Once the cache is filled, the planner knows how it is partitioned.
         outgoing.count()
-        scores = nodes.selectExpr("id", *constants, f"1 / {max(count, 1)}D AS score")
+        scores, from_giants = constants.withColumn("score", F.lit(even_share)), constants.withColumn("received", F.lit(0.0))
         for iteration in range(1, iterations + 1):
-            from_giants = ["0D"]
-            if pools:
-                scores, pooled = observed(scores, **pools)
-                scores = checkpoint(scores)
-                from_giants += [f"getbit(giants, {bit}) * {pooled.get[name]!r}D" for bit, name in enumerate(pools)]
+            if baskets.giant_sizes:
+                scores, received = _pooled(scores, len(baskets.giant_sizes))
+                from_giants = constants.withColumn("received", received)
             elif iteration % _CHECKPOINT_EVERY == 0:
                 scores = checkpoint(scores)
-            offers = scores.selectExpr("id", "score / strength AS offer", "explode(sequence(0, pieces - 1)) AS piece")
-            over_links = (
-                outgoing.join(offers.hint("shuffle_hash"), ["id", "piece"])
-                .selectExpr("offer", "inline(links)")
-                .selectExpr("target AS id", "weight * offer AS received")
-            )
-            scores = (
-                nodes.selectExpr("id", *constants, f"{' + '.join(from_giants)} AS received")
-                .unionByName(over_links, allowMissingColumns=True)
-                .groupBy("id")
-                .agg(
-                    *[F.expr(f"max({name}) AS {name}") for name in constants],
-                    F.expr(f"(1 - {damping}D) / {max(count, 1)} + {damping}D * sum(received) AS score"),
-                )
-            )
+            scores = from_giants.union(_over_links(outgoing, scores)).groupBy("id").agg(*aggregates)
         return checkpoint(nodes.join(scores.select("id", "score"), "id").select("item", "neighbours", "score"))
     finally:
         outgoing.unpersist()
 
 
+def _over_links(outgoing: DataFrame, scores: DataFrame) -> DataFrame:
+    """What each link delivers to its target."""
+    offers = scores.selectExpr("id", "score / strength AS offer", "explode(sequence(0, pieces - 1)) AS piece")
+    return (
+        outgoing.join(offers.hint("shuffle_hash"), ["id", "piece"])
+        .selectExpr("offer", "inline(links)")
+        .selectExpr("target AS id", *[f"NULL AS {name}" for name in _CONSTANTS], "weight * offer AS received")
+    )
+
+
+def _pooled(scores: DataFrame, giants: int) -> tuple[DataFrame, Column]:
+    """Checkpoint the scores, and find on the way what an item receives from the giants in its mask."""
+    pools = {f"giant_{bit}": f"coalesce(sum(getbit(giants, {bit}) * score / strength), 0D)" for bit in range(giants)}
+    scores, seen = observed(scores, **pools)
+    scores, totals = checkpoint(scores), seen.get
+    return scores, F.expr(" + ".join(f"getbit(giants, {bit}) * {totals[name]!r}D" for bit, name in enumerate(pools)))
+
+
 def _links(baskets: Baskets) -> DataFrame:
     """Both directions of each link outside the giants; ``apart`` says that no giant links the two as well."""
     pairs = (

@@ -7,11 +7,25 @@ that agree on most of their characters ever meet.
 
 from collections.abc import Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, sized
+
+
+class Pattern(NamedTuple):
+    """One way for edits to fall: the spoiled segments, how far the text between them moves, and the growth."""
+
+    first: int
+    last: int
+    shift: int
+    growth: int
+
+
+# Up to this many texts in a block, comparing them directly is less work than making their signatures.
+SMALL_BLOCK = 32
 
 
 def similar_texts(
@@ -25,20 +39,23 @@ def similar_texts(
     """
     if max_edits not in (1, 2):
         raise ValueError("max_edits must be 1 or 2")
+    one_table = right is None
+    right = left if one_table else right
+    large_blocks = sized(right.groupBy(*block).count().where(f"count > {SMALL_BLOCK}")) if block else None
 
-    def texts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*block, F.col(text).alias(name)).dropna().distinct()
+    def signed(rows: DataFrame, name: str, patterns: list[Pattern]) -> DataFrame:
+        texts = rows.select(*block, F.col(text).alias(name)).dropna().distinct()
+        crowded = "true"
+        if large_blocks:
+            texts, crowded = lookup(texts, large_blocks, block, skew_like=rows), "count IS NOT NULL"
+        return _with_signatures(texts, name, patterns, segments, crowded).select(*block, name, "signature")
 
     # Within one table it is enough for the longer text to find the shorter.
-    growths = range(0 if right is None else -max_edits, max_edits + 1)
-    probes = [pattern for pattern in _patterns(segments, max_edits) if pattern[3] in growths]
-    unchanged = [pattern for pattern in probes if pattern[2:] == (0, 0)]
-    index = _signatures(texts(left if right is None else right, "text_b"), "text_b", block, unchanged, segments)
-    candidates = lookup(
-        _signatures(texts(left, "text_a"), "text_a", block, probes, segments), index, ["signature", *block], "inner"
-    )
-    if right is None:
-        candidates = candidates.where("length(text_a) > length(text_b) OR text_a <= text_b")
+    probes = [pattern for pattern in _patterns(segments, max_edits) if pattern.growth >= 0 or not one_table]
+    index = signed(right, "text_b", [pattern for pattern in probes if pattern.shift == pattern.growth == 0])
+    candidates = lookup(signed(left, "text_a", probes), index, ["signature", *block], "inner")
+    if one_table:
+        candidates = candidates.where("length(text_a) > length(text_b) OR (length(text_a) = length(text_b) AND text_a <= text_b)")
     return (
         candidates.selectExpr(*block, "text_a", "text_b", f"levenshtein(text_a, text_b, {max_edits}) AS distance")
         .where(f"distance BETWEEN 0 AND {max_edits}")
@@ -46,14 +63,13 @@ def similar_texts(
     )
 
 
-def _patterns(segments: int, max_edits: int) -> list[tuple[int, int, int, int]]:
-    """The ways edits can fall: the first and last spoiled segment, the shift between them, and the growth."""
+def _patterns(segments: int, max_edits: int) -> list[Pattern]:
     steps = (-1, 0, 1)
     if max_edits == 1:
-        return [(only, only, 0, growth) for only in range(segments) for growth in steps]
+        return [Pattern(only, only, 0, growth) for only in range(segments) for growth in steps]
     return sorted(
         {
-            (first, last, shift if last > first + 1 else 0, shift + step)
+            Pattern(first, last, shift if last > first + 1 else 0, shift + step)
             for first, last in combinations(range(segments), 2)
             for shift in steps
             for step in steps
@@ -61,18 +77,21 @@ def _patterns(segments: int, max_edits: int) -> list[tuple[int, int, int, int]]:
     )
 
 
-def _signatures(texts: DataFrame, text: str, block: Sequence[str], patterns: list[tuple], segments: int) -> DataFrame:
-    """For each pattern, a hash of what the text would share with an original that was edited that way."""
+def _with_signatures(texts: DataFrame, text: str, patterns: list[Pattern], segments: int, crowded: str) -> DataFrame:
+    """For each pattern, a hash of what the text would share with an original that was edited that way.
+
+    Where the SQL condition ``crowded`` is false, there is a single signature that all texts share.
+    """
 
     def cut(segment: str) -> str:
         return f"int(({segment}) * size DIV {segments})"
 
-    listed = ", ".join(f"struct{pattern}" for pattern in patterns)
+    listed = ", ".join(f"struct{tuple(pattern)}" for pattern in patterns)
     before = f"left({text}, {cut('first')})"
     between = f"substr({text}, {cut('first + 1')} + shift + 1, {cut('last')} - {cut('first + 1')})"
     after = f"right({text}, size - {cut('last + 1')})"
     return (
-        texts.selectExpr("*", f"length({text}) AS length", f"inline(array({listed})) AS (first, last, shift, growth)")
-        .selectExpr("*", "length - growth AS size")
-        .selectExpr(*block, text, f"xxhash64(size, first, last, {before}, {between}, {after}) AS signature")
+        texts.selectExpr("*", f"inline_outer(IF({crowded}, array({listed}), NULL)) AS ({', '.join(Pattern._fields)})")
+        .selectExpr("*", f"length({text}) - growth AS size")
+        .selectExpr("*", f"IF({crowded}, xxhash64(size, first, last, {before}, {between}, {after}), 0) AS signature")
     )

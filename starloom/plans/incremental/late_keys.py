@@ -14,7 +14,7 @@ CUSTOMER_KEYS = Table("customer_keys", {"customer_key": "bigint", "cst_id": "big
 KEYED_SALES = Table(
     "keyed_sales",
     CLEAN_SALES_COLUMNS | {"customer_key": "bigint", "key_state": "string"},
-    Partitioning("key_state", "string", "key_state"),
+    Partitioning("key_state", "string", "key_state", few_values=True),
 )
 
 

@@ -1,17 +1,17 @@
 """Sorting a built star into the rows that fit the warehouse's limits and those that don't."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.constraints import any_breach, narrowed, oversized_values
 from starloom.operators.stacking import stack
-from starloom.plans.star.facts import Star, build_star
-from starloom.schemas import BUILT_TABLES, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, STAR_TABLES, Table
-from starloom.scratch import Scratch
+from starloom.plans.star.facts import KeyResolver, build_dimensions, sales_lines
+from starloom.schemas import AS_OF, BUILT_TABLES, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, STAR_TABLES, Table
 from starloom.session import concurrently
-from starloom.sinks.warehouse import Warehouse
-from starloom.sources.extract import read_later_extract
+from starloom.sinks.warehouse import Staged, Warehouse
+from starloom.sources.extract import Extract, read_later_extract
 
 # These are kept apart from the star, since a fitting fact row may point at a quarantined dimension row.
 FITTING = {table: Table(f"fitting_{table.name}", table.columns) for table in STAR_TABLES}
@@ -21,19 +21,32 @@ QUARANTINED = {
 BUSINESS_KEYS = {DIM_CUSTOMERS: "customer_id", DIM_PRODUCTS: "product_number", FACT_SALES: "order_number"}
 
 
-def conform_star(warehouse: Warehouse, star: Star) -> DataFrame:
-    """Store fitting rows in the warehouse's types and the others whole, and list each value that didn't fit."""
-    with Scratch(warehouse.spark) as scratch:
-        writes = []
-        for table, rows in zip(STAR_TABLES, star._replace(sales=scratch.keep(star.sales))):
-            breach = any_breach(table)
-            writes.append(partial(warehouse.stage, FITTING[table], narrowed(rows.where(f"NOT {breach}"), table)))
-            writes.append(partial(warehouse.stage, QUARANTINED[table], rows.where(breach)))
-        warehouse.publish(concurrently(warehouse.spark, writes))
+def conform_star(warehouse: Warehouse, extract: Extract, as_of: date = AS_OF) -> DataFrame:
+    """Build the star, store fitting rows in the warehouse's types and the others whole, and list the bad values.
+
+    The fact's limits concern only a line's own values, so lines are sorted before their keys are looked up
+    and each passes through the joins once.
+    """
+    customers, products = build_dimensions(extract, as_of)
+    keys = KeyResolver(customers, products)
+    inputs = {DIM_CUSTOMERS: customers, DIM_PRODUCTS: products, FACT_SALES: sales_lines(extract.sales)}
+
+    def rows_where(table: Table, condition: str) -> DataFrame:
+        rows = inputs[table].where(condition)
+        return keys.resolve(rows).select(*table.columns) if table is FACT_SALES else rows
+
+    def stage_fitting(table: Table) -> Staged:
+        return warehouse.stage(FITTING[table], narrowed(rows_where(table, f"NOT {any_breach(table)}"), table))
+
+    def stage_others(table: Table) -> Staged:
+        return warehouse.stage(QUARANTINED[table], rows_where(table, any_breach(table)))
+
+    writes = [partial(stage, table) for table in STAR_TABLES for stage in (stage_fitting, stage_others)]
+    warehouse.publish(concurrently(warehouse.spark, writes))
     stored = warehouse.snapshot()
     return stack(oversized_values(stored.read(QUARANTINED[table]), table, key) for table, key in BUSINESS_KEYS.items())
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star from the extracts and their feeds, and list every value too large for the warehouse."""
-    return conform_star(Warehouse.fresh(spark), build_star(read_later_extract(spark, data_dir)))
+    return conform_star(Warehouse.fresh(spark), read_later_extract(spark, data_dir))

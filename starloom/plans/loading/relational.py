@@ -40,7 +40,7 @@ def replace_database_star(database: Database, star: Star) -> list[Audit]:
     """Validate a star and load it in full. If it is refused, no stored row is touched."""
     create_star_tables(database)
     with Scratch(database.spark) as scratch:
-        star, audits = pass_gate(star, scratch)
+        star, audits = pass_gate(star, scratch.keep)
         reload_tables(database, star, audits)
     return audits
 
@@ -73,7 +73,7 @@ def jdbc_load(spark: SparkSession, data_dir: str) -> DataFrame:
     with _open_database(spark) as database, Scratch(spark) as scratch:
         create_star_tables(database)
         try:
-            star, audits = pass_gate(build_star(read_extract(spark, data_dir)), scratch)
+            star, audits = pass_gate(build_star(read_extract(spark, data_dir)), scratch.keep)
         except StarRefused as refusal:
             log.error("%s", refusal)
         else:

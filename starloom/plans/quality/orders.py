@@ -12,20 +12,14 @@ def inconsistent_orders(lines: DataFrame) -> DataFrame:
     """The orders with several customers or dates, or with lines shipped or due before they were ordered."""
     return (
         lines.where("sls_ord_num IS NOT NULL")
-        # Nearly every order has one customer and one date, so this leaves the distinct counts little to do.
-        .groupBy(F.col("sls_ord_num").alias("order_number"), "sls_cust_id", "sls_order_dt")
+        .groupBy(F.col("sls_ord_num").alias("order_number"))
         .agg(
-            F.expr("count(*) AS lines"),
-            F.expr("count_if(sls_ship_dt < sls_order_dt) AS shipped"),
-            F.expr("count_if(sls_due_dt < sls_order_dt) AS due"),
-        )
-        .groupBy("order_number")
-        .agg(
-            F.expr("sum(lines) AS line_count"),
+            F.expr("count(*) AS line_count"),
             F.expr("count(DISTINCT sls_cust_id) AS customers"),
-            F.expr("count(DISTINCT sls_order_dt) AS order_dates"),
-            F.expr("sum(shipped) AS shipped_early"),
-            F.expr("sum(due) AS due_early"),
+            # A second distinct count would triple the rows; a set of dates is bounded by the calendar.
+            F.expr("bigint(size(collect_set(sls_order_dt))) AS order_dates"),
+            F.expr("count_if(sls_ship_dt < sls_order_dt) AS shipped_early"),
+            F.expr("count_if(sls_due_dt < sls_order_dt) AS due_early"),
         )
         .where("customers > 1 OR order_dates > 1 OR shipped_early > 0 OR due_early > 0")
     )

@@ -23,7 +23,7 @@ SALES_MART = Table(
         **{name: BUILT_CUSTOMERS.columns[name] for name in CUSTOMER_COLUMNS},
         **{name: BUILT_PRODUCTS.columns[name] for name in PRODUCT_COLUMNS},
     },
-    Partitioning("order_year", "int", "year(order_date)"),
+    Partitioning("order_year", "int", "year(order_date)", few_values=True),
 )
 
 

@@ -40,32 +40,53 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
     )
 
 
+def _rolled_up(cells: DataFrame) -> DataFrame:
+    """Each row once for every subset of the axes, with a bit in ``rolled_up`` for each axis that is nulled."""
+    bits = dict(zip(CUBE_AXES, reversed(range(len(CUBE_AXES)))))
+    return cells.selectExpr("*", f"explode(sequence(0, {2 ** len(bits) - 1})) AS rolled_up").withColumns(
+        {axis: F.expr(f"IF(getbit(rolled_up, {bit}) = 0, {axis}, NULL)") for axis, bit in bits.items()}
+    )
+
+
+def _distinct_shares(lines: DataFrame, column: str, name: str) -> DataFrame:
+    """Rows whose ``name`` adds up, in every group of the cube, to the distinct values of ``column`` there.
+
+    Values that occur in exactly the same cells behave alike, so each such class goes through the cube once,
+    with its size. A value's set of cells is no larger than the cube itself.
+    """
+    classes = (
+        lines.where(f"{column} IS NOT NULL")
+        .groupBy(column)
+        .agg(F.expr(f"sort_array(collect_set(struct({', '.join(CUBE_AXES)}))) AS cells"))
+        .groupBy("cells")
+        .agg(F.min(column).alias("delegate"), F.count("*").alias(name))
+    )
+    return _rolled_up(classes.selectExpr("inline(cells)", "delegate", name)).distinct().drop("delegate")
+
+
 def revenue_cube(lines: DataFrame) -> DataFrame:
     """Totals for all eight subsets of year, country and category; ``rolled_up`` has a bit for each left out.
 
-    One cube with two distinct counts would copy every line 24 times. Instead the sums are cubed from the
-    finest cells, and each distinct count from its own distinct values per cell.
+    A plain cube with two exact distinct counts would copy every line 24 times, so all three parts are reduced
+    before they are rolled up.
     """
-    lines = checkpoint(
-        lines.selectExpr(
-            "year(order_date) AS order_year", "country", "category", "order_number", "customer_id", "quantity", "sales"
-        )
-    )
-    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+    lines = lines.withColumn("order_year", F.year("order_date"))
+    lines = checkpoint(lines.select(*CUBE_AXES, "order_number", "customer_id", "quantity", "sales"))
     cells = lines.groupBy(*CUBE_AXES).agg(
         F.expr("count(*) AS lines"), F.expr("sum(quantity) AS quantity"), F.expr("sum(sales) AS sales")
     )
-    parts = cells.cube(*CUBE_AXES).agg(rolled_up, *[F.sum(name).alias(name) for name in ("lines", "quantity", "sales")])
-    for name, column in {"orders": "order_number", "customers": "customer_id"}.items():
-        values = lines.select(*CUBE_AXES, column).distinct()
-        counted = values.cube(*CUBE_AXES).agg(rolled_up, F.count_distinct(column).alias(name))
-        parts = parts.unionByName(counted, allowMissingColumns=True)
-    return parts.groupBy("rolled_up", *CUBE_AXES).agg(
-        total_units("lines").alias("line_count"),
-        total_units("orders").alias("orders"),
-        total_units("customers").alias("customers"),
-        total_units("quantity").alias("units"),
-        total_money("sales").alias("revenue"),
+    return (
+        _rolled_up(cells)
+        .unionByName(_distinct_shares(lines, "order_number", "orders"), allowMissingColumns=True)
+        .unionByName(_distinct_shares(lines, "customer_id", "customers"), allowMissingColumns=True)
+        .groupBy("rolled_up", *CUBE_AXES)
+        .agg(
+            total_units("lines").alias("line_count"),
+            total_units("orders").alias("orders"),
+            total_units("customers").alias("customers"),
+            total_units("quantity").alias("units"),
+            total_money("sales").alias("revenue"),
+        )
     )
 
 

@@ -9,11 +9,15 @@ AS_OF = date(2026, 1, 1)
 
 
 class Partitioning(NamedTuple):
-    """A partition column, its type, and the SQL that derives it from a table's own columns."""
+    """A partition column, its type, and the SQL that derives it from a table's own columns.
+
+    With ``few_values``, every task may write to every partition, which saves shuffling the rows first.
+    """
 
     column: str
     type: str
     sql: str
+    few_values: bool = False
 
 
 @dataclass(frozen=True, eq=False)

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -116,8 +116,10 @@ class Warehouse:
         path = f"{self.root}/{table.name}/{folder}"
         partition = table.partitioning and table.partitioning.column
         if partition:
-            # A rebalance gives few files per partition, and still splits a partition that is too large.
-            rows = rows.withColumn(partition, F.expr(table.partitioning.sql)).hint("rebalance", partition)
+            rows = rows.withColumn(partition, F.expr(table.partitioning.sql))
+            if not table.partitioning.few_values:
+                # A rebalance gives few files per partition, and still splits a partition that is too large.
+                rows = rows.hint("rebalance", partition)
         rows, written = observed(rows, count="count(*)")
         rows.write.parquet(path, partitionBy=partition)
         folders = [folder]

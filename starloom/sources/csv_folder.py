@@ -22,15 +22,17 @@ log = logging.getLogger(__name__)
 OPTIONAL_COLUMNS = {"prd_end_dt"}
 # A larger file is read by several tasks.
 ONE_TASK_BYTES = 256 * 1024**2
+# Keeps exported parts below that size.
+ROWS_PER_PART = 2_000_000
 
 _BLANK_LINE = r"^[ \t]*+\r?\z"
 
 
-def write_csv_extract(extract: Extract, folder: str) -> None:
+def write_csv_extract(extract: Extract, folder: str, rows_per_part: int = ROWS_PER_PART) -> None:
     """Export the sources, values unchanged, in the layout that ``read_csv_extract`` expects."""
 
     def export(table: Table) -> None:
-        extract.table(table).write.csv(
+        extract.table(table).write.option("maxRecordsPerFile", rows_per_part).csv(
             f"{folder}/{SOURCE_PATHS[table]}",
             header=True,
             escape='"',
@@ -70,9 +72,9 @@ def read_csv(
         F.transform("record", csv_text.header_name) == F.lit(names)
     )
     places = F.lit([names.index(name) if name in names else -1 for name in table.columns])
-    rows = with_types(with_text_columns(records.withColumns({"is_header": is_header, "places": places}), table), table)
+    records = records.withColumns({"is_header": is_header, "places": places})
     rows, found = observed(
-        rows,
+        with_types(with_text_columns(records, table), table),
         headers="count_if(is_header)",
         records="count_if(NOT is_header)",
         too_long=f"count_if(size(record) > {len(names)})",

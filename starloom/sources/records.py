@@ -26,7 +26,11 @@ def with_text_columns(records: DataFrame, table: Table) -> DataFrame:
 
 def with_types(text_rows: DataFrame, table: Table) -> DataFrame:
     """Give the columns their types. Values that can't be read become null and are named in ``unreadable``."""
-    return text_rows.withColumns(_typed_columns(table))
+    numbers, unreadable = _typed_columns(table)
+    # Two steps, so that each value is parsed once.
+    read = text_rows.withColumns({f"typed_{name}": value for name, value in numbers.items()})
+    kept = [f"typed_{name} AS {name}" if name in numbers else name for name in text_rows.columns]
+    return read.withColumn("unreadable", unreadable).selectExpr(*kept, "unreadable")
 
 
 @cache
@@ -37,7 +41,7 @@ def _text_columns(table: Table) -> dict[str, Column]:
 
 
 @cache
-def _typed_columns(table: Table) -> dict[str, Column]:
+def _typed_columns(table: Table) -> tuple[dict[str, Column], Column]:
     numbers = {name: typed(name, kind) for name, kind in table.columns.items() if kind != "string"}
-    failed = [F.when(F.isnotnull(name) & F.isnull(value), name) for name, value in numbers.items()]
-    return numbers | {"unreadable": F.nullif(F.concat_ws(", ", *failed), F.lit(""))}
+    failed = [F.expr(f"IF({name} IS NOT NULL AND typed_{name} IS NULL, '{name}', NULL)") for name in numbers]
+    return numbers, F.nullif(F.concat_ws(", ", *failed), F.lit(""))

@@ -9,6 +9,8 @@ from starloom.sinks.warehouse import Warehouse
 from tests.awkward import awkward_rows
 from tests.support import ALL_TABLES, rows_of, settings, write_tables
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,11 +19,11 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            # On tables this small, optimizing generated code takes longer than running it.
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={folder}",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.shuffle.partitions": "2",
             # Half an hour off the UTC grid, so that a job that leans on the session's zone fails.
             "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.ui.showConsoleProgress": "false",

@@ -101,10 +101,11 @@ def executed_plan(rows):
 
 @contextmanager
 def settings(spark, values):
+    before = {name: spark.conf.get(name) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.set(name, value)

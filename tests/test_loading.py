@@ -5,13 +5,13 @@ import pytest
 from starloom.cli import main
 from starloom.errors import LoadError
 from starloom.plans.loading import conform, relational, restart, run_log
-from starloom.plans.loading.gate import StarRefused, audit_star, replace_star
+from starloom.plans.loading.gate import StarRefused, replace_star
 from starloom.plans.loading.refresh import refresh_database, refresh_star, stored_sales
-from starloom.plans.star.facts import Star, stored_star
+from starloom.plans.star.facts import Star, build_star, stored_star
 from starloom.schemas import AS_OF, BUILT_TABLES, DIM_CUSTOMERS, FACT_SALES, SALES, SOURCES, STAR_TABLES
 from starloom.sinks.database import embedded_database
 from starloom.sources.csv_folder import read_csv_extract, write_csv_extract
-from starloom.sources.extract import Extract, read_extract
+from starloom.sources.extract import Extract, read_extract, read_later_extract
 from tests.support import assert_as_defined, bag, frame, write_tables
 
 
@@ -28,7 +28,8 @@ def good_star(spark):
 @pytest.fixture
 def bad_star(spark):
     customers = [{"customer_key": 1}, {"customer_key": 1, "gender": "x" * 21}, {}, {"customer_key": 2}]
-    sales = [{"customer_key": 1}, {"customer_key": 9, "product_key": 9, "price": -(10**8)}, {"sales": 10**10}]
+    dangling = {"customer_key": 9, "product_key": 9}
+    sales = [{"customer_key": 1}, dangling, dangling | {"price": -(10**8)}, {"sales": 10**10}]
     return star_of(spark, customers, [{"product_key": 1}], sales)
 
 
@@ -39,23 +40,22 @@ def csv_folder(spark, small_dir, tmp_path_factory):
     return folder
 
 
-def test_each_bad_row_counts_once(bad_star):
-    customers, products, sales = audit_star(bad_star)
-    assert [(audit.offered_rows, audit.bad_rows) for audit in (customers, products, sales)] == [(4, 3), (1, 0), (3, 2)]
-    assert customers.faults == {"customer_key null or repeated": 3, "gender too large": 1}
-    assert len(sales.faults) == 4
-
-
-def test_a_refused_star_leaves_the_stored_one(warehouse, good_star, bad_star):
+def test_a_refused_star_leaves_the_stored_one_and_counts_each_bad_row_once(warehouse, good_star, bad_star):
     replace_star(warehouse, good_star)
-    with pytest.raises(StarRefused, match="product_key not in its dimension"):
+    with pytest.raises(StarRefused, match="product_key not in its dimension") as refusal:
         replace_star(warehouse, bad_star)
     assert list(map(bag, stored_star(warehouse))) == list(map(bag, good_star))
 
+    customers, _, sales = audits = refusal.value.audits
+    assert [(audit.offered_rows, audit.bad_rows) for audit in audits] == [(4, 3), (1, 0), (4, 3)]
+    assert customers.faults == {"customer_key null or repeated": 3, "gender too large": 1}
+    assert len(sales.faults) == 4
+
 
-def test_conforming_loses_no_row(warehouse, bad_star):
-    assert conform.conform_star(warehouse, bad_star).count() == 3
-    for table, rows in zip(STAR_TABLES, bad_star):
+def test_conforming_loses_no_row(spark, awkward_dir, warehouse):
+    extract = read_later_extract(spark, awkward_dir)
+    assert not conform.conform_star(warehouse, extract).isEmpty()
+    for table, rows in zip(STAR_TABLES, build_star(extract)):
         fitting = warehouse.read(conform.FITTING[table])
         assert dict(fitting.dtypes) == table.spark_types
         assert bag(fitting) + bag(warehouse.read(conform.QUARANTINED[table])) == bag(rows)

@@ -23,7 +23,8 @@ from tests.support import bag, executed_plan, frame, settings
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    values = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, values):
         yield
 
 
@@ -136,6 +137,18 @@ def test_similar_texts_are_exactly_the_close_pairs(spark, max_edits, two_sided):
     assert bag(similar_texts(left, right if two_sided else None, "text", max_edits)) == expected
 
 
+def test_similar_texts_stay_within_their_block_whatever_its_size(spark):
+    chance = random.Random(7)
+    rows = sorted({(min(index // 20, 2), "".join(chance.choices("ab", k=chance.randint(5, 9)))) for index in range(150)})
+    expected = Counter(
+        (block, a, b, distance)
+        for (block, a), (other, b) in product(rows, rows)
+        if block == other and (-len(a), a) <= (-len(b), b) and (distance := edit_distance(a, b)) <= 2
+    )
+    texts = frame(spark, {"block": "int", "text": "string"}, [*rows, (None, "ababa")])
+    assert bag(similar_texts(texts, None, "text", 2, block=["block"])) == expected
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(1).sample(range(-100, 100), 200)
     edges = [*zip(chain, chain[1:]), *[(2**63 - 1, leaf) for leaf in range(1000, 1300)], (500, 500), (601, 600)]
