@@ -71,7 +71,8 @@ class Baskets:
                 f"struct(member, pmod(xxhash64(item), {blocks}) AS block) AS entry",
                 f"explode(sequence(0, {blocks} - 1)) AS other",
             )
-            .groupBy("basket", F.expr("least(entry.block, other) AS low"), F.expr("greatest(entry.block, other) AS high"))
+            .selectExpr("*", "least(entry.block, other) AS low", "greatest(entry.block, other) AS high")
+            .groupBy("basket", "low", "high")
             .agg(F.expr("sort_array(collect_list(entry)) AS entries"))
             .selectExpr("low = high AS one_block", "entries", "posexplode(entries) AS (index, a)")
             .selectExpr("one_block", "a", "explode(slice(entries, index + 2, size(entries))) AS b")
@@ -95,7 +96,8 @@ class Baskets:
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """Every pair in ``min_baskets`` or more: ``a`` and ``b``, each with item and support, and ``baskets``."""
-        frequent = self.items.where(f"support >= {min_baskets}").selectExpr("*", "struct(item, support, giants) AS member")
+        frequent = self.items.where(f"support >= {min_baskets}")
+        frequent = frequent.withColumn("member", F.struct("item", "support", "giants"))
         meetings = self.pairs_outside_giants(frequent.select("item", "member")).selectExpr("*", "1 AS met")
         if len(self.giant_sizes) >= min_baskets:
             # Such pairs need never meet elsewhere, and each of them belongs in the result.
@@ -123,7 +125,9 @@ class Baskets:
             return (
                 occurrences.where("size(rest) > 1")
                 .selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (index, item)")
-                .selectExpr("array_append(items, item) AS items", "slice(rest, index + 2, size(rest)) AS rest", "copies")
+                .selectExpr(
+                    "array_append(items, item) AS items", "slice(rest, index + 2, size(rest)) AS rest", "copies"
+                )
             )
 
         pairs = self.frequent_pairs(min_baskets).selectExpr("array(item_a, item_b) AS items", "baskets")
@@ -141,7 +145,8 @@ class Baskets:
             endings = sets.groupBy(F.expr("slice(items, 1, size(items) - 1) AS items")).agg(
                 F.expr("collect_list(element_at(items, -1)) AS endings")
             )
-            viable = lookup(occurrences, endings, "items", "inner").withColumn("rest", F.array_intersect("rest", "endings"))
+            viable = lookup(occurrences, endings, "items", "inner")
+            viable = viable.withColumn("rest", F.array_intersect("rest", "endings"))
             occurrences = checkpoint(take_one(viable).groupBy("items", "rest").agg(F.sum("copies").alias("copies")))
             sets, count = counted(
                 occurrences.selectExpr("items", "explode(rest) AS item", "copies")

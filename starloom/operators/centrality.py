@@ -31,7 +31,8 @@ def item_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
     try:
         # Once the cache is filled, the planner knows how it is partitioned.
         outgoing.count()
-        scores, from_giants = constants.withColumn("score", F.lit(even_share)), constants.withColumn("received", F.lit(0.0))
+        scores = constants.withColumn("score", F.lit(even_share))
+        from_giants = constants.withColumn("received", F.lit(0.0))
         for iteration in range(1, iterations + 1):
             if baskets.giant_sizes:
                 scores, received = _pooled(scores, len(baskets.giant_sizes))

@@ -19,9 +19,10 @@ def sample_per_stratum(rows: DataFrame, strata: Sequence[str], size: int, seed:
     # The hash skips nulls, so without the flags a value could trade places with a null unnoticed.
     identity = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
     uniform = f"(shiftrightunsigned(xxhash64(_identity, k), 11) + 1) / {2**53}D"
+    time = f"aggregate(sequence(1, _copy), 0D, (wait, k) -> wait - ln({uniform}) / (_copies - k + 1))"
     draws = (
         groups.withColumn("_identity", identity)
         .selectExpr("*", f"explode(sequence(1, least(_copies, {size}))) AS _copy")
-        .selectExpr("*", f"aggregate(sequence(1, _copy), 0D, (wait, k) -> wait - ln({uniform}) / (_copies - k + 1)) AS _time")
+        .selectExpr("*", f"{time} AS _time")
     )
     return top_per_key(draws, strata, ["_time", "_identity"], size, place).select(place, *rows.columns)

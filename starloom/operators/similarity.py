@@ -55,7 +55,9 @@ def similar_texts(
     index = signed(right, "text_b", [pattern for pattern in probes if pattern.shift == pattern.growth == 0])
     candidates = lookup(signed(left, "text_a", probes), index, ["signature", *block], "inner")
     if one_table:
-        candidates = candidates.where("length(text_a) > length(text_b) OR (length(text_a) = length(text_b) AND text_a <= text_b)")
+        candidates = candidates.where(
+            "length(text_a) > length(text_b) OR (length(text_a) = length(text_b) AND text_a <= text_b)"
+        )
     return (
         candidates.selectExpr(*block, "text_a", "text_b", f"levenshtein(text_a, text_b, {max_edits}) AS distance")
         .where(f"distance BETWEEN 0 AND {max_edits}")

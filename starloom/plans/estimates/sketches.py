@@ -41,7 +41,9 @@ def monthly_buyer_sketches(lines: DataFrame) -> DataFrame:
 def buyer_estimates(sketches: DataFrame) -> DataFrame:
     """Estimated buyers per month and, as month 0, per year, from the monthly sketches alone."""
     years = sketches.groupBy("category", "order_year").agg(
-        F.lit(0).alias("order_month"), F.sum("line_count").alias("line_count"), F.hll_union_agg("sketch").alias("sketch")
+        F.lit(0).alias("order_month"),
+        F.sum("line_count").alias("line_count"),
+        F.hll_union_agg("sketch").alias("sketch"),
     )
     return sketches.unionByName(years).selectExpr("* EXCEPT (sketch)", "hll_sketch_estimate(sketch) AS buyers")
 
@@ -58,7 +60,7 @@ def order_value_quantiles(lines: DataFrame) -> DataFrame:
         F.count("*").alias("orders"), F.percentile_approx("value", list(QUANTILES.values()), RANK_ACCURACY).alias("at")
     )
     months, seen = observed(
-        sketched.selectExpr("order_month", "orders", *[f"at[{index}] AS {name}" for index, name in enumerate(QUANTILES)]),
+        sketched.selectExpr("* EXCEPT (at)", *[f"at[{index}] AS {name}" for index, name in enumerate(QUANTILES)]),
         blurred=f"count_if(exists(array({', '.join(QUANTILES)}), value -> abs(value) >= {_EXACT_IN_DOUBLE}))",
     )
     months = checkpoint(months)
@@ -107,7 +109,10 @@ def key_overlaps(extract: Extract) -> DataFrame:
     return (
         keys.unionByName(listed, allowMissingColumns=True)
         .groupBy("link")
-        .agg(F.expr(f"{sketch} FILTER (WHERE side = 'left') AS a"), F.expr(f"{sketch} FILTER (WHERE side = 'right') AS b"))
+        .agg(
+            F.expr(f"{sketch} FILTER (WHERE side = 'left') AS a"),
+            F.expr(f"{sketch} FILTER (WHERE side = 'right') AS b"),
+        )
         .selectExpr(
             "link",
             "theta_sketch_estimate(a) AS left_keys",

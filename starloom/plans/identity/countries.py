@@ -88,7 +88,8 @@ def country_proposals(locations: DataFrame) -> DataFrame:
         .where("name = other")
     )
     commonest = first_per_key(unlisted, ["folded"], [F.desc("row_count"), "spelling"])
-    guessed = lookup(lookup(unlisted, typos, "letters"), commonest.selectExpr("folded", "spelling AS commonest"), "folded")
+    guessed = lookup(unlisted, typos, "letters")
+    guessed = lookup(guessed, commonest.selectExpr("folded", "spelling AS commonest"), "folded")
     return (
         spellings.where("evidence IS NOT NULL")
         .unionByName(guessed, allowMissingColumns=True)

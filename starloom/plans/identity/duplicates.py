@@ -53,11 +53,12 @@ def golden_records(records: DataFrame) -> DataFrame:
             *[f"nullif({name}, '{UNKNOWN if name in _CODES else ''}') AS {name}" for name in CUSTOMER_ATTRIBUTES],
         )
     )
+    newest_known = [f"min_by({name}, rank) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in CUSTOMER_ATTRIBUTES]
     known_fields = " + ".join(f"int({name} IS NOT NULL)" for name in CUSTOMER_ATTRIBUTES)
     return (
         ranked.groupBy("cst_id")
         .agg(
-            *[F.expr(f"min_by({name}, rank) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in CUSTOMER_ATTRIBUTES],
+            *map(F.expr, newest_known),
             F.expr("max(cst_create_date) AS cst_create_date"),
             F.expr(f"min_by({known_fields}, rank) AS known_at_first"),
         )

@@ -93,7 +93,8 @@ def compared_candidates(extract: Extract) -> DataFrame:
     A customer is plausible if any number they ever had is within one edit, or if name and birthdate are equal.
     """
     records = extract.customers.withColumns({"number": bare_number("cst_key"), **customer_rules()})
-    records = records.selectExpr("cst_id", "number", f"{_name('cst_firstname', 'cst_lastname')} AS name", "cst_create_date")
+    name = _name("cst_firstname", "cst_lastname")
+    records = records.selectExpr("cst_id", "number", f"{name} AS name", "cst_create_date")
     records, customers = checkpoint(records), checkpoint(_customers(extract))
     strays = checkpoint(_stray_keys(extract, records, customers))
 

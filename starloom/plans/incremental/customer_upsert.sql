@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT cst_id, struct_pack(cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date) AS held
+    SELECT cst_id,
+        struct_pack(cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date) AS held
     FROM clean_customers
 ), candidates AS (
     SELECT cst_id, struct_pack(cst_key, cst_firstname := first_name, cst_lastname := last_name,

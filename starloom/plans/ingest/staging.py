@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup, sized
 from starloom.schemas import CUSTOMERS, DELIVERED_FILES, SALES, SOURCE_PATHS, SOURCES, Partitioning, Table
-from starloom.scratch import Scratch, checkpoint, observed
+from starloom.scratch import Scratch, checkpoint
 from starloom.session import concurrently
 from starloom.sinks.warehouse import Staged, Warehouse
 from starloom.sources.deliveries import FILE_COLUMNS, parse_files, text_records, typed_records
@@ -25,6 +25,7 @@ STAGED_TEXT = {
     for source in SOURCES
 }
 FAULTY_FILES = Table("faulty_files", _DELIVERY | {"file_path": "string", "status": "string"}, BY_DELIVERY)
+SKIPPED_FILES = Table("skipped_customer_files", {"file_id": "bigint", **FAULTY_FILES.columns})
 ACCEPTED_SALES = Table("accepted_sales", _DELIVERY | SALES.columns, BY_DELIVERY)
 QUARANTINE = Table(
     "quarantine",
@@ -101,18 +102,16 @@ def ingest_sales_files(warehouse: Warehouse, files: DataFrame) -> None:
     warehouse.publish(concurrently(warehouse.spark, steps))
 
 
-def delivered_customers(files: DataFrame) -> DataFrame:
-    """The records of all sound customer files as one table. An id that can't be read is null."""
-    parsed, skipped = observed(
-        parse_files(files, [CUSTOMERS]),
-        empty="count_if(status = 'empty')",
-        malformed="count_if(status = 'malformed')",
-        first_id="min(IF(status = 'ok', NULL, file_id))",
-    )
-    parsed = checkpoint(parsed)
-    if skipped.get["first_id"] is not None:
-        message = "skipped %(empty)d empty and %(malformed)d malformed customer files, the first being %(first_id)d"
-        log.warning(message, skipped.get)
+def delivered_customers(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The records of all sound customer files as one table, in which an id that can't be read is null.
+
+    Empty and malformed files give no rows; ``SKIPPED_FILES`` lists those of the last scan.
+    """
+    parsed = checkpoint(parse_files(files, [CUSTOMERS]))
+    skipped = warehouse.stage(SKIPPED_FILES, parsed.where("status != 'ok'").select(*SKIPPED_FILES.columns))
+    warehouse.publish([skipped])
+    if skipped.row_count:
+        log.warning("%d empty or malformed customer files are listed in %s", skipped.row_count, skipped.table)
     return typed_records(parsed, CUSTOMERS).select("delivery_id", *CUSTOMERS.columns)
 
 
@@ -123,7 +122,7 @@ def extract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered customer records, whatever their files' header spelling, column order and quoting."""
-    return delivered_customers(read_table(spark, data_dir, DELIVERED_FILES))
+    return delivered_customers(Warehouse.fresh(spark), read_table(spark, data_dir, DELIVERED_FILES))
 
 
 def sales_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

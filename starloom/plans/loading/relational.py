@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.plans.loading.gate import Audit, StarRefused, pass_gate
 from starloom.plans.star.facts import Star, build_star
 from starloom.schemas import FACT_SALES, STAR_TABLES, SURROGATE_KEYS
-from starloom.scratch import Scratch, checkpoint
+from starloom.scratch import checkpoint
 from starloom.sinks.database import Database, embedded_database
 from starloom.sources.extract import read_extract
 
@@ -39,9 +39,8 @@ def reload_tables(database: Database, star: Star, audits: list[Audit]) -> None:
 def replace_database_star(database: Database, star: Star) -> list[Audit]:
     """Validate a star and load it in full. If it is refused, no stored row is touched."""
     create_star_tables(database)
-    with Scratch(database.spark) as scratch:
-        star, audits = pass_gate(star, scratch.keep)
-        reload_tables(database, star, audits)
+    star, audits = pass_gate(star)
+    reload_tables(database, star, audits)
     return audits
 
 
@@ -70,10 +69,10 @@ def jdbc_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A star that the gate refuses is logged as an error, and the result is what the database held before.
     """
-    with _open_database(spark) as database, Scratch(spark) as scratch:
+    with _open_database(spark) as database:
         create_star_tables(database)
         try:
-            star, audits = pass_gate(build_star(read_extract(spark, data_dir)), scratch.keep)
+            star, audits = pass_gate(build_star(read_extract(spark, data_dir)))
         except StarRefused as refusal:
             log.error("%s", refusal)
         else:

@@ -76,8 +76,9 @@ def recommend(lines: DataFrame, versions: DataFrame, cutoff: date = CUTOFF) -> D
     favourites = top_per_key(tastes, ["customer_id"], [F.desc("own"), "cat_id"], FAVOURITE_CATEGORIES)
     leaders = top_per_key(catalogue.rows, ["cat_id"], ["rank"], LEADERS_PER_CATEGORY).select("cat_id", "rank")
     personal = lookup(favourites, leaders, "cat_id", "inner", skew_like=tastes).select("customer_id", "rank")
-    candidates = lookup(personal.union(_best_seller_ranks(tastes)).distinct(), catalogue, "rank", "inner")
-    unbought = candidates.join(purchases.hint("shuffle_hash"), ["customer_id", "product_number"], "anti")
+    general = _best_seller_ranks(tastes)
+    candidates = lookup(personal.union(general).distinct(), catalogue, "rank", "inner", skew_like=general)
+    unbought = candidates.join(purchases, ["customer_id", "product_number"], "anti")
     scored = lookup(unbought, tastes, ["customer_id", "cat_id"], skew_like=purchases).selectExpr(
         "customer_id",
         "product_number",
@@ -95,7 +96,8 @@ def recommend(lines: DataFrame, versions: DataFrame, cutoff: date = CUTOFF) -> D
         .repartition("customer_id")
         .distinct()
         .selectExpr("*", f"least(row_number() OVER ({own_list} safe DESC, rank), {PLACES}) AS safe_place")
-        .selectExpr("customer_id", f"row_number() OVER ({own_list} safe_place, daring DESC, rank) AS place", "product_number")
+        .selectExpr("*", f"row_number() OVER ({own_list} safe_place, daring DESC, rank) AS place")
+        .select("customer_id", "place", "product_number")
         .where(f"place <= {PLACES}")
     )
 

@@ -68,7 +68,8 @@ def flawed_version_chains(products: DataFrame) -> DataFrame:
         iso_date("prd_end_dt").alias("source_end"),
     ).where("product_number IS NOT NULL")
     starts = versions.select("product_number", "start").dropna().distinct()
-    starts = starts.withColumn("next_start", F.lead("start").over(Window.partitionBy("product_number").orderBy("start")))
+    in_time = Window.partitionBy("product_number").orderBy("start")
+    starts = starts.withColumn("next_start", F.lead("start").over(in_time))
     return (
         lookup(versions, starts, ["product_number", "start"])
         .groupBy("product_number")

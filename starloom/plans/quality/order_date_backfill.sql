@@ -2,7 +2,9 @@ WITH options AS (
     SELECT *,
         CASE WHEN sls_ord_num IS NOT NULL THEN min(sls_order_dt) OVER (PARTITION BY sls_ord_num) END AS by_order,
         sls_ship_dt - (
-            SELECT quantile_disc(sls_ship_dt - sls_order_dt, 0.5)::INT FROM clean_sales WHERE sls_ship_dt >= sls_order_dt
+            SELECT quantile_disc(sls_ship_dt - sls_order_dt, 0.5)::INT
+            FROM clean_sales
+            WHERE sls_ship_dt >= sls_order_dt
         ) AS by_ship
     FROM clean_sales
 )

@@ -108,11 +108,6 @@ def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_products(read_extract(spark, data_dir).products)
 
 
-def clean_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ERP's categories, which enter the star as they are."""
-    return read_extract(spark, data_dir).categories
-
-
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales lines, with real dates and repaired measures."""
     return cleaned_sales(read_extract(spark, data_dir).sales)

@@ -11,7 +11,7 @@ from starloom.functions.numbers import whole_number
 from starloom.operators.joins import lookup
 from starloom.plans.star import cleaning, dimensions, rules
 from starloom.plans.star.facts import LINE_NAMES, read_sales_lines
-from starloom.schemas import AS_OF, CUSTOMERS, DELIVERED_FILES
+from starloom.schemas import AS_OF, CATEGORIES, CUSTOMERS, DELIVERED_FILES
 from starloom.sources.deliveries import parse_files, text_records
 from starloom.sources.extract import read_extract, read_table
 
@@ -136,6 +136,13 @@ def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.current_products(read_extract(spark, data_dir).products)
 
 
+def clean_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category rows of the ERP and of every delivery, which no rule changes. The ERP's have no delivery."""
+    files = parse_files(read_table(spark, data_dir, DELIVERED_FILES), [CATEGORIES])
+    delivered = text_records(files, CATEGORIES).select("delivery_id", *CATEGORIES.columns)
+    return delivered.unionByName(read_extract(spark, data_dir).categories, allowMissingColumns=True)
+
+
 def compact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer dates of sales lines and the days they spell."""
     shown = ["sls_ord_num", *rules.SALES_DATES]

@@ -1,9 +1,11 @@
 """Matching the sales of unknown customers with the customer record that is sent around the same time."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import microseconds
@@ -13,15 +15,16 @@ from starloom.operators.ranking import first_per_key
 from starloom.schemas import CUSTOMER_FEED, SALES_FEED, Table
 from starloom.scratch import checkpoint
 from starloom.session import concurrently
-from starloom.sinks.warehouse import Staged, Warehouse
+from starloom.sinks.warehouse import Snapshot, Staged, Warehouse
 from starloom.sources.extract import read_extract
 from starloom.streaming.runner import by_week, maintain, read_feed, utc_day
 
-# How long before or after a sale its customer's record may be entered.
+# How many whole days before or after a sale its customer's record may be entered.
 REACH = timedelta(days=1)
 
 _SALE = {"msg_id": "bigint", "sls_ord_num": "string", "sls_cust_id": "bigint", "recorded_at": "timestamp"}
-_BY_ENTRY = by_week(utc_day("recorded_at"))
+_ENTRY_DAY = utc_day("recorded_at")
+_BY_ENTRY = by_week(_ENTRY_DAY)
 # A sale without a match is stored too, and is revised if its customer still shows up.
 HELD_SALES = Table(
     "held_sales", _SALE | {"cust_msg_id": "bigint", "cst_key": "string", "sale_first": "boolean"}, _BY_ENTRY
@@ -45,11 +48,13 @@ def match_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _weeks_around(messages: DataFrame) -> list:
-    """The partitions with sales that these messages can affect, and with the messages those sales can reach."""
-    days = messages.selectExpr(f"{utc_day('recorded_at')} AS day").distinct()
-    nearby = days.selectExpr(f"explode(sequence(day - {2 * REACH.days}, day + {2 * REACH.days})) AS day")
-    return [row[0] for row in nearby.selectExpr(by_week("day").sql).distinct().collect()]
+def _days_within_reach(days: Iterable[date]) -> list[date]:
+    return sorted({day + timedelta(shift) for day in days for shift in range(-REACH.days, REACH.days + 1)})
+
+
+def _entered_on(stored: Snapshot, table: Table, days: list[date]) -> DataFrame:
+    mondays = {day - timedelta(day.weekday()) for day in days}
+    return stored.read(table, mondays).where(F.expr(_ENTRY_DAY).isin([str(day) for day in days]))
 
 
 def start_late_customer_match(
@@ -68,10 +73,11 @@ def start_late_customer_match(
         candidates = arrived = unknown.where("NOT is_sale").select(*NEW_CUSTOMERS.columns)
         stored = warehouse.snapshot()
         if HELD_SALES.name in stored.tables:
-            weeks = _weeks_around(unknown)
-            revised = lookup(stored.read(HELD_SALES, weeks), arrived.select("sls_cust_id"), "sls_cust_id", "semi")
-            to_match = to_match.unionByName(revised.select(*_SALE))
-            candidates = arrived.unionByName(stored.read(NEW_CUSTOMERS, weeks))
+            # The sales that this batch can affect lie within its reach, and their matches within theirs.
+            sale_days = _days_within_reach(row[0] for row in unknown.selectExpr(_ENTRY_DAY).distinct().collect())
+            held = _entered_on(stored, HELD_SALES, sale_days).select(*_SALE)
+            to_match = to_match.unionByName(lookup(held, arrived.select("sls_cust_id"), "sls_cust_id", "semi"))
+            candidates = arrived.unionByName(_entered_on(stored, NEW_CUSTOMERS, _days_within_reach(sale_days)))
         steps = [
             partial(warehouse.stage_upsert, HELD_SALES, match_sales(to_match, candidates), ["msg_id"]),
             partial(warehouse.stage_append, NEW_CUSTOMERS, arrived),

@@ -8,8 +8,8 @@ from starloom import schemas
 
 IDS = [None, -5, 0, 2**63 - 1, *range(1, 25)]
 NUMBERS = [None, "", "K1", "k1", "K1 ", "NASK2", *[f"K{number}" for number in range(2, 14)]]
-NAMES = [None, "", " ", "Ana", " Ana ", "ANNA", "Änn", "\x1fBo　", 'B"o,\nb\\', "NA", "Ａ", "\U0001d400"]
-CODES = [None, "", "M", "m ", "\tF", "S", "s", "R", "T ", "Male", "FEMALE", "n/a", "X"]
+NAMES = [None, "", " ", "Ana", " Ana\u00a0", "ANNA", "Änn", "\x1fBo\u3000", 'B"o,\nb\\', "NA", "Ａ", "\U0001d400"]
+CODES = [None, "", "M", "m ", "\tF", "S", "s", "R", "T\u2003", "Male", "FEMALE", "n/a", "X"]
 TEXT_DATES = [
     *[None, "", "2025", "2024-1-05", " 2024-01-05", "2024-01-05\n", "0000-01-01", "2023-02-29", "２０２４-01-05"],
     *["1500-02-28", "2000-02-29", "2026-01-01", "2026-01-02", "9999-12-31"],
@@ -19,7 +19,10 @@ NUMBER_DATES = [
     *[None, 0, -20240105, 2024015, 202401055, 20230229, 20241301, 20240100, 20240431, 20211230, 20260101],
     *[20240105, 20240106, 20240229, 20240301, 20250228, 20251231] * 3,
 ]
-PRODUCT_KEYS = [None, "", "AA", "AA-BB-", "AA-BB-P1", "aa-bb-P1", "AA-CC-P1", "AA-BB-p1", "ZZ-ZZ-P2", "\U0001d400A-BB-P3"]
+PRODUCT_KEYS = [
+    *[None, "", "AA", "AA-BB-"],
+    *["AA-BB-P1", "aa-bb-P1", "AA-CC-P1", "AA-BB-p1", "ZZ-ZZ-P2", "\U0001d400A-BB-P3"],
+]
 AMOUNTS = [None, *map(Decimal, ["0", "-0.01", "0.05", "-5", "10", "10", "10", "50", "100", "9999.99"])]
 
 POOLS = {
@@ -33,7 +36,7 @@ POOLS = {
     "cid": [*NUMBERS, "NAS", "NASK3", "NASNASK2", "nasK4", "K-5", "K–6", "-"],
     "bdate": TEXT_DATES,
     "gen": CODES,
-    "cntry": [None, "", " ", "DE", " DE\r", "de", "US", "USA ", "n/a", "Österreich"],
+    "cntry": [None, "", "\u2028", "DE", " DE\r", "de", "US", "USA ", "n/a", "Österreich"],
     "prd_id": [None, *range(1, 12)],
     "prd_key": PRODUCT_KEYS,
     "prd_nm": NAMES[:5],
@@ -84,10 +87,10 @@ DELAYS = [timedelta(0), timedelta(hours=2), timedelta(hours=2) + _TICK, timedelt
 
 _SALES_HEADER = ",".join(schemas.SALES.columns)
 DELIVERIES = [
-    {schemas.CUSTOMERS: "", schemas.SALES: "﻿ \t\r\n\n", schemas.LOCATIONS: "cid,cntry"},
+    {schemas.CUSTOMERS: "", schemas.SALES: "\ufeff \t\r\n\n", schemas.LOCATIONS: "cid,cntry"},
     {schemas.CUSTOMERS: "cst_id,cst_key\n1,a,\n", schemas.SALES: "sls_ord_num\nA,B\n"},
     {
-        schemas.CUSTOMERS: '﻿\n \n" CST_KEY ",Cst_Id,cst_key,,"cst_lastname"\r\n'
+        schemas.CUSTOMERS: '\ufeff\n \n" CST_KEY\u00a0",Cst_Id,cst_key,,"cst_lastname"\r\n'
         '"a,""b""\r\n\n c", +17.00 ,second,x,\\\r\n\t\r\n"NA",17.5\n NA,9223372036854775808\n""\n,\n'
         '"""",-9223372036854775808,,,#N/A N/A\nk,1e3\nk,17.\nk,\t5\nk,٣',
         schemas.SALES: f"{_SALES_HEADER}\n"
@@ -117,7 +120,8 @@ def awkward_rows(seed):
         messages = []
         for msg_id, row in enumerate(drawn(table, FEED_POOLS) + tables[table][:10]):
             entered = chance.choice(ENTRY_TIMES)
-            messages.append({"msg_id": msg_id, "recorded_at": entered, "sent_at": entered + chance.choice(DELAYS), **row})
+            sent = entered + chance.choice(DELAYS)
+            messages.append({"msg_id": msg_id, "recorded_at": entered, "sent_at": sent, **row})
         tables[feed] = with_copies(messages)
 
     files = []

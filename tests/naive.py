@@ -71,7 +71,7 @@ class CsvFile:
 
     def __init__(self, file_id, delivery_id, file_path, file_text):
         self.file_id, self.delivery_id, self.path = file_id, delivery_id, file_path
-        lines = io.StringIO(file_text.removeprefix("﻿"), newline="").readlines()
+        lines = io.StringIO(file_text.removeprefix("\ufeff"), newline="").readlines()
         reader = csv.reader(lines)
         rows = [row for row in reader if lines[reader.line_num - 1].strip(" \t\r\n")]
         self.header, self.records = rows[0] if rows else [], rows[1:]

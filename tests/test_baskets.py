@@ -44,7 +44,8 @@ def assert_ranks(result, expected):
 def test_frequent_sets(baskets):
     expected = naive.frequent_sets(naive.baskets_of(ROWS), 3)
     assert baskets.count == len(naive.baskets_of(ROWS))
-    assert sorted((tuple(items), count) for items, count in baskets.frequent_sets(3).collect()) == sorted(expected.items())
+    found = [(tuple(items), count) for items, count in baskets.frequent_sets(3).collect()]
+    assert sorted(found) == sorted(expected.items())
 
 
 def test_item_rank(baskets):
@@ -61,7 +62,8 @@ def test_a_giant_basket_is_never_expanded(spark):
 
 
 def test_frequent_product_sets(spark, awkward_dir, orders):
-    found = sorted((tuple(products), size, count) for products, size, count in frequent_product_sets(spark, awkward_dir).collect())
+    rows = frequent_product_sets(spark, awkward_dir).collect()
+    found = sorted((tuple(products), size, count) for products, size, count in rows)
     assert found == sorted((items, len(items), count) for items, count in naive.frequent_sets(orders, 10).items())
 
 

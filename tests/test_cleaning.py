@@ -54,7 +54,7 @@ def test_the_newest_identified_customer_record_is_cleaned(spark):
     records = [
         (None, "K0", "No", "Id", "S", "M", "2025-01-01"),
         (1, "K1", "Old", "Name", "S", "M", "2025-01-01"),
-        (1, "K1", " Ida\t", " Berg ", " m", "f", "2025-06-15"),
+        (1, "K1", " Ida\t", "\u00a0Berg ", " m", "f", "2025-06-15"),
         (1, "K1", "Undated", "Name", "S", "M", "soon"),
         (2, None, "Tie", "Loser", "S", "M", None),
         (2, "K2", " ", None, "X", "Male", None),

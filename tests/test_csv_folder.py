@@ -24,13 +24,14 @@ def test_an_exported_extract_reads_back_unchanged(spark, awkward_dir, tmp_path,
     write_csv_extract(read_extract(spark, awkward_dir), str(tmp_path))
     extract = read_csv_extract(spark, str(tmp_path), scratch)
     for table in SOURCES:
-        rows = [tuple(None if value in NULL_TOKENS else value for value in row.values()) for row in rows_of(awkward_dir, table)]
+        exported = [row.values() for row in rows_of(awkward_dir, table)]
+        rows = [tuple(None if value in NULL_TOKENS else value for value in row) for row in exported]
         assert bag(extract.table(table)) == Counter(rows)
 
 
 @whole_or_split
 def test_columns_are_found_by_normalized_header(spark, tmp_path, scratch, one_task_bytes):
-    text = '﻿ \r\n Cntry ,extra,"CID"\r\n"Korea, ""South""",x,a\\\r\n\r\n \t\r\nNA,x,b\r\nshort\r\n,,'
+    text = '\ufeff \r\n Cntry ,extra,"CID"\r\n"Korea, ""South""",x,a\\\r\n\r\n \t\r\nNA,x,b\r\nshort\r\n,,'
     rows = read_csv(spark, written(tmp_path / "f.csv", text), LOCATIONS, scratch, one_task_bytes)
     assert bag(rows) == Counter([("a\\", 'Korea, "South"'), ("b", None), (None, "short"), (None, None)])
 

@@ -42,10 +42,15 @@ def test_identity_clusters(spark, awkward_dir):
 
 def test_matching_recovers_keys_that_were_garbled(spark, medium_dir, tmp_path):
     # The damage to the keys is made up for the test.
-    garblings = [str.lower, "{} ".format, "NASNAS{}".format, lambda key: f"{key[:2]}_{key[2:]}", lambda key: "X" + key[1:]]
-    owners = dict(
-        query(medium_dir, "SELECT cst_key, min(cst_id) FROM clean_customers GROUP BY 1 HAVING count(*) = 1", "clean_customers")
-    )
+    garblings = [
+        str.lower,
+        "{} ".format,
+        "NASNAS{}".format,
+        lambda key: f"{key[:2]}_{key[2:]}",
+        lambda key: f"X{key[1:]}",
+    ]
+    sql = "SELECT cst_key, min(cst_id) FROM clean_customers GROUP BY 1 HAVING count(*) = 1"
+    owners = dict(query(medium_dir, sql, "clean_customers"))
     tables = {table: rows_of(medium_dir, table) for table in (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)}
     chance, hidden = random.Random(3), {}
     for row in chance.sample([row for row in tables[DEMOGRAPHICS] if row["cid"] and row["cid"] in owners], 200):
@@ -86,7 +91,8 @@ def test_country_spellings_are_grouped(spark):
 
 def test_every_named_country_gets_one_proposal(spark, medium_dir):
     proposals = country_harmonization(spark, medium_dir).collect()
-    spellings = query(medium_dir, "SELECT cntry, count(*) FROM clean_locations WHERE cntry != 'n/a' GROUP BY 1", "clean_locations")
+    sql = "SELECT cntry, count(*) FROM clean_locations WHERE cntry != 'n/a' GROUP BY 1"
+    spellings = query(medium_dir, sql, "clean_locations")
     assert sorted((row.spelling, row.row_count) for row in proposals) == sorted(spellings)
     assert all(row.proposed_name for row in proposals)
     assert [row.spelling for row in proposals if row.doubtful] == ["NA"]

@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from starloom.plans.ingest import drift, staging
-from starloom.plans.steps.previews import cast_business_id
-from starloom.schemas import CUSTOMERS, DELIVERED_FILES, SALES, SOURCE_PATHS
+from starloom.plans.steps.previews import cast_business_id, clean_categories
+from starloom.schemas import CATEGORIES, CUSTOMERS, DELIVERED_FILES, SALES, SOURCE_PATHS
 from starloom.sources.extract import read_table
 from tests.naive import CsvFile, number, typed
 from tests.support import bag, frame, rows_of
@@ -37,7 +37,8 @@ def test_only_complete_deliveries_are_staged(spark, awkward_dir, files, warehous
     assert bag(warehouse.read(staging.FAULTY_FILES)) == Counter(faults)
     for source, table in staging.STAGED_TEXT.items():
         accepted = [file for file in of_source(files, source) if file.delivery_id not in refused]
-        assert bag(warehouse.read(table)) == Counter((file.delivery_id, *row) for file in accepted for row in file.rows(source))
+        rows = [(file.delivery_id, *row) for file in accepted for row in file.rows(source)]
+        assert bag(warehouse.read(table)) == Counter(rows)
 
 
 def test_customer_files_become_one_table(spark, awkward_dir, files, caplog):
@@ -49,6 +50,12 @@ def test_customer_files_become_one_table(spark, awkward_dir, files, caplog):
     assert bag(cast_business_id(spark, awkward_dir)) == ids
 
 
+def test_categories_pass_through_unchanged(spark, awkward_dir, files):
+    central = [(None, *row.values()) for row in rows_of(awkward_dir, CATEGORIES)]
+    delivered = [(file.delivery_id, *row) for file in of_source(files, CATEGORIES) for row in file.rows(CATEGORIES)]
+    assert bag(clean_categories(spark, awkward_dir)) == Counter(central + delivered)
+
+
 def test_every_sales_record_is_accepted_or_quarantined(spark, awkward_dir, files, warehouse):
     accepted, quarantined = Counter(), Counter()
     for file in of_source(files, SALES):
@@ -80,11 +87,11 @@ def test_a_delivery_sent_again_replaces_only_its_own_rows(spark, warehouse):
     assert quarantine == [(2, "unreadable sls_quantity", [["bad", "1.5"]])]
 
 
-def test_a_very_long_quoted_field_is_read_whole(spark):
+def test_a_very_long_quoted_field_is_read_whole(spark, warehouse):
     note = 'a "word",\n' * 200_000
     text = 'cst_id,cst_key\n1,"{}"\n'.format(note.replace('"', '""'))
     files = frame(spark, DELIVERED_FILES, [(1, 1, SOURCE_PATHS[CUSTOMERS], text)])
-    assert staging.delivered_customers(files).first().cst_key == note
+    assert staging.delivered_customers(warehouse, files).first().cst_key == note
 
 
 def test_header_drift(spark, awkward_dir, files):

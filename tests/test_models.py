@@ -100,7 +100,11 @@ def test_recommendations_rival_the_best_sellers_with_more_variety(spark, medium_
 
 def test_a_customer_who_has_nearly_everything_is_offered_the_rest(spark):
     owned = {1: range(40), 2: range(38), 3: range(20)}
-    lines = [{"sls_cust_id": who, "sls_prd_key": f"P{n}", "sls_order_dt": 20250101} for who in owned for n in owned[who]]
+    lines = [
+        {"sls_cust_id": customer, "sls_prd_key": f"P{number}", "sls_order_dt": 20250101}
+        for customer, numbers in owned.items()
+        for number in numbers
+    ]
     versions = product_versions(frame(spark, PRODUCTS, [{"prd_key": f"AA-BB-P{number}"} for number in range(50)]))
     result = recommendations.recommend(sales_lines(frame(spark, SALES, lines)), versions).collect()
     assert Counter(row.customer_id for row in result) == {2: 2, 3: 5}
@@ -108,7 +112,8 @@ def test_a_customer_who_has_nearly_everything_is_offered_the_rest(spark):
 
 
 def test_the_forecast_beats_the_recent_mean_without_seeing_the_future(spark, medium_dir):
-    sql = "SELECT category, order_date, coalesce(sum(quantity), 0) FROM sales_mart WHERE order_date IS NOT NULL GROUP BY ALL"
+    sql = """SELECT category, order_date, coalesce(sum(quantity), 0) FROM sales_mart
+             WHERE order_date IS NOT NULL GROUP BY ALL"""
     sold = {(category, day): units for category, day, units in query(medium_dir, sql, "sales_mart")}
     start = demand.FORECAST_START
 

@@ -41,7 +41,8 @@ def largest_share(rows):
 def test_split_join_equals_a_plain_join(spark, no_broadcast, how, nulls_match):
     # Keys 1, 2 and null are hot on the left, where 2 has no match. Key 5 is hot on the right.
     left = generated(spark, 20_000, "id", "CASE id % 4 WHEN 0 THEN 1 WHEN 2 THEN 2 WHEN 1 THEN id END AS key")
-    right = generated(spark, 9000, "id AS value", "CASE WHEN id > 3000 THEN 5 WHEN id > 1 THEN id - id % 3 - 2 END AS other")
+    other = "CASE WHEN id > 3000 THEN 5 WHEN id > 1 THEN id - id % 3 - 2 END AS other"
+    right = generated(spark, 9000, "id AS value", other)
     condition = F.expr("key <=> other" if nulls_match else "key = other")
     joined = lookup(left, right, {"key": "other"}, how, nulls_match=nulls_match)
     assert "_right_row" in executed_plan(joined)
@@ -101,7 +102,8 @@ def test_closed_versions_equal_a_plain_window(spark):
 
 @pytest.fixture
 def timed(spark):
-    rows = generated(spark, 6000, "id", "nullif(IF(id % 3 = 0, id % 9, 3), 0) AS key", "nullif(id % 700 - 350, 0) AS at")
+    key, at = "nullif(IF(id % 3 = 0, id % 9, 3), 0) AS key", "nullif(id % 700 - 350, 0) AS at"
+    rows = generated(spark, 6000, "id", key, at)
     events = generated(spark, 40, "nullif(id % 4, 0) AS key", "pmod(hash(id), 700) - 350 AS time").distinct()
     times = [(key, time) for key, time in events.collect() if key is not None]
     return rows, events, lambda row: [time for key, time in times if key == row.key and row.at is not None]
@@ -139,7 +141,8 @@ def test_similar_texts_are_exactly_the_close_pairs(spark, max_edits, two_sided):
 
 def test_similar_texts_stay_within_their_block_whatever_its_size(spark):
     chance = random.Random(7)
-    rows = sorted({(min(index // 20, 2), "".join(chance.choices("ab", k=chance.randint(5, 9)))) for index in range(150)})
+    blocks = [0] * 20 + [1] * 20 + [2] * 110
+    rows = sorted({(block, "".join(chance.choices("ab", k=chance.randint(5, 9)))) for block in blocks})
     expected = Counter(
         (block, a, b, distance)
         for (block, a), (other, b) in product(rows, rows)

@@ -35,7 +35,8 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
     outdated = moved.union(frame(spark, NOTES, ROWS[:1]))
     warehouse.publish([warehouse.stage_upsert(MONTHLY_NOTES, moved, ["id"], outdated)])
 
-    assert bag(warehouse.read(MONTHLY_NOTES)) == bag(moved.union(frame(spark, NOTES, [ROWS[1], ROWS[3], (5, None, "e")])))
+    kept = frame(spark, NOTES, [ROWS[1], ROWS[3], (5, None, "e")])
+    assert bag(warehouse.read(MONTHLY_NOTES)) == bag(moved) + bag(kept)
     untouched = before & set(warehouse.snapshot().folders(MONTHLY_NOTES))
     assert {Path(folder).name for folder in untouched} == {"month=2024-02-01", "month=1500-03-01"}
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -28,9 +29,12 @@ class Inbox:
     def land(self, table, *parts):
         rows = rows_of(self.data_dir, table)
         random.Random(5).shuffle(rows)
-        (self.folder / f"{table.name}.parquet").mkdir(exist_ok=True)
         for part in parts:
-            write_parquet(self.folder / f"{table.name}.parquet" / f"{part}.parquet", table, rows[part::3])
+            self.put(table, part, rows[part::3])
+
+    def put(self, table, part, rows):
+        (self.folder / f"{table.name}.parquet").mkdir(exist_ok=True)
+        write_parquet(self.folder / f"{table.name}.parquet" / f"{part}.parquet", table, rows)
 
     def feed(self, table):
         return read_feed(self.spark, str(self.folder), table, ONE_FILE_AT_A_TIME)
@@ -105,6 +109,21 @@ def test_late_customers_whichever_feed_runs_ahead(inbox, warehouse, extract, awk
     assert_as_defined(held, "stream_late_customer_match", awkward_dir)
 
 
+def test_a_match_across_a_partition_edge_survives_later_messages(inbox, warehouse, extract):
+    def message(msg_id, day, hour):
+        entered = datetime(2026, 1, day, hour, tzinfo=UTC)
+        return {"msg_id": msg_id, "recorded_at": entered, "cst_id": 77, "sls_cust_id": 77}
+
+    # Weeks start on 5 January. The first sale finds its match on the day before; the second has to wait.
+    batches = [([message(1, 5, 1), message(2, 8, 1)], [message(10, 4, 23)]), ([], [message(11, 8, 12)])]
+    for part, (sales, customers) in enumerate(batches):
+        inbox.put(SALES_FEED, part, sales)
+        inbox.put(CUSTOMER_FEED, part, customers)
+        feeds = inbox.feed(SALES_FEED), inbox.feed(CUSTOMER_FEED)
+        late_customers.start_late_customer_match(warehouse, *feeds, extract.customers).awaitTermination()
+    assert bag(warehouse.read(late_customers.HELD_SALES).select("msg_id", "cust_msg_id")) == Counter([(1, 10), (2, 11)])
+
+
 def test_file_ingest(spark, inbox, warehouse, awkward_dir):
     expected = spark.sql(
         """SELECT order_date, count(DISTINCT delivery_id), count(*), coalesce(sum(quantity), 0), coalesce(sum(sales), 0)
