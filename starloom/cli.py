@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from starloom.errors import StarloomError
-from starloom.jobs import named_jobs
+from starloom.jobs import named_jobs, takes_target
 from starloom.plans.loading.refresh import refresh_database, refresh_star
 from starloom.plans.loading.relational import SETTINGS_PREFIX, configured_database
 from starloom.session import build_session
@@ -29,7 +29,10 @@ def _run(arguments: argparse.Namespace) -> None:
     job = named_jobs().get(arguments.job)
     if job is None:
         raise StarloomError(f"there is no job {arguments.job}; the command 'list' shows them all")
-    result = job(build_session(), arguments.data_dir)
+    if arguments.target and not takes_target(job):
+        raise StarloomError(f"{arguments.job} keeps no tables in a warehouse")
+    options = {"target": arguments.target} if arguments.target else {}
+    result = job(build_session(), arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -59,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a named job on a folder of Parquet tables")
     run.add_argument("job")
     run.add_argument("data_dir")
+    run.add_argument("--target", help="the warehouse folder, for a job that stores tables; default: a new one")
     run.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
     run.set_defaults(action=_run)
 

@@ -5,11 +5,11 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from starloom import plans, streaming
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 
 def named_jobs() -> dict[str, Job]:
@@ -19,6 +19,11 @@ def named_jobs() -> dict[str, Job]:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
                 is_own = function.__module__ == found.name and not name.startswith(("_", "read_"))
-                if is_own and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
+                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                     jobs[name] = function
     return jobs
+
+
+def takes_target(job: Job) -> bool:
+    """Whether the job can keep its tables in a given warehouse."""
+    return "target" in inspect.signature(job).parameters

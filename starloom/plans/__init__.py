@@ -1,5 +1,6 @@
 """The jobs, grouped by subject.
 
 A module holds transforms that take DataFrames, and named jobs of the form ``job(spark, data_dir)`` that run
-them on a folder of source tables. A ``.sql`` file beside a module states the same result for DuckDB.
+them on a folder of source tables. A job that stores tables also takes ``target``, the folder of its warehouse;
+by default that is a new one. A ``.sql`` file beside a module states a job's result for DuckDB.
 """

@@ -123,10 +123,10 @@ def key_overlaps(extract: Extract) -> DataFrame:
     )
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a sketch of the buyers of each category and month, and estimate monthly and yearly buyers from it."""
     sketches = monthly_buyer_sketches(mart_lines(read_extract(spark, data_dir), product=["category"]))
-    return buyer_estimates(Warehouse.fresh(spark).replace(BUYER_SKETCHES, sketches))
+    return buyer_estimates(Warehouse(spark, target).replace(BUYER_SKETCHES, sketches))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

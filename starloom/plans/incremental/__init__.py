@@ -1,4 +1,5 @@
 """Applying the feeds to stored tables instead of reloading them, and seeing what changes over time.
 
+A named job starts its tables from the extract only if its warehouse lacks them; later runs just merge the feed.
 Every merge is published in one step, so a merge that stops changes nothing and can simply be run again.
 """

@@ -102,10 +102,11 @@ def customer_versions(records: DataFrame) -> DataFrame:
     )
 
 
-def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the extracted customers, merge their feed without renumbering anyone, and return the table."""
-    warehouse = Warehouse.fresh(spark)
-    store_customers(warehouse, read_table(spark, data_dir, CUSTOMERS))
+    warehouse = Warehouse(spark, target)
+    if not warehouse.has(KEYED_CUSTOMERS):
+        store_customers(warehouse, read_table(spark, data_dir, CUSTOMERS))
     merge_customer_feed(warehouse, read_table(spark, data_dir, CUSTOMER_FEED))
     return warehouse.read(KEYED_CUSTOMERS)
 

@@ -49,10 +49,11 @@ def admit_late_customers(warehouse: Warehouse, records: DataFrame) -> None:
     )
 
 
-def late_customer_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_customer_rekey(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The sales that were stored without a customer key, with the key they have once the feed has arrived."""
-    warehouse = Warehouse.fresh(spark)
-    store_keyed_sales(warehouse, read_table(spark, data_dir, CUSTOMERS), clean_sales(spark, data_dir))
+    warehouse = Warehouse(spark, target)
+    if not warehouse.has(KEYED_SALES):
+        store_keyed_sales(warehouse, read_table(spark, data_dir, CUSTOMERS), clean_sales(spark, data_dir))
     admit_late_customers(warehouse, read_table(spark, data_dir, CUSTOMER_FEED))
     return warehouse.read(KEYED_SALES, ["late", "pending"]).select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales", "customer_key"

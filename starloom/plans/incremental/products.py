@@ -54,18 +54,20 @@ def add_inferred_products(warehouse: Warehouse, lines: DataFrame) -> None:
     warehouse.publish([warehouse.stage_append(COMPLETED_PRODUCTS, rows)])
 
 
-def product_version_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_version_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the extracted product versions, merge their feed, and return the table."""
-    warehouse = Warehouse.fresh(spark)
-    warehouse.publish([warehouse.stage(PRODUCT_VERSIONS, clean_products(spark, data_dir))])
+    warehouse = Warehouse(spark, target)
+    if not warehouse.has(PRODUCT_VERSIONS):
+        warehouse.publish([warehouse.stage(PRODUCT_VERSIONS, clean_products(spark, data_dir))])
     merge_product_feed(warehouse, read_table(spark, data_dir, PRODUCT_FEED))
     return warehouse.read(PRODUCT_VERSIONS)
 
 
-def inferred_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def inferred_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The product dimension completed with placeholders, so that every sold product has a key."""
-    warehouse = Warehouse.fresh(spark)
-    listed = product_dimension(read_extract(spark, data_dir)).selectExpr("*", "false AS inferred")
-    warehouse.publish([warehouse.stage(COMPLETED_PRODUCTS, listed)])
+    warehouse = Warehouse(spark, target)
+    if not warehouse.has(COMPLETED_PRODUCTS):
+        listed = product_dimension(read_extract(spark, data_dir)).selectExpr("*", "false AS inferred")
+        warehouse.publish([warehouse.stage(COMPLETED_PRODUCTS, listed)])
     add_inferred_products(warehouse, read_sales_lines(spark, data_dir))
     return warehouse.read(COMPLETED_PRODUCTS)

@@ -61,7 +61,7 @@ def store_sales(warehouse: Warehouse, lines: DataFrame, with_summary: bool = Fal
     """Start the table from cleaned lines, and optionally a monthly summary that merges will keep current."""
     kept = lines.selectExpr("*", "'kept' AS action", "timestamp(NULL) AS recorded_at", "bigint(NULL) AS msg_id")
     writes = [partial(warehouse.stage, SALES_LINES, kept)]
-    if with_summary:
+    if with_summary or warehouse.has(MONTHLY_SUMMARY):
         writes.append(partial(warehouse.stage, MONTHLY_SUMMARY, summarize(lines)))
     warehouse.publish(concurrently(warehouse.spark, writes))
 
@@ -110,17 +110,21 @@ def _stage_summary(warehouse: Warehouse, rewritten_months: DataFrame, touched: D
     return warehouse.stage_upsert(MONTHLY_SUMMARY, recounted, SUMMARY_KEY, groups)
 
 
-def sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the extracted sales by order month, merge their feed, and return every line with its ``action``."""
-    warehouse = Warehouse.fresh(spark)
-    store_sales(warehouse, clean_sales(spark, data_dir))
+    warehouse = Warehouse(spark, target)
+    if not warehouse.has(SALES_LINES):
+        store_sales(warehouse, clean_sales(spark, data_dir))
     merge_sales_feed(warehouse, read_table(spark, data_dir, SALES_FEED))
     return warehouse.read(SALES_LINES).drop("recorded_at", "msg_id")
 
 
-def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_summary_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a summary of the extracted sales, apply the feed's changes to it, and return it."""
-    warehouse = Warehouse.fresh(spark)
-    store_sales(warehouse, clean_sales(spark, data_dir), with_summary=True)
+    warehouse = Warehouse(spark, target)
+    if not warehouse.has(SALES_LINES):
+        store_sales(warehouse, clean_sales(spark, data_dir), with_summary=True)
+    elif not warehouse.has(MONTHLY_SUMMARY):
+        warehouse.replace(MONTHLY_SUMMARY, summarize(warehouse.read(SALES_LINES)))
     merge_sales_feed(warehouse, read_table(spark, data_dir, SALES_FEED))
     return warehouse.read(MONTHLY_SUMMARY)

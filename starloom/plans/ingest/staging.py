@@ -115,18 +115,18 @@ def delivered_customers(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return typed_records(parsed, CUSTOMERS).select("delivery_id", *CUSTOMERS.columns)
 
 
-def extract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_sources(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Check every delivery's six files, stage the complete deliveries and report on each file."""
-    return stage_deliveries(Warehouse.fresh(spark), read_table(spark, data_dir, DELIVERED_FILES))
+    return stage_deliveries(Warehouse(spark, target), read_table(spark, data_dir, DELIVERED_FILES))
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """All delivered customer records, whatever their files' header spelling, column order and quoting."""
-    return delivered_customers(Warehouse.fresh(spark), read_table(spark, data_dir, DELIVERED_FILES))
+    return delivered_customers(Warehouse(spark, target), read_table(spark, data_dir, DELIVERED_FILES))
 
 
-def sales_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_file_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Ingest the delivered sales files and return the typed staging table."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse(spark, target)
     ingest_sales_files(warehouse, read_table(spark, data_dir, DELIVERED_FILES))
     return warehouse.read(ACCEPTED_SALES)

@@ -47,6 +47,6 @@ def conform_star(warehouse: Warehouse, extract: Extract, as_of: date = AS_OF) ->
     return stack(oversized_values(stored.read(QUARANTINED[table]), table, key) for table, key in BUSINESS_KEYS.items())
 
 
-def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the star from the extracts and their feeds, and list every value too large for the warehouse."""
-    return conform_star(Warehouse.fresh(spark), read_later_extract(spark, data_dir))
+    return conform_star(Warehouse(spark, target), read_later_extract(spark, data_dir))

@@ -89,7 +89,7 @@ def revenue_by_country_and_category(star: Star) -> DataFrame:
 
 def star_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a refresh before the fact, restart it, and report what readers saw each time."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse(spark)
 
     def as_readers_see_it() -> DataFrame:
         return revenue_by_country_and_category(stored_star(warehouse, BUILT_TABLES))

@@ -42,6 +42,6 @@ def refresh_and_count(warehouse: Warehouse, extract: Extract, as_of: date = AS_O
     return warehouse.read_staged(RUN_LOG, logged).select(*COUNTS.columns)
 
 
-def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_row_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Refresh the star and report the rows read, cleaned, built and loaded."""
-    return refresh_and_count(Warehouse.fresh(spark), read_extract(spark, data_dir))
+    return refresh_and_count(Warehouse(spark, target), read_extract(spark, data_dir))

@@ -44,7 +44,7 @@ def mart_lines(extract: Extract, customer: Sequence[str] = (), product: Sequence
     return result
 
 
-def sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_mart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the wide sales table, partitioned by order year, and return it."""
     lines = mart_lines(read_extract(spark, data_dir), CUSTOMER_COLUMNS, PRODUCT_COLUMNS)
-    return Warehouse.fresh(spark).replace(SALES_MART, lines)
+    return Warehouse(spark, target).replace(SALES_MART, lines)

@@ -132,11 +132,11 @@ def product_attributes(extract: Extract) -> DataFrame:
     return first_per_key(product_rows(extract), ["product_number"], PRODUCT_KEY_ORDER)
 
 
-def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the customer dimension, store it and return the stored rows."""
-    return Warehouse.fresh(spark).replace(BUILT_CUSTOMERS, customer_dimension(read_extract(spark, data_dir)))
+    return Warehouse(spark, target).replace(BUILT_CUSTOMERS, customer_dimension(read_extract(spark, data_dir)))
 
 
-def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the product dimension, store it and return the stored rows."""
-    return Warehouse.fresh(spark).replace(BUILT_PRODUCTS, product_dimension(read_extract(spark, data_dir)))
+    return Warehouse(spark, target).replace(BUILT_PRODUCTS, product_dimension(read_extract(spark, data_dir)))

@@ -117,9 +117,9 @@ def warn_of_orphans(counts: Mapping[str, int]) -> None:
         )
 
 
-def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the sales fact, store it, warn of unresolved keys and return the stored rows."""
     fact, orphans = observed(build_star(read_extract(spark, data_dir)).sales, **ORPHAN_METRICS)
-    stored = Warehouse.fresh(spark).replace(BUILT_SALES, fact)
+    stored = Warehouse(spark, target).replace(BUILT_SALES, fact)
     warn_of_orphans(orphans.get)
     return stored

@@ -71,17 +71,16 @@ class Snapshot:
 
 
 class Warehouse:
-    """The tables under ``root``."""
+    """The tables under ``root``. Without a root, an empty warehouse is opened in the shared folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = new_folder(spark, "warehouse") if root is None else root.rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/_manifests")
 
-    @classmethod
-    def fresh(cls, spark: SparkSession) -> Self:
-        """An empty warehouse in the shared folder, for a run that names no target."""
-        return cls(spark, new_folder(spark, "warehouse"))
+    def has(self, table: Table) -> bool:
+        """Whether the table has been created or written."""
+        return table.name in self.snapshot().tables
 
     def snapshot(self) -> Snapshot:
         """What was published last."""

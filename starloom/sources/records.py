@@ -26,11 +26,13 @@ def with_text_columns(records: DataFrame, table: Table) -> DataFrame:
 
 def with_types(text_rows: DataFrame, table: Table) -> DataFrame:
     """Give the columns their types. Values that can't be read become null and are named in ``unreadable``."""
-    numbers, unreadable = _typed_columns(table)
-    # Two steps, so that each value is parsed once.
-    read = text_rows.withColumns({f"typed_{name}": value for name, value in numbers.items()})
-    kept = [f"typed_{name} AS {name}" if name in numbers else name for name in text_rows.columns]
-    return read.withColumn("unreadable", unreadable).selectExpr(*kept, "unreadable")
+    numeric = [name for name, kind in table.columns.items() if kind != "string"]
+    read = text_rows.select("*", _numbers(table)) if numeric else text_rows
+    failed = [f"IF({name} IS NOT NULL AND typed_{name} IS NULL, '{name}', NULL)" for name in numeric]
+    return read.selectExpr(
+        *[f"typed_{name} AS {name}" if name in numeric else name for name in text_rows.columns],
+        f"nullif(concat_ws(', ', {', '.join(failed) or 'NULL'}), '') AS unreadable",
+    )
 
 
 @cache
@@ -41,7 +43,7 @@ def _text_columns(table: Table) -> dict[str, Column]:
 
 
 @cache
-def _typed_columns(table: Table) -> tuple[dict[str, Column], Column]:
-    numbers = {name: typed(name, kind) for name, kind in table.columns.items() if kind != "string"}
-    failed = [F.expr(f"IF({name} IS NOT NULL AND typed_{name} IS NULL, '{name}', NULL)") for name in numbers]
-    return numbers, F.nullif(F.concat_ws(", ", *failed), F.lit(""))
+def _numbers(table: Table) -> Column:
+    """Behind a generator each value is parsed once; a plain column would be copied into every later filter."""
+    values = [typed(name, kind).alias(f"typed_{name}") for name, kind in table.columns.items() if kind != "string"]
+    return F.inline(F.array(F.struct(*values)))

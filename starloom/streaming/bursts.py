@@ -110,8 +110,8 @@ def order_bursts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def stream_order_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_assembly(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the sales feed into bursts of entry per order, each ended by half an hour of quiet."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse(spark, target)
     start_order_assembly(warehouse, read_feed(spark, data_dir, SALES_FEED)).awaitTermination()
     return order_bursts(warehouse)

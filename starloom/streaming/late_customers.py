@@ -87,9 +87,9 @@ def start_late_customer_match(
     return maintain(warehouse, HELD_SALES.name, both.where("sls_cust_id IS NOT NULL"), stage_batch, every)
 
 
-def stream_late_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_customer_match(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream both feeds, and return each sale of an unknown customer with its match or as an orphan."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse(spark, target)
     feeds = [read_feed(spark, data_dir, feed) for feed in (SALES_FEED, CUSTOMER_FEED)]
     start_late_customer_match(warehouse, *feeds, read_extract(spark, data_dir).customers).awaitTermination()
     return warehouse.read(HELD_SALES).drop("recorded_at")

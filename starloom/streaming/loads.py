@@ -64,17 +64,18 @@ def start_customer_upserts(warehouse: Warehouse, messages: DataFrame, every: str
     return maintain(warehouse, LATEST_CUSTOMERS.name, records, stage_batch, every)
 
 
-def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the sales feed into a fact table, each message exactly once, and return the table."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse(spark, target)
     dimensions = build_dimensions(read_extract(spark, data_dir))
     start_fact_load(warehouse, read_feed(spark, data_dir, SALES_FEED), *dimensions).awaitTermination()
     return warehouse.read(STREAMED_SALES)
 
 
-def stream_customer_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_latest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the customer feed into the extracted customers, and return each customer's newest record."""
-    warehouse = Warehouse.fresh(spark)
-    store_latest_customers(warehouse, read_extract(spark, data_dir).customers)
+    warehouse = Warehouse(spark, target)
+    if not warehouse.has(LATEST_CUSTOMERS):
+        store_latest_customers(warehouse, read_extract(spark, data_dir).customers)
     start_customer_upserts(warehouse, read_stream(spark, data_dir, CUSTOMER_FEED)).awaitTermination()
     return warehouse.read(LATEST_CUSTOMERS).drop("raw")

@@ -139,24 +139,24 @@ def start_file_ingest(warehouse: Warehouse, files: DataFrame, every: str | None
     return maintain(warehouse, DAILY_BRANCH_SALES.name, parse_files(files, [SALES]), stage_batch, every)
 
 
-def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the sales feed into totals per hour and category, leaving out what was sent too late."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse(spark, target)
     products = product_attributes(read_extract(spark, data_dir))
     start_hourly_sales(warehouse, read_feed(spark, data_dir, SALES_FEED), products).awaitTermination()
     return warehouse.read(HOURLY_SALES)
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Watch the sales feed for bursts of bad prices, bad dates and unknown customers."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse(spark, target)
     customers = read_extract(spark, data_dir).customers
     start_quality_monitor(warehouse, read_feed(spark, data_dir, SALES_FEED), customers).awaitTermination()
     return quality_alerts(warehouse)
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the delivered files into daily sales totals, each file exactly once."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse(spark, target)
     start_file_ingest(warehouse, read_stream(spark, data_dir, DELIVERED_FILES)).awaitTermination()
     return warehouse.read(DAILY_BRANCH_SALES)

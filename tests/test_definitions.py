@@ -2,9 +2,9 @@
 
 import pytest
 
-from starloom.jobs import named_jobs
+from starloom.jobs import named_jobs, takes_target
 from starloom.plans.definitions import defined_names
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, bag
 
 JOBS = named_jobs()
 DEFINED = [name for name in JOBS if name in defined_names()]
@@ -21,6 +21,13 @@ def test_job_matches_its_definition_without_broadcasts(spark, awkward_dir, no_br
     assert_as_defined(JOBS[name](spark, awkward_dir), name, awkward_dir)
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if takes_target(job)])
+def test_a_second_run_on_the_same_warehouse_changes_no_row(spark, awkward_dir, tmp_path, name):
+    first, second = (bag(JOBS[name](spark, awkward_dir, target=str(tmp_path)).drop("action")) for _ in range(2))
+    assert first == second
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("name", JOBS)
 def test_job_copes_with_empty_sources(spark, empty_dir, name):

@@ -114,5 +114,6 @@ def test_the_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys
     assert "clean_locations" in capsys.readouterr().out
     assert main(["run", "clean_locations", small_dir, "--output", str(tmp_path / "out")]) == 0
     assert_as_defined(spark.read.parquet(str(tmp_path / "out")), "clean_locations", small_dir)
+    assert main(["run", "clean_locations", small_dir, "--target", str(tmp_path)]) == 1
     assert main(["run", "no_such_job", small_dir]) == 1
     assert main(["refresh-database", small_dir]) == 1

@@ -37,7 +37,8 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize(("how", "nulls_match"), product(["left", "inner", "semi", "anti"], [True, False]))
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+@pytest.mark.parametrize("nulls_match", [True, False])
 def test_split_join_equals_a_plain_join(spark, no_broadcast, how, nulls_match):
     # Keys 1, 2 and null are hot on the left, where 2 has no match. Key 5 is hot on the right.
     left = generated(spark, 20_000, "id", "CASE id % 4 WHEN 0 THEN 1 WHEN 2 THEN 2 WHEN 1 THEN id END AS key")
@@ -125,7 +126,8 @@ def test_first_within_finds_the_first_event_in_reach(timed, span):
     assert bag(first_within(rows, events, "key", start="at", at="time", span=span)) == Counter(expected)
 
 
-@pytest.mark.parametrize(("max_edits", "two_sided"), product([1, 2], [True, False]))
+@pytest.mark.parametrize("max_edits", [1, 2])
+@pytest.mark.parametrize("two_sided", [True, False])
 def test_similar_texts_are_exactly_the_close_pairs(spark, max_edits, two_sided):
     chance = random.Random(max_edits)
     texts = sorted({"".join(chance.choices("aab\U0001d400", k=chance.randrange(12))) for _ in range(300)})
