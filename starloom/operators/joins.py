@@ -9,24 +9,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from starloom.scratch import checkpoint, counted, observed
+from starloom.session import shuffle_width
 
 # Columns to join on: names that both sides share, or left names mapped to right names.
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
+# The kinds of join that only choose among the left rows.
+_FILTERS = ("semi", "anti")
 # How much larger than its compressed files a table is assumed to be in memory.
 _DECOMPRESSION = 10
 _SAMPLE_RATE = 0.01
 # Hot keys are cut finer than the shuffle, so that pieces hashed to the same task even out.
 _PIECES_PER_TASK = 8
 _MIN_PIECE_ROWS = 1000
+# A join that multiplies rows by more than this is worth a shuffle that shares out its input.
+_MAX_FAN_OUT = 8
 
 
 @dataclass(frozen=True)
 class Sized:
-    """A join side, and whether it is known to fit under the session's broadcast threshold."""
+    """A join side, whether it is known to fit under the broadcast threshold, and about its rows per key."""
 
     rows: DataFrame
     small: bool
+    fan_out: float = 1
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -36,19 +42,23 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def sized(table: DataFrame) -> Sized:
+def sized(table: DataFrame, keys: Sequence[str] = ()) -> Sized:
     """Find out whether ``table`` may be broadcast. Do this once for a table that several joins use.
 
     A table whose input files are far below the threshold is taken as it is. Any other is checkpointed and
-    measured on the way, because estimates say little after a filter, a join or an aggregate.
+    measured on the way, because estimates say little after a filter, a join or an aggregate. Name the
+    ``keys`` of a table that may repeat them.
     """
     limit = broadcast_limit(table.sparkSession)
     estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if estimate * _DECOMPRESSION <= limit:
         return Sized(table, True)
     row_bytes = " + ".join(map(_bytes_sql, table.schema))
-    table, size = observed(table, total=f"coalesce(sum({row_bytes}), 0)")
-    return Sized(checkpoint(table), size.get["total"] <= limit)
+    fan_out = "1"
+    if keys:
+        fan_out = f"count(*) / greatest(approx_count_distinct(xxhash64(`{'`, `'.join(keys)}`)), 1)"
+    table, size = observed(table, total=f"coalesce(sum({row_bytes}), 0)", fan_out=fan_out)
+    return Sized(checkpoint(table), size.get["total"] <= limit, size.get["fan_out"])
 
 
 def _bytes_sql(field: StructField) -> str:
@@ -77,11 +87,14 @@ def lookup(
         skew_like: a frame with the same keys as ``rows`` that is cheaper to sample, such as the scan
             underneath an earlier join.
     """
-    table = table if isinstance(table, Sized) else sized(table)
     pairs = key_pairs(on)
+    if not isinstance(table, Sized):
+        table = sized(table, () if how in _FILTERS else list(pairs.values()))
     keys = {left: f"_key{place}" for place, left in enumerate(pairs)}
     right = table.rows.withColumnsRenamed({pairs[left]: alias for left, alias in keys.items()})
     if table.small:
+        if table.fan_out > _MAX_FAN_OUT:
+            rows = rows.repartition(shuffle_width(rows.sparkSession))
         joined = rows.join(F.broadcast(right), equal(keys, nulls_match), how)
     else:
         joined = _split_join(rows, right, keys, how, nulls_match, rows if skew_like is None else skew_like)
@@ -108,7 +121,7 @@ def hot_keys(keys: DataFrame) -> DataFrame:
     pieces: the result is bounded by the shuffle's width and not by the data. It rests on a sample, so
     checkpoint it before using it on both sides of a join.
     """
-    pieces = _PIECES_PER_TASK * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _PIECES_PER_TASK * shuffle_width(keys.sparkSession)
     counts = keys.sample(_SAMPLE_RATE, seed=0).groupBy(*keys.columns).agg(F.count("*").alias("_rows"))
     per_piece = counts.selectExpr(f"greatest(sum(_rows) / {pieces}, {_MIN_PIECE_ROWS * _SAMPLE_RATE})").scalar()
     return counts.select(*keys.columns, F.ceil(F.col("_rows") / per_piece).alias("pieces")).where("pieces > 1")
@@ -127,7 +140,7 @@ def _split_join(
     grids = hot_keys(skew_like.select(*keys).toDF(*names)).selectExpr(*names, "pieces AS _height", "1L AS _width")
     if not nulls_match:
         right = right.dropna(subset=list(keys.values()))
-    if how in ("semi", "anti"):
+    if how in _FILTERS:
         right = right.select(*keys.values()).distinct()
     else:
         widths = hot_keys(right.select(*keys.values()).toDF(*names)).selectExpr(*names, "1L", "pieces")

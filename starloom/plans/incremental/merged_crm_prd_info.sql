@@ -1,3 +1,4 @@
+-- The raw product versions once each id's newest message has replaced its rows.
 SELECT * FROM crm_prd_info ANTI JOIN crm_prd_feed USING (prd_id)
 UNION ALL
 SELECT * EXCLUDE (msg_id, recorded_at, sent_at)

@@ -1,3 +1,4 @@
+-- The customer records of an extract taken after the feed.
 SELECT * FROM crm_cust_info
 UNION ALL
 SELECT * EXCLUDE (msg_id, recorded_at, sent_at) FROM (SELECT DISTINCT * FROM crm_cust_feed)

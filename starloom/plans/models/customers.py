@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.plans.reports.customers import rfm_measures
 from starloom.plans.star.facts import read_sales_lines
 from starloom.scratch import checkpoint, observed
+from starloom.session import shuffle_width
 
 CUTOFF = date(2025, 7, 1)
 HORIZON = timedelta(days=184)
@@ -32,7 +33,7 @@ _DIGITS = 8
 def with_segments(measures: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Add a k-means ``segment`` over standardized log recency, orders and revenue; 0 spends least."""
     # The seed picks starting points by position, so positions must follow from the rows alone.
-    tasks = int(measures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_width(measures.sparkSession)
     measures, moments = observed(
         measures.repartition(tasks, "customer_id").sortWithinPartitions("customer_id"),
         customers="count(*)",

@@ -60,10 +60,11 @@ class KeyResolver:
     """Adds surrogate keys to sales lines. The dimensions are measured once, for any number of batches."""
 
     def __init__(self, customers: DataFrame, products: DataFrame):
-        keys = [customers.select("customer_id", "customer_key"), products.select("product_number", "product_key")]
-        self._customers, self._products = concurrently(
-            customers.sparkSession, [partial(sized, table) for table in keys]
-        )
+        steps = [
+            partial(sized, customers.select("customer_id", "customer_key"), ["customer_id"]),
+            partial(sized, products.select("product_number", "product_key"), ["product_number"]),
+        ]
+        self._customers, self._products = concurrently(customers.sparkSession, steps)
 
     def resolve(self, lines: DataFrame) -> DataFrame:
         """Add ``product_key`` and ``customer_key``, null without a match.

@@ -24,6 +24,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("starloom").config(map=options).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list:
     """Run independent steps at once, so that one fills the cores another leaves idle.
 

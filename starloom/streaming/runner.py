@@ -25,8 +25,10 @@ STATE_SETTINGS = {
 
 def read_stream(spark: SparkSession, data_dir: str, table: Table, limit: Mapping[str, str] = BATCH_LIMIT) -> DataFrame:
     """The Parquet files of a table as they appear."""
+    # By default Spark skips a file that lands with a timestamp over a week old.
+    reader = spark.readStream.schema(table.schema).options(maxFileAge="36500d", **limit)
     # Written as a pattern, the path may be a single file as well as a folder.
-    return spark.readStream.schema(table.schema).options(**limit).parquet(f"{data_dir}/{{{table.name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
 
 
 def read_feed(

@@ -1,6 +1,8 @@
 """Every stream reaches the same tables when its input is shuffled, cut into batches, interrupted and replayed."""
 
+import os
 import random
+import time
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -34,7 +36,11 @@ class Inbox:
 
     def put(self, table, part, rows):
         (self.folder / f"{table.name}.parquet").mkdir(exist_ok=True)
-        write_parquet(self.folder / f"{table.name}.parquet" / f"{part}.parquet", table, rows)
+        path = self.folder / f"{table.name}.parquet" / f"{part}.parquet"
+        write_parquet(path, table, rows)
+        # Later parts look a month older, as files do that were held up somewhere.
+        written_at = time.time() - part * 30 * 86400
+        os.utime(path, (written_at, written_at))
 
     def feed(self, table):
         return read_feed(self.spark, str(self.folder), table, ONE_FILE_AT_A_TIME)
