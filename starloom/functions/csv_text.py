@@ -61,6 +61,12 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def is_longer(record: Column, width: Column) -> Column:
+    """Whether a record has more than ``width`` fields. Counting commas rules that out for nearly all."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return (commas >= width) & (F.size(fields(record)) > width)
+
+
 def header_name(field: ColumnOrName) -> Column:
     """A header field as a column name: trimmed and in lower case."""
     return F.lower(strip(field))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions import csv_text
 from starloom.functions.numbers import is_number, whole_number
 from starloom.schemas import DELIVERED_FILES
-from starloom.sources.deliveries import parse_files, readable_files, source_files
+from starloom.sources.deliveries import parse_files, readable_parts, source_files
 from starloom.sources.extract import read_table
 
 
@@ -50,15 +50,16 @@ def column_types(files: DataFrame) -> DataFrame:
     As in data frame libraries, a null among integers makes the column 'double'.
     """
     fields = (
-        readable_files(parse_files(files))
+        readable_parts(parse_files(files))
         .selectExpr(
             "file_path",
-            "records",
+            "lines",
             """transform(array_distinct(names),
                          name -> struct(name AS column_name, int(array_position(names, name)) AS position))
                AS columns""",
         )
-        .selectExpr("file_path", "columns", "explode_outer(records) AS record")
+        .selectExpr("file_path", "columns", "explode_outer(lines) AS line")
+        .withColumn("record", csv_text.fields("line"))
         .selectExpr("file_path", "record", "inline(columns)")
         .withColumn("value", csv_text.null_if_token(F.try_element_at("record", "position")))
     )

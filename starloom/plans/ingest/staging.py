@@ -29,16 +29,16 @@ SKIPPED_FILES = Table("skipped_customer_files", {"file_id": "bigint", **FAULTY_F
 ACCEPTED_SALES = Table("accepted_sales", _DELIVERY | SALES.columns, BY_DELIVERY)
 QUARANTINE = Table(
     "quarantine",
-    {"file_id": "bigint", **_DELIVERY, "file_path": "string", "reason": "string", "lines": "array<array<string>>"},
+    {"file_id": "bigint", **_DELIVERY, "file_path": "string", "reason": "string", "lines": "array<string>"},
     BY_DELIVERY,
 )
 
 
 def delivery_report(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """Six rows per delivery: each expected file's status and rows, and whether the delivery is ``loadable``."""
-    judged = parsed.select("delivery_id", "file_path", "status", "row_count")
+    checked = parsed.where("part = 0").select("delivery_id", "file_path", "status", "row_count")
     # A delivery of stray files only must show up too.
-    judged = judged.unionByName(files.select("delivery_id"), allowMissingColumns=True)
+    checked = checked.unionByName(files.select("delivery_id"), allowMissingColumns=True)
     # Should a path come twice, 'ok' sorts after both faults.
     findings = ", ".join(
         f"""struct('{path}' AS file_path,
@@ -47,7 +47,7 @@ def delivery_report(files: DataFrame, parsed: DataFrame) -> DataFrame:
         for path in SOURCE_PATHS.values()
     )
     return (
-        judged.groupBy("delivery_id")
+        checked.groupBy("delivery_id")
         .agg(F.expr(f"array({findings}) AS files"))
         .selectExpr("delivery_id", "inline(files)", "forall(files, file -> file.status = 'ok') AS loadable")
         .withColumn("row_count", F.expr("IF(status = 'ok', row_count, NULL)"))
@@ -87,10 +87,10 @@ def accepted_records(parsed: DataFrame, source: Table) -> DataFrame:
 def rejected(parsed: DataFrame, source: Table) -> DataFrame:
     """Rows for ``QUARANTINE``: empty and malformed files whole, and records that hold an unreadable number."""
     files = parsed.where("status != 'ok'").selectExpr(
-        *FILE_COLUMNS, "status || ' file' AS reason", "array_compact(array_prepend(records, header)) AS lines"
+        *FILE_COLUMNS, "status || ' file' AS reason", "array_compact(array_prepend(lines, header)) AS lines"
     )
     records = typed_records(parsed, source).where("unreadable IS NOT NULL")
-    return files.union(records.selectExpr(*FILE_COLUMNS, "'unreadable ' || unreadable", "array(record)"))
+    return files.union(records.selectExpr(*FILE_COLUMNS, "'unreadable ' || unreadable", "array(line)"))
 
 
 def ingest_sales_files(warehouse: Warehouse, files: DataFrame) -> None:
@@ -108,7 +108,8 @@ def delivered_customers(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     Empty and malformed files give no rows; ``SKIPPED_FILES`` lists those of the last scan.
     """
     parsed = checkpoint(parse_files(files, [CUSTOMERS]))
-    skipped = warehouse.stage(SKIPPED_FILES, parsed.where("status != 'ok'").select(*SKIPPED_FILES.columns))
+    faulty = parsed.where("status != 'ok' AND part = 0").select(*SKIPPED_FILES.columns)
+    skipped = warehouse.stage(SKIPPED_FILES, faulty)
     warehouse.publish([skipped])
     if skipped.row_count:
         log.warning("%d empty or malformed customer files are listed in %s", skipped.row_count, skipped.table)

@@ -111,8 +111,7 @@ class Warehouse:
     def stage(self, table: Table, rows: DataFrame, replaces: Collection | None = None) -> Staged:
         """Write rows that will replace the given partitions, by default the whole table."""
         rows = in_layout(rows, table)
-        folder = f"write={uuid.uuid4().hex}"
-        path = f"{self.root}/{table.name}/{folder}"
+        write = f"write={uuid.uuid4().hex}"
         partition = table.partitioning and table.partitioning.column
         if partition:
             rows = rows.withColumn(partition, F.expr(table.partitioning.sql))
@@ -120,12 +119,9 @@ class Warehouse:
                 # A rebalance gives few files per partition, and still splits a partition that is too large.
                 rows = rows.hint("rebalance", partition)
         rows, written = observed(rows, count="count(*)")
-        rows.write.parquet(path, partitionBy=partition)
-        folders = [folder]
-        if partition:
-            folders = [f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{partition}=*")]
+        rows.write.parquet(f"{self.root}/{table.name}/{write}", partitionBy=partition)
         replaced = None if replaces is None else list(map(_partition_name, replaces))
-        return Staged(table.name, table.columns, folders, replaced, written.get["count"])
+        return Staged(table.name, table.columns, self._data_folders(table, write), replaced, written.get["count"])
 
     def stage_append(self, table: Table, rows: DataFrame) -> Staged:
         """Write rows that will be added to the table."""
@@ -163,13 +159,26 @@ class Warehouse:
         manifest = {"tables": tables, "progress": {**current.progress, **(progress or {})}}
         self._manifests.create_text(f"{current.number + 1:010}.json", json.dumps(manifest, indent=1))
         for change in changes:
-            log.info("%s: %d rows written", change.table, change.row_count)
+            if change.table not in current.tables:
+                log.info("%s: created", change.table)
+            if change.folders or change.replaces != []:
+                log.info("%s: %d rows written", change.table, change.row_count)
 
     def unlisted_folders(self, table: Table) -> list[str]:
-        """Paths of replaced and unpublished writes, for a retention job to remove while no job is running."""
-        in_use = {folder.split("/")[0] for folder in self.snapshot().folders(table)}
-        folder = Folder(self.spark, f"{self.root}/{table.name}")
-        return [f"{folder.path}/{name}" for name in folder.names("write=*") if name not in in_use]
+        """Paths of replaced and unpublished data.
+
+        A retention job may remove them while no job is running or waiting to be restarted.
+        """
+        base = f"{self.root}/{table.name}"
+        writes = Folder(self.spark, base).names("write=*")
+        present = {folder for write in writes for folder in self._data_folders(table, write)}
+        return [f"{base}/{folder}" for folder in sorted(present - set(self.snapshot().folders(table)))]
+
+    def _data_folders(self, table: Table, write: str) -> list[str]:
+        if not table.partitioning:
+            return [write]
+        partitions = Folder(self.spark, f"{self.root}/{table.name}/{write}").names(f"{table.partitioning.column}=*")
+        return [f"{write}/{name}" for name in partitions]
 
 
 def partitions_of(rows: DataFrame, table: Table) -> list | None:

@@ -1,6 +1,7 @@
 """CSV files that are held in a table, one row per file.
 
-Each file has its own header, so each is parsed and judged within its row. None of this shuffles.
+Each file has its own header, so it is cut into records and checked within its row. The costly work on the fields
+comes after the records have been dealt out in parts, so that one large file doesn't hold up a task.
 """
 
 from collections.abc import Iterable
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions import csv_text
 from starloom.schemas import SOURCE_PATHS, SOURCES, Table
+from starloom.session import shuffle_width
 from starloom.sources.records import places_in, with_text_columns, with_types
 
 FILE_COLUMNS = ("file_id", "delivery_id", "file_path")
+RECORDS_PER_PART = 10_000
 
 
 def source_files(files: DataFrame, sources: Iterable[Table] = SOURCES) -> DataFrame:
@@ -21,33 +24,43 @@ def source_files(files: DataFrame, sources: Iterable[Table] = SOURCES) -> DataFr
 
 
 def parse_files(files: DataFrame, sources: Iterable[Table] = SOURCES) -> DataFrame:
-    """The sources' files with their raw ``header``, their ``records``, a ``status`` and a ``row_count``.
+    """One row per ``part`` of the sources' files, numbered from 0, with the text of its ``lines``.
 
-    A file is 'empty' without a header, 'malformed' if a record has more fields than the header, else 'ok'.
+    Each part also has its file's ``header`` line, ``row_count`` and ``status``: 'empty' without a header,
+    'malformed' if any record has more fields than the header, else 'ok'.
     """
-    lines = F.transform(csv_text.records("file_text"), csv_text.fields)
-    # Behind a generator the text is parsed once; a plain column would be copied into every later filter.
-    parsed = source_files(files, sources).select(*FILE_COLUMNS, F.explode(F.array(lines)).alias("lines"))
-    return parsed.selectExpr(
-        *FILE_COLUMNS,
-        "get(lines, 0) AS header",
-        "slice(lines, 2, size(lines)) AS records",
-        """CASE WHEN size(lines) = 0 THEN 'empty'
-                WHEN exists(lines, line -> size(line) > size(get(lines, 0))) THEN 'malformed'
-                ELSE 'ok' END AS status""",
-        "CAST(greatest(size(lines) - 1, 0) AS bigint) AS row_count",
+    # Behind a generator the text is cut once; a plain column would be copied into every later filter.
+    once = F.explode(F.array(csv_text.records("file_text"))).alias("all_lines")
+    too_long = F.exists("all_lines", lambda line: csv_text.is_longer(line, F.col("width")))
+    return (
+        source_files(files, sources)
+        .select(*FILE_COLUMNS, once)
+        .selectExpr("*", "get(all_lines, 0) AS header", "greatest(size(all_lines) - 1, 0L) AS row_count")
+        .withColumn("width", F.size(csv_text.fields("header")))
+        .withColumn("status", F.when(F.isnull("header"), "empty").when(too_long, "malformed").otherwise("ok"))
+        .selectExpr(
+            *FILE_COLUMNS,
+            "header",
+            "row_count",
+            "status",
+            f"""posexplode(transform(sequence(2, greatest(size(all_lines), 2), {RECORDS_PER_PART}),
+                                     start -> slice(all_lines, start, {RECORDS_PER_PART}))) AS (part, lines)""",
+        )
+        .repartition(shuffle_width(files.sparkSession), "file_id", "part")
     )
 
 
-def readable_files(parsed: DataFrame) -> DataFrame:
-    """The files that are 'ok', with the normalized column ``names`` of their header."""
-    return parsed.where("status = 'ok'").withColumn("names", F.transform("header", csv_text.header_name))
+def readable_parts(parsed: DataFrame) -> DataFrame:
+    """The parts of the files that are 'ok', with the normalized column ``names`` of their header."""
+    names = F.transform(csv_text.fields("header"), csv_text.header_name)
+    return parsed.where("status = 'ok'").withColumn("names", names)
 
 
 def text_records(parsed: DataFrame, table: Table) -> DataFrame:
-    """One row per record of the source's readable files: its file, the raw ``record``, and text columns."""
-    files = readable_files(source_files(parsed, [table])).withColumn("places", places_in("names", table))
-    return with_text_columns(files.selectExpr(*FILE_COLUMNS, "places", "explode(records) AS record"), table)
+    """One row per record of the source's readable files: its file, the raw ``line``, and text columns."""
+    parts = readable_parts(source_files(parsed, [table])).withColumn("places", places_in("names", table))
+    lines = parts.selectExpr(*FILE_COLUMNS, "places", "explode(lines) AS line")
+    return with_text_columns(lines.withColumn("record", csv_text.fields("line")), table)
 
 
 def typed_records(parsed: DataFrame, table: Table) -> DataFrame:

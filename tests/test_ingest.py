@@ -3,10 +3,13 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.plans.ingest import drift, staging
 from starloom.plans.steps.previews import cast_business_id, clean_categories
 from starloom.schemas import CATEGORIES, CUSTOMERS, DELIVERED_FILES, SALES, SOURCE_PATHS
+from starloom.scratch import checkpoint
+from starloom.sources.deliveries import RECORDS_PER_PART, parse_files
 from starloom.sources.extract import read_table
 from tests.naive import CsvFile, number, typed
 from tests.support import bag, frame, rows_of
@@ -84,7 +87,7 @@ def test_a_delivery_sent_again_replaces_only_its_own_rows(spark, warehouse):
     stored = warehouse.read(staging.ACCEPTED_SALES).select("delivery_id", "sls_ord_num")
     assert bag(stored) == Counter([(1, "new"), (2, "neighbour"), (9999, "far")])
     quarantine = warehouse.read(staging.QUARANTINE).select("delivery_id", "reason", "lines").collect()
-    assert quarantine == [(2, "unreadable sls_quantity", [["bad", "1.5"]])]
+    assert quarantine == [(2, "unreadable sls_quantity", ["bad,1.5"])]
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark, warehouse):
@@ -94,6 +97,21 @@ def test_a_very_long_quoted_field_is_read_whole(spark, warehouse):
     assert staging.delivered_customers(warehouse, files).first().cst_key == note
 
 
+@pytest.mark.parametrize(("last_line", "status"), [("1", "ok"), ("1,2", "malformed")])
+def test_a_large_file_is_shared_out_but_stands_or_falls_whole(spark, last_line, status):
+    count = 8 * RECORDS_PER_PART + 1
+    text = "\n".join(["cst_id", *map(str, range(2, count + 1)), last_line])
+    files = frame(spark, DELIVERED_FILES, [(1, 1, SOURCE_PATHS[CUSTOMERS], text)])
+    parsed = checkpoint(parse_files(files))
+
+    assert parsed.select(F.spark_partition_id()).distinct().count() > 1
+    report = staging.delivery_report(files, parsed).where("status != 'missing'").select("status", "row_count")
+    ids = [row.cst_id for row in staging.accepted_records(parsed, CUSTOMERS).select("cst_id").collect()]
+    quarantined = sum(len(row.lines) - 1 for row in staging.rejected(parsed, CUSTOMERS).collect())
+    assert report.collect() == [(status, count if status == "ok" else None)]
+    assert (sorted(ids), quarantined) == ((list(range(1, count + 1)), 0) if status == "ok" else ([], count))
+
+
 def test_header_drift(spark, awkward_dir, files):
     expected = Counter()
     for source, path in SOURCE_PATHS.items():

@@ -40,7 +40,7 @@ def test_reports_read_only_the_sales_columns_they_use(spark, small_dir):
     assert "cst_id" not in plan
 
 
-def test_delivered_files_are_parsed_once_and_not_shuffled(spark, small_dir):
+def test_delivered_files_are_cut_once_and_dealt_out_once(spark, small_dir):
     plan = executed_plan(typed_records(parse_files(read_table(spark, small_dir, DELIVERED_FILES)), SALES))
     assert plan.count("regexp_replace(file_text") == 1
-    assert "Exchange" not in plan
+    assert plan.count("Exchange") == 1

@@ -39,6 +39,8 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
     assert bag(warehouse.read(MONTHLY_NOTES)) == bag(moved) + bag(kept)
     untouched = before & set(warehouse.snapshot().folders(MONTHLY_NOTES))
     assert {Path(folder).name for folder in untouched} == {"month=2024-02-01", "month=1500-03-01"}
+    retired = {Path(folder).name for folder in warehouse.unlisted_folders(MONTHLY_NOTES)}
+    assert retired == {Path(folder).name for folder in before - untouched}
 
 
 def test_a_warehouse_table_keeps_its_definition(spark, warehouse):
