@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from starloom.operators.baskets import Baskets
 from starloom.operators.joins import lookup
-from starloom.scratch import checkpoint, counted, observed
+from starloom.scratch import checkpoint, observed
+from starloom.session import width_for
 
 # About how many links of one item are kept in one row, so that a best seller's links span many tasks.
 _LINKS_PER_PIECE = 2048
-_CHECKPOINT_EVERY = 5
+_CHECKPOINT_EVERY = 3
 # What travels with an item's score, so that no iteration has to look it up.
 _CONSTANTS = ("giants", "strength", "pieces")
 
@@ -21,13 +22,15 @@ def item_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
     items receives what all of them pass on per unit of weight, less its own part.
     """
     links = _links(baskets)
-    nodes, count = counted(_nodes(baskets, links))
-    even_share = 1 / max(count, 1)
+    nodes, seen = observed(_nodes(baskets, links), nodes="count(*)", links="coalesce(sum(links), 0)")
+    nodes, counts = checkpoint(nodes), seen.get
+    even_share = 1 / max(counts["nodes"], 1)
     constants = nodes.select("id", *_CONSTANTS)
     aggregates = [F.expr(f"max({name}) AS {name}") for name in _CONSTANTS]
     aggregates.append(((1 - damping) * even_share + damping * F.sum("received")).alias("score"))
 
-    outgoing = _outgoing(links, nodes).persist()
+    partitions = width_for(nodes.sparkSession, sum(counts.values()))
+    outgoing = _outgoing(links, nodes, partitions).persist()
     try:
         # Once the cache is filled, the planner knows how it is partitioned.
         outgoing.count()
@@ -39,17 +42,17 @@ def item_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
                 from_giants = constants.withColumn("received", received)
             elif iteration % _CHECKPOINT_EVERY == 0:
                 scores = checkpoint(scores)
-            scores = from_giants.union(_over_links(outgoing, scores)).groupBy("id").agg(*aggregates)
+            scores = from_giants.union(_over_links(outgoing, scores, partitions)).groupBy("id").agg(*aggregates)
         return checkpoint(nodes.join(scores.select("id", "score"), "id").select("item", "neighbours", "score"))
     finally:
         outgoing.unpersist()
 
 
-def _over_links(outgoing: DataFrame, scores: DataFrame) -> DataFrame:
-    """What each link delivers to its target."""
+def _over_links(outgoing: DataFrame, scores: DataFrame, partitions: int) -> DataFrame:
+    """What each link delivers to its target. The scores are partitioned like the links, which stay where they are."""
     offers = scores.selectExpr("id", "score / strength AS offer", "explode(sequence(0, pieces - 1)) AS piece")
     return (
-        outgoing.join(offers.hint("shuffle_hash"), ["id", "piece"])
+        outgoing.join(offers.repartition(partitions, "id", "piece").hint("shuffle_hash"), ["id", "piece"])
         .selectExpr("offer", "inline(links)")
         .selectExpr("target AS id", *[f"NULL AS {name}" for name in _CONSTANTS], "weight * offer AS received")
     )
@@ -94,17 +97,20 @@ def _nodes(baskets: Baskets, links: DataFrame) -> DataFrame:
             "giants",
             f"{' + '.join(['weight', *in_giants])} AS strength",
             f"{neighbours} AS neighbours",
+            "links",
             f"links DIV {_LINKS_PER_PIECE} + 1 AS pieces",
         )
         .where("strength > 0")
     )
 
 
-def _outgoing(links: DataFrame, nodes: DataFrame) -> DataFrame:
+def _outgoing(links: DataFrame, nodes: DataFrame, partitions: int) -> DataFrame:
     """The links of each ``id`` and ``piece``. A negative link to itself takes an item's own part out of a giant."""
     own_parts = nodes.where("giants != 0").selectExpr("id", "id AS target", "-bit_count(giants) AS weight")
     return (
         lookup(links.drop("apart").unionByName(own_parts), nodes.select("id", "pieces"), "id", "inner")
-        .groupBy("id", F.expr("pmod(xxhash64(target), pieces) AS piece"))
+        .selectExpr("*", "pmod(xxhash64(target), pieces) AS piece")
+        .repartition(partitions, "id", "piece")
+        .groupBy("id", "piece")
         .agg(F.expr("collect_list(struct(target, weight)) AS links"))
     )

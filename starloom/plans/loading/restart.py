@@ -1,4 +1,4 @@
-"""A full refresh that can stop after any table and go on from there."""
+"""A full refresh that, after a stop, goes on from the tables it has finished."""
 
 import logging
 from collections.abc import Callable

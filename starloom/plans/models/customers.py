@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.plans.reports.customers import rfm_measures
 from starloom.plans.star.facts import read_sales_lines
 from starloom.scratch import checkpoint, observed
-from starloom.session import shuffle_width
+from starloom.session import width_for
 
 CUTOFF = date(2025, 7, 1)
 HORIZON = timedelta(days=184)
@@ -32,10 +32,8 @@ _DIGITS = 8
 
 def with_segments(measures: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Add a k-means ``segment`` over standardized log recency, orders and revenue; 0 spends least."""
-    # The seed picks starting points by position, so positions must follow from the rows alone.
-    tasks = shuffle_width(measures.sparkSession)
     measures, moments = observed(
-        measures.repartition(tasks, "customer_id").sortWithinPartitions("customer_id"),
+        measures,
         customers="count(*)",
         **{f"mean_{name}": f"round(avg({sql}), {_DIGITS})" for name, sql in SEGMENT_FEATURES.items()},
         **{f"spread_{name}": f"round(stddev_pop({sql}), {_DIGITS})" for name, sql in SEGMENT_FEATURES.items()},
@@ -48,9 +46,13 @@ def with_segments(measures: DataFrame, segments: int = 5, seed: int = 1) -> Data
         mean, spread = found[f"mean_{name}"], found[f"spread_{name}"]
         return (F.expr(SEGMENT_FEATURES[name]) - mean) / spread if spread else F.lit(0.0)
 
-    points = measures.withColumn("features", array_to_vector(F.array(*map(standardized, SEGMENT_FEATURES))))
+    # The seed picks starting points by position, so positions must follow from the rows alone.
+    tasks = width_for(measures.sparkSession, found["customers"])
+    points = measures.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    points = points.withColumn("features", array_to_vector(F.array(*map(standardized, SEGMENT_FEATURES))))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
-    by_spend = sorted(range(len(model.clusterCenters())), key=lambda index: model.clusterCenters()[index][-1])
+    spend = [centre[-1] for centre in model.clusterCenters()]
+    by_spend = sorted(range(len(spend)), key=spend.__getitem__)
     segment = F.array_position(F.lit(by_spend), F.col("prediction")) - 1
     return model.transform(points).select(*measures.columns, segment.cast("int").alias("segment"))
 

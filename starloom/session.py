@@ -27,6 +27,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def width_for(spark: SparkSession, rows: int, rows_per_task: int = 100_000) -> int:
+    """A partition count for data that a loop reads many times, where adaptive execution can't merge small ones."""
+    return min(shuffle_width(spark), rows // rows_per_task + 2)
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list:
     """Run independent steps at once, so that one fills the cores another leaves idle.
 
