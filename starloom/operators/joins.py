@@ -1,4 +1,4 @@
-"""Equi-joins that broadcast a side only after checking its size, and otherwise split the hot keys."""
+"""Equi-joins that broadcast a side only after measuring it, and otherwise split the hot keys."""
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, DoubleType, FloatType, StringType, StructField
 
-from starloom.scratch import checkpoint, counted, observed
+from starloom.scratch import checkpoint, observed
 from starloom.session import shuffle_width
 
 # Columns to join on: names that both sides share, or left names mapped to right names.
@@ -16,23 +16,30 @@ JoinKeys = str | Sequence[str] | Mapping[str, str]
 
 # The kinds of join that only choose among the left rows.
 _FILTERS = ("semi", "anti")
-# How much larger than its compressed files a table is assumed to be in memory.
-_DECOMPRESSION = 10
 _SAMPLE_RATE = 0.01
 # Hot keys are cut finer than the shuffle, so that pieces hashed to the same task even out.
 _PIECES_PER_TASK = 8
 _MIN_PIECE_ROWS = 1000
-# A join that multiplies rows by more than this is worth a shuffle that shares out its input.
+# A join that multiplies some rows by more than this is worth a shuffle that shares out its input.
 _MAX_FAN_OUT = 8
+# Up to this many bytes per task, hashing the table is cheaper than sorting both sides.
+_HASHED_BYTES_PER_TASK = 32 * 1024**2
 
 
 @dataclass(frozen=True)
 class Sized:
-    """A join side, whether it is known to fit under the broadcast threshold, and about its rows per key."""
+    """A join side and what is known of its size.
+
+    Attributes:
+        small: whether it fits under the broadcast threshold.
+        fan_out: the rows of its largest key, if it is small.
+        size: its bytes in memory, if they were measured.
+    """
 
     rows: DataFrame
     small: bool
-    fan_out: float = 1
+    fan_out: int = 1
+    size: int | None = None
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -45,20 +52,28 @@ def broadcast_limit(spark: SparkSession) -> int:
 def sized(table: DataFrame, keys: Sequence[str] = ()) -> Sized:
     """Find out whether ``table`` may be broadcast. Do this once for a table that several joins use.
 
-    A table whose input files are far below the threshold is taken as it is. Any other is checkpointed and
-    measured on the way, because estimates say little after a filter, a join or an aggregate. Name the
-    ``keys`` of a table that may repeat them.
+    The table is checkpointed and measured on the way, because neither an estimate nor a compressed file proves
+    it small. Only a plain scan whose files are too large already is left as it is. Name the ``keys`` of a table
+    that may repeat them.
     """
     limit = broadcast_limit(table.sparkSession)
-    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimate * _DECOMPRESSION <= limit:
-        return Sized(table, True)
+    if _scanned_bytes(table) > max(limit, 0):
+        return Sized(table, small=False)
     row_bytes = " + ".join(map(_bytes_sql, table.schema))
-    fan_out = "1"
-    if keys:
-        fan_out = f"count(*) / greatest(approx_count_distinct(xxhash64(`{'`, `'.join(keys)}`)), 1)"
-    table, size = observed(table, total=f"coalesce(sum({row_bytes}), 0)", fan_out=fan_out)
-    return Sized(checkpoint(table), size.get["total"] <= limit, size.get["fan_out"])
+    table, seen = observed(table, size=f"coalesce(sum({row_bytes}), 0)")
+    table, size = checkpoint(table), seen.get["size"]
+    if size > limit or not keys or not size:
+        return Sized(table, size <= limit, size=size)
+    per_key = table.coalesce(1).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return Sized(table, True, per_key.agg(F.max("_rows")).first()[0], size)
+
+
+def _scanned_bytes(table: DataFrame) -> int:
+    """The stored size of a frame that only picks columns from files; 0 for any other frame."""
+    plan = node = table._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() == "Project":
+        node = node.child()
+    return int(plan.stats().sizeInBytes()) if node.nodeName() == "LogicalRelation" else 0
 
 
 def _bytes_sql(field: StructField) -> str:
@@ -75,6 +90,7 @@ def lookup(
     *,
     nulls_match: bool = False,
     skew_like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``table`` to ``rows`` without letting any key overload a task.
 
@@ -86,6 +102,8 @@ def lookup(
         nulls_match: whether a null key finds a null key.
         skew_like: a frame with the same keys as ``rows`` that is cheaper to sample, such as the scan
             underneath an earlier join.
+        spread_by: columns that tell the ``rows`` of a hot key apart, such as an id. By default all values do,
+            which takes another sample to look for copies.
     """
     pairs = key_pairs(on)
     if not isinstance(table, Sized):
@@ -95,10 +113,21 @@ def lookup(
     if table.small:
         if table.fan_out > _MAX_FAN_OUT:
             rows = rows.repartition(shuffle_width(rows.sparkSession))
-        joined = rows.join(F.broadcast(right), equal(keys, nulls_match), how)
-    else:
-        joined = _split_join(rows, right, keys, how, nulls_match, rows if skew_like is None else skew_like)
-    return joined.drop(*keys.values())
+        return rows.join(F.broadcast(right), equal(keys, nulls_match), how).drop(*keys.values())
+    if not nulls_match:
+        right = right.dropna(subset=list(keys.values()))
+    if how in _FILTERS:
+        right = right.select(*keys.values()).distinct()
+    left_side = _Side(rows, list(keys), rows if skew_like is None else skew_like, spread_by)
+    right_side = _Side(right, list(keys.values()), right)
+    return _split_join(left_side, right_side, how, nulls_match, _join_method(table)).drop(*keys.values())
+
+
+def _join_method(table: Sized) -> str | None:
+    """A hint for a table measured as large. Without one, Spark might broadcast it on a mere estimate."""
+    if table.size is None:
+        return None
+    return "shuffle_hash" if table.size <= _HASHED_BYTES_PER_TASK * shuffle_width(table.rows.sparkSession) else "merge"
 
 
 def key_pairs(on: JoinKeys) -> dict[str, str]:
@@ -127,44 +156,92 @@ def hot_keys(keys: DataFrame) -> DataFrame:
     return counts.select(*keys.columns, F.ceil(F.col("_rows") / per_piece).alias("pieces")).where("pieces > 1")
 
 
-def _split_join(
-    left: DataFrame, right: DataFrame, keys: dict[str, str], how: str, nulls_match: bool, skew_like: DataFrame
-) -> DataFrame:
+def exact_columns(rows: DataFrame) -> list[str]:
+    """The columns fit for a salt. Sums of floats and gathered arrays may differ when a lost task is run again."""
+    return [
+        field.name
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, FloatType | DoubleType)
+    ]
+
+
+@dataclass(frozen=True)
+class _Side:
+    """One side of a split join, with the frame that is sampled in its place."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    sampled: DataFrame
+    spread_by: Sequence[str] = ()
+
+    def hot(self, names: Iterable[str]) -> DataFrame:
+        return hot_keys(self.sampled.select(*self.keys).toDF(*names))
+
+    def has_hot_copies(self) -> bool:
+        if self.spread_by:
+            return False
+        values = [name for name in exact_columns(self.rows) if name in self.sampled.columns]
+        return not hot_keys(self.sampled.select(F.xxhash64(*self.keys, *values).alias("_values"))).isEmpty()
+
+    def dealt(self, grids: DataFrame, pieces: str, piece: str, copies: str, is_hot: bool) -> DataFrame:
+        """The rows with their key's grid, each in one ``piece`` of ``pieces``, chosen by a hash of its values.
+
+        No hash can part exact copies. If there are many, they are counted instead, and every piece gets one row
+        that stands for its share of the ``copies``.
+        """
+        names = grids.columns[: len(self.keys)]
+        rows = self.rows.join(F.broadcast(grids), equal(dict(zip(self.keys, names))), "left").drop(*names)
+        rows = rows.fillna(1, ["_height", "_width"])
+        if not is_hot:
+            return rows.withColumn(piece, F.lit(0).cast("long"))
+        rows = rows.withColumn(piece, F.pmod(F.xxhash64(*self.keys, *(self.spread_by or exact_columns(rows))), pieces))
+        if not self.has_hot_copies():
+            return rows
+        tallies = rows.where(f"{pieces} > 1").groupBy(*rows.columns).agg(F.count("*").alias("_all"))
+        shares = tallies.selectExpr("*", f"explode(sequence(0, least(_all, {pieces}) - 1)) AS _share").withColumns(
+            {
+                piece: F.expr(f"({piece} + _share) % {pieces}"),
+                copies: F.expr(f"(_all - _share + {pieces} - 1) DIV {pieces}"),
+            }
+        )
+        return rows.where(f"{pieces} = 1").withColumn(copies, F.lit(1)).unionByName(shares.drop("_all", "_share"))
+
+
+def _split_join(left: _Side, right: _Side, how: str, nulls_match: bool, method: str | None) -> DataFrame:
     """A shuffle join in which each hot key becomes a grid of tasks.
 
     A left row picks one row of the grid and visits every column; a right row does the opposite, so each pair
-    meets once. Rows pick by their input partition. That also spreads exact copies, and unlike a random salt
-    it repeats when a lost task is run again.
+    meets once. Rows pick by their values, so the layout of the input doesn't matter, filters still reach the
+    scans, and a lost task picks the same when it is run again.
     """
-    names = [f"_hot{place}" for place in range(len(keys))]
-    grids = hot_keys(skew_like.select(*keys).toDF(*names)).selectExpr(*names, "pieces AS _height", "1L AS _width")
-    if not nulls_match:
-        right = right.dropna(subset=list(keys.values()))
-    if how in _FILTERS:
-        right = right.select(*keys.values()).distinct()
-    else:
-        widths = hot_keys(right.select(*keys.values()).toDF(*names)).selectExpr(*names, "1L", "pieces")
-        grids = grids.union(widths).groupBy(*names).max("_height", "_width").toDF(*grids.columns)
-    grids, count = counted(grids)
-    if not count:
-        return left.join(right.hint("merge"), equal(keys, nulls_match), how)
 
-    def with_grid(side: DataFrame, side_keys: Iterable[str]) -> DataFrame:
-        return side.join(F.broadcast(grids), equal(dict(zip(side_keys, names))), "left").selectExpr(
-            f"* EXCEPT ({', '.join(grids.columns)})", "coalesce(_height, 1) AS _height", "coalesce(_width, 1) AS _width"
-        )
+    def join(left_rows: DataFrame, right_rows: DataFrame, **cell: str) -> DataFrame:
+        condition = equal(dict(zip(left.keys, right.keys)) | cell, nulls_match)
+        return left_rows.join(right_rows.hint(method) if method else right_rows, condition, how)
 
-    left = with_grid(left, keys).selectExpr(
-        "*", "spark_partition_id() % _height AS _row", "explode(sequence(0, _width - 1)) AS _column"
-    )
-    right = with_grid(right, keys.values()).selectExpr(
-        "* EXCEPT (_height, _width)",
-        "explode(sequence(0, _height - 1)) AS _right_row",
-        "spark_partition_id() % _width AS _right_column",
+    names = [f"_hot{place}" for place in range(len(left.keys))]
+    grids = left.hot(names).selectExpr(*names, "pieces AS _height", "1L AS _width")
+    if how not in _FILTERS:
+        widths = right.hot(names).selectExpr(*names, "1L", "pieces")
+        grids = grids.union(widths).groupBy(*names).max("_height", "_width").toDF(*grids.columns)
+    grids, hot = observed(grids, left="count_if(_height > 1) > 0", right="count_if(_width > 1) > 0")
+    grids = checkpoint(grids)
+    if not any(hot.get.values()):
+        return join(left.rows, right.rows)
+
+    left_rows = left.dealt(grids, "_height", "_row", "_left_copies", hot.get["left"])
+    right_rows = right.dealt(grids, "_width", "_right_column", "_right_copies", hot.get["right"])
+    joined = join(
+        left_rows.selectExpr("*", "explode(sequence(0, _width - 1)) AS _column"),
+        right_rows.selectExpr("* EXCEPT (_height, _width)", "explode(sequence(0, _height - 1)) AS _right_row"),
+        _row="_right_row",
+        _column="_right_column",
     )
-    cell = {"_row": "_right_row", "_column": "_right_column"}
-    joined = left.join(right.hint("merge"), equal(keys | cell, nulls_match), how)
     if how == "left":
         # A key with several columns exists on the right, so a miss in one of them is not a miss.
         joined = joined.where("_right_row IS NOT NULL OR _width = 1")
-    return joined.drop("_height", "_width", *cell, *cell.values())
+    for copies in ("_left_copies", "_right_copies"):
+        if copies in joined.columns:
+            each_copy = F.explode_outer(F.array_repeat(F.lit(True), F.col(copies).cast("int")))
+            joined = joined.withColumn(copies, each_copy).drop(copies)
+    return joined.drop("_height", "_width", "_row", "_column", "_right_row", "_right_column")

@@ -1,6 +1,7 @@
 """The operators against the plain form of the same computation, on data in which one key dominates."""
 
 import random
+import re
 from collections import Counter
 from itertools import product
 
@@ -66,6 +67,38 @@ def test_only_a_table_measured_to_be_small_is_broadcast(spark):
         assert "BroadcastExchange" not in executed_plan(lookup(spark.range(10), wide, "id"))
 
 
+def test_a_highly_compressed_table_is_not_broadcast(spark, tmp_path):
+    generated(spark, 400_000, "id DIV 20000 AS key", "repeat('x', 30) AS text").write.parquet(str(tmp_path / "dense"))
+    table = spark.read.parquet(str(tmp_path / "dense"))
+    assert not sized(table, ["key"]).small
+    joined = lookup(spark.range(19, 21).toDF("key"), table, "key")
+    assert not re.search(r"BroadcastHashJoin \[key#.*_key0", executed_plan(joined))
+    assert joined.count() == 20_001
+
+
+@pytest.mark.parametrize("values", ["id", "0"], ids=["distinct", "copies"])
+@pytest.mark.parametrize("is_hot", ["id % 16 = 0", "id < 3000"], ids=["scattered", "clustered"])
+def test_a_key_hot_on_both_sides_is_spread_whatever_its_layout(spark, no_broadcast, is_hot, values):
+    side = generated(spark, 48_000, f"IF({is_hot}, -1, id) AS key", f"{values} AS value")
+    joined = lookup(side, side.withColumnRenamed("value", "other"), "key", "inner")
+    assert joined.count() == 3000 * 3000 + 45_000
+    assert largest_share(joined) < 0.4
+
+
+def test_one_much_repeated_key_of_a_broadcast_table_is_shared_out(spark):
+    table = generated(spark, 20_000, "IF(id < 1000, 0, id) AS key", "id AS value")
+    rows = generated(spark, 16_000, "IF(id < 1000, 0, id) AS key")
+    assert sized(table, ["key"]).fan_out == 1000
+    assert largest_share(lookup(rows, table, "key")) < 0.2
+
+
+def test_filters_reach_the_scan_under_a_split_join(spark, no_broadcast, tmp_path):
+    generated(spark, 50_000, "id", "id % 2 * id AS key").write.parquet(str(tmp_path / "rows"))
+    joined = lookup(spark.read.parquet(str(tmp_path / "rows")), generated(spark, 9, "id AS key", "id AS value"), "key")
+    plan = executed_plan(joined.where("id > 49000"))
+    assert "_right_row" in plan and "GreaterThan(id,49000)" in plan
+
+
 def test_first_per_key_reduces_before_the_shuffle(spark):
     plan = executed_plan(first_per_key(generated(spark, 100, "id % 2 AS key", "id"), ["key"], ["id"]))
     assert "Partial" in plan.split("Exchange")[-1]
