@@ -75,10 +75,10 @@ def drop_near_duplicates(
     the text decides, and then the other columns.
     """
     texts = _grouped_texts(docs, shingle_words, max_distance)
-    key = ["doc_id", "digest"]
-    staying = first_per_key(texts, ["root"], key).select(*key)
-    rows = lookup(_keyed(docs), staying, key, "semi", nulls_match=True, spread_by=key)
-    return unpacked(first_per_key(rows, key, [F.xxhash64(F.col("row").cast("string"))]))
+    staying = first_per_key(texts, ["root"], ["doc_id", "digest"]).select("digest")
+    # Exact copies go before the shuffle, which the join then reuses.
+    firsts = first_per_key(_keyed(docs), ["digest"], ["doc_id", F.xxhash64(F.col("row").cast("string"))])
+    return unpacked(firsts.join(staying.hint("merge"), "digest", "semi"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
