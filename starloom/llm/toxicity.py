@@ -29,6 +29,8 @@ _CALIBRATION_PARTS = 4
 _TALLIES = ("ordinary", "toxic", "held_ordinary", "held_toxic")
 # The slope of the logistic curve is expected to be of this order, per nat and word.
 _SLOPE_SCALE = 100.0
+# Every text counts as this many neutral words longer, so that one odd word doesn't condemn a very short text.
+_NEUTRAL_WORDS = 30
 # Longer words count as their stem, which bounds the bytes of the vocabulary.
 _MAX_WORD_LETTERS = 40
 
@@ -70,8 +72,8 @@ class ToxicityModel:
             owners, bigrams = self.vocabulary.bigrams(texts[portion])
             ordinary, toxic = self.models.probabilities(bigrams)
             ratios = np.log(self.toxic_share * toxic / ordinary + 1 - self.toxic_share)
-            size = portion.stop - portion.start
-            means[portion] = np.bincount(owners, ratios, size) / np.maximum(np.bincount(owners, minlength=size), 1)
+            lengths = np.bincount(owners, minlength=portion.stop - portion.start)
+            means[portion] = np.bincount(owners, ratios, len(lengths)) / (lengths + _NEUTRAL_WORDS)
         return means
 
 
