@@ -12,6 +12,7 @@ from starloom.errors import StarloomError
 from starloom.operators.asof import as_of_join, first_within
 from starloom.operators.components import component_roots
 from starloom.operators.joins import broadcast_limit, lookup, sized
+from starloom.operators.key_filter import KeyFilter
 from starloom.operators.ordering import number_rows, running_totals
 from starloom.operators.ranking import first_per_key
 from starloom.operators.sampling import sample_per_stratum
@@ -99,6 +100,13 @@ def test_filters_reach_the_scan_under_a_split_join(spark, no_broadcast, tmp_path
     assert "_right_row" in plan and "GreaterThan(id,49000)" in plan
 
 
+def test_a_key_filter_passes_all_matches_and_hardly_anything_else(spark):
+    rows = generated(spark, 200_000, "nullif(id, 0) AS id", "string(id % 7) AS kind")
+    known = KeyFilter(rows.where("id IS NULL OR id % 10 = 0"))
+    assert known.stopped(rows, "id", "kind").where("id IS NULL OR id % 10 = 0").isEmpty()
+    assert 20_000 <= known.passed(rows, "id", "kind").count() < 20_010
+
+
 def test_first_per_key_reduces_before_the_shuffle(spark):
     plan = executed_plan(first_per_key(generated(spark, 100, "id % 2 AS key", "id"), ["key"], ["id"]))
     assert "Partial" in plan.split("Exchange")[-1]
