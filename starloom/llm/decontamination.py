@@ -17,8 +17,10 @@ from starloom.llm.frames import packed, short_lived_shuffles, unpacked
 from starloom.llm.tables import read_benchmark, read_documents
 from starloom.llm.text import bind, gram_keys, hash_of, or_empty, place_of, split_at_spaces, text_digest, window_starts
 from starloom.operators.joins import Sized, lookup, sized
+from starloom.operators.key_filter import KeyFilter
+from starloom.operators.ranking import first_per_key
 from starloom.operators.stacking import stack
-from starloom.scratch import Scratch
+from starloom.scratch import Scratch, checkpoint
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
@@ -83,8 +85,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents in which ``find_contamination`` finds nothing, with no added columns."""
     contaminated = _findings(docs, items, window_words, gram_words).rows.select("digest")
-    rows = packed(docs, doc_id="doc_id", digest=text_digest("text"))
-    return unpacked(lookup(rows, contaminated, "digest", "anti", spread_by=["doc_id"]))
+    rows, suspects = packed(docs, doc_id="doc_id", digest=text_digest("text")), KeyFilter(contaminated)
+    cleared = lookup(suspects.passed(rows, "digest"), contaminated, "digest", "anti", spread_by=["doc_id"])
+    return unpacked(suspects.stopped(rows, "digest").union(cleared))
 
 
 def _words(text: str) -> Column:
@@ -116,7 +119,7 @@ def _winnowings(items: DataFrame, window_words: int, gram_words: int) -> list[_W
     return [_Winnowing(gram, lengths) for gram, lengths in by_gram.items()]
 
 
-def _hits(docs: DataFrame, items: DataFrame, winnowings: list[_Winnowing]) -> Sized:
+def _hits(docs: DataFrame, items: DataFrame, winnowings: list[_Winnowing]) -> DataFrame:
     """For the ``digest`` of each text that shares a fingerprint with an item, the gram and place of those ``hits``."""
 
     def fingerprints(texts: DataFrame, words: Column, wanted: list[_Winnowing], *carried: str) -> DataFrame:
@@ -130,9 +133,12 @@ def _hits(docs: DataFrame, items: DataFrame, winnowings: list[_Winnowing]) -> Si
     index = stack(
         fingerprints(items.where(items.length.isin(each.lengths)), items.words, [each]) for each in winnowings
     )
+    index = sized(index.select("fingerprint").distinct())
     probes = fingerprints(_texts(docs), _words("text"), winnowings, "doc_id", "digest")
-    hits = lookup(probes, index.select("fingerprint").distinct(), "fingerprint", "semi", spread_by=["doc_id", "place"])
-    return sized(hits.groupBy("digest").agg(F.collect_set(F.struct("gram", "place")).alias("hits")))
+    if not index.small:
+        probes = checkpoint(KeyFilter(index.rows).passed(probes, "fingerprint"))
+    hits = lookup(probes, index, "fingerprint", "semi", spread_by=["doc_id", "place"])
+    return checkpoint(hits.groupBy("digest").agg(F.collect_set(F.struct("gram", "place")).alias("hits")))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -149,7 +155,7 @@ def _windows(words: Column, length: Column, starts: Column | None = None) -> Col
     return F.transform(window_starts(words, length) if starts is None else starts, window)
 
 
-def _extensions(docs: DataFrame, hits: Sized, winnowings: list[_Winnowing]) -> DataFrame:
+def _extensions(docs: DataFrame, hits: DataFrame, winnowings: list[_Winnowing]) -> DataFrame:
     """Each way of extending a hit to the left and right until it is as long as a window.
 
     These are looked up by their words, so a hit is never paired with all the items that share its fingerprint.
@@ -164,8 +170,9 @@ def _extensions(docs: DataFrame, hits: Sized, winnowings: list[_Winnowing]) -> D
     def all_lengths(words: Column) -> Column:
         return F.concat(*[around(words, gram, length) for gram, lengths in winnowings for length in lengths])
 
-    suspects = lookup(_texts(docs), hits, "digest", "inner", spread_by=["doc_id"])
-    return suspects.select("digest", F.inline(bind(_words("text"), all_lengths))).distinct()
+    # Only texts with a hit are shuffled, and one copy of each, so this join has no hot keys.
+    suspects = first_per_key(KeyFilter(hits.select("digest")).passed(_texts(docs), "digest"), ["digest"], ["doc_id"])
+    return suspects.join(hits.hint("merge"), "digest").select("digest", F.inline(bind(_words("text"), all_lengths)))
 
 
 def _merged(matches: DataFrame) -> DataFrame:

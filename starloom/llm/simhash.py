@@ -21,6 +21,7 @@ from starloom.llm.text import or_empty, text_digest
 from starloom.operators.components import component_roots
 from starloom.operators.joins import lookup, sized
 from starloom.operators.ranking import first_per_key
+from starloom.operators.stacking import stack
 from starloom.scratch import Scratch, checkpoint, counted
 from starloom.session import shuffle_width
 
@@ -32,6 +33,8 @@ _SEED = 42
 _SHINGLES_AT_ONCE = 65_536
 # How many variants a task holds in its hash table.
 _VARIANTS_PER_TASK = 500_000
+# The variants outweigh the texts, so they are shuffled in this many parts, one after the other.
+_WAVES = 2
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -120,20 +123,24 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     rim = [bits for half in halves for bits in combinations(half, radius + 1)]
 
     distinct, count = counted(fingerprints.toDF("fingerprint").distinct())
-    tasks = max(shuffle_width(distinct.sparkSession), count * len(ball) // _VARIANTS_PER_TASK)
-    distinct = distinct.repartition(tasks, "fingerprint")
-
-    def variants(masks: Column) -> DataFrame:
-        flipped = distinct.select("fingerprint", F.explode(masks).alias("mask"))
-        return flipped.selectExpr("fingerprint ^ mask AS variant", "fingerprint").repartition(tasks, "variant")
-
-    hubs = variants(_masks(ball)).groupBy("variant").agg(F.min("fingerprint").alias("hub"))
-    arrivals = variants(F.when(F.bit_count("fingerprint") % 2 == 0, _masks(ball + rim)).otherwise(_masks(ball)))
+    tasks = max(shuffle_width(distinct.sparkSession), count * len(ball) // (_WAVES * _VARIANTS_PER_TASK))
+    reach = F.when(F.bit_count("fingerprint") % 2 == 0, _masks(ball + rim)).otherwise(_masks(ball))
     distance = F.expr("bit_count(fingerprint ^ hub)")
     # Fingerprints closer than the full distance have met inside their balls already.
     is_needed = (F.expr("bit_count(fingerprint ^ variant)") <= radius) | (distance == max_distance)
-    collisions = arrivals.join(hubs.hint("shuffle_hash"), "variant")
-    return collisions.where(distance.between(1, max_distance) & is_needed).select("fingerprint", "hub").distinct()
+
+    def variants(masks: Column, wave: int) -> DataFrame:
+        flipped = distinct.repartition(tasks, "fingerprint").select("fingerprint", F.explode(masks).alias("mask"))
+        emitted = flipped.selectExpr("fingerprint ^ mask AS variant", "fingerprint")
+        return emitted.where(F.pmod(F.xxhash64("variant"), _WAVES) == wave).repartition(tasks, "variant")
+
+    def links(wave: int) -> DataFrame:
+        hubs = variants(_masks(ball), wave).groupBy("variant").agg(F.min("fingerprint").alias("hub"))
+        collisions = variants(reach, wave).join(hubs.hint("shuffle_hash"), "variant")
+        verified = collisions.where(distance.between(1, max_distance) & is_needed)
+        return checkpoint(verified.select("fingerprint", "hub"))
+
+    return stack(map(links, range(_WAVES))).distinct()
 
 
 def _masks(bit_sets: Iterable[tuple[int, ...]]) -> Column:
