@@ -20,9 +20,14 @@ class Folder:
     def _matches(self, pattern: str):
         return self.file_system.globStatus(self._child(pattern)) or []
 
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob pattern."""
-        return len(self._matches(pattern))
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self.file_system.exists(self._child(name))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the entries that match a glob pattern."""
+        in_order = self._matches(pattern)
+        return in_order[len(in_order) - 1].getPath().getName() if in_order else None
 
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""

@@ -77,6 +77,7 @@ class Warehouse:
         self.spark = spark
         self.root = new_folder(spark, "warehouse") if root is None else root.rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/_manifests")
+        self._last_seen = 0
 
     def has(self, table: Table) -> bool:
         """Whether the table has been created or written."""
@@ -84,8 +85,8 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """What was published last."""
-        number = self._manifests.count("*.json")
-        manifest = json.loads(self._manifests.read_text(f"{number:010}.json")) if number else {}
+        number = self._last_seen = self._newest_number()
+        manifest = json.loads(self._manifests.read_text(_manifest_name(number))) if number else {}
         return Snapshot(self.spark, self.root, number, manifest.get("tables", {}), manifest.get("progress", {}))
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
@@ -157,7 +158,8 @@ class Warehouse:
                 kept = [folder for folder in stored["folders"] if _partition_of(folder) not in change.replaces]
             tables[change.table] = stored | {"folders": kept + change.folders}
         manifest = {"tables": tables, "progress": {**current.progress, **(progress or {})}}
-        self._manifests.create_text(f"{current.number + 1:010}.json", json.dumps(manifest, indent=1))
+        self._manifests.create_text(_manifest_name(current.number + 1), json.dumps(manifest, indent=1))
+        self._last_seen = current.number + 1
         for change in changes:
             if change.table not in current.tables:
                 log.info("%s: created", change.table)
@@ -174,6 +176,13 @@ class Warehouse:
         present = {folder for write in writes for folder in self._data_folders(table, write)}
         return [f"{base}/{folder}" for folder in sorted(present - set(self.snapshot().folders(table)))]
 
+    def _newest_number(self) -> int:
+        """The highest number of a manifest; older ones may have expired. They are listed only if there is news."""
+        seen = self._last_seen
+        if self._manifests.has(_manifest_name(seen)) and not self._manifests.has(_manifest_name(seen + 1)):
+            return seen
+        return int((self._manifests.last_name("*.json") or "0").removesuffix(".json"))
+
     def _data_folders(self, table: Table, write: str) -> list[str]:
         if not table.partitioning:
             return [write]
@@ -188,6 +197,10 @@ def partitions_of(rows: DataFrame, table: Table) -> list | None:
     return [row[0] for row in rows.selectExpr(table.partitioning.sql).distinct().collect()]
 
 
+def _manifest_name(number: int) -> str:
+    return f"{number:010}.json"
+
+
 def _partition_name(value: Any) -> str:
     return _NULL_PARTITION if value is None else str(value)
 

@@ -9,6 +9,7 @@ from starloom.schemas import Partitioning, Table
 from starloom.scratch import Scratch
 from starloom.sinks.catalog import create_table, replace_rows
 from starloom.sinks.database import Database, embedded_database
+from starloom.sinks.warehouse import Warehouse
 from tests.support import bag, frame
 
 NOTES = Table("notes", {"id": "bigint", "day": "date", "text": "varchar(3)"})
@@ -43,6 +44,20 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
     assert retired == {Path(folder).name for folder in before - untouched}
 
 
+def test_the_newest_manifest_counts_when_older_ones_have_expired(spark, warehouse):
+    long_lived_reader = Warehouse(spark, warehouse.root)
+    for count in (1, 2, 3):
+        warehouse.replace(NOTES, frame(spark, NOTES, ROWS[:count]))
+        if count == 1:
+            assert long_lived_reader.read(NOTES).count() == 1
+    for expired in sorted(Path(warehouse.root, "_manifests").glob("*.json"))[:2]:
+        expired.unlink()
+
+    assert long_lived_reader.read(NOTES).count() == 3
+    assert Warehouse(spark, warehouse.root).replace(NOTES, frame(spark, NOTES, ROWS)).count() == 4
+    assert warehouse.read(NOTES).count() == 4
+
+
 def test_a_warehouse_table_keeps_its_definition(spark, warehouse):
     warehouse.create(NOTES)
     with pytest.raises(LayoutError, match="needs"):
