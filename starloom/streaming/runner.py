@@ -31,23 +31,9 @@ def read_stream(spark: SparkSession, data_dir: str, table: Table, limit: Mapping
     return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
 
 
-def read_feed(
-    spark: SparkSession,
-    data_dir: str,
-    feed: Table,
-    limit: Mapping[str, str] = BATCH_LIMIT,
-    horizon: str | None = None,
-) -> DataFrame:
-    """A feed as a stream in which each message occurs once, however late it is delivered again.
-
-    Args:
-        horizon: for a feed that is known to be out of ``sent_at`` order by at most this much, such as
-            ``"30 days"``. Ids are then forgotten after that time, and still later messages are lost.
-    """
-    messages = read_stream(spark, data_dir, feed, limit)
-    if horizon is None:
-        return messages.dropDuplicates(["msg_id"])
-    return messages.withWatermark("sent_at", horizon).dropDuplicatesWithinWatermark(["msg_id"])
+def read_feed(spark: SparkSession, data_dir: str, feed: Table, limit: Mapping[str, str] = BATCH_LIMIT) -> DataFrame:
+    """A feed as a stream in which each message occurs once, however late it arrives or is delivered again."""
+    return read_stream(spark, data_dir, feed, limit).dropDuplicates(["msg_id"])
 
 
 def maintain(

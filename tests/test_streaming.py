@@ -143,9 +143,9 @@ def test_file_ingest(spark, inbox, warehouse, awkward_dir):
     assert bag(warehouse.read(QUARANTINE).drop("lines")) == bag(refused.drop("lines"))
 
 
-def test_a_horizon_still_drops_the_copies_within_it(spark, inbox, warehouse, awkward_dir):
+def test_a_feed_yields_every_message_once_however_late(spark, inbox, warehouse, awkward_dir):
     inbox.land(SALES_FEED, 0, 1, 2)
-    messages = read_feed(spark, str(inbox.folder), SALES_FEED, ONE_FILE_AT_A_TIME, horizon="60 days")
+    messages = read_feed(spark, str(inbox.folder), SALES_FEED, ONE_FILE_AT_A_TIME)
     maintain(warehouse, "copy", messages, lambda batch: [warehouse.stage_append(SALES_FEED, batch)]).awaitTermination()
     ids = {(row["msg_id"],) for row in rows_of(awkward_dir, SALES_FEED)}
     assert bag(warehouse.read(SALES_FEED).select("msg_id")) == Counter(ids)
