@@ -1,158 +1,115 @@
 """Exact co-occurrence of items in baskets, where a single basket may hold a large share of all rows.
 
-Pairs are listed only for ordinary baskets, which keeps the work linear in the rows. The largest of the
-oversized baskets, the giants, are never expanded. Each item carries a bit mask of the giants that hold it,
-and what two items share there is the AND of their masks.
+Take the baskets from the largest to the smallest. If two items share ``t`` of them, the last of these comes after at
+least ``t - 1`` others of either item. So each item can set aside its ``t - 1`` largest baskets, and every frequent
+pair still meets in a basket that neither has set aside (a prefix filter). Baskets that were set aside are never
+expanded; they are only looked into for the pairs that have met.
 """
 
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, sized
+from starloom.operators.ranking import top_per_key
 from starloom.operators.stacking import stack
 from starloom.scratch import checkpoint, counted, observed
 
+# Up to this many items are paired in one go. It changes the cost and no result.
 ORDINARY_SIZE = 128
-MASK_BITS = 63
 
 
 class Baskets:
     """The distinct items of each basket; rows with a null in either are ignored.
 
     Attributes:
+        members: one row per ``basket`` and ``item``, with the basket's ``size`` if it is beyond the ordinary.
         count: the number of baskets.
-        giant_sizes: the number of items in each giant, by mask bit.
+        has_large: whether any basket is beyond the ordinary size.
     """
 
-    def __init__(
-        self, rows: DataFrame, basket: str, item: str, ordinary_size: int = ORDINARY_SIZE, giants: int = MASK_BITS
-    ):
-        self._members = checkpoint(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
-        sizes, seen = observed(self._members.groupBy("basket").count(), baskets="count(*)")
-        oversized = sizes.where(f"count > {ordinary_size}")
-        largest = oversized.orderBy(F.desc("count"), "basket").limit(giants + 1).collect()
-        self.count = seen.get["baskets"]
-        self.giant_sizes = [row["count"] for row in largest[:giants]]
-        self._giants = [row.basket for row in largest[:giants]]
-        self._more_oversized = len(largest) > giants
+    def __init__(self, rows: DataFrame, basket: str, item: str, ordinary_size: int = ORDINARY_SIZE):
+        members = checkpoint(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
+        is_large = f"size > {ordinary_size}"
+        sizes, seen = observed(_sizes(members), baskets="count(*)", large=f"count_if({is_large})")
+        self.members = lookup(members, sized(sizes.where(is_large)), "basket", spread_by=["item"])
+        self.count, self.has_large = seen.get["baskets"], seen.get["large"] > 0
         self._ordinary_size = ordinary_size
 
-    def _giant_bit(self) -> Column:
-        if not self._giants:
-            return F.lit(0).cast("bigint")
-        bits = [F.lit(part) for place, basket in enumerate(self._giants) for part in (basket, 1 << place)]
-        return F.zeroifnull(F.try_element_at(F.create_map(*bits), "basket")).cast("bigint")
-
-    @cached_property
-    def items(self) -> DataFrame:
-        """Each ``item`` with a compact ``id``, its ``support`` in baskets and its mask of ``giants``."""
-        items = self._members.groupBy("item").agg(
-            F.count("*").alias("support"), F.bit_or(self._giant_bit()).alias("giants")
-        )
-        return checkpoint(items.withColumn("id", F.monotonically_increasing_id()))
-
-    def pairs_outside_giants(self, items: DataFrame) -> DataFrame:
-        """One row ``(a, b)``, with a before b, for each time that two of ``items`` meet outside the giants.
-
-        ``items`` has the columns ``item`` and ``member``, a struct that identifies the item in the result.
-        """
-        members = lookup(self._members.where(self._giant_bit() == 0), items, "item", "inner")
-        # An oversized basket that isn't a giant is cut into blocks, and each pair of blocks is its own group.
-        blocks = "1"
-        if self._more_oversized:
-            sizes = self._members.groupBy("basket").count().where(f"count > {self._ordinary_size}")
-            members = lookup(members, sizes, "basket", skew_like=self._members)
-            blocks = f"coalesce(ceil(count / {self._ordinary_size}), 1)"
-        return (
-            members.selectExpr(
-                "basket",
-                f"struct(member, pmod(xxhash64(item), {blocks}) AS block) AS entry",
-                f"explode(sequence(0, {blocks} - 1)) AS other",
-            )
-            .selectExpr("*", "least(entry.block, other) AS low", "greatest(entry.block, other) AS high")
-            .groupBy("basket", "low", "high")
-            .agg(F.expr("sort_array(collect_list(entry)) AS entries"))
-            .selectExpr("low = high AS one_block", "entries", "posexplode(entries) AS (index, a)")
-            .selectExpr("one_block", "a", "explode(slice(entries, index + 2, size(entries))) AS b")
-            .where("one_block OR a.block != b.block")
-            .selectExpr("a.member AS a", "b.member AS b")
-        )
-
-    def overlapping_masks(self, min_shared: int = 1) -> DataFrame:
-        """Each two masks in use that share enough giants: ``giants``, ``other_giants`` and the ``other_items``."""
-        masks = self.items.where(f"bit_count(giants) >= {min_shared}").groupBy("giants").count()
-        by_bit = masks.selectExpr("*", f"explode(sequence(0, {len(self.giant_sizes)} - 1)) AS bit")
-        by_bit = by_bit.where("getbit(giants, bit) = 1")
-        others = by_bit.toDF("other_giants", "other_items", "bit")
-        shared = "(giants & other_giants)"
-        return (
-            lookup(by_bit.drop("count"), others, "bit", "inner")
-            # Two masks meet once for every bit they share, and count at the lowest.
-            .where(f"{shared} & -{shared} = shiftleft(1L, bit) AND bit_count({shared}) >= {min_shared}")
-            .drop("bit")
-        )
+    def meetings(self, min_baskets: int) -> DataFrame:
+        """Rows ``(basket, a, b)``, with a before b. They are complete for every pair in ``min_baskets`` or more."""
+        ordinary = self.members.where("size IS NULL").selectExpr("basket", "item", "1L AS blocks")
+        if not self.has_large:
+            return _pairs(ordinary)
+        large = checkpoint(self.members.where("size IS NOT NULL"))
+        aside = top_per_key(large, ["item"], [F.desc("size"), "basket"], min_baskets - 1).select("basket", "item", "place")
+        large = checkpoint(large.join(aside, ["basket", "item"], "left").withColumn("aside", F.isnotnull("place")))
+        listed = large.where("NOT aside").select("basket", "item")
+        blocks = _sizes(listed).select("basket", F.ceil(F.col("size") / self._ordinary_size).alias("blocks"))
+        met = checkpoint(_pairs(ordinary.union(lookup(listed, sized(blocks), "basket", spread_by=["item"]))))
+        return met.union(_meetings_aside(met.select("a", "b").distinct(), large))
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """Every pair in ``min_baskets`` or more: ``a`` and ``b``, each with item and support, and ``baskets``."""
-        frequent = self.items.where(f"support >= {min_baskets}")
-        frequent = frequent.withColumn("member", F.struct("item", "support", "giants"))
-        meetings = self.pairs_outside_giants(frequent.select("item", "member")).selectExpr("*", "1 AS met")
-        if len(self.giant_sizes) >= min_baskets:
-            # Such pairs need never meet elsewhere, and each of them belongs in the result.
-            masks = self.overlapping_masks(min_baskets)
-            firsts = lookup(frequent.selectExpr("giants", "member AS a"), masks, "giants", "inner")
-            pairs = lookup(firsts, frequent.selectExpr("giants", "member AS b"), {"other_giants": "giants"}, "inner")
-            meetings = meetings.union(pairs.where("a.item < b.item").selectExpr("a", "b", "0"))
-        flat = [f"{side}.{name} AS {name}_{side}" for side in "ab" for name in ("item", "support")]
-        return (
-            meetings.selectExpr(*flat, "bit_count(a.giants & b.giants) AS in_giants", "met")
-            .groupBy("item_a", "item_b", "support_a", "support_b")
-            .agg(F.expr("sum(met) + max(in_giants) AS baskets"))
-            .where(f"baskets >= {min_baskets}")
-        )
+        """Every pair in ``min_baskets`` or more: ``item_a`` and ``item_b``, the support of each, and ``baskets``."""
+        pairs = self.meetings(min_baskets).groupBy("a", "b").count().where(f"count >= {min_baskets}")
+        pairs = result = checkpoint(pairs.toDF("item_a", "item_b", "baskets"))
+        supports = sized(self.members.groupBy("item").agg(F.count("*").alias("support")))
+        for side in "ab":
+            result = lookup(result, supports, {f"item_{side}": "item"}, skew_like=pairs, spread_by=["item_a", "item_b"])
+            result = result.withColumnRenamed("support", f"support_{side}")
+        return result.select("item_a", "item_b", "support_a", "support_b", "baskets")
 
     def frequent_sets(self, min_baskets: int) -> DataFrame:
         """Every sorted set of two or more ``items`` that lies in ``min_baskets`` or more, with its ``baskets``.
 
-        Sets grow by one item per pass, as in Eclat (Zaki 2000). Each occurrence of a frequent set carries the
-        ``rest`` of its basket, cut down to the later items with which the set's prefix is frequent too. These
-        lists hold frequent items only, so their length is at most the rows divided by ``min_baskets``.
+        Sets grow by one item per pass, as in Eclat (Zaki 2000). A larger set is a pair of frequent sets that differ
+        only in their last item, so each pass is a search for frequent pairs among the sets of the pass before.
         """
 
-        def take_one(occurrences: DataFrame) -> DataFrame:
-            return (
-                occurrences.where("size(rest) > 1")
-                .selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (index, item)")
-                .selectExpr(
-                    "array_append(items, item) AS items", "slice(rest, index + 2, size(rest)) AS rest", "copies"
-                )
-            )
+        def frequent(occurrences: DataFrame) -> tuple[DataFrame, int]:
+            counts = occurrences.groupBy("items").agg(F.count("*").alias("baskets"))
+            return counted(counts.where(f"baskets >= {min_baskets}"))
 
-        pairs = self.frequent_pairs(min_baskets).selectExpr("array(item_a, item_b) AS items", "baskets")
-        sets, count = counted(pairs)
+        occurrences = self.members.selectExpr("basket", "array(item) AS items")
+        sets, count = frequent(occurrences)
         found = [sets]
-        occurrences = take_one(
-            lookup(self._members, sets.selectExpr("explode(items) AS item"), "item", "semi")
-            .groupBy("basket")
-            .agg(F.expr("sort_array(collect_list(item)) AS rest"))
-            .where("size(rest) > 2")
-            .selectExpr("slice(rest, 1, 0) AS items", "rest", "1L AS copies")
-        )
-        # A larger set has at least three subsets of the size before.
-        while count >= 3:
-            endings = sets.groupBy(F.expr("slice(items, 1, size(items) - 1) AS items")).agg(
-                F.expr("collect_list(element_at(items, -1)) AS endings")
-            )
-            viable = lookup(occurrences, endings, "items", "inner")
-            viable = viable.withColumn("rest", F.array_intersect("rest", "endings"))
-            occurrences = checkpoint(take_one(viable).groupBy("items", "rest").agg(F.sum("copies").alias("copies")))
-            sets, count = counted(
-                occurrences.selectExpr("items", "explode(rest) AS item", "copies")
-                .groupBy(F.expr("array_append(items, item) AS items"))
-                .agg(F.sum("copies").alias("baskets"))
-                .where(f"baskets >= {min_baskets}")
+        # A set has as many subsets of the size before as it has items.
+        while count > len(found):
+            siblings = lookup(occurrences, sets.select("items"), "items", "semi", spread_by=["basket"]).selectExpr(
+                "struct(basket, slice(items, 1, size(items) - 1) AS prefix) AS family", "items"
             )
+            met = Baskets(siblings, "family", "items", self._ordinary_size).meetings(min_baskets)
+            occurrences = checkpoint(met.selectExpr("basket.basket", "array_append(a, element_at(b, -1)) AS items"))
+            sets, count = frequent(occurrences)
             found.append(sets)
-        return stack(found)
+        return stack(found).where("size(items) > 1")
+
+
+def _sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("basket").agg(F.count("*").alias("size"))
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """The pairs of each basket. A basket is cut into ``blocks``, and each pair of blocks is a group of its own."""
+    return (
+        members.selectExpr(
+            "basket",
+            "struct(item, pmod(xxhash64(item), blocks) AS block) AS entry",
+            "explode(sequence(0, blocks - 1)) AS other",
+        )
+        .selectExpr("*", "least(entry.block, other) AS low", "greatest(entry.block, other) AS high")
+        .groupBy("basket", "low", "high")
+        .agg(F.expr("sort_array(collect_list(entry)) AS entries"))
+        .selectExpr("basket", "low = high AS one_block", "entries", "posexplode(entries) AS (index, a)")
+        .selectExpr("basket", "one_block", "a", "explode(slice(entries, index + 2, size(entries))) AS b")
+        .where("one_block OR a.block != b.block")
+        .selectExpr("basket", "a.item AS a", "b.item AS b")
+    )
+
+
+def _meetings_aside(pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """The meetings of the given pairs in the ``large`` baskets that one of the two, or both, has set ``aside``."""
+    both_ways = pairs.selectExpr("stack(2, a, b, b, a) AS (item, other)")
+    probes = lookup(both_ways, large.where("aside").select("item", "basket"), "item", "inner", spread_by=["other"])
+    others = sized(large.selectExpr("basket", "item AS other", "aside AS by_both"))
+    hits = lookup(probes, others, ["basket", "other"], "inner", spread_by=["item"]).where("NOT by_both OR item < other")
+    return hits.selectExpr("basket", "least(item, other) AS a", "greatest(item, other) AS b")

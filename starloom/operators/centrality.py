@@ -1,116 +1,132 @@
-"""Weighted PageRank over the graph in which items are linked by the baskets they share."""
+"""Weighted PageRank over the graph in which items are linked by the baskets they share, without listing its links."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.baskets import Baskets
-from starloom.operators.joins import lookup
-from starloom.scratch import checkpoint, observed
-from starloom.session import width_for
+from starloom.operators.joins import lookup, sized
+from starloom.scratch import checkpoint, counted
+from starloom.session import concurrently, width_for
 
-# About how many links of one item are kept in one row, so that a best seller's links span many tasks.
-_LINKS_PER_PIECE = 2048
-_CHECKPOINT_EVERY = 3
-# What travels with an item's score, so that no iteration has to look it up.
-_CONSTANTS = ("giants", "strength", "pieces")
+# About how many targets of one node are kept in one row, so that a best seller or a giant basket spans many tasks.
+_TARGETS_PER_PIECE = 2048
+_CHECKPOINT_EVERY = 2
 
 
 def item_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each linked ``item`` with its number of ``neighbours`` and its ``score``; the scores sum to 1.
 
-    The links are partitioned once and only the scores move. A giant basket needs no links at all: each of its
-    items receives what all of them pass on per unit of weight, less its own part.
+    In a round, every basket pools what its items offer per unit of link weight. An item then receives the pools of
+    its baskets, less its own part of them. A round is thus linear in the rows, however large the baskets are. The
+    rows are partitioned once for either direction, and only the sums move.
     """
-    links = _links(baskets)
-    nodes, seen = observed(_nodes(baskets, links), nodes="count(*)", links="coalesce(sum(links), 0)")
-    nodes, counts = checkpoint(nodes), seen.get
-    even_share = 1 / max(counts["nodes"], 1)
-    constants = nodes.select("id", *_CONSTANTS)
-    aggregates = [F.expr(f"max({name}) AS {name}") for name in _CONSTANTS]
-    aggregates.append(((1 - damping) * even_share + damping * F.sum("received")).alias("score"))
-
-    partitions = width_for(nodes.sparkSession, sum(counts.values()))
-    outgoing = _outgoing(links, nodes, partitions).persist()
-    try:
-        # Once the cache is filled, the planner knows how it is partitioned.
-        outgoing.count()
-        scores = constants.withColumn("score", F.lit(even_share))
-        from_giants = constants.withColumn("received", F.lit(0.0))
-        for iteration in range(1, iterations + 1):
-            if baskets.giant_sizes:
-                scores, received = _pooled(scores, len(baskets.giant_sizes))
-                from_giants = constants.withColumn("received", received)
-            elif iteration % _CHECKPOINT_EVERY == 0:
-                scores = checkpoint(scores)
-            scores = from_giants.union(_over_links(outgoing, scores, partitions)).groupBy("id").agg(*aggregates)
-        return checkpoint(nodes.join(scores.select("id", "score"), "id").select("item", "neighbours", "score"))
-    finally:
-        outgoing.unpersist()
+    graph = BasketGraph(baskets)
+    even_share = 1 / max(graph.item_count, 1)
 
+    def ranked() -> DataFrame:
+        scores = graph.items.select(F.col("id").alias("node"), "pieces", F.lit(even_share).alias("amount"))
+        with _relay(graph.offers(), graph.partitions) as pool, _relay(graph.returns(), graph.partitions) as hand_back:
+            for iteration in range(1, iterations + 1):
+                received = hand_back(pool(scores))
+                scores = received.withColumn("amount", (1 - damping) * even_share + damping * F.col("amount"))
+                if iteration % _CHECKPOINT_EVERY == 0 or iteration == iterations:
+                    scores = checkpoint(scores)
+        return scores.selectExpr("node AS id", "amount AS score")
 
-def _over_links(outgoing: DataFrame, scores: DataFrame, partitions: int) -> DataFrame:
-    """What each link delivers to its target. The scores are partitioned like the links, which stay where they are."""
-    offers = scores.selectExpr("id", "score / strength AS offer", "explode(sequence(0, pieces - 1)) AS piece")
-    return (
-        outgoing.join(offers.repartition(partitions, "id", "piece").hint("shuffle_hash"), ["id", "piece"])
-        .selectExpr("offer", "inline(links)")
-        .selectExpr("target AS id", *[f"NULL AS {name}" for name in _CONSTANTS], "weight * offer AS received")
-    )
-
+    scores, neighbours = concurrently(graph.items.sparkSession, [ranked, graph.neighbours])
+    return graph.items.join(neighbours, "id").join(scores, "id").select("item", "neighbours", "score")
 
-def _pooled(scores: DataFrame, giants: int) -> tuple[DataFrame, Column]:
-    """Checkpoint the scores, and find on the way what an item receives from the giants in its mask."""
-    pools = {f"giant_{bit}": f"coalesce(sum(getbit(giants, {bit}) * score / strength), 0D)" for bit in range(giants)}
-    scores, seen = observed(scores, **pools)
-    scores, totals = checkpoint(scores), seen.get
-    return scores, F.expr(" + ".join(f"getbit(giants, {bit}) * {totals[name]!r}D" for bit, name in enumerate(pools)))
 
+class BasketGraph:
+    """The baskets of two or more items and their items, under compact ids; those of baskets are negative.
 
-def _links(baskets: Baskets) -> DataFrame:
-    """Both directions of each link outside the giants; ``apart`` says that no giant links the two as well."""
-    pairs = (
-        baskets.pairs_outside_giants(baskets.items.selectExpr("item", "struct(id, giants) AS member"))
-        .selectExpr("a.id AS a", "b.id AS b", "a.giants & b.giants = 0 AS apart")
-        .groupBy("a", "b", "apart")
-        .agg(F.count("*").alias("weight"))
-    )
-    return checkpoint(pairs).selectExpr("stack(2, a, b, b, a) AS (id, target)", "weight", "apart")
-
+    Attributes:
+        items: each ``item`` with its ``id``, its number of ``baskets`` and its total link weight, ``strength``.
+        edges: one row per basket and item.
+    """
 
-def _nodes(baskets: Baskets, links: DataFrame) -> DataFrame:
-    """The linked items with their total weight (``strength``), ``neighbours``, and ``pieces`` of links."""
-    own = links.groupBy("id").agg(
-        F.expr("sum(weight) AS weight"), F.expr("count_if(apart) AS met_apart"), F.expr("count(*) AS links")
-    )
-    nodes = baskets.items.join(own, "id", "left")
-    in_giants = [f"getbit(giants, {bit}) * {size - 1}L" for bit, size in enumerate(baskets.giant_sizes)]
-    neighbours = "met_apart"
-    if in_giants:
-        reach = baskets.overlapping_masks().groupBy("giants").agg(F.expr("sum(other_items) - 1 AS met_in_giants"))
-        nodes = lookup(nodes, reach, "giants")
-        neighbours += " + met_in_giants"
-    return (
-        nodes.fillna(0)
-        .selectExpr(
-            "id",
-            "item",
-            "giants",
-            f"{' + '.join(['weight', *in_giants])} AS strength",
-            f"{neighbours} AS neighbours",
-            "links",
-            f"links DIV {_LINKS_PER_PIECE} + 1 AS pieces",
+    def __init__(self, baskets: Baskets):
+        def pieces(count: str) -> str:
+            return f"int({count} DIV {_TARGETS_PER_PIECE} + 1)"
+
+        sizes = baskets.members.groupBy("basket").agg(F.count("*").alias("members")).where("members > 1")
+        pools = sizes.selectExpr("*", "-1 - monotonically_increasing_id() AS pool", f"{pieces('members')} AS pool_pieces")
+        members = lookup(baskets.members, sized(pools), "basket", "inner", spread_by=["item"])
+        members = checkpoint(members.selectExpr("item", "members", "pool", "pool_pieces", "size IS NOT NULL AS large"))
+        items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.expr("sum(members - 1) AS strength"))
+        self.items, self.item_count = counted(
+            items.selectExpr("*", "monotonically_increasing_id() AS id", f"{pieces('baskets')} AS pieces")
         )
-        .where("strength > 0")
+        edges = lookup(members, sized(self.items.drop("baskets")), "item", spread_by=["pool"])
+        self.edges, edge_count = counted(edges.drop("item", "members"))
+        self.partitions = width_for(edges.sparkSession, edge_count)
+
+    def offers(self) -> DataFrame:
+        """The steps from items to pools. Each item also has a pool of its own, under its own id."""
+        steps = self.edges.selectExpr("id", "pieces", "1 / strength", "pool", "pool_pieces")
+        return steps.union(self.items.selectExpr("id", "pieces", "1 / strength", "id", "1"))
+
+    def returns(self) -> DataFrame:
+        """The steps from pools to items. An item's own pool takes its part out of each of its baskets again."""
+        steps = self.edges.selectExpr("pool", "pool_pieces", "1D", "id", "pieces")
+        return steps.union(self.items.selectExpr("id", "1", "-double(baskets)", "id", "pieces"))
+
+    def neighbours(self) -> DataFrame:
+        """Each item's ``id`` and the number of other items in the union of its baskets.
+
+        Baskets are united as bitmaps, 64 ids to a word. The large ones are united only once for each class of items
+        that lie in the same large baskets, which two independent 64-bit hashes of those baskets identify.
+        """
+        words = self.edges.groupBy("pool", "large", F.expr("id DIV 64 AS word"))
+        words = checkpoint(words.agg(F.expr("bit_or(shiftleft(1L, int(id % 64))) AS bits")))
+
+        def united(owners: DataFrame, owner: str, which: str) -> DataFrame:
+            seen = lookup(owners, words.where(which).drop("large"), "pool", "inner", spread_by=[owner])
+            return seen.groupBy(owner, "word").agg(F.bit_or("bits").alias("bits"))
+
+        large = self.edges.where("large").select("id", "pool")
+        kinds = large.groupBy("id").agg(F.expr("struct(bit_xor(xxhash64(pool)), bit_xor(xxhash64(1, pool))) AS kind"))
+        kinds = sized(kinds)
+        in_large = lookup(large, kinds, "id", spread_by=["pool"]).select("kind", "pool").distinct()
+        far = sized(united(in_large, "kind", "large").withColumnRenamed("bits", "far_bits"))
+        reach = far.rows.groupBy("kind").agg(F.expr("sum(bit_count(far_bits)) AS reached"))
+
+        near = lookup(self.edges.where("NOT large").select("id", "pool"), kinds, "id", spread_by=["pool"])
+        near = united(near.selectExpr("struct(id, kind) AS own", "pool"), "own", "NOT large").select("own.*", "word", "bits")
+        further = lookup(near, far, ["kind", "word"], spread_by=["id"])
+        parts = further.selectExpr("id", "bit_count(bits & ~coalesce(far_bits, 0)) AS reached").union(
+            lookup(kinds.rows, sized(reach), "kind", spread_by=["id"]).select("id", "reached")
+        )
+        return checkpoint(parts.groupBy("id").agg(F.expr("sum(reached) - 1 AS neighbours")))
+
+
+@contextmanager
+def _relay(steps: DataFrame, partitions: int) -> Iterator:
+    """A function that passes each ``node``'s ``amount``, times the node's weight, to its targets and sums it there."""
+    lists = (
+        steps.toDF("node", "pieces", "weight", "target", "target_pieces")
+        .selectExpr("*", "int(pmod(xxhash64(target), pieces)) AS piece")
+        .repartition(partitions, "node", "piece")
+        .groupBy("node", "piece", "weight")
+        .agg(F.expr("collect_list(struct(target AS node, target_pieces AS pieces)) AS targets"))
+        .persist()
     )
 
+    def relayed(amounts: DataFrame) -> DataFrame:
+        dealt = amounts.selectExpr("node", "amount", "explode(sequence(0, pieces - 1)) AS piece")
+        return (
+            lists.join(dealt.repartition(partitions, "node", "piece").hint("shuffle_hash"), ["node", "piece"])
+            .selectExpr("weight * amount AS amount", "inline(targets)")
+            .groupBy("node", "pieces")
+            .agg(F.sum("amount").alias("amount"))
+        )
 
-def _outgoing(links: DataFrame, nodes: DataFrame, partitions: int) -> DataFrame:
-    """The links of each ``id`` and ``piece``. A negative link to itself takes an item's own part out of a giant."""
-    own_parts = nodes.where("giants != 0").selectExpr("id", "id AS target", "-bit_count(giants) AS weight")
-    return (
-        lookup(links.drop("apart").unionByName(own_parts), nodes.select("id", "pieces"), "id", "inner")
-        .selectExpr("*", "pmod(xxhash64(target), pieces) AS piece")
-        .repartition(partitions, "id", "piece")
-        .groupBy("id", "piece")
-        .agg(F.expr("collect_list(struct(target, weight)) AS links"))
-    )
+    try:
+        # Once the cache is filled, the planner knows how it is partitioned.
+        lists.count()
+        yield relayed
+    finally:
+        lists.unpersist()

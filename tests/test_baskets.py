@@ -5,7 +5,7 @@ import random
 import pytest
 
 from starloom.operators.baskets import Baskets
-from starloom.operators.centrality import item_rank
+from starloom.operators.centrality import BasketGraph, item_rank
 from starloom.plans.baskets.affinity import copurchase_rank, frequent_product_sets
 from starloom.schemas import SALES
 from tests import naive
@@ -25,9 +25,9 @@ def made_up_rows():
 ROWS = made_up_rows()
 
 
-@pytest.fixture(scope="module", params=[(100, 63), (5, 63), (5, 2)], ids=["ordinary", "giants", "giants and blocks"])
+@pytest.fixture(scope="module", params=[100, 5, 2], ids=["ordinary", "a few large", "many large"])
 def baskets(spark, request):
-    return Baskets(frame(spark, {"basket": "string", "item": "string"}, ROWS), "basket", "item", *request.param)
+    return Baskets(frame(spark, {"basket": "string", "item": "string"}, ROWS), "basket", "item", request.param)
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +61,24 @@ def test_a_giant_basket_is_never_expanded(spark):
     assert summary == (199_999, 199_999, pytest.approx(1))
 
 
+def test_a_round_is_linear_in_the_rows_of_many_large_overlapping_baskets(spark):
+    # Basket b holds the 1,500 items from 10 * b on, in a ring of 2,000, so all items are alike.
+    rows = spark.range(200 * 1500).selectExpr("id DIV 1500 AS basket", "(10 * (id DIV 1500) + id % 1500) % 2000 AS item")
+    baskets = Baskets(rows, "basket", "item")
+    graph = BasketGraph(baskets)
+    assert graph.offers().count() == graph.returns().count() == 200 * 1500 + 2000
+    ranks = item_rank(baskets, iterations=2).selectExpr("min(neighbours)", "max(neighbours)", "min(score)", "max(score)")
+    assert ranks.first() == (1999, 1999, pytest.approx(1 / 2000), pytest.approx(1 / 2000))
+
+
+def test_any_number_of_large_baskets_is_set_aside(spark):
+    # Each item lies in two of the 100 large baskets, so only a third meeting makes a pair frequent.
+    rows = spark.range(100 * 1500).selectExpr("id DIV 1500 AS basket", "id % (50 * 1500) AS item")
+    baskets = Baskets(rows.union(frame(spark, dict(rows.dtypes), [(-1, 7), (-1, 8), (-1, 1500)])), "basket", "item")
+    assert baskets.meetings(3).count() == 5
+    assert baskets.frequent_pairs(3).collect() == [(7, 8, 3, 3, 3)]
+
+
 def test_frequent_product_sets(spark, awkward_dir, orders):
     rows = frequent_product_sets(spark, awkward_dir).collect()
     found = sorted((tuple(products), size, count) for products, size, count in rows)
