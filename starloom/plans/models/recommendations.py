@@ -4,6 +4,9 @@ A customer's taste is a mix of categories: their own purchases, plus some imagin
 Within a category, products are as likely as they have lately been popular. Most places are safe picks, made
 with many imagined purchases, so only a long history moves them off the best sellers. The last is a discovery,
 made with few.
+
+Within a category, and among all products of categories that the customer has never bought in, both scores fall with
+popularity. So the true best products are always among the first few unbought ones of those lists.
 """
 
 from datetime import date
@@ -24,9 +27,6 @@ PLACES = 5
 HALF_LIFE_DAYS = 180
 IMAGINED_FOR_SAFE_PICKS = 1000
 IMAGINED_FOR_DISCOVERY = 15
-# Personal candidates are the leading products of a customer's favourite categories.
-FAVOURITE_CATEGORIES = 3
-LEADERS_PER_CATEGORY = 10
 
 _RANKS_PER_ROW = 4096
 
@@ -55,16 +55,29 @@ def _catalogue(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _best_seller_ranks(tastes: DataFrame) -> DataFrame:
-    """For a customer of n products, the ranks up to n + ``PLACES``, among which enough must be unbought.
+def _shelves(catalogue: DataFrame) -> DataFrame:
+    """Each category's products by ``rank``, then all products under a null category, at consecutive ``position``s."""
+    entries = catalogue.selectExpr("rank", "explode(array(cat_id, NULL)) AS cat_id")
+    return number_rows(entries, ["cat_id", "rank"], "position")
+
+
+def _candidate_ranks(tastes: DataFrame, shelves: DataFrame) -> DataFrame:
+    """For a customer who has n products of a shelf, the first n + ``PLACES``, of which enough must be unbought.
 
-    The ranks are counted out in two steps with a shuffle between, since one account may have bought everything.
+    The positions are counted out in two steps with a shuffle between, since one account may have bought everything.
     """
-    reach = tastes.groupBy("customer_id").agg(F.expr(f"sum(own) + {PLACES} AS last"))
-    stretches = reach.selectExpr("*", f"explode(sequence(1, last, {_RANKS_PER_ROW})) AS first")
-    return stretches.repartition("customer_id", "first").selectExpr(
-        "customer_id", f"explode(sequence(first, least(first + {_RANKS_PER_ROW} - 1, last))) AS rank"
+    overall = tastes.groupBy("customer_id").agg(F.sum("own").alias("own"))
+    bounds = shelves.groupBy("cat_id").agg(F.min("position").alias("start"), F.max("position").alias("end"))
+    owned = tastes.unionByName(overall, allowMissingColumns=True)
+    positions = (
+        lookup(owned, sized(bounds), "cat_id", nulls_match=True, spread_by=["customer_id"])
+        .selectExpr("customer_id", "start", f"least(start + own + {PLACES - 1}, end) AS last")
+        .selectExpr("*", f"explode(sequence(start, last, {_RANKS_PER_ROW})) AS first")
+        .repartition("customer_id", "first")
+        .selectExpr("customer_id", f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS position")
     )
+    ranks = lookup(positions, sized(shelves.select("position", "rank")), "position", spread_by=["customer_id"])
+    return ranks.select("customer_id", "rank")
 
 
 def recommend(lines: DataFrame, versions: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
@@ -73,13 +86,11 @@ def recommend(lines: DataFrame, versions: DataFrame, cutoff: date = CUTOFF) -> D
     catalogue = sized(_catalogue(purchases))
     tastes = checkpoint(purchases.groupBy("customer_id", "cat_id").agg(F.count("*").alias("own")))
 
-    favourites = top_per_key(tastes, ["customer_id"], [F.desc("own"), "cat_id"], FAVOURITE_CATEGORIES)
-    leaders = top_per_key(catalogue.rows, ["cat_id"], ["rank"], LEADERS_PER_CATEGORY).select("cat_id", "rank")
-    personal = lookup(favourites, leaders, "cat_id", "inner", skew_like=tastes).select("customer_id", "rank")
-    general = _best_seller_ranks(tastes)
-    candidates = lookup(personal.union(general).distinct(), catalogue, "rank", "inner", skew_like=general)
+    ranks = _candidate_ranks(tastes, _shelves(catalogue.rows))
+    candidates = lookup(ranks.distinct(), catalogue, "rank", "inner", skew_like=ranks, spread_by=["customer_id"])
     unbought = candidates.join(purchases, ["customer_id", "product_number"], "anti")
-    scored = lookup(unbought, tastes, ["customer_id", "cat_id"], skew_like=purchases).selectExpr(
+    weighed = lookup(unbought, sized(tastes), ["customer_id", "cat_id"], skew_like=purchases, spread_by=["rank"])
+    scored = weighed.selectExpr(
         "customer_id",
         "product_number",
         "rank",

@@ -1,5 +1,6 @@
 """Each model against a simple rival on held-out data, and blind to whatever it is meant to predict."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -98,6 +99,40 @@ def test_recommendations_rival_the_best_sellers_with_more_variety(spark, medium_
     assert sorted(recommendations.recommend(past, versions).collect()) == result
 
 
+def test_recommendations_are_the_true_best_of_their_scores(spark):
+    chance = random.Random(3)
+    category_of = {f"P{number:03}": f"C{number % 6}" for number in range(150)}
+    products = sorted(category_of)
+    owned = {customer: set(chance.choices(products, range(150, 0, -1), k=3 * customer)) for customer in range(1, 61)}
+    owned[0] = {product for product in products[:120] if category_of[product] == "C1"}
+    demand = Counter(product for bought in owned.values() for product in bought)
+    category_demand = Counter(map(category_of.get, demand.elements()))
+
+    def by_score(customer, imagined):
+        own = Counter(map(category_of.get, owned[customer]))
+
+        def order(product):
+            lead, share = demand[product] / category_demand[category_of[product]], demand[product] / demand.total()
+            return -(own[category_of[product]] * lead + imagined * share), -demand[product], product
+
+        return sorted(demand.keys() - owned[customer], key=order)
+
+    expected = []
+    for customer in owned:
+        safe = by_score(customer, recommendations.IMAGINED_FOR_SAFE_PICKS)[:4]
+        daring = [product for product in by_score(customer, recommendations.IMAGINED_FOR_DISCOVERY) if product not in safe]
+        expected += [(customer, *pick) for pick in enumerate(safe + daring[:1], 1)]
+
+    lines = [
+        {"sls_cust_id": customer, "sls_prd_key": product, "sls_order_dt": 20250101}
+        for customer, bought in owned.items()
+        for product in bought
+    ]
+    versions = frame(spark, PRODUCTS, [{"prd_key": f"AA-{category_of[product]}-{product}"} for product in products])
+    result = recommendations.recommend(sales_lines(frame(spark, SALES, lines)), product_versions(versions))
+    assert bag(result) == Counter(expected)
+
+
 def test_a_customer_who_has_nearly_everything_is_offered_the_rest(spark):
     owned = {1: range(40), 2: range(38), 3: range(20)}
     lines = [
