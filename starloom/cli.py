@@ -6,23 +6,29 @@ from collections.abc import Sequence
 from datetime import date
 
 from starloom.errors import StarloomError
+from starloom.functions.dates import ISO_FORMAT
 from starloom.jobs import named_jobs, takes_target
 from starloom.plans.loading.refresh import refresh_database, refresh_star
 from starloom.plans.loading.relational import SETTINGS_PREFIX, configured_database
+from starloom.schemas import AS_OF
 from starloom.session import build_session
+from starloom.settings import AS_OF_SETTING, DATE_FORMAT_SETTING, overridden, source_date_format
 
 log = logging.getLogger("starloom")
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
-    refresh_star(build_session(), arguments.source_folder, arguments.target, arguments.as_of)
+    spark = build_session()
+    date_format = arguments.date_format or source_date_format(spark)
+    refresh_star(spark, arguments.source_folder, arguments.target, arguments.as_of, date_format)
 
 
 def _refresh_database(arguments: argparse.Namespace) -> None:
     database = configured_database(build_session())
     if database is None:
         raise StarloomError(f"set {SETTINGS_PREFIX}url to the database's JDBC address")
-    refresh_database(database, arguments.source_folder, arguments.as_of)
+    date_format = arguments.date_format or source_date_format(database.spark)
+    refresh_database(database, arguments.source_folder, arguments.as_of, date_format)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -32,7 +38,10 @@ def _run(arguments: argparse.Namespace) -> None:
     if arguments.target and not takes_target(job):
         raise StarloomError(f"{arguments.job} keeps no tables in a warehouse")
     options = {"target": arguments.target} if arguments.target else {}
-    result = job(build_session(), arguments.data_dir, **options)
+    given = {AS_OF_SETTING: arguments.as_of, DATE_FORMAT_SETTING: arguments.date_format}
+    spark = build_session()
+    with overridden(spark, {name: str(value) for name, value in given.items() if value}):
+        result = job(spark, arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -48,7 +57,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    sources = argparse.ArgumentParser(add_help=False)
+    dates = argparse.ArgumentParser(add_help=False)
+    dates.add_argument("--date-format", help=f"the Spark pattern of the sources' text dates; default: {ISO_FORMAT}")
+
+    sources = argparse.ArgumentParser(add_help=False, parents=[dates])
     sources.add_argument("source_folder", help="the folder that holds source_crm/ and source_erp/")
     sources.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
 
@@ -59,9 +71,10 @@ def _parser() -> argparse.ArgumentParser:
     database = commands.add_parser("refresh-database", parents=[sources], help="reload the star from CSV over JDBC")
     database.set_defaults(action=_refresh_database)
 
-    run = commands.add_parser("run", help="run a named job on a folder of Parquet tables")
+    run = commands.add_parser("run", parents=[dates], help="run a named job on a folder of Parquet tables")
     run.add_argument("job")
     run.add_argument("data_dir")
+    run.add_argument("--as-of", type=date.fromisoformat, help=f"the day on which dates are judged; default: {AS_OF}")
     run.add_argument("--target", help="the warehouse folder, for a job that stores tables; default: a new one")
     run.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
     run.set_defaults(action=_run)

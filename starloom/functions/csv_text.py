@@ -32,6 +32,7 @@ NULL_TOKENS = (
 # Possessive quantifiers keep matching linear and off the stack, however long a field or file is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?<![^\r\n])(?![ \t]*+(?:[\r\n]|\z)){_FIELD}(?:,{_FIELD})*+"
+_STRICT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
 
 def without_byte_order_mark(text: ColumnOrName) -> Column:
@@ -61,6 +62,13 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def is_well_quoted(record: ColumnOrName) -> Column:
+    """Whether a record has quotes and carriage returns only inside fields that are quoted as a whole."""
+    record = column(record)
+    is_plain = ~record.contains('"') & ~record.contains("\r")
+    return is_plain | record.rlike(rf"^{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z")
+
+
 def is_longer(record: Column, width: Column) -> Column:
     """Whether a record has more than ``width`` fields. Counting commas rules that out for nearly all."""
     commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))

@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions import ColumnOrName, column
 
+ISO_FORMAT = "yyyy-MM-dd"
+
+
+def in_iso_form(text: ColumnOrName, date_format: str) -> Column:
+    """The day that text in a Spark datetime pattern names, written as ``yyyy-MM-dd``. Other text stays as it is."""
+    return F.coalesce(F.try_to_date(text, date_format).cast("string"), text)
+
 
 def has_iso_form(text: ColumnOrName) -> Column:
     """Whether untrimmed text is exactly four, two and two digits joined by hyphens."""

@@ -36,8 +36,8 @@ def any_breach(table: Table) -> str:
 
 
 def narrowed(rows: DataFrame, table: Table) -> DataFrame:
-    """Rows known to fit, in the table's column order and types."""
-    return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.spark_types.items()])
+    """Rows in the table's column order and types. Check the limits too: a number that doesn't fit becomes null."""
+    return rows.selectExpr(*[f"try_cast(`{name}` AS {kind}) AS `{name}`" for name, kind in table.spark_types.items()])
 
 
 def oversized_values(rows: DataFrame, table: Table, business_key: str) -> DataFrame:

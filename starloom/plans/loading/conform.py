@@ -1,6 +1,5 @@
 """Sorting a built star into the rows that fit the warehouse's limits and those that don't."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.constraints import any_breach, narrowed, oversized_values
 from starloom.operators.stacking import stack
 from starloom.plans.star.facts import KeyResolver, build_dimensions, sales_lines
-from starloom.schemas import AS_OF, BUILT_TABLES, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, STAR_TABLES, Table
+from starloom.schemas import BUILT_TABLES, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, STAR_TABLES, Table
 from starloom.session import concurrently
 from starloom.sinks.warehouse import Staged, Warehouse
 from starloom.sources.extract import Extract, read_later_extract
@@ -21,13 +20,13 @@ QUARANTINED = {
 BUSINESS_KEYS = {DIM_CUSTOMERS: "customer_id", DIM_PRODUCTS: "product_number", FACT_SALES: "order_number"}
 
 
-def conform_star(warehouse: Warehouse, extract: Extract, as_of: date = AS_OF) -> DataFrame:
+def conform_star(warehouse: Warehouse, extract: Extract) -> DataFrame:
     """Build the star, store fitting rows in the warehouse's types and the others whole, and list the bad values.
 
     The fact's limits concern only a line's own values, so lines are sorted before their keys are looked up
     and each passes through the joins once.
     """
-    customers, products = build_dimensions(extract, as_of)
+    customers, products = build_dimensions(extract)
     keys = KeyResolver(customers, products)
     inputs = {DIM_CUSTOMERS: customers, DIM_PRODUCTS: products, FACT_SALES: sales_lines(extract.sales)}
 

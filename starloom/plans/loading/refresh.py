@@ -1,23 +1,33 @@
 """The full refresh: from a folder of CSV extracts to a validated, published star."""
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.loading.gate import Audit, replace_star
+from starloom.functions.dates import ISO_FORMAT
+from starloom.plans.loading.gate import Audit
 from starloom.plans.loading.relational import replace_database_star
+from starloom.plans.loading.restart import ResumableRefresh
 from starloom.plans.star.facts import build_star, stored_star
+from starloom.schemas import FACT_SALES
 from starloom.scratch import Scratch
 from starloom.sinks.database import Database
 from starloom.sinks.warehouse import Warehouse
-from starloom.sources.csv_folder import read_csv_extract
+from starloom.sources.csv_folder import folder_version, read_csv_extract
 
 
-def refresh_star(spark: SparkSession, source_folder: str, target: str, as_of: date) -> list[Audit]:
+def refresh_star(
+    spark: SparkSession, source_folder: str, target: str, as_of: date, date_format: str = ISO_FORMAT
+) -> list[Audit]:
     """Read the six CSV sources, build the star and replace the one in the warehouse at ``target``.
 
+    The rows read, cleaned, built and loaded are logged and added to the warehouse's run log. A run that stopped is
+    resumed by the next one, provided that the files and the arguments are still the same.
+
     Args:
         as_of: the day of the run; later birthdates are taken to be wrong.
+        date_format: the Spark datetime pattern of the sources' text dates.
 
     Raises:
         SourceError: if a source is missing or malformed.
@@ -25,16 +35,20 @@ def refresh_star(spark: SparkSession, source_folder: str, target: str, as_of: da
 
     In either case the stored star stays as it was.
     """
+    warehouse = Warehouse(spark, target)
+    # The star that is to be replaced is part of the id, so a finished run is never taken for a stopped one.
+    inputs = (folder_version(spark, source_folder), as_of, date_format, warehouse.snapshot().folders(FACT_SALES))
+    refresh_id = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
     with Scratch(spark) as scratch:
-        extract = read_csv_extract(spark, source_folder, scratch)
-        return replace_star(Warehouse(spark, target), build_star(extract, as_of))
+        extract = read_csv_extract(spark, source_folder, scratch, as_of, date_format)
+        return ResumableRefresh(warehouse, extract, refresh_id).run()
 
 
-def refresh_database(database: Database, source_folder: str, as_of: date) -> list[Audit]:
-    """Like ``refresh_star``, with the star in a relational database."""
+def refresh_database(database: Database, source_folder: str, as_of: date, date_format: str = ISO_FORMAT) -> list[Audit]:
+    """Like ``refresh_star``, with the star in a relational database. A run that stopped starts from nothing."""
     with Scratch(database.spark) as scratch:
-        extract = read_csv_extract(database.spark, source_folder, scratch)
-        return replace_database_star(database, build_star(extract, as_of))
+        extract = read_csv_extract(database.spark, source_folder, scratch, as_of, date_format)
+        return replace_database_star(database, build_star(extract))
 
 
 def stored_sales(spark: SparkSession, target: str) -> DataFrame:

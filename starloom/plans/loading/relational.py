@@ -1,23 +1,24 @@
 """The star in a relational database, with its primary and foreign keys in force."""
 
-import logging
 from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.loading.gate import Audit, StarRefused, pass_gate
+from starloom.plans.loading.gate import Audit, pass_gate
 from starloom.plans.star.facts import Star, build_star
 from starloom.schemas import FACT_SALES, STAR_TABLES, SURROGATE_KEYS
-from starloom.scratch import checkpoint
-from starloom.sinks.database import Database, embedded_database
+from starloom.scratch import Scratch, checkpoint
+from starloom.sinks.database import CONNECTIONS, Database, embedded_database
+from starloom.sinks.warehouse import Warehouse
 from starloom.sources.extract import read_extract
 
-log = logging.getLogger(__name__)
-
-# Session settings that start with this are JDBC options: ``url``, ``user``, ``password`` and so on.
+# Session settings that start with this are ``connections`` and JDBC options: ``url``, ``user``, ``password`` and so on.
 SETTINGS_PREFIX = "spark.starloom.jdbc."
 
-_INDEXED = {table: [key] for table, key in SURROGATE_KEYS.items()} | {FACT_SALES: ["product_key", "customer_key"]}
+# The columns by whose ranges connections share a table. The date parts the rows of a dominant pair of keys.
+_RANGED_BY = {table: [key] for table, key in SURROGATE_KEYS.items()} | {
+    FACT_SALES: ["product_key", "customer_key", "order_date"]
+}
 
 
 def create_star_tables(database: Database) -> None:
@@ -28,54 +29,57 @@ def create_star_tables(database: Database) -> None:
     database.create_table(FACT_SALES, links)
 
 
-def reload_tables(database: Database, star: Star, audits: list[Audit]) -> None:
-    """Replace all rows with a star that passed the gate, in an order that satisfies the foreign keys."""
-    for table in reversed(STAR_TABLES):
-        database.empty(table)
-    for rows, audit in zip(star, audits):
-        database.fill(audit.table, rows, audit.offered_rows, _INDEXED[audit.table])
-
-
 def replace_database_star(database: Database, star: Star) -> list[Audit]:
-    """Validate a star and load it in full. If it is refused, no stored row is touched."""
+    """Validate a star and load it in full, in an order that satisfies the foreign keys.
+
+    Raises:
+        StarRefused: if any row is bad. No stored row is touched then.
+        LoadError: if the database can't be reached or written.
+    """
     create_star_tables(database)
-    star, audits = pass_gate(star)
-    reload_tables(database, star, audits)
+    with Scratch(database.spark) as scratch:
+        staging = Warehouse(database.spark, scratch.new_path())
+        audits = pass_gate(staging, star)
+        for table in reversed(STAR_TABLES):
+            database.empty(table)
+        for table, audit in zip(STAR_TABLES, audits):
+            database.fill(table, staging.read_staged(table, audit.staged), audit.offered_rows, _RANGED_BY[table])
     return audits
 
 
 def read_database_star(database: Database) -> Star:
     """The three tables as the database holds them."""
-    return Star(*[database.read(table, _INDEXED[table]) for table in STAR_TABLES])
+    return Star(*[database.read(table, _RANGED_BY[table]) for table in STAR_TABLES])
 
 
 def configured_database(spark: SparkSession) -> Database | None:
     """The database that the session's settings name, if any."""
-    options = {
-        name.removeprefix(SETTINGS_PREFIX): value
-        for name, value in spark.conf.getAll.items()
-        if name.startswith(SETTINGS_PREFIX)
-    }
-    return Database(spark, options.pop("url"), options) if "url" in options else None
+    options = _options(spark)
+    connections = int(options.pop("connections", CONNECTIONS))
+    return Database(spark, options.pop("url"), options, connections) if "url" in options else None
+
+
+def _options(spark: SparkSession) -> dict[str, str]:
+    settings = spark.conf.getAll.items()
+    return {name.removeprefix(SETTINGS_PREFIX): value for name, value in settings if name.startswith(SETTINGS_PREFIX)}
 
 
 def _open_database(spark: SparkSession) -> AbstractContextManager[Database]:
-    database = configured_database(spark)
-    return nullcontext(database) if database else embedded_database(spark)
+    if database := configured_database(spark):
+        return nullcontext(database)
+    return embedded_database(spark, int(_options(spark).get("connections", CONNECTIONS)))
 
 
 def jdbc_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and then reload the star in the configured database, or an embedded one, and read the sales back.
 
-    A star that the gate refuses is logged as an error, and the result is what the database held before.
+    Raises:
+        StarRefused: if any row is bad. The database then keeps what it held.
     """
+    star = build_star(read_extract(spark, data_dir))
     with _open_database(spark) as database:
-        create_star_tables(database)
-        try:
-            star, audits = pass_gate(build_star(read_extract(spark, data_dir)))
-        except StarRefused as refusal:
-            log.error("%s", refusal)
-        else:
-            reload_tables(database, star, audits)
-            reload_tables(database, star, audits)
-        return checkpoint(read_database_star(database).flattened(["last_name"], ["product_name"]))
+        replace_database_star(database, star)
+        replace_database_star(database, star)
+        # One pass over the connections, however often the joins look at the rows.
+        stored = Star(*map(checkpoint, read_database_star(database)))
+    return stored.flattened(["last_name"], ["product_name"])

@@ -1,9 +1,9 @@
-"""A full refresh that, after a stop, goes on from the tables it has finished."""
+"""The full refresh of a warehouse: gated, counted, and able to go on from the tables it has finished."""
 
 import logging
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import total_money
 from starloom.operators.stacking import stack_labelled
+from starloom.plans.loading.gate import Audit, StarRefused, stage_dimension, stage_fact
+from starloom.plans.loading.run_log import COUNTS, RUN_LOG, count_sources, stage_run_log
 from starloom.plans.star.dimensions import customer_dimension, product_dimension
 from starloom.plans.star.facts import Star, sales_fact, stored_star
-from starloom.schemas import AS_OF, BUILT_CUSTOMERS, BUILT_PRODUCTS, BUILT_SALES, BUILT_TABLES, Table
+from starloom.schemas import BUILT_TABLES, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, SOURCES_OF, STAR_TABLES, Table
 from starloom.scratch import checkpoint
 from starloom.session import concurrently
 from starloom.sinks.warehouse import Staged, Warehouse
@@ -21,61 +23,89 @@ from starloom.sources.extract import Extract, read_extract, read_later_extract
 
 log = logging.getLogger(__name__)
 
+_NOTE = "refresh"
+
 
 class ResumableRefresh:
-    """Rebuilds the star, without limits on its values, and notes each finished table in the warehouse.
+    """Rebuilds the star and notes each finished table, with its audit and row counts, in the warehouse.
+
+    Surrogate keys shift between builds, so finished tables stay hidden until all three have passed the gate and can
+    be published together. To restart, run a refresh with the same ``refresh_id``: it opens only the sources of the
+    missing tables. Another id starts from nothing.
 
-    Surrogate keys shift between builds, so finished tables stay hidden until all three can be published
-    together. To restart, run a refresh with the same ``refresh_id``; another id starts from nothing.
+    Args:
+        layouts: the tables to fill. ``BUILT_TABLES`` hold any value, so only their keys are checked.
     """
 
-    def __init__(self, warehouse: Warehouse, extract: Extract, refresh_id: str, as_of: date = AS_OF):
-        self._warehouse, self._extract, self._refresh_id, self._as_of = warehouse, extract, refresh_id, as_of
-        noted = warehouse.snapshot().progress.get("refresh", {})
-        if noted.get("id") != refresh_id:
-            noted = {"written": [], "published": False}
-        self._written = {staged["table"]: Staged(**staged) for staged in noted["written"]}
-        self._published = noted["published"]
+    def __init__(
+        self, warehouse: Warehouse, extract: Extract, refresh_id: str, layouts: Sequence[Table] = STAR_TABLES
+    ):
+        self._warehouse, self._extract, self._layouts = warehouse, extract, dict(zip(STAR_TABLES, layouts))
+        warehouse.create(*layouts)
+        self._noted = warehouse.snapshot().progress.get(_NOTE, {})
+        if self._noted.get("id") != refresh_id:
+            self._noted = {"id": refresh_id, "audits": {}, "counts": [], "published": False}
 
     def write_dimensions(self) -> None:
         """Write whichever dimensions are still missing."""
-        self._write(
-            {
-                BUILT_CUSTOMERS: partial(customer_dimension, self._extract, self._as_of),
-                BUILT_PRODUCTS: partial(product_dimension, self._extract),
-            }
-        )
-
-    def run(self) -> None:
-        """Write whatever is still missing, then show readers the new star."""
-        if self._published:
-            return
-        self.write_dimensions()
-        self._write({BUILT_SALES: self._fact})
-        self._published = True
-        self._warehouse.publish(list(self._written.values()), self._progress())
-
-    def _fact(self) -> DataFrame:
-        customers, products = (
-            self._warehouse.read_staged(table, self._written[table.name])
-            for table in (BUILT_CUSTOMERS, BUILT_PRODUCTS)
-        )
-        return sales_fact(self._extract.sales, customers, products)
-
-    def _write(self, builds: dict[Table, Callable[[], DataFrame]]) -> None:
-        def stage(table: Table) -> Staged:
-            return self._warehouse.stage(table, builds[table]())
-
-        steps = [partial(stage, table) for table in builds if table.name not in self._written]
-        for staged in concurrently(self._warehouse.spark, steps):
-            log.info("refresh %s: %s is finished", self._refresh_id, staged.table)
-            self._written[staged.table] = staged
-        if steps:
-            self._warehouse.publish([], self._progress())
-
-    def _progress(self) -> dict:
-        written = list(map(asdict, self._written.values()))
-        return {"refresh": {"id": self._refresh_id, "written": written, "published": self._published}}
+
+        def stage(build: Callable[[Extract], DataFrame], layout: Table) -> Audit:
+            return stage_dimension(self._warehouse, layout, build(self._extract))
+
+        builds = {DIM_CUSTOMERS: customer_dimension, DIM_PRODUCTS: product_dimension}
+        self._write({table: partial(stage, build) for table, build in builds.items()})
+
+    def run(self) -> list[Audit]:
+        """Write whatever is still missing, then show readers the new star and its entries in the run log.
+
+        Raises:
+            StarRefused: if any row is bad. The stored star stays, and the next run starts from nothing.
+        """
+        if not self._is_written(FACT_SALES):
+            concurrently(self._warehouse.spark, [self.write_dimensions, partial(self._open_sources, FACT_SALES)])
+            self._write({FACT_SALES: self._stage_fact})
+        audits = list(map(self._audit, STAR_TABLES))
+        if any(audit.bad_rows for audit in audits):
+            self._warehouse.publish([], {_NOTE: {}})
+            raise StarRefused(audits)
+        if not self._noted["published"]:
+            loaded = {table: self._staged_rows(table) for table in STAR_TABLES}
+            entries = stage_run_log(self._warehouse, self._noted["id"], self._noted["counts"], loaded)
+            self._noted["published"] = True
+            self._warehouse.publish([*[audit.staged for audit in audits], entries], {_NOTE: self._noted})
+        return audits
+
+    def _stage_fact(self, layout: Table) -> Audit:
+        dimensions = self._staged_rows(DIM_CUSTOMERS), self._staged_rows(DIM_PRODUCTS)
+        return stage_fact(self._warehouse, layout, Star(*dimensions, sales_fact(self._extract.sales, *dimensions)))
+
+    def _write(self, stages: Mapping[Table, Callable[[Table], Audit]]) -> None:
+        def write(table: Table) -> list:
+            self._open_sources(table)
+            count = partial(count_sources, self._extract, SOURCES_OF[table])
+            return concurrently(self._warehouse.spark, [partial(stages[table], self._layouts[table]), count])
+
+        missing = [table for table in stages if not self._is_written(table)]
+        finished = concurrently(self._warehouse.spark, [partial(write, table) for table in missing])
+        for table, (audit, counts) in zip(missing, finished):
+            log.info("refresh %s: %s is finished", self._noted["id"], table.name)
+            self._noted["audits"][audit.staged.table] = asdict(audit)
+            self._noted["counts"] += [*counts, ("built", table.name, audit.offered_rows)]
+        if missing:
+            self._warehouse.publish([], {_NOTE: self._noted})
+
+    def _open_sources(self, table: Table) -> None:
+        concurrently(self._warehouse.spark, [partial(self._extract.table, source) for source in SOURCES_OF[table]])
+
+    def _is_written(self, table: Table) -> bool:
+        return self._layouts[table].name in self._noted["audits"]
+
+    def _audit(self, table: Table) -> Audit:
+        noted = self._noted["audits"][self._layouts[table].name]
+        return Audit(**noted | {"staged": Staged(**noted["staged"])})
+
+    def _staged_rows(self, table: Table) -> DataFrame:
+        return self._warehouse.read_staged(self._layouts[table], self._audit(table).staged)
 
 
 def revenue_by_country_and_category(star: Star) -> DataFrame:
@@ -87,6 +117,13 @@ def revenue_by_country_and_category(star: Star) -> DataFrame:
     )
 
 
+def stage_row_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Refresh the star, without limits on its values, and report the rows read, cleaned, built and loaded."""
+    warehouse, run_id = Warehouse(spark, target), str(uuid.uuid4())
+    ResumableRefresh(warehouse, read_extract(spark, data_dir), run_id, BUILT_TABLES).run()
+    return warehouse.read(RUN_LOG).where(F.col("run_id") == run_id).select(*COUNTS.columns)
+
+
 def star_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a refresh before the fact, restart it, and report what readers saw each time."""
     warehouse = Warehouse(spark)
@@ -94,8 +131,8 @@ def star_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     def as_readers_see_it() -> DataFrame:
         return revenue_by_country_and_category(stored_star(warehouse, BUILT_TABLES))
 
-    ResumableRefresh(warehouse, read_extract(spark, data_dir), "first").run()
-    ResumableRefresh(warehouse, read_later_extract(spark, data_dir), "later").write_dimensions()
+    ResumableRefresh(warehouse, read_extract(spark, data_dir), "first", BUILT_TABLES).run()
+    ResumableRefresh(warehouse, read_later_extract(spark, data_dir), "later", BUILT_TABLES).write_dimensions()
     stopped = checkpoint(as_readers_see_it())
-    ResumableRefresh(warehouse, read_later_extract(spark, data_dir), "later").run()
+    ResumableRefresh(warehouse, read_later_extract(spark, data_dir), "later", BUILT_TABLES).run()
     return stack_labelled({"stopped": stopped, "restarted": as_readers_see_it()}, "phase")

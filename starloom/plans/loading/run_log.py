@@ -1,47 +1,44 @@
 """Row counts at each stage of a refresh, which show where rows vanish or multiply."""
 
-import uuid
-from datetime import date
-from functools import partial
+import logging
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators.stacking import inline_table, stack
-from starloom.plans.star.cleaning import cleaned_customers, cleaned_products, cleaned_sales
-from starloom.plans.star.facts import build_star
-from starloom.schemas import AS_OF, BUILT_TABLES, CUSTOMERS, PRODUCTS, SALES, SOURCES, Table
-from starloom.session import concurrently
-from starloom.sinks.warehouse import Warehouse
-from starloom.sources.extract import Extract, read_extract
+from starloom.plans.star.cleaning import cleaned_customers, cleaned_sales, product_versions
+from starloom.schemas import CUSTOMERS, PRODUCTS, SALES, Table
+from starloom.sinks.warehouse import Staged, Warehouse
+from starloom.sources.extract import Extract
+
+log = logging.getLogger(__name__)
 
 COUNTS = Table("row_counts", {"stage": "string", "table_name": "string", "row_count": "bigint"})
 RUN_LOG = Table("run_log", {"run_id": "string", "logged_at": "timestamp", **COUNTS.columns})
 
+_CLEANERS = {CUSTOMERS: cleaned_customers, PRODUCTS: product_versions, SALES: cleaned_sales}
+
 
 def _counted(stage: str, table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"'{stage}' AS stage", f"'{table.name}' AS table_name", "count(*) AS row_count")
 
 
-def refresh_and_count(warehouse: Warehouse, extract: Extract, as_of: date = AS_OF) -> DataFrame:
-    """Store the star, without limits on its values, add this run's counts to the run log and return them.
-
-    'built' is counted as the rows stream into the files, and 'loaded' in the files afterwards.
-    """
-    writes = [partial(warehouse.stage, *built) for built in zip(BUILT_TABLES, build_star(extract, as_of))]
-    star = concurrently(warehouse.spark, writes)
-    cleaners = {CUSTOMERS: cleaned_customers, PRODUCTS: cleaned_products, SALES: cleaned_sales}
-    counts = [
-        *[_counted("read", table, extract.table(table)) for table in SOURCES],
-        *[_counted("cleaned", table, clean(extract.table(table))) for table, clean in cleaners.items()],
-        inline_table(warehouse.spark, COUNTS, [("built", staged.table, staged.row_count) for staged in star]),
-        *[_counted("loaded", table, warehouse.read_staged(table, s)) for table, s in zip(BUILT_TABLES, star)],
-    ]
-    entries = stack(counts).selectExpr(f"'{uuid.uuid4()}' AS run_id", "current_timestamp() AS logged_at", "*")
-    logged = warehouse.stage_append(RUN_LOG, entries.hint("rebalance"))
-    warehouse.publish([*star, logged])
-    return warehouse.read_staged(RUN_LOG, logged).select(*COUNTS.columns)
-
-
-def stage_row_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Refresh the star and report the rows read, cleaned, built and loaded."""
-    return refresh_and_count(Warehouse(spark, target), read_extract(spark, data_dir))
+def count_sources(extract: Extract, sources: Sequence[Table]) -> list[Sequence]:
+    """Log and return, as rows of ``COUNTS``, how many rows of some sources are 'read' and how many 'cleaned'."""
+    read = [_counted("read", table, extract.table(table)) for table in sources]
+    cleaned = [_counted("cleaned", table, _CLEANERS[table](extract.table(table))) for table in _CLEANERS.keys() & sources]
+    counts = stack([*read, *cleaned]).collect()
+    for stage, name, rows in counts:
+        log.info("%s: %d rows %s", name, rows, stage)
+    return counts
+
+
+def stage_run_log(
+    warehouse: Warehouse, run_id: str, counts: Sequence[Sequence], loaded: Mapping[Table, DataFrame]
+) -> Staged:
+    """Write a run's entries: the given ``COUNTS``, and the rows found in the files of the ``loaded`` tables."""
+    in_files = [_counted("loaded", table, rows) for table, rows in loaded.items()]
+    entries = stack([inline_table(warehouse.spark, COUNTS, counts), *in_files]).coalesce(1)
+    stamped = entries.select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("logged_at"), "*")
+    return warehouse.stage_append(RUN_LOG, stamped)

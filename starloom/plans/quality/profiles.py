@@ -1,7 +1,5 @@
 """Profiles of the raw sources: every column's values, what codes decode to, and which dates parse."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from starloom.functions.dates import compact_date, date_literal, has_compact_for
 from starloom.functions.text import UNKNOWN, strip
 from starloom.operators.stacking import stack, stack_labelled
 from starloom.plans.star import rules
-from starloom.schemas import AS_OF, SOURCES
+from starloom.schemas import SOURCES
 from starloom.sources.extract import Extract, read_extract
 
 
@@ -61,7 +59,7 @@ def decoded_values(extract: Extract) -> DataFrame:
     coded = {
         "cst_marital_status": (extract.customers, rules.customer_rules()),
         "cst_gndr": (extract.customers, rules.customer_rules()),
-        "gen": (extract.demographics, rules.demographic_rules(AS_OF)),
+        "gen": (extract.demographics, rules.demographic_rules(extract.as_of)),
         "cntry": (extract.locations, rules.location_rules()),
         "prd_line": (extract.products, rules.product_rules()),
     }
@@ -73,7 +71,7 @@ def decoded_values(extract: Extract) -> DataFrame:
     return stack_labelled(values, "column_name").withColumn("lost", (F.col("decoded") == UNKNOWN) & says_something)
 
 
-def date_verdicts(extract: Extract, as_of: date = AS_OF) -> DataFrame:
+def date_verdicts(extract: Extract) -> DataFrame:
     """Per date column, how many values are missing, of a bad form, impossible, in the future or valid."""
 
     def judged(values: DataFrame, missing: str, has_form: Column, day: Column) -> DataFrame:
@@ -81,7 +79,7 @@ def date_verdicts(extract: Extract, as_of: date = AS_OF) -> DataFrame:
             F.when(F.expr(f"value IS NULL OR value = {missing}"), "missing")
             .when(~has_form, "bad_form")
             .when(F.isnull("day"), "impossible")
-            .when(F.col("day") > date_literal(as_of), "future")
+            .when(F.col("day") > date_literal(extract.as_of), "future")
             .otherwise("valid")
         )
         distinct = values.groupBy("column_name", "value").count().withColumn("day", day)

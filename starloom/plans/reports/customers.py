@@ -120,12 +120,13 @@ def active_customers(lines: DataFrame, spans: tuple[int, ...] = ACTIVITY_SPANS)
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per customer, including those who never bought."""
     extract = read_extract(spark, data_dir)
-    return customer_summary(customer_attributes(extract), sales_lines(extract.sales))
+    return customer_summary(customer_attributes(extract), sales_lines(extract.sales), extract.as_of)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored on recency, frequency and spend against all other buyers."""
-    return with_rfm_scores(rfm_measures(read_sales_lines(spark, data_dir)))
+    extract = read_extract(spark, data_dir)
+    return with_rfm_scores(rfm_measures(sales_lines(extract.sales), extract.as_of))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,8 @@ def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ERP's demographics, ready to be joined to the CRM."""
-    return cleaned_demographics(read_extract(spark, data_dir).demographics)
+    extract = read_extract(spark, data_dir)
+    return cleaned_demographics(extract.demographics, extract.as_of)
 
 
 def clean_locations(spark: SparkSession, data_dir: str) -> DataFrame:

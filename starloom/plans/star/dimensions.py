@@ -5,9 +5,7 @@ flaws in the sources show in the star, where the key checks report them. Reports
 once use the ``*_attributes`` tables, which have exactly one row per business key.
 """
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import UNKNOWN, first_known
@@ -20,9 +18,7 @@ from starloom.plans.star.cleaning import (
     cleaned_locations,
     current_products,
 )
-from starloom.schemas import AS_OF, BUILT_CUSTOMERS, BUILT_PRODUCTS
-from starloom.sinks.warehouse import Warehouse
-from starloom.sources.extract import Extract, read_extract
+from starloom.sources.extract import Extract
 
 # The orders in which surrogate keys are handed out. Rows that tie on all of it are identical.
 CUSTOMER_KEY_ORDER = ("customer_id", "country", "gender", "birthdate")
@@ -40,9 +36,9 @@ PRODUCT_KEY_ORDER = (
 )
 
 
-def with_demographics(customers: DataFrame, extract: Extract, as_of: date = AS_OF) -> DataFrame:
+def with_demographics(customers: DataFrame, extract: Extract) -> DataFrame:
     """Add the ERP's ``bdate`` and ``gen``, and the surviving ``gender``: the CRM's if known, else the ERP's."""
-    demographics = cleaned_demographics(extract.demographics, as_of)
+    demographics = cleaned_demographics(extract.demographics, extract.as_of)
     joined = lookup(customers, demographics, {"cst_key": "cid"}, nulls_match=True, skew_like=extract.customers)
     return joined.withColumn("gender", first_known("cst_gndr", "gen"))
 
@@ -58,9 +54,9 @@ def with_category(products: DataFrame, extract: Extract) -> DataFrame:
     return lookup(products, extract.categories, {"cat_id": "id"}, nulls_match=True)
 
 
-def customer_rows(extract: Extract, as_of: date = AS_OF) -> DataFrame:
+def customer_rows(extract: Extract) -> DataFrame:
     """The rows of the customer dimension before they get their keys."""
-    customers = with_demographics(cleaned_customers(extract.customers), extract, as_of)
+    customers = with_demographics(cleaned_customers(extract.customers), extract)
     return with_location(customers, extract).selectExpr(
         "cst_id AS customer_id",
         "cst_key AS customer_number",
@@ -90,9 +86,9 @@ def product_rows(extract: Extract) -> DataFrame:
     )
 
 
-def customer_dimension(extract: Extract, as_of: date = AS_OF) -> DataFrame:
+def customer_dimension(extract: Extract) -> DataFrame:
     """The CRM's customers with their ERP attributes, keyed 1..N. Every build numbers them afresh."""
-    return number_rows(customer_rows(extract, as_of), CUSTOMER_KEY_ORDER, "customer_key")
+    return number_rows(customer_rows(extract), CUSTOMER_KEY_ORDER, "customer_key")
 
 
 def product_dimension(extract: Extract) -> DataFrame:
@@ -100,13 +96,13 @@ def product_dimension(extract: Extract) -> DataFrame:
     return number_rows(product_rows(extract), PRODUCT_KEY_ORDER, "product_key")
 
 
-def customer_attributes(extract: Extract, as_of: date = AS_OF) -> DataFrame:
+def customer_attributes(extract: Extract) -> DataFrame:
     """One row per customer, with the values of their dimension row that has the lowest key.
 
     The ERP is reduced to one row per number before the join, so repeated numbers never multiply anything.
     Rows are keyed by gender before birthdate: where the ERP decides the gender, the birthdate comes with it.
     """
-    demographics = cleaned_demographics(extract.demographics, as_of)
+    demographics = cleaned_demographics(extract.demographics, extract.as_of)
     erp = demographics.unionByName(cleaned_locations(extract.locations), allowMissingColumns=True)
     accounts = erp.groupBy("cid").agg(
         F.expr("min(cntry) AS country"),
@@ -130,13 +126,3 @@ def customer_attributes(extract: Extract, as_of: date = AS_OF) -> DataFrame:
 def product_attributes(extract: Extract) -> DataFrame:
     """One row per product number, null included, with the values of its dimension row with the lowest key."""
     return first_per_key(product_rows(extract), ["product_number"], PRODUCT_KEY_ORDER)
-
-
-def dim_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the customer dimension, store it and return the stored rows."""
-    return Warehouse(spark, target).replace(BUILT_CUSTOMERS, customer_dimension(read_extract(spark, data_dir)))
-
-
-def dim_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the product dimension, store it and return the stored rows."""
-    return Warehouse(spark, target).replace(BUILT_PRODUCTS, product_dimension(read_extract(spark, data_dir)))

@@ -2,17 +2,16 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import date
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.joins import lookup, sized
+from starloom.operators.joins import Sized, lookup, sized
+from starloom.operators.key_filter import KeyFilter
 from starloom.plans.star.cleaning import cleaned_sales
 from starloom.plans.star.dimensions import customer_dimension, product_dimension
-from starloom.schemas import AS_OF, BUILT_SALES, STAR_TABLES, Table
-from starloom.scratch import observed
+from starloom.schemas import BUILT_SALES, STAR_TABLES, Table
 from starloom.session import concurrently
 from starloom.sinks.warehouse import Warehouse
 from starloom.sources.extract import Extract, read_extract
@@ -72,8 +71,22 @@ class KeyResolver:
         The current product is used whatever the order date, and a business key that a dimension holds twice
         doubles the line.
         """
-        with_product = lookup(lines, self._products, "product_number", nulls_match=True)
-        return lookup(with_product, self._customers, "customer_id", skew_like=lines)
+        return _with_keys(lines, self._customers, self._products)
+
+    def resolve_batch(self, lines: DataFrame) -> DataFrame:
+        """``resolve`` for a small part of the sales. A large dimension is cut down to their keys, not shuffled."""
+
+        def reduced(dimension: Sized, key: str) -> Sized:
+            if dimension.small:
+                return dimension
+            return sized(KeyFilter(lines.select(key)).passed(dimension.rows, key), [key])
+
+        return _with_keys(lines, reduced(self._customers, "customer_id"), reduced(self._products, "product_number"))
+
+
+def _with_keys(lines: DataFrame, customers: Sized, products: Sized) -> DataFrame:
+    with_product = lookup(lines, products, "product_number", nulls_match=True)
+    return lookup(with_product, customers, "customer_id", skew_like=lines)
 
 
 def sales_lines(raw_lines: DataFrame) -> DataFrame:
@@ -91,15 +104,15 @@ def sales_fact(raw_lines: DataFrame, customers: DataFrame, products: DataFrame)
     return KeyResolver(customers, products).resolve(sales_lines(raw_lines)).select(*BUILT_SALES.columns)
 
 
-def build_dimensions(extract: Extract, as_of: date = AS_OF) -> list[DataFrame]:
+def build_dimensions(extract: Extract) -> list[DataFrame]:
     """The customer and the product dimension, built side by side."""
-    builds = [partial(customer_dimension, extract, as_of), partial(product_dimension, extract)]
+    builds = [partial(customer_dimension, extract), partial(product_dimension, extract)]
     return concurrently(extract.customers.sparkSession, builds)
 
 
-def build_star(extract: Extract, as_of: date = AS_OF) -> Star:
+def build_star(extract: Extract) -> Star:
     """Both dimensions, computed now, and the fact as a plan over them."""
-    customers, products = build_dimensions(extract, as_of)
+    customers, products = build_dimensions(extract)
     return Star(customers, products, sales_fact(extract.sales, customers, products))
 
 
@@ -116,11 +129,3 @@ def warn_of_orphans(counts: Mapping[str, int]) -> None:
             counts["no_product"],
             counts["no_customer"],
         )
-
-
-def fact_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the sales fact, store it, warn of unresolved keys and return the stored rows."""
-    fact, orphans = observed(build_star(read_extract(spark, data_dir)).sales, **ORPHAN_METRICS)
-    stored = Warehouse(spark, target).replace(BUILT_SALES, fact)
-    warn_of_orphans(orphans.get)
-    return stored

@@ -11,7 +11,7 @@ from starloom.functions.numbers import whole_number
 from starloom.operators.joins import lookup
 from starloom.plans.star import cleaning, dimensions, rules
 from starloom.plans.star.facts import LINE_NAMES, read_sales_lines
-from starloom.schemas import AS_OF, CATEGORIES, CUSTOMERS, DELIVERED_FILES
+from starloom.schemas import CATEGORIES, CUSTOMERS, DELIVERED_FILES
 from starloom.sources.deliveries import parse_files, text_records
 from starloom.sources.extract import read_extract, read_table
 
@@ -28,7 +28,8 @@ def _customer_preview(spark: SparkSession, data_dir: str, *names: str) -> DataFr
 
 
 def _demographic_preview(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return preview(read_extract(spark, data_dir).demographics, rules.demographic_rules(AS_OF), ["*"], [name])
+    extract = read_extract(spark, data_dir)
+    return preview(extract.demographics, rules.demographic_rules(extract.as_of), ["*"], [name])
 
 
 def _location_preview(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

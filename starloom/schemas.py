@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple, Self
 
-# The day on which the named jobs judge ages and future dates. Builders take it as a parameter.
+# The day on which ages and future dates are judged, unless a run names another.
 AS_OF = date(2026, 1, 1)
 
 
@@ -20,6 +20,11 @@ class Partitioning(NamedTuple):
     few_values: bool = False
 
 
+def by_id_range(column: str) -> Partitioning:
+    """Buckets of a million consecutive ids, so that the recent ids, which change most, lie in few of them."""
+    return Partitioning("id_bucket", "bigint", f"pmod({column} DIV 1000000, 4096)")
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name and its columns in order, each with its SQL type."""
@@ -38,9 +43,9 @@ class Table:
         """The layout as a schema string for Spark's readers."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.spark_types.items())
 
-    def without_widths(self, **retyped: str) -> Self:
-        """The same table with unlimited text, and other types for the given columns."""
-        return replace(self, columns=self.spark_types | retyped)
+    def as_built(self, **retyped: str) -> Self:
+        """A sibling of the table with unlimited text, and with other types for the given columns."""
+        return replace(self, name=f"built_{self.name}", columns=self.spark_types | retyped)
 
 
 CUSTOMERS = Table(
@@ -97,6 +102,8 @@ SOURCE_PATHS = {
     CATEGORIES: "source_erp/PX_CAT_G1V2.csv",
 }
 SOURCES = tuple(SOURCE_PATHS)
+# The source columns that hold dates as text.
+TEXT_DATES = ("cst_create_date", "bdate", "prd_start_dt", "prd_end_dt")
 
 # A feed carries single rows of a CRM table, sent after the extract was taken.
 ENVELOPE = {"msg_id": "bigint", "recorded_at": "timestamp", "sent_at": "timestamp"}
@@ -160,9 +167,14 @@ FACT_SALES = Table(
 # In load order: the fact points at both dimensions, under the name of their surrogate key.
 STAR_TABLES = (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)
 SURROGATE_KEYS = {DIM_CUSTOMERS: "customer_key", DIM_PRODUCTS: "product_key"}
+SOURCES_OF = {
+    DIM_CUSTOMERS: (CUSTOMERS, DEMOGRAPHICS, LOCATIONS),
+    DIM_PRODUCTS: (PRODUCTS, CATEGORIES),
+    FACT_SALES: (SALES,),
+}
 
 # The star as it is built, before the warehouse's limits apply. These hold whatever the sources can produce.
-BUILT_CUSTOMERS = DIM_CUSTOMERS.without_widths()
-BUILT_PRODUCTS = DIM_PRODUCTS.without_widths()
-BUILT_SALES = FACT_SALES.without_widths(sales="decimal(20,2)", price="decimal(12,2)")
+BUILT_CUSTOMERS = DIM_CUSTOMERS.as_built()
+BUILT_PRODUCTS = DIM_PRODUCTS.as_built()
+BUILT_SALES = FACT_SALES.as_built(sales="decimal(20,2)", price="decimal(12,2)")
 BUILT_TABLES = (BUILT_CUSTOMERS, BUILT_PRODUCTS, BUILT_SALES)

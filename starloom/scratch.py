@@ -68,8 +68,12 @@ class Scratch:
     def __exit__(self, *failure) -> None:
         self._folder.file_system.delete(self._folder.location, True)
 
+    def new_path(self) -> str:
+        """A path inside the block's folder that nothing has used yet."""
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``rows`` and return them as read back."""
-        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)

@@ -1,7 +1,9 @@
 """A folder with the six sources as CSV. Each is one file, or a folder of parts that all start with the header."""
 
 import logging
+from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,30 +11,35 @@ from pyspark.sql import functions as F
 
 from starloom.errors import SourceError
 from starloom.functions import csv_text
-from starloom.operators.ordering import running_totals
-from starloom.schemas import SOURCE_PATHS, SOURCES, Table
-from starloom.scratch import Scratch, checkpoint, observed
+from starloom.functions.dates import ISO_FORMAT
+from starloom.operators.joins import lookup
+from starloom.schemas import AS_OF, SOURCE_PATHS, SOURCES, Table
+from starloom.scratch import Scratch, observed
 from starloom.session import concurrently
-from starloom.sources.extract import Extract
+from starloom.sources.csv_lines import as_records, read_lines, rejoined
+from starloom.sources.extract import Extract, with_iso_dates
 from starloom.sources.records import with_text_columns, with_types
 
 log = logging.getLogger(__name__)
 
 # Columns that a source may lack because no job needs them.
 OPTIONAL_COLUMNS = {"prd_end_dt"}
-# A larger file is read by several tasks.
-ONE_TASK_BYTES = 256 * 1024**2
-# Keeps exported parts below that size.
-ROWS_PER_PART = 2_000_000
 
-_BLANK_LINE = r"^[ \t]*+\r?\z"
 
+class _Outline(NamedTuple):
+    """The number of files with a record, the least and the greatest of their headers, and their odd lines."""
 
-def write_csv_extract(extract: Extract, folder: str, rows_per_part: int = ROWS_PER_PART) -> None:
+    parts: int
+    names: list[str]
+    other_names: list[str]
+    odd_lines: int
+
+
+def write_csv_extract(extract: Extract, folder: str) -> None:
     """Export the sources, values unchanged, in the layout that ``read_csv_extract`` expects."""
 
     def export(table: Table) -> None:
-        extract.table(table).write.option("maxRecordsPerFile", rows_per_part).csv(
+        extract.table(table).write.csv(
             f"{folder}/{SOURCE_PATHS[table]}",
             header=True,
             escape='"',
@@ -43,110 +50,91 @@ def write_csv_extract(extract: Extract, folder: str, rows_per_part: int = ROWS_P
     concurrently(extract.sales.sparkSession, [partial(export, table) for table in SOURCES])
 
 
-def read_csv_extract(spark: SparkSession, folder: str, scratch: Scratch) -> Extract:
-    """Read and check all six sources. They stay available for as long as ``scratch`` does."""
-    reads = [partial(read_csv, spark, f"{folder}/{path}", table, scratch) for table, path in SOURCE_PATHS.items()]
-    return Extract(dict(zip(SOURCES, concurrently(spark, reads))).__getitem__)
+def read_csv_extract(
+    spark: SparkSession, folder: str, scratch: Scratch, as_of: date = AS_OF, date_format: str = ISO_FORMAT
+) -> Extract:
+    """The six sources, each read and checked on first use. They stay available for as long as ``scratch`` does."""
+
+    def read(table: Table) -> DataFrame:
+        return with_iso_dates(read_csv(spark, f"{folder}/{SOURCE_PATHS[table]}", table, scratch), date_format)
+
+    return Extract(read, as_of)
+
+
+def folder_version(spark: SparkSession, folder: str) -> int:
+    """A number that changes whenever a file of the six sources is added, removed or written to."""
+    try:
+        files = spark.read.format("binaryFile").load([f"{folder}/{path}" for path in SOURCE_PATHS.values()])
+    except AnalysisException as error:
+        raise SourceError(f"a source in {folder} is missing") from error
+    return files.coalesce(1).selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
-def read_csv(
-    spark: SparkSession, path: str, table: Table, scratch: Scratch, one_task_bytes: int = ONE_TASK_BYTES
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table, scratch: Scratch) -> DataFrame:
     """Parse one source once, into ``scratch``. Columns are found by their trimmed, lower-case header.
 
     Raises:
-        SourceError: if the source is missing or empty, lacks a column, has parts with different headers, or
-            has a record that is longer than the header or holds a number that can't be read.
+        SourceError: if the source is missing or empty, lacks a column, or has parts with different headers; or if
+            a record has a misplaced quote or CR, is longer than the header, or holds a number that can't be read.
     """
-    parts, largest = _list_parts(spark, path)
-    names = _column_names(spark, path)
-    if missing := set(table.columns) - set(names) - OPTIONAL_COLUMNS:
+    try:
+        lines = read_lines(spark, path)
+    except AnalysisException as error:
+        raise SourceError(f"{path} is missing") from error
+    outline = _outline(records := as_records(lines))
+    if outline.odd_lines:
+        outline = _outline(records := as_records(rejoined(lines, path, scratch)))
+
+    if not outline.parts:
+        raise SourceError(f"{path} is empty")
+    if outline.names != outline.other_names:
+        raise SourceError(f"{path} has {outline.parts} parts, headed {outline.names} and {outline.other_names}")
+    if missing := set(table.columns) - set(outline.names) - OPTIONAL_COLUMNS:
         raise SourceError(f"{path} lacks the columns {sorted(missing)}")
-    if largest <= one_task_bytes:
-        records = _scan(spark, path, len(names), multi_line=True)
-    else:
-        records = _scan_in_splits(spark, path, len(names))
+    return _parse(records, outline, path, table, scratch)
+
+
+def _outline(records: DataFrame) -> _Outline:
+    files = records.groupBy("file").agg(F.expr("min(struct(split, line, text)).text AS first"), F.sum("odd").alias("odd"))
+    names = F.transform(csv_text.fields("first"), csv_text.header_name)
+    return _Outline(*files.agg(F.count("*"), F.min(names), F.max(names), F.sum("odd")).first())
+
 
+def _parse(records: DataFrame, outline: _Outline, path: str, table: Table, scratch: Scratch) -> DataFrame:
+    names = outline.names
     # The first field settles it for nearly every record, before the whole array is compared.
-    is_header = csv_text.header_name(F.get("record", 0)).eqNullSafe(names[0]) & (
+    spells_header = csv_text.header_name(F.get("record", 0)).eqNullSafe(names[0]) & (
         F.transform("record", csv_text.header_name) == F.lit(names)
     )
-    places = F.lit([names.index(name) if name in names else -1 for name in table.columns])
-    records = records.withColumns({"is_header": is_header, "places": places})
+    records = records.withColumn("record", csv_text.fields("text")).select(
+        "record",
+        F.lit([names.index(name) if name in names else -1 for name in table.columns]).alias("places"),
+        csv_text.is_well_quoted("text").alias("well_quoted"),
+        F.when(spells_header, F.struct("file", "split", "line")).alias("header_at"),
+    )
     rows, found = observed(
         with_types(with_text_columns(records, table), table),
-        headers="count_if(is_header)",
-        records="count_if(NOT is_header)",
+        records="count(*)",
+        spelling_header="count(header_at)",
+        misquoted="count_if(NOT well_quoted)",
         too_long=f"count_if(size(record) > {len(names)})",
-        unreadable="count_if(unreadable IS NOT NULL AND NOT is_header)",
+        unreadable="count(unreadable)",
+        unreadable_headers=f"least(count(unreadable, header_at), {outline.parts})",
     )
-    rows = scratch.keep(rows.where("NOT is_header").select(*table.columns))
+    rows, counts = scratch.keep(rows.select(*table.columns, "header_at")), found.get
 
-    counts = found.get
-    if counts["headers"] != parts:
-        raise SourceError(f"{path} has {parts} parts, but {counts['headers']} times the header {names}")
-    if counts["too_long"] or counts["unreadable"]:
+    unreadable = counts["unreadable"] - counts["unreadable_headers"]
+    if counts["misquoted"] or counts["too_long"] or unreadable:
         raise SourceError(
-            f"{path} is malformed: {counts['too_long']} records are longer than the header "
-            f"and {counts['unreadable']} hold a number that can't be read"
+            f"{path} is malformed: {counts['too_long']} records are longer than the header, "
+            f"{counts['misquoted']} have a misplaced quote or CR and {unreadable} hold a number that can't be read"
         )
-    log.info("%s: %d rows read", table.name, counts["records"])
-    return rows
-
-
-def _list_parts(spark: SparkSession, path: str) -> tuple[int, int]:
-    """How many files have content, and the size of the largest."""
-    try:
-        files = spark.read.format("binaryFile").load(path).where("length > 0")
-    except AnalysisException as error:
-        raise SourceError(f"{path} is missing") from error
-    return tuple(files.selectExpr("count(*)", "coalesce(max(length), 0)").first())
-
-
-def _column_names(spark: SparkSession, path: str) -> list[str]:
-    lines = spark.read.text(path).select(csv_text.first_record("value").alias("line")).dropna()
-    header = lines.select(F.transform(csv_text.fields("line"), csv_text.header_name)).first()
-    if header is None:
-        raise SourceError(f"{path} is empty")
-    return header[0]
-
-
-def _scan(spark: SparkSession, path: str, width: int, multi_line: bool) -> DataFrame:
-    """Records through Spark's reader, which hands back the text of those that are shorter or longer."""
-    columns = [f"field{index}" for index in range(width)]
-    rows = spark.read.csv(
-        path,
-        schema=", ".join(f"{name} string" for name in [*columns, "misfit"]),
-        columnNameOfCorruptRecord="misfit",
-        multiLine=multi_line,
-        escape='"',
-    )
-    regular = F.expr("array({})".format(", ".join(f"coalesce({name}, '')" for name in columns)))
-    record = F.when(F.isnull("misfit"), regular).otherwise(csv_text.fields("misfit"))
-    return rows.where(F.isnull("misfit") | ~F.col("misfit").rlike(_BLANK_LINE)).select(record.alias("record"))
-
-
-def _scan_in_splits(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """Records of a file that is too large for one task.
-
-    Spark can split a file only if no field holds a line break. Otherwise lines are read in parallel and put
-    back together: a record that spans lines opens and closes with a line that has an odd number of quotes.
-    """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "value",
-        "_metadata.file_path AS file",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
-        """(length(value) - length(replace(value, '"'))) % 2 AS odd""",
-    )
-    if lines.select("odd").where("odd = 1").isEmpty():
-        return _scan(spark, path, width, multi_line=False)
-    lines = checkpoint(running_totals(lines, ["place"], ["odd"], keys=["file"]))
-    spans_lines = F.expr("odd = 1 OR running_odd % 2 = 1")
-    rejoined = (
-        lines.where(spans_lines)
-        .groupBy("file", F.expr("(running_odd + 1) DIV 2"))
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(place, value))).value, '\n') AS value"))
-    )
-    texts = lines.where(~spans_lines).select("value").union(rejoined.select("value"))
-    record = csv_text.fields(F.regexp_replace("value", r"\r\z", ""))
-    return texts.where(~F.col("value").rlike(_BLANK_LINE)).select(record.alias("record"))
+    log.info("%s: %d rows read", table.name, counts["records"] - outline.parts)
+
+    data = rows.where("header_at IS NULL")
+    if counts["spelling_header"] > outline.parts:
+        # Only the first record of a file is its header; a later one that reads the same is data.
+        alike = rows.where("header_at IS NOT NULL")
+        firsts = alike.groupBy("header_at.file").agg(F.min("header_at").alias("header_at")).drop("file")
+        data = data.union(lookup(alike, firsts, "header_at", "anti"))
+    return data.drop("header_at")

@@ -1,19 +1,27 @@
 """The six source tables as one value, and reading tables from a folder of ``<name>.parquet`` data sets."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
+from starloom.functions.dates import ISO_FORMAT, in_iso_form
 from starloom.schemas import Table
+from starloom.settings import run_date, source_date_format
 
 
 class Extract:
-    """The raw CRM and ERP tables. Each is opened on first use, so a job needs only the ones it reads."""
+    """The raw CRM and ERP tables. Each is opened on first use, so a job needs only the ones it reads.
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]):
+    Attributes:
+        as_of: the day of the run, against which the extract's dates are judged.
+    """
+
+    def __init__(self, open_table: Callable[[Table], DataFrame], as_of: date = schemas.AS_OF):
         self.table = cache(open_table)
+        self.as_of = as_of
 
     @property
     def customers(self) -> DataFrame:
@@ -46,14 +54,22 @@ class Extract:
         return self.table(schemas.SALES)
 
 
+def with_iso_dates(rows: DataFrame, date_format: str) -> DataFrame:
+    """Source rows with their text dates rewritten from ``date_format`` to the form that the cleaning rules read."""
+    if date_format == ISO_FORMAT:
+        return rows
+    return rows.withColumns({name: in_iso_form(name, date_format) for name in rows.columns if name in schemas.TEXT_DATES})
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """One Parquet table. Its layout is known, so no job is spent on inferring it."""
-    return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
+    rows = spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
+    return with_iso_dates(rows, source_date_format(spark))
 
 
 def read_extract(spark: SparkSession, data_dir: str) -> Extract:
     """The sources as they were extracted."""
-    return Extract(partial(read_table, spark, data_dir))
+    return Extract(partial(read_table, spark, data_dir), run_date(spark))
 
 
 def read_later_extract(spark: SparkSession, data_dir: str) -> Extract:
@@ -66,7 +82,7 @@ def read_later_extract(spark: SparkSession, data_dir: str) -> Extract:
         messages = read_table(spark, data_dir, schemas.FEEDS[table]).select("msg_id", *table.columns)
         return rows.unionByName(messages.distinct().drop("msg_id"))
 
-    return Extract(with_feed)
+    return Extract(with_feed, run_date(spark))
 
 
 def read_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.plans.star import rules
 from starloom.plans.star.cleaning import CLEAN_CUSTOMER_COLUMNS, identified_records, newest_records
 from starloom.plans.star.facts import ORPHAN_METRICS, KeyResolver, build_dimensions, sales_lines, warn_of_orphans
-from starloom.schemas import BUILT_SALES, CUSTOMER_FEED, CUSTOMERS, SALES_FEED, Partitioning, Table
+from starloom.schemas import BUILT_SALES, CUSTOMER_FEED, CUSTOMERS, SALES_FEED, Table, by_id_range
 from starloom.scratch import observed
 from starloom.sinks.warehouse import Staged, Warehouse, partitions_of
 from starloom.sources.extract import read_extract
@@ -15,12 +15,12 @@ from starloom.streaming.runner import maintain, read_feed, read_stream
 
 STREAMED_SALES = Table("streamed_sales", {"msg_id": "bigint", **BUILT_SALES.columns})
 
-# The raw record is kept because raw values break ties with later ones. Ranges of ids share a bucket.
+# The raw record is kept because raw values break ties with later ones.
 _RAW_RECORD = ",".join(f"{name}:{kind}" for name, kind in CUSTOMERS.columns.items())
 LATEST_CUSTOMERS = Table(
     "latest_customers",
     CLEAN_CUSTOMER_COLUMNS | {"raw": f"struct<{_RAW_RECORD}>"},
-    Partitioning("id_bucket", "bigint", "pmod(cst_id DIV 1000000, 4096)"),
+    by_id_range("cst_id"),
 )
 
 
@@ -31,7 +31,7 @@ def start_fact_load(
     keys = KeyResolver(customers, products)
 
     def stage_batch(batch: DataFrame) -> list[Staged]:
-        rows, orphans = observed(keys.resolve(batch).select(*STREAMED_SALES.columns), **ORPHAN_METRICS)
+        rows, orphans = observed(keys.resolve_batch(batch).select(*STREAMED_SALES.columns), **ORPHAN_METRICS)
         staged = warehouse.stage_append(STREAMED_SALES, rows)
         warn_of_orphans(orphans.get)
         return [staged]

@@ -1,7 +1,6 @@
 """Reading feeds as streams, and applying each micro-batch to a warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.schemas import Partitioning, Table
 from starloom.scratch import Scratch, checkpoint
+from starloom.settings import overridden, source_date_format
 from starloom.sinks.warehouse import Staged, Warehouse, partitions_of
+from starloom.sources.extract import with_iso_dates
 
 # File source options that bound a micro-batch, so that a backlog is worked off in steps.
 BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 1024**3)}
@@ -28,7 +29,7 @@ def read_stream(spark: SparkSession, data_dir: str, table: Table, limit: Mapping
     # By default Spark skips a file that lands with a timestamp over a week old.
     reader = spark.readStream.schema(table.schema).options(maxFileAge="36500d", **limit)
     # Written as a pattern, the path may be a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
+    return with_iso_dates(reader.parquet(f"{data_dir}/{{{table.name}.parquet}}"), source_date_format(spark))
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Table, limit: Mapping[str, str] = BATCH_LIMIT) -> DataFrame:
@@ -62,23 +63,12 @@ def maintain(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    unset = {name: value for name, value in STATE_SETTINGS.items() if warehouse.spark.conf.get(name, None) is None}
+    # A stream copies the session's settings when it starts.
+    with overridden(stream.sparkSession, unset):
         return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A stream copies the session's settings when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def stage_totals(warehouse: Warehouse, table: Table, increments: DataFrame, keys: Sequence[str]) -> Staged:
     """Add a batch's totals to the stored ones. Every column other than ``keys`` must be a sum."""
     stored = warehouse.snapshot()

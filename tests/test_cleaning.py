@@ -10,7 +10,8 @@ from starloom.functions.dates import compact_date, completed_years, iso_date
 from starloom.functions.text import strip
 from starloom.plans.star import cleaning
 from starloom.plans.star.dimensions import customer_dimension
-from starloom.plans.star.facts import build_star, fact_sales
+from starloom.plans.star.facts import build_star
+from starloom.plans.star.storing import fact_sales
 from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from tests.support import bag, extract_of, frame, settings
 

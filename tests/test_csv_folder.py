@@ -1,5 +1,7 @@
 """Reading sources from CSV files. The files, broken ones included, are made up for the tests."""
 
+import csv
+import io
 from collections import Counter
 
 import pytest
@@ -7,11 +9,17 @@ import pytest
 from starloom.errors import SourceError
 from starloom.functions.csv_text import NULL_TOKENS
 from starloom.schemas import CUSTOMERS, LOCATIONS, SOURCES
-from starloom.sources.csv_folder import ONE_TASK_BYTES, read_csv, read_csv_extract, write_csv_extract
+from starloom.sources.csv_folder import read_csv, read_csv_extract, write_csv_extract
 from starloom.sources.extract import read_extract
 from tests.support import bag, rows_of, settings
 
-whole_or_split = pytest.mark.parametrize("one_task_bytes", [ONE_TASK_BYTES, 1], ids=["whole", "split"])
+CUSTOMER_HEADER = ",".join(CUSTOMERS.columns)
+
+
+@pytest.fixture(params=["128m", "7"], ids=["whole", "split"])
+def any_split_size(spark, request):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
 
 
 def written(path, text):
@@ -29,21 +37,49 @@ def test_an_exported_extract_reads_back_unchanged(spark, awkward_dir, tmp_path,
         assert bag(extract.table(table)) == Counter(rows)
 
 
-@whole_or_split
-def test_columns_are_found_by_normalized_header(spark, tmp_path, scratch, one_task_bytes):
-    text = '\ufeff \r\n Cntry ,extra,"CID"\r\n"Korea, ""South""",x,a\\\r\n\r\n \t\r\nNA,x,b\r\nshort\r\n,,'
-    rows = read_csv(spark, written(tmp_path / "f.csv", text), LOCATIONS, scratch, one_task_bytes)
+def test_columns_are_found_by_normalized_header(spark, tmp_path, scratch, any_split_size):
+    text = '﻿ \r\n Cntry ,"ex\ntra","CID"\r\n"Korea, ""South""",x,a\\\r\n\r\n \t\r\nNA,x,b\r\nshort\r\n,,'
+    rows = read_csv(spark, written(tmp_path / "f.csv", text), LOCATIONS, scratch)
     assert bag(rows) == Counter([("a\\", 'Korea, "South"'), ("b", None), (None, "short"), (None, None)])
 
 
-@whole_or_split
-def test_records_that_span_lines_survive_any_split(spark, tmp_path, scratch, one_task_bytes):
+@pytest.mark.parametrize(
+    "text",
+    [
+        'cid,cntry\nK1,"a\rb"\n',
+        'cid,cntry\r\nK1,"a\r\nb"\r\n"K\n2","\r\n\r\n"\r\n',
+        "cid,cntry\nK1,US\nCID,Cntry\ncid,cntry\nK2,DE\n",
+    ],
+    ids=["quoted CR", "quoted CRLF", "data that spells the header"],
+)
+def test_valid_files_read_as_in_the_csv_module(spark, tmp_path, scratch, any_split_size, text):
+    _, *expected = map(tuple, csv.reader(io.StringIO(text, newline="")))
+    assert bag(read_csv(spark, written(tmp_path / "f.csv", text), LOCATIONS, scratch)) == Counter(expected)
+
+
+@pytest.mark.parametrize(
+    "records",
+    ['K1,5" pole\nK2,US\nK3,DE\n', 'K"1\nK2\nK3,6" x\nK4,US\n', 'K1,"open\nK2,US\n', 'K1,a""b\n', "K1,a\rK2\n"],
+)
+def test_a_misplaced_quote_or_carriage_return_is_refused(spark, tmp_path, scratch, any_split_size, records):
+    with pytest.raises(SourceError, match="(has|1 have) a misplaced"):
+        read_csv(spark, written(tmp_path / "f.csv", "cid,cntry\n" + records), LOCATIONS, scratch)
+
+
+def test_one_large_file_is_parsed_by_many_tasks_though_its_records_span_lines(spark, tmp_path, scratch):
     values = ["plain", "two\nlines", '"\n\n"', "a\n \nb\r\n", 'say "hi"']
     expected = [(f"{values[index % 4]}{index}", values[index % 5]) for index in range(300)]
     quoted = [",".join('"{}"'.format(value.replace('"', '""')) for value in row) for row in expected]
     path = written(tmp_path / "f.csv", "\n".join(["cid,cntry", *quoted]))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        assert bag(read_csv(spark, path, LOCATIONS, scratch, one_task_bytes)) == Counter(expected)
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, small_tasks):
+        rows = read_csv(spark, path, LOCATIONS, scratch)
+    assert bag(rows) == Counter(expected)
+    assert len(rows.inputFiles()) > 8
 
 
 @pytest.mark.parametrize(
@@ -55,7 +91,9 @@ def test_records_that_span_lines_survive_any_split(spark, tmp_path, scratch, one
         (LOCATIONS, ["cid\na\n"], "lacks the columns"),
         (LOCATIONS, ["cid,cntry\na,b,\n"], "1 records are longer"),
         (LOCATIONS, ["cid,cntry\na,b\n", "cntry,cid\nb,a\n"], "has 2 parts"),
-        (CUSTOMERS, [",".join(CUSTOMERS.columns) + "\ntbd\n"], "1 hold a number"),
+        (LOCATIONS, ["cid,cntry\na,b\n", "a,b\ncid,cntry\n"], "has 2 parts"),
+        (CUSTOMERS, [f"{CUSTOMER_HEADER}\ntbd\n"], "1 hold a number"),
+        (CUSTOMERS, [f"{CUSTOMER_HEADER}\n{CUSTOMER_HEADER}\n"], "1 hold a number"),
     ],
 )
 def test_a_faulty_source_is_refused(spark, tmp_path, scratch, table, parts, complaint):

@@ -1,5 +1,9 @@
 """Full loads: what readers see after a refresh succeeds, is refused, or stops."""
 
+from collections import Counter
+from datetime import date
+from pathlib import Path
+
 import pytest
 
 from starloom.cli import main
@@ -7,12 +11,41 @@ from starloom.errors import LoadError
 from starloom.plans.loading import conform, relational, restart, run_log
 from starloom.plans.loading.gate import StarRefused, replace_star
 from starloom.plans.loading.refresh import refresh_database, refresh_star, stored_sales
+from starloom.plans.star import storing
 from starloom.plans.star.facts import Star, build_star, stored_star
-from starloom.schemas import AS_OF, BUILT_TABLES, DIM_CUSTOMERS, FACT_SALES, SALES, SOURCES, STAR_TABLES
+from starloom.schemas import (
+    AS_OF,
+    BUILT_TABLES,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    DIM_CUSTOMERS,
+    FACT_SALES,
+    PRODUCTS,
+    SALES,
+    SOURCE_PATHS,
+    SOURCES,
+    STAR_TABLES,
+)
+from starloom.settings import overridden
 from starloom.sinks.database import embedded_database
 from starloom.sources.csv_folder import read_csv_extract, write_csv_extract
 from starloom.sources.extract import Extract, read_extract, read_later_extract
-from tests.support import assert_as_defined, bag, frame, write_tables
+from tests.support import assert_as_defined, bag, extract_of, frame, write_tables
+
+# A customer with two records and a sale, in a source that writes its dates with a time.
+TIMED_FORMAT = "yyyy-MM-dd HH:mm:ss"
+TIMED_SOURCES = {
+    CUSTOMERS: [
+        {"cst_id": 7, "cst_key": "K7", "cst_lastname": "Old", "cst_create_date": "2024-01-05 00:00:00"},
+        {"cst_id": 7, "cst_key": "K7", "cst_lastname": "Young", "cst_create_date": "2025-01-05 23:30:00"},
+    ],
+    DEMOGRAPHICS: [{"cid": "K7", "bdate": "2020-06-01 00:00:00"}],
+    PRODUCTS: [
+        {"prd_id": 1, "prd_key": "AA-BB-P", "prd_start_dt": "2023-01-01 00:00:00"},
+        {"prd_id": 2, "prd_key": "AA-BB-P", "prd_start_dt": "2024-01-01 00:00:00"},
+    ],
+    SALES: [{"sls_ord_num": "O1", "sls_prd_key": "P", "sls_cust_id": 7}],
+}
 
 
 def star_of(spark, customers, products, sales):
@@ -89,26 +122,89 @@ def test_the_database_keeps_its_keys_and_its_rows(spark, csv_folder, good_star,
             database.fill(FACT_SALES, frame(spark, FACT_SALES, [{"product_key": 9}]), 1, ["product_key"])
 
 
+def test_a_refused_database_load_ends_the_command_with_a_failure(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {CUSTOMERS: [{"cst_id": 1, "cst_lastname": "x" * 51}]})
+    assert main(["run", "jdbc_load", data_dir]) == 1
+
+
+def test_the_number_of_connections_is_a_setting(spark):
+    options = {"url": "jdbc:derby:memory:absent", "connections": "3", "batchsize": "50"}
+    with overridden(spark, {relational.SETTINGS_PREFIX + name: value for name, value in options.items()}):
+        database = relational.configured_database(spark)
+    assert (database.connections, database.properties) == (3, {"batchsize": "50"})
+
+
 def test_a_restart_does_not_rebuild_finished_tables(spark, small_dir, warehouse):
     extract = read_extract(spark, small_dir)
-    restart.ResumableRefresh(warehouse, extract, "monday").write_dimensions()
+    restart.ResumableRefresh(warehouse, extract, "monday", BUILT_TABLES).write_dimensions()
     assert [rows.count() for rows in stored_star(warehouse, BUILT_TABLES)] == [0, 0, 0]
 
     only_sales, nothing = Extract({SALES: extract.sales}.__getitem__), Extract({}.__getitem__)
-    restart.ResumableRefresh(warehouse, only_sales, "monday").run()
-    restart.ResumableRefresh(warehouse, nothing, "monday").run()
+    restart.ResumableRefresh(warehouse, only_sales, "monday", BUILT_TABLES).run()
+    restart.ResumableRefresh(warehouse, nothing, "monday", BUILT_TABLES).run()
     with pytest.raises(KeyError):
-        restart.ResumableRefresh(warehouse, only_sales, "tuesday").run()
-    for table, rows in zip(BUILT_TABLES, stored_star(warehouse, BUILT_TABLES)):
+        restart.ResumableRefresh(warehouse, only_sales, "tuesday", BUILT_TABLES).run()
+    for table, rows in zip(STAR_TABLES, stored_star(warehouse, BUILT_TABLES)):
+        assert_as_defined(rows, table.name, small_dir)
+
+
+@pytest.mark.parametrize(("source_changes", "builds"), [(False, 1), (True, 2)])
+def test_a_stopped_refresh_resumes_unless_its_files_changed(spark, tmp_path, warehouse, source_changes, builds):
+    def stop(*arguments):
+        raise ConnectionError
+
+    write_csv_extract(extract_of(spark, TIMED_SOURCES), str(tmp_path))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(restart, "stage_fact", stop)
+        refresh_star(spark, str(tmp_path), warehouse.root, AS_OF, TIMED_FORMAT)
+    assert warehouse.read(DIM_CUSTOMERS).isEmpty()
+    if source_changes:
+        next((tmp_path / SOURCE_PATHS[CUSTOMERS]).glob("*.csv")).touch()
+
+    assert main(["refresh", str(tmp_path), warehouse.root, "--as-of", str(AS_OF), "--date-format", TIMED_FORMAT]) == 0
+    assert len(list(Path(warehouse.root, DIM_CUSTOMERS.name).iterdir())) == builds
+    assert len(list(Path(warehouse.root, FACT_SALES.name).iterdir())) == 1
+    sales = stored_star(warehouse).flattened(["last_name", "create_date"], ["product_id"])
+    assert sales.select("last_name", "create_date", "product_id").collect() == [("Young", date(2025, 1, 5), 2)]
+    logged = bag(warehouse.read(run_log.RUN_LOG).select(*run_log.COUNTS.columns))
+    assert logged.total() == 15
+    assert logged >= Counter([("read", CUSTOMERS.name, 2), ("cleaned", CUSTOMERS.name, 1), ("loaded", "fact_sales", 1)])
+
+
+def test_the_star_jobs_share_one_warehouse_and_keep_their_keys_in_step(spark, small_dir, tmp_path, warehouse, good_star):
+    replace_star(warehouse, good_star)
+    other_dir = write_tables(tmp_path, TIMED_SOURCES)
+    storing.dim_products(spark, other_dir, warehouse.root)
+    storing.fact_sales(spark, other_dir, warehouse.root)
+    restart.stage_row_counts(spark, other_dir, warehouse.root)
+    storing.dim_customers(spark, small_dir, warehouse.root)
+
+    assert list(map(bag, stored_star(warehouse))) == list(map(bag, good_star))
+    for table, rows in zip(STAR_TABLES, stored_star(warehouse, BUILT_TABLES)):
         assert_as_defined(rows, table.name, small_dir)
 
 
 def test_the_run_log_grows_with_each_refresh(spark, small_dir, warehouse):
-    runs = [bag(run_log.refresh_and_count(warehouse, read_extract(spark, small_dir))) for _ in range(2)]
+    runs = [bag(restart.stage_row_counts(spark, small_dir, warehouse.root)) for _ in range(2)]
     assert runs[0] == runs[1]
     assert [row[1] for row in warehouse.read(run_log.RUN_LOG).groupBy("run_id").count().collect()] == [15, 15]
 
 
+@pytest.mark.parametrize(
+    ("options", "birthdate"),
+    [
+        (["--date-format", TIMED_FORMAT, "--as-of", "2020-06-01"], date(2020, 6, 1)),
+        (["--date-format", TIMED_FORMAT, "--as-of", "2020-05-31"], None),
+        (["--date-format", TIMED_FORMAT], date(2020, 6, 1)),
+        ([], None),
+    ],
+)
+def test_a_named_job_takes_a_date_format_and_a_day(spark, tmp_path, options, birthdate):
+    output = str(tmp_path / "out")
+    assert main(["run", "clean_demographics", write_tables(tmp_path, TIMED_SOURCES), "--output", output, *options]) == 0
+    assert spark.read.parquet(output).first().bdate == birthdate
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "clean_locations" in capsys.readouterr().out

@@ -3,12 +3,13 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.errors import LayoutError, LoadError
 from starloom.schemas import Partitioning, Table
 from starloom.scratch import Scratch
 from starloom.sinks.catalog import create_table, replace_rows
-from starloom.sinks.database import Database, embedded_database
+from starloom.sinks.database import Database, embedded_database, in_ranges
 from starloom.sinks.warehouse import Warehouse
 from tests.support import bag, frame
 
@@ -97,6 +98,24 @@ def test_values_come_back_from_a_database_unchanged(spark):
         assert bag(database.read(NOTES, ["id"])) == bag(rows)
 
 
+def test_a_dominant_key_is_spread_over_the_connections(spark):
+    def sizes(rows):
+        return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+    rows = spark.range(2000).selectExpr(
+        "CASE id % 4 WHEN 0 THEN -id WHEN 1 THEN NULL ELSE 7 END AS id",
+        "date_add(DATE '2024-01-01', int(nullif(id % 99, 0))) AS day",
+        "'a' AS text",
+    )
+    assert max(sizes(in_ranges(rows, ["id"], 8))) < 400
+    with embedded_database(spark) as database:
+        database.create_table(NOTES)
+        database.fill(NOTES, rows, 2000, ["id", "day"])
+        stored = database.read(NOTES, ["id", "day"])
+        assert bag(stored) == bag(rows)
+        assert len(sizes(stored)) == 8 and max(sizes(stored)) < 400
+
+
 @pytest.mark.parametrize("constraints", [[], ["PRIMARY KEY (id)"]])
 def test_rows_that_a_lost_task_committed_are_not_stored_twice(spark, constraints):
     with embedded_database(spark) as database:
