@@ -13,6 +13,32 @@ from starloom.scratch import checkpoint
 
 # The languages, besides English, in which country names are recognized.
 LANGUAGES = ("ar", "da", "de", "es", "fi", "fr", "it", "ja", "ko", "nb", "nl", "pl", "pt", "ru", "sv", "tr", "zh")
+# The short names of ISO 3166 that aren't the everyday English ones.
+FORMAL_NAMES = {
+    "BN": "Brunei Darussalam",
+    "BO": "Bolivia, Plurinational State of",
+    "CD": "Congo, Democratic Republic of the",
+    "CV": "Cabo Verde",
+    "FM": "Micronesia, Federated States of",
+    "GB": "United Kingdom of Great Britain and Northern Ireland",
+    "HK": "Hong Kong",
+    "IR": "Iran, Islamic Republic of",
+    "KP": "Korea, Democratic People's Republic of",
+    "KR": "Korea, Republic of",
+    "LA": "Lao People's Democratic Republic",
+    "MD": "Moldova, Republic of",
+    "MO": "Macao",
+    "PS": "Palestine, State of",
+    "RU": "Russian Federation",
+    "SY": "Syrian Arab Republic",
+    "TW": "Taiwan, Province of China",
+    "TZ": "Tanzania, United Republic of",
+    "US": "United States of America",
+    "VA": "Holy See",
+    "VE": "Venezuela, Bolivarian Republic of",
+}
+# Longer text is a note in the wrong field, and gets no proposal.
+MAX_NAME_LENGTH = 32
 # A shorter spelling is too close to too many names to be read as a typo.
 MIN_TYPO_LENGTH = 5
 
@@ -36,6 +62,7 @@ def country_aliases(spark: SparkSession) -> DataFrame:
     translations = ", ".join(
         f"'translation', java_method({_LOCALE}, 'getDisplayCountry', locale, '{language}')" for language in LANGUAGES
     )
+    formal_names = F.create_map(*[F.lit(part) for entry in FORMAL_NAMES.items() for part in entry])
     aliases = (
         spark.range(26 * 26, numPartitions=1)
         .selectExpr("char(65 + id DIV 26) || char(65 + id % 26) AS country_code")
@@ -46,11 +73,12 @@ def country_aliases(spark: SparkSession) -> DataFrame:
             f"java_method({_LOCALE}, 'getDisplayCountry', locale, 'en') AS name",
         )
         .where("long_code != ''")
+        .withColumn("formal_name", F.coalesce(F.try_element_at(formal_names, "country_code"), "name"))
         .selectExpr(
             "country_code",
             "name",
-            f"""stack({3 + len(LANGUAGES)}, 'code', country_code, 'code', long_code, 'name', name, {translations})
-                AS (evidence, alias)""",
+            f"""stack({4 + len(LANGUAGES)}, 'code', country_code, 'code', long_code, 'name', name, 'name', formal_name,
+                      {translations}) AS (evidence, alias)""",
         )
         .withColumn("letters", _letters("alias"))
     )
@@ -66,8 +94,9 @@ def country_proposals(locations: DataFrame) -> DataFrame:
     """One row per cleaned spelling, with its rows, a ``proposed_name`` and the ``evidence`` for it.
 
     Case, accents and punctuation are ignored. A spelling is recognized as a 'code', an English 'name', a
-    'translation', or a 'typo' one edit from the names of a single country. Any other is grouped by 'spelling'
-    alone and named after its commonest variant. ``doubtful`` marks a code such as NA that may mean no value.
+    'translation', or a 'typo' one edit from the names of a single country. Any other is 'unrecognized'; if it
+    is short enough for a name, its commonest variant is proposed. ``doubtful`` marks a code such as NA that may mean
+    no value.
     """
     aliases = country_aliases(locations.sparkSession)
     spellings = (
@@ -88,6 +117,7 @@ def country_proposals(locations: DataFrame) -> DataFrame:
         .where("name = other")
     )
     commonest = first_per_key(unlisted, ["folded"], [F.desc("row_count"), "spelling"])
+    commonest = commonest.where(F.length("letters") <= MAX_NAME_LENGTH)
     guessed = lookup(unlisted, typos, "letters")
     guessed = lookup(guessed, commonest.selectExpr("folded", "spelling AS commonest"), "folded")
     return (
@@ -98,7 +128,7 @@ def country_proposals(locations: DataFrame) -> DataFrame:
             "row_count",
             "coalesce(name, commonest) AS proposed_name",
             "country_code",
-            "coalesce(evidence, IF(name IS NULL, 'spelling', 'typo')) AS evidence",
+            "coalesce(evidence, IF(name IS NULL, 'unrecognized', 'typo')) AS evidence",
         )
         .withColumn("doubtful", F.upper("spelling").isin([token.upper() for token in NULL_TOKENS]))
     )
