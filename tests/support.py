@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from contextlib import contextmanager
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -12,7 +13,7 @@ import pytest
 
 from starloom.operators.stacking import inline_table
 from starloom.plans.definitions import sql_definition
-from starloom.schemas import DELIVERED_FILES, FEEDS, SOURCES, Table
+from starloom.schemas import CUSTOMERS, DELIVERED_FILES, FEEDS, PRODUCTS, SOURCES, Table
 from starloom.sources.extract import Extract
 
 ALL_TABLES = (*SOURCES, *FEEDS.values(), DELIVERED_FILES)
@@ -26,6 +27,27 @@ def frame(spark, layout, rows):
     return inline_table(spark, table, [_as_tuple(table, row) for row in rows])
 
 
+def sale(
+    order="O", product="P", customer=1, ordered=20240101, shipped=None, due=None, sales=None, quantity=1, price=10
+):
+    """A raw sales line."""
+    return order, product, customer, ordered, shipped, due, _money(sales), quantity, _money(price)
+
+
+def record(customer, number=None, first=None, last=None, status=None, gender=None, created="2024-01-01"):
+    """A raw customer record."""
+    return dict(zip(CUSTOMERS.columns, (customer, number, first, last, status, gender, created)))
+
+
+def version(product, start="2020-01-01", end=None, category="AA-BB", cost=None, line=None):
+    """A raw product version without an id or a name."""
+    return dict(zip(PRODUCTS.columns, (None, f"{category}-{product}", None, _money(cost), line, start, end)))
+
+
+def _money(amount):
+    return None if amount is None else Decimal(str(amount))
+
+
 def extract_of(spark, tables):
     """An extract with the given rows; the other sources are empty."""
     return Extract(lambda table: frame(spark, table, tables.get(table, [])))
@@ -36,6 +58,16 @@ def bag(rows):
     return Counter(map(tuple, rows.collect()))
 
 
+def assert_rows(result, expected):
+    """The same rows, in any order, as a table with ``|`` between its values. Fractions are compared to six digits."""
+
+    def shown(value):
+        return f"{float(value):g}" if isinstance(value, float | Decimal) else str(value)
+
+    stated = [[value.strip() for value in line.split("|")] for line in expected.splitlines()]
+    assert sorted(list(map(shown, row)) for row in result.collect()) == sorted(stated)
+
+
 def _as_tuple(table, row):
     return tuple(map(row.get, table.columns)) if isinstance(row, dict) else row
 

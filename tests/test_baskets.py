@@ -63,12 +63,13 @@ def test_a_giant_basket_is_never_expanded(spark):
 
 def test_a_round_is_linear_in_the_rows_of_many_large_overlapping_baskets(spark):
     # Basket b holds the 1,500 items from 10 * b on, in a ring of 2,000, so all items are alike.
-    rows = spark.range(200 * 1500).selectExpr("id DIV 1500 AS basket", "(10 * (id DIV 1500) + id % 1500) % 2000 AS item")
+    rows = spark.range(200 * 1500).selectExpr("id DIV 1500 AS basket", "(10 * basket + id % 1500) % 2000 AS item")
     baskets = Baskets(rows, "basket", "item")
     graph = BasketGraph(baskets)
     assert graph.offers().count() == graph.returns().count() == 200 * 1500 + 2000
-    ranks = item_rank(baskets, iterations=2).selectExpr("min(neighbours)", "max(neighbours)", "min(score)", "max(score)")
-    assert ranks.first() == (1999, 1999, pytest.approx(1 / 2000), pytest.approx(1 / 2000))
+    ranks = item_rank(baskets, iterations=2)
+    extremes = ranks.selectExpr("min(neighbours)", "max(neighbours)", "min(score)", "max(score)").first()
+    assert extremes == (1999, 1999, pytest.approx(1 / 2000), pytest.approx(1 / 2000))
 
 
 def test_any_number_of_large_baskets_is_set_aside(spark):

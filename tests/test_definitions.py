@@ -8,6 +8,7 @@ from tests.support import assert_as_defined, bag
 
 JOBS = named_jobs()
 DEFINED = [name for name in JOBS if name in defined_names()]
+STAR_JOBS = "dim_customers dim_products fact_sales load_star sales_mart sales_merge stream_fact_load".split()
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -15,8 +16,9 @@ def test_job_matches_its_definition(spark, awkward_dir, name):
     assert_as_defined(JOBS[name](spark, awkward_dir), name, awkward_dir)
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize(
+    "name", [name if name in STAR_JOBS else pytest.param(name, marks=pytest.mark.slow) for name in DEFINED]
+)
 def test_job_matches_its_definition_without_broadcasts(spark, awkward_dir, no_broadcast, name):
     assert_as_defined(JOBS[name](spark, awkward_dir), name, awkward_dir)
 

@@ -171,7 +171,7 @@ def test_a_stopped_refresh_resumes_unless_its_files_changed(spark, tmp_path, war
     assert logged >= Counter([("read", CUSTOMERS.name, 2), ("cleaned", CUSTOMERS.name, 1), ("loaded", "fact_sales", 1)])
 
 
-def test_the_star_jobs_share_one_warehouse_and_keep_their_keys_in_step(spark, small_dir, tmp_path, warehouse, good_star):
+def test_star_jobs_share_a_warehouse_and_keep_their_keys_in_step(spark, small_dir, tmp_path, warehouse, good_star):
     replace_star(warehouse, good_star)
     other_dir = write_tables(tmp_path, TIMED_SOURCES)
     storing.dim_products(spark, other_dir, warehouse.root)

@@ -120,7 +120,7 @@ def test_recommendations_are_the_true_best_of_their_scores(spark):
     expected = []
     for customer in owned:
         safe = by_score(customer, recommendations.IMAGINED_FOR_SAFE_PICKS)[:4]
-        daring = [product for product in by_score(customer, recommendations.IMAGINED_FOR_DISCOVERY) if product not in safe]
+        daring = [pick for pick in by_score(customer, recommendations.IMAGINED_FOR_DISCOVERY) if pick not in safe]
         expected += [(customer, *pick) for pick in enumerate(safe + daring[:1], 1)]
 
     lines = [
