@@ -24,14 +24,14 @@ class MatchWeights:
         return sum(terms, F.lit(self.prior))
 
 
-def learn_match_weights(pairs: DataFrame, comparisons: Mapping[str, int]) -> MatchWeights:
+def learn_match_weights(pairs: DataFrame, comparisons: Mapping[str, int], copies: str) -> MatchWeights:
     """Fit matches and non-matches as two hidden classes, by expectation maximization.
 
     ``comparisons`` names columns of ``pairs`` and their numbers of levels. Level 0 is disagreement, higher
     levels agree more, and null is unknown. Spark counts the pairs per pattern of levels, and the fit needs only
-    those counts, of which there is a fixed small number.
+    those counts, of which there is a fixed small number. A row stands for as many pairs as its column ``copies`` says.
     """
-    patterns = pairs.groupBy(*comparisons).count().orderBy(*comparisons).collect()
+    patterns = pairs.groupBy(*comparisons).agg(F.sum(copies).alias("count")).orderBy(*comparisons).collect()
     counts = np.array([row["count"] for row in patterns], dtype=float)
     seen = {
         name: np.array([[row[name] == level for row in patterns] for level in range(size)], dtype=float)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import UNKNOWN
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, sized
 from starloom.operators.linkage import MatchWeights, learn_match_weights
 from starloom.operators.similarity import similar_texts
 from starloom.plans.star.cleaning import cleaned_demographics, cleaned_locations
@@ -87,53 +87,71 @@ def _stray_keys(extract: Extract, records: DataFrame, customers: DataFrame) -> D
     return lookup(strays, known, "number", "inner")
 
 
-def compared_candidates(extract: Extract) -> DataFrame:
-    """The plausible customers for each stray ERP key, with the level of every one of ``COMPARISONS``.
+def compared_candidates(extract: Extract) -> tuple[DataFrame, DataFrame]:
+    """The stray ERP keys, and their plausible customers with the level of every one of ``COMPARISONS``.
 
     A customer is plausible if any number they ever had is within one edit, or if name and birthdate are equal.
+
+    Placeholders can give many keys and customers the same values, so those that would compare alike are compared
+    once. A row stands for all ``erp_keys`` of one table and bare number, and for a number of ``customers``; it has
+    a ``customer_id`` only if that number is 1. ``pairs`` is the product of the two.
     """
     records = extract.customers.withColumns({"number": bare_number("cst_key"), **customer_rules()})
     name = _name("cst_firstname", "cst_lastname")
     records = records.selectExpr("cst_id", "number", f"{name} AS name", "cst_create_date")
     records, customers = checkpoint(records), checkpoint(_customers(extract))
     strays = checkpoint(_stray_keys(extract, records, customers))
+    kinds = checkpoint(strays.groupBy("erp_table", "number", "erp").agg(F.count("*").alias("erp_keys")))
 
     holders = records.selectExpr("number", "cst_id AS customer_id").dropna().distinct()
     close = checkpoint(similar_texts(strays, records, "number", 1, segments=_NUMBER_SEGMENTS))
-    by_number = lookup(close, holders, {"text_b": "number"}, "inner")
-    people = customers.select("customer_id", "crm.name", "crm.birthdate")
-    by_person = lookup(strays.select("number", "erp.name", "erp.birthdate"), people, ["name", "birthdate"], "inner")
-    candidates = checkpoint(
-        by_number.selectExpr("text_a AS number", "customer_id", "distance")
-        .union(by_person.selectExpr("number", "customer_id", "NULL"))
-        .groupBy("number", "customer_id")
-        .agg(F.min("distance").alias("edits"))
+    by_number = lookup(close, holders, {"text_b": "number"}, "inner").groupBy(F.expr("text_a AS number"), "customer_id")
+    by_number = checkpoint(lookup(by_number.agg(F.min("distance").alias("edits")), customers, "customer_id", "inner"))
+    candidates = by_number.withColumn("customers", F.lit(1)).unionByName(
+        _namesakes(kinds, customers, by_number), allowMissingColumns=True
     )
-    pairs = lookup(candidates, strays, "number", "inner")
-    pairs = lookup(pairs, customers, "customer_id", "inner", skew_like=candidates)
     levels = [f"{sql} AS {name}" for name, (_, sql) in COMPARISONS.items()]
-    return pairs.selectExpr("erp_table", "cid AS erp_key", "customer_id", "customer_number", *levels)
+    return strays, lookup(checkpoint(candidates), kinds, "number", "inner").selectExpr(
+        "erp_table", "number", "customer_id", "customer_number", "customers", "customers * erp_keys AS pairs", *levels
+    )
+
 
+def _namesakes(strays: DataFrame, customers: DataFrame, found: DataFrame) -> DataFrame:
+    """For each stray number, the classes of equal customers with its name and birthdate, less those ``found``."""
+    profile = F.col("crm").withField("number", F.lit(None).cast("string")).alias("crm")
+    tally = [F.count("*").alias("customers"), F.bit_xor("customer_id").alias("ids")]
+    classes = customers.groupBy(profile).agg(*tally).select("*", "crm.name", "crm.birthdate")
+    people = strays.select("number", "erp.name", "erp.birthdate").distinct()
+    taken = found.groupBy("number", profile).agg(*tally).toDF("number", "crm", "taken", "taken_ids")
+    rest = lookup(people, classes, ["name", "birthdate"], "inner").join(taken, ["number", "crm"], "left").fillna(0)
+    # If one customer of a class is left, the others cancel out of the XOR of the ids.
+    last_left = "IF(customers = taken + 1, ids ^ taken_ids, NULL) AS customer_id"
+    rest = rest.where("customers > taken").selectExpr("number", "crm", last_left, "customers - taken AS customers")
+    return lookup(checkpoint(rest), sized(customers.drop("crm")), "customer_id", spread_by=["number"])
 
-def best_links(pairs: DataFrame, weights: MatchWeights, min_probability: float = 0.6) -> DataFrame:
+
+def best_links(strays: DataFrame, pairs: DataFrame, weights: MatchWeights, min_probability: float = 0.6) -> DataFrame:
     """For each ERP key, its best customer if that one is likely enough against the others and against nobody."""
     candidate = F.struct(weights.log_odds().alias("match_weight"), "customer_id", "customer_number", *COMPARISONS)
-    return (
+    best = (
         pairs.withColumn("candidate", candidate)
-        .groupBy("erp_table", "erp_key")
-        .agg(F.expr("max(candidate) AS best"), F.expr("1 + sum(exp(candidate.match_weight)) AS all_odds"))
-        .selectExpr("erp_table", "erp_key", "best.*", "round(exp(best.match_weight) / all_odds, 6) AS probability")
-        .where(F.col("probability") >= min_probability)
-        .select("erp_table", "erp_key", "customer_id", "customer_number", "probability", "match_weight", *COMPARISONS)
+        .groupBy("erp_table", "number")
+        .agg(F.expr("max(candidate) AS best"), F.expr("1 + sum(customers * exp(candidate.match_weight)) AS all_odds"))
+        .selectExpr("erp_table", "number", "best.*", "round(exp(best.match_weight) / all_odds, 6) AS probability")
+        .where(f"probability >= {min_probability} AND customer_id IS NOT NULL")
+    )
+    return lookup(strays, sized(best), ["erp_table", "number"], "inner", spread_by=["cid"]).selectExpr(
+        "erp_table", "cid AS erp_key", "customer_id", "customer_number", "probability", "match_weight", *COMPARISONS
     )
 
 
 def link_stray_erp_rows(extract: Extract) -> DataFrame:
     """Learn the weights from the candidates themselves, and propose a customer for the ERP keys that have one."""
-    pairs = checkpoint(compared_candidates(extract))
-    weights = learn_match_weights(pairs, {name: size for name, (size, _) in COMPARISONS.items()})
+    strays, pairs = compared_candidates(extract)
+    pairs = checkpoint(pairs)
+    weights = learn_match_weights(pairs, {name: size for name, (size, _) in COMPARISONS.items()}, "pairs")
     log.info("learned %s", weights)
-    return best_links(pairs, weights)
+    return best_links(strays, pairs, weights)
 
 
 def learned_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:

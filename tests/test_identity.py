@@ -6,10 +6,10 @@ from itertools import combinations
 
 from starloom.plans.identity.countries import country_harmonization, country_proposals
 from starloom.plans.identity.duplicates import customer_identity_clusters, near_duplicate_customers
-from starloom.plans.identity.matching import learned_customer_matching
+from starloom.plans.identity.matching import compared_candidates, learned_customer_matching
 from starloom.schemas import CUSTOMER_FEED, CUSTOMERS, DEMOGRAPHICS, LOCATIONS
 from tests.naive import components, edit_distance
-from tests.support import bag, frame, query, rows_of, write_tables
+from tests.support import bag, extract_of, frame, query, record, rows_of, write_tables
 
 
 def test_near_duplicates(spark, awkward_dir):
@@ -68,6 +68,15 @@ def test_matching_recovers_keys_that_were_garbled(spark, medium_dir, tmp_path):
     assert len(strangers) <= 0.05 * len(links)
 
 
+def test_placeholder_values_do_not_pair_everyone_with_everyone(spark):
+    # 200 customers and 200 strays share a name and a birthdate. Their numbers are far apart.
+    numbers = [f"K{index:03}" * 3 for index in range(400)]
+    records = [record(index if index < 200 else None, number, "No", "Name") for index, number in enumerate(numbers)]
+    births = [(number, "1900-01-01", None) for number in numbers]
+    extract = extract_of(spark, {CUSTOMERS: records, DEMOGRAPHICS: births})
+    assert bag(compared_candidates(extract)[1].select("customer_id", "pairs")) == {(None, 200): 200}
+
+
 def test_country_spellings_are_grouped(spark):
     expected = {
         "de": ("Germany", "code"),
@@ -80,9 +89,12 @@ def test_country_spellings_are_grouped(spark):
         "日本": ("Japan", "translation"),
         "Austria": ("Austria", "name"),
         "Australia": ("Australia", "name"),
-        "Atlantis": ("Atlantis", "spelling"),
-        "ATLÄNTIS": ("Atlantis", "spelling"),
-        "Iteland": ("Iteland", "spelling"),
+        "Korea, Republic of": ("South Korea", "name"),
+        "Korea (Democratic People's Republic of)": ("North Korea", "name"),
+        "Atlantis": ("Atlantis", "unrecognized"),
+        "ATLÄNTIS": ("Atlantis", "unrecognized"),
+        "Iteland": ("Iteland", "unrecognized"),
+        "ring twice and leave the parcel at the blue gate": (None, "unrecognized"),
     }
     locations = frame(spark, LOCATIONS, [("K", spelling) for spelling in [*expected, "Atlantis", "n/a"]])
     proposals = country_proposals(locations).select("spelling", "proposed_name", "evidence")
@@ -94,5 +106,6 @@ def test_every_named_country_gets_one_proposal(spark, medium_dir):
     sql = "SELECT cntry, count(*) FROM clean_locations WHERE cntry != 'n/a' GROUP BY 1"
     spellings = query(medium_dir, sql, "clean_locations")
     assert sorted((row.spelling, row.row_count) for row in proposals) == sorted(spellings)
-    assert all(row.proposed_name for row in proposals)
+    assert all(row.proposed_name and row.country_code for row in proposals if row.row_count > 1)
+    assert {row.proposed_name for row in proposals if row.evidence == "unrecognized"} <= {None}
     assert [row.spelling for row in proposals if row.doubtful] == ["NA"]
