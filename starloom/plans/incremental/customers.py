@@ -15,13 +15,15 @@ from starloom.plans.star.cleaning import (
     identified_records,
 )
 from starloom.plans.star.dimensions import customer_dimension
-from starloom.schemas import CUSTOMER_FEED, CUSTOMERS, DIM_CUSTOMERS, Table
+from starloom.schemas import CUSTOMER_FEED, CUSTOMERS, DIM_CUSTOMERS, Table, by_id_range
 from starloom.session import concurrently
-from starloom.sinks.warehouse import Warehouse
+from starloom.sinks.warehouse import Warehouse, partitions_of
 from starloom.sources.extract import read_customer_records, read_extract, read_later_extract, read_table
 
-# ``action`` says what the last merge did to the row.
-KEYED_CUSTOMERS = Table("keyed_customers", {"customer_key": "bigint", **CLEAN_CUSTOMER_COLUMNS, "action": "string"})
+# ``action`` says what last changed the row.
+KEYED_CUSTOMERS = Table(
+    "keyed_customers", {"customer_key": "bigint", **CLEAN_CUSTOMER_COLUMNS, "action": "string"}, by_id_range("cst_id")
+)
 
 
 def store_customers(warehouse: Warehouse, records: DataFrame) -> None:
@@ -31,8 +33,12 @@ def store_customers(warehouse: Warehouse, records: DataFrame) -> None:
 
 
 def merge_customer_feed(warehouse: Warehouse, messages: DataFrame) -> None:
-    """Insert unknown customers under new keys, and update known ones unless the stored record is newer."""
-    stored = warehouse.read(KEYED_CUSTOMERS)
+    """Insert unknown customers under new keys, and update known ones unless the stored record is newer.
+
+    Only the buckets of ids that the messages name are rewritten.
+    """
+    buckets = partitions_of(identified_records(messages), KEYED_CUSTOMERS)
+    stored = warehouse.read(KEYED_CUSTOMERS, buckets)
     values = F.struct(*CUSTOMER_ATTRIBUTES, "cst_create_date")
     cleaned = identified_records(messages).withColumns(rules.customer_rules())
     newest = first_per_key(cleaned, ["cst_id"], [F.desc_nulls_last("cst_create_date"), F.desc("msg_id")])
@@ -41,18 +47,19 @@ def merge_customer_feed(warehouse: Warehouse, messages: DataFrame) -> None:
     applies = """sent IS NOT NULL AND NOT sent <=> held
                  AND (held.cst_create_date IS NULL OR sent.cst_create_date >= held.cst_create_date)"""
     known = (
-        stored.select("customer_key", "cst_id", values.alias("held"))
+        stored.select("customer_key", "cst_id", "action", values.alias("held"))
         .join(sent, "cst_id", "left")
         .selectExpr(
             "customer_key",
             "cst_id",
             f"IF({applies}, sent, held) AS merged",
-            f"IF({applies}, 'updated', 'kept') AS action",
+            f"IF({applies}, 'updated', action) AS action",
         )
     )
-    new = number_after(sent.join(stored, "cst_id", "anti"), ["cst_id"], "customer_key", stored)
+    new = number_after(sent.join(stored, "cst_id", "anti"), ["cst_id"], "customer_key", warehouse.read(KEYED_CUSTOMERS))
     merged = known.unionByName(new.selectExpr("customer_key", "cst_id", "sent AS merged", "'inserted' AS action"))
-    warehouse.publish([warehouse.stage(KEYED_CUSTOMERS, merged.select("customer_key", "cst_id", "merged.*", "action"))])
+    rows = merged.select("customer_key", "cst_id", "merged.*", "action")
+    warehouse.publish([warehouse.stage(KEYED_CUSTOMERS, rows, replaces=buckets)])
 
 
 def dimension_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -10,32 +10,30 @@ from starloom.plans.incremental.messages import newest_messages, stage_keyless
 from starloom.plans.star.cleaning import VERSION_COLUMNS, clean_products, product_versions, with_end_dates
 from starloom.plans.star.dimensions import product_dimension
 from starloom.plans.star.facts import read_sales_lines
-from starloom.schemas import BUILT_PRODUCTS, PRODUCT_FEED, Table
+from starloom.schemas import BUILT_PRODUCTS, PRODUCT_FEED, Table, by_id_range
 from starloom.scratch import checkpoint
 from starloom.sinks.warehouse import Warehouse
 from starloom.sources.extract import read_extract, read_table
 
-PRODUCT_VERSIONS = Table("product_versions", VERSION_COLUMNS | {"prd_end_dt": "date"})
+PRODUCT_VERSIONS = Table("product_versions", VERSION_COLUMNS | {"prd_end_dt": "date"}, by_id_range("prd_id"))
 COMPLETED_PRODUCTS = Table("completed_products", BUILT_PRODUCTS.columns | {"inferred": "boolean"})
 
 
 def merge_product_feed(warehouse: Warehouse, messages: DataFrame) -> None:
     """Upsert each version's newest message by ``prd_id``, and set aside messages without one.
 
-    End dates are derived anew only for the products that gain or lose a version, wherever in time that lies.
+    End dates are derived anew only for the products that gain or lose a version, wherever in time that lies,
+    and only the buckets of ids that hold their versions are rewritten.
     """
     stored = warehouse.read(PRODUCT_VERSIONS)
     sent = checkpoint(product_versions(newest_messages(messages, ["prd_id"])))
     sent_ids = sized(sent.select("prd_id"))
-    survivors = lookup(stored, sent_ids, "prd_id", "anti")
     touched = sized(lookup(stored, sent_ids, "prd_id", "semi").select("prd_key").union(sent.select("prd_key")))
 
-    reopened = lookup(survivors, touched, "prd_key", "semi", skew_like=stored).drop("prd_end_dt")
-    untouched = lookup(survivors, touched, "prd_key", "anti", skew_like=stored)
-    merged = untouched.unionByName(with_end_dates(reopened.unionByName(sent)))
-    warehouse.publish(
-        [warehouse.stage(PRODUCT_VERSIONS, merged), stage_keyless(warehouse, PRODUCT_FEED, messages, ["prd_id"])]
-    )
+    chains = checkpoint(lookup(stored, touched, "prd_key", "semi", nulls_match=True).drop("prd_end_dt"))
+    merged = with_end_dates(lookup(chains, sent_ids, "prd_id", "anti").unionByName(sent))
+    staged = warehouse.stage_upsert(PRODUCT_VERSIONS, merged, ["prd_key"], outdated=chains.unionByName(sent))
+    warehouse.publish([staged, stage_keyless(warehouse, PRODUCT_FEED, messages, ["prd_id"])])
 
 
 def add_inferred_products(warehouse: Warehouse, lines: DataFrame) -> None:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import total_money, total_units
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, sized
+from starloom.operators.key_filter import KeyFilter
 from starloom.plans.incremental.messages import newest_messages, stage_keyless
 from starloom.plans.star.cleaning import CLEAN_SALES_COLUMNS, clean_sales, cleaned_sales
 from starloom.schemas import SALES_FEED, Partitioning, Table
@@ -88,7 +89,10 @@ def merge_sales_feed(warehouse: Warehouse, messages: DataFrame) -> None:
 
 def _changes(stored: DataFrame, messages: DataFrame) -> _Changes:
     sent = checkpoint(cleaned_sales(newest_messages(messages, LINE_KEY)).drop("sent_at"))
-    stamps = sent.selectExpr(*LINE_KEY, "struct(recorded_at, msg_id) AS sent")
+    stamps = sized(sent.selectExpr(*LINE_KEY, "struct(recorded_at, msg_id) AS sent"))
+    if not stamps.small:
+        # Only the lines that the feed may restate are shuffled, not the whole history.
+        stored = KeyFilter(sent.select(*LINE_KEY)).passed(stored, *LINE_KEY)
     restated = lookup(stored, stamps, LINE_KEY, "inner").selectExpr(
         *LINE_KEY, f"{_MONTH} AS sls_order_dt", "msg_id IS NULL OR struct(recorded_at, msg_id) < sent AS outdated"
     )
