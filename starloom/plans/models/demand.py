@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import total_units
-from starloom.plans.reports.mart import mart_lines
+from starloom.plans.reports.mart import with_product_attribute
+from starloom.plans.star.facts import sales_lines
 from starloom.scratch import checkpoint, observed
 from starloom.sources.extract import read_extract
 
@@ -72,15 +73,12 @@ def daily_forecast(lines: DataFrame, start: date = FORECAST_START, weeks: int =
     )
 
 
-def elasticities(lines: DataFrame) -> DataFrame:
-    """Per subcategory, the least-squares slope of log quantity on log price, with one intercept per product.
-
-    That slope is the ratio of the products' summed centred moments, so two aggregates fit all subcategories.
-    """
-    products = (
-        lines.where("product_number IS NOT NULL AND subcategory IS NOT NULL AND quantity > 0 AND price > 0")
-        .selectExpr("subcategory", "product_number", "price", "ln(price) AS x", "ln(quantity) AS y")
-        .groupBy("subcategory", "product_number")
+def price_moments(lines: DataFrame) -> DataFrame:
+    """Each product's centred moments of log price and log quantity, over the lines on which both are positive."""
+    return (
+        lines.where("product_number IS NOT NULL AND quantity > 0 AND price > 0")
+        .selectExpr("product_number", "price", "ln(price) AS x", "ln(quantity) AS y")
+        .groupBy("product_number")
         .agg(
             F.expr("count(*) AS lines"),
             F.expr("min(price) < max(price) AS varies"),
@@ -88,7 +86,14 @@ def elasticities(lines: DataFrame) -> DataFrame:
             F.expr("regr_sxx(y, x) AS xx"),
         )
     )
-    return products.groupBy("subcategory").agg(
+
+
+def elasticities(products: DataFrame) -> DataFrame:
+    """Per subcategory, the least-squares slope of log quantity on log price, with one intercept per product.
+
+    That slope is the ratio of the products' summed ``price_moments``, so two aggregates fit all subcategories.
+    """
+    return products.where("subcategory IS NOT NULL").groupBy("subcategory").agg(
         F.expr("sum(lines) AS line_count"),
         F.expr("count(*) AS products"),
         F.expr("try_divide(sum(xy) FILTER (WHERE varies), sum(xx) FILTER (WHERE varies)) AS elasticity"),
@@ -97,9 +102,12 @@ def elasticities(lines: DataFrame) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four weeks of forecast daily units per category, beside what was really sold."""
-    return daily_forecast(mart_lines(read_extract(spark, data_dir), product=["category"]))
+    extract = read_extract(spark, data_dir)
+    days = sales_lines(extract.sales).groupBy("product_number", "order_date").agg(F.sum("quantity").alias("quantity"))
+    return daily_forecast(with_product_attribute(days, extract, "category"))
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the quantity on a line responds to the price paid for the same product, per subcategory."""
-    return elasticities(mart_lines(read_extract(spark, data_dir), product=["subcategory"]))
+    extract = read_extract(spark, data_dir)
+    return elasticities(with_product_attribute(price_moments(sales_lines(extract.sales)), extract, "subcategory"))

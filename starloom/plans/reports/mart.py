@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.joins import Sized, lookup, sized
+from starloom.operators.joins import Sized, equal, lookup, sized
 from starloom.plans.star.cleaning import CLEAN_SALES_COLUMNS
 from starloom.plans.star.dimensions import customer_attributes, product_attributes
 from starloom.plans.star.facts import LINE_NAMES, sales_lines
@@ -44,6 +44,12 @@ def mart_lines(extract: Extract, customer: Sequence[str] = (), product: Sequence
     return result
 
 
+def with_product_attribute(totals: DataFrame, extract: Extract, attribute: str) -> DataFrame:
+    """Add an attribute to rows already reduced to one per product and period, among which no key can be hot."""
+    products = product_attributes(extract).selectExpr("product_number AS listed_number", attribute)
+    return totals.join(products, equal({"product_number": "listed_number"}), "left").drop("listed_number")
+
+
 def sales_mart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the wide sales table, partitioned by order year, and return it."""
     lines = mart_lines(read_extract(spark, data_dir), CUSTOMER_COLUMNS, PRODUCT_COLUMNS)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import completed_years
 from starloom.functions.money import total_money, total_units
 from starloom.functions.text import UNKNOWN
-from starloom.plans.reports.mart import mart_lines
+from starloom.plans.reports.mart import mart_lines, with_product_attribute
+from starloom.plans.star.facts import sales_lines
 from starloom.plans.star.rules import PRODUCT_LINES
 from starloom.scratch import checkpoint
 from starloom.sources.extract import read_extract
@@ -14,13 +15,20 @@ from starloom.sources.extract import read_extract
 CUBE_AXES = ("order_year", "country", "category")
 
 
-def monthly_trend(lines: DataFrame) -> DataFrame:
+def product_months(lines: DataFrame) -> DataFrame:
+    """The dated lines and their revenue, per product and month."""
+    return (
+        lines.groupBy("product_number", F.expr("trunc(order_date, 'month') AS order_month"))
+        .agg(F.count("*").alias("line_count"), F.sum("sales").alias("sales"))
+        .where("order_month IS NOT NULL")
+    )
+
+
+def monthly_trend(months: DataFrame) -> DataFrame:
     """Revenue per category and month, empty months included, with a year-to-date total and a 3-month mean."""
     in_time = "PARTITION BY category ORDER BY order_month"
-    sold = (
-        lines.groupBy("category", F.expr("trunc(order_date, 'month') AS order_month"))
-        .agg(F.count("*").alias("line_count"), total_money("sales").alias("revenue"))
-        .where("order_month IS NOT NULL")
+    sold = months.groupBy("category", "order_month").agg(
+        F.sum("line_count").alias("line_count"), total_money("sales").alias("revenue")
     )
     every_month = (
         sold.selectExpr("*", f"add_months(lead(order_month) OVER ({in_time}), -1) AS gap_end")
@@ -114,7 +122,8 @@ def revenue_by_demographics(lines: DataFrame) -> DataFrame:
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly revenue of each category, without gaps in the calendar."""
-    return monthly_trend(mart_lines(read_extract(spark, data_dir), product=["category"]))
+    extract = read_extract(spark, data_dir)
+    return monthly_trend(with_product_attribute(product_months(sales_lines(extract.sales)), extract, "category"))
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import re
 
+from starloom.plans.models.demand import price_elasticity
 from starloom.plans.reports.mart import mart_lines
 from starloom.plans.star.cleaning import clean_customers, clean_sales
 from starloom.plans.star.facts import build_star
 from starloom.schemas import DELIVERED_FILES, SALES
 from starloom.sources.deliveries import parse_files, typed_records
 from starloom.sources.extract import read_extract, read_table
-from tests.support import executed_plan
+from tests.support import executed_plan, settings
 
 
 def test_cleaning_sales_is_one_compiled_pass(spark, small_dir):
@@ -29,10 +30,15 @@ def test_the_fact_is_not_shuffled_while_the_dimensions_are_small(spark, small_di
 
 def test_the_fact_is_shuffled_once_per_large_dimension(spark, medium_dir, no_broadcast):
     plan = executed_plan(build_star(read_extract(spark, medium_dir)).sales)
-    assert plan.count("SortMergeJoin") == 2
+    assert len(re.findall("SortMergeJoin|ShuffledHashJoin", plan)) == 2
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)
 
 
+def test_a_report_s_filters_reach_the_scan_without_broadcasts(spark, medium_dir, no_broadcast):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThan(sls_quantity,0)" in executed_plan(price_elasticity(spark, medium_dir))
+
+
 def test_reports_read_only_the_sales_columns_they_use(spark, small_dir):
     lines = mart_lines(read_extract(spark, small_dir), product=["category"])
     plan = executed_plan(lines.groupBy("category").sum("quantity"))
