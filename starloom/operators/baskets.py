@@ -41,7 +41,7 @@ class Baskets:
         if not self.has_large:
             return _pairs(ordinary)
         large = checkpoint(self.members.where("size IS NOT NULL"))
-        aside = top_per_key(large, ["item"], [F.desc("size"), "basket"], min_baskets - 1).select("basket", "item", "place")
+        aside = top_per_key(large, ["item"], [F.desc("size"), "basket"], min_baskets - 1).drop("size")
         large = checkpoint(large.join(aside, ["basket", "item"], "left").withColumn("aside", F.isnotnull("place")))
         listed = large.where("NOT aside").select("basket", "item")
         blocks = _sizes(listed).select("basket", F.ceil(F.col("size") / self._ordinary_size).alias("blocks"))

@@ -53,7 +53,7 @@ class BasketGraph:
             return f"int({count} DIV {_TARGETS_PER_PIECE} + 1)"
 
         sizes = baskets.members.groupBy("basket").agg(F.count("*").alias("members")).where("members > 1")
-        pools = sizes.selectExpr("*", "-1 - monotonically_increasing_id() AS pool", f"{pieces('members')} AS pool_pieces")
+        pools = sizes.selectExpr("*", "~monotonically_increasing_id() AS pool", f"{pieces('members')} AS pool_pieces")
         members = lookup(baskets.members, sized(pools), "basket", "inner", spread_by=["item"])
         members = checkpoint(members.selectExpr("item", "members", "pool", "pool_pieces", "size IS NOT NULL AS large"))
         items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.expr("sum(members - 1) AS strength"))
@@ -88,15 +88,15 @@ class BasketGraph:
             return seen.groupBy(owner, "word").agg(F.bit_or("bits").alias("bits"))
 
         large = self.edges.where("large").select("id", "pool")
-        kinds = large.groupBy("id").agg(F.expr("struct(bit_xor(xxhash64(pool)), bit_xor(xxhash64(1, pool))) AS kind"))
-        kinds = sized(kinds)
+        signature = F.expr("struct(bit_xor(xxhash64(pool)), bit_xor(xxhash64(1, pool))) AS kind")
+        kinds = sized(large.groupBy("id").agg(signature))
         in_large = lookup(large, kinds, "id", spread_by=["pool"]).select("kind", "pool").distinct()
         far = sized(united(in_large, "kind", "large").withColumnRenamed("bits", "far_bits"))
         reach = far.rows.groupBy("kind").agg(F.expr("sum(bit_count(far_bits)) AS reached"))
 
         near = lookup(self.edges.where("NOT large").select("id", "pool"), kinds, "id", spread_by=["pool"])
-        near = united(near.selectExpr("struct(id, kind) AS own", "pool"), "own", "NOT large").select("own.*", "word", "bits")
-        further = lookup(near, far, ["kind", "word"], spread_by=["id"])
+        near = united(near.selectExpr("struct(id, kind) AS own", "pool"), "own", "NOT large")
+        further = lookup(near.select("own.*", "word", "bits"), far, ["kind", "word"], spread_by=["id"])
         parts = further.selectExpr("id", "bit_count(bits & ~coalesce(far_bits, 0)) AS reached").union(
             lookup(kinds.rows, sized(reach), "kind", spread_by=["id"]).select("id", "reached")
         )

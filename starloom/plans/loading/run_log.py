@@ -26,8 +26,9 @@ def _counted(stage: str, table: Table, rows: DataFrame) -> DataFrame:
 
 def count_sources(extract: Extract, sources: Sequence[Table]) -> list[Sequence]:
     """Log and return, as rows of ``COUNTS``, how many rows of some sources are 'read' and how many 'cleaned'."""
-    read = [_counted("read", table, extract.table(table)) for table in sources]
-    cleaned = [_counted("cleaned", table, _CLEANERS[table](extract.table(table))) for table in _CLEANERS.keys() & sources]
+    raw = {table: extract.table(table) for table in sources}
+    read = [_counted("read", table, rows) for table, rows in raw.items()]
+    cleaned = [_counted("cleaned", table, clean(raw[table])) for table, clean in _CLEANERS.items() if table in raw]
     counts = stack([*read, *cleaned]).collect()
     for stage, name, rows in counts:
         log.info("%s: %d rows %s", name, rows, stage)

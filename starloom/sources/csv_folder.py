@@ -95,7 +95,8 @@ def read_csv(spark: SparkSession, path: str, table: Table, scratch: Scratch) ->
 
 
 def _outline(records: DataFrame) -> _Outline:
-    files = records.groupBy("file").agg(F.expr("min(struct(split, line, text)).text AS first"), F.sum("odd").alias("odd"))
+    first = F.expr("min(struct(split, line, text)).text AS first")
+    files = records.groupBy("file").agg(first, F.sum("odd").alias("odd"))
     names = F.transform(csv_text.fields("first"), csv_text.header_name)
     return _Outline(*files.agg(F.count("*"), F.min(names), F.max(names), F.sum("odd")).first())
 

@@ -16,7 +16,7 @@ from starloom.scratch import Scratch
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line's ``text``, its ``file``, its ``split`` and ``line`` in file order, and whether its quotes are ``odd``."""
+    """Each line's ``text`` and ``file``, its place as ``split`` and ``line``, and whether its quotes are ``odd``."""
     return spark.read.text(path, lineSep="\n").selectExpr(
         "value AS text",
         "_metadata.file_path AS file",

@@ -58,7 +58,8 @@ def with_iso_dates(rows: DataFrame, date_format: str) -> DataFrame:
     """Source rows with their text dates rewritten from ``date_format`` to the form that the cleaning rules read."""
     if date_format == ISO_FORMAT:
         return rows
-    return rows.withColumns({name: in_iso_form(name, date_format) for name in rows.columns if name in schemas.TEXT_DATES})
+    dates = [name for name in rows.columns if name in schemas.TEXT_DATES]
+    return rows.withColumns({name: in_iso_form(name, date_format) for name in dates})
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
