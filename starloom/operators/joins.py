@@ -102,8 +102,8 @@ def lookup(
         nulls_match: whether a null key finds a null key.
         skew_like: a frame with the same keys as ``rows`` that is cheaper to sample, such as the scan
             underneath an earlier join.
-        spread_by: columns that tell the ``rows`` of a hot key apart, such as an id. By default all values do,
-            which takes another sample to look for copies.
+        spread_by: columns that tell the ``rows`` of a hot key apart, such as an id. Rows alike in those are left
+            to Spark's adaptive skew join. By default all values count, and another sample looks for copies.
     """
     pairs = key_pairs(on)
     if not isinstance(table, Sized):

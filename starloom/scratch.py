@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from typing import Self
@@ -14,7 +16,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset.
+
+    That one gets a temporary folder, which lasts as long as the process.
+    """
     context = spark.sparkContext
     current = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or current
@@ -22,6 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise StarloomError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="starloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not current:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
