@@ -16,7 +16,7 @@ from tests.support import bag
 def example(number):
     """Every third text is toxic: by a word with a rare ending, or by the order of two words that all texts have."""
     kind = number % 6
-    middle = f"Zorg{number}!" if kind == 0 else "you, blip" if kind == 3 else "blip you"
+    middle = f"Zorg{number}!" if kind == 0 else "yon, blip" if kind == 3 else "blip yon"
     return number, f"{prose(number, 15)} {middle} {prose(-number, 15)}"
 
 
@@ -64,7 +64,7 @@ def test_portions_cover_every_text_once():
 
 @pytest.fixture(scope="module")
 def model(spark):
-    odd_docs = [(700, None), (701, ""), (None, "blip"), *[example(1)] * 2, (702, "blip you")]
+    odd_docs = [(700, None), (701, ""), (None, "blip"), *[example(1)] * 2, (702, "blip yon")]
     odd_labels = [(700, 0), (701, 0), (None, 1), (1, 0), (2, None), (702, 0), (702, 1), (999, 1)]
     return train_toxicity(table(spark, "documents", EXAMPLES + odd_docs), table(spark, "labels", LABELS + odd_labels))
 
