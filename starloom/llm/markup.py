@@ -20,7 +20,9 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 # Elements whose end tag may be left out before the next one.
 _LIST_ITEMS = frozenset("dd dt li td th tr".split())
 # Elements that never hold the article's text.
-_FURNITURE = frozenset("aside audio button canvas dialog footer label menu nav object select svg template video".split())
+_FURNITURE = frozenset(
+    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+)
 # Words in a class or id that suggest the same.
 _FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "

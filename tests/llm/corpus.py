@@ -17,6 +17,7 @@ LAYOUTS = {
 }
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_NAMES = ("row", "digest", "site", "entry", "shard", "count", "key", "page", "_row", "_key0", "a.`b")
+EIGHT_TASKS = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu ñe ßa éo".split()
 

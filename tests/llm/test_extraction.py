@@ -89,7 +89,8 @@ def test_an_article_loses_a_line_that_all_neighbours_have_but_keeps_a_quote(spar
     def lines(page):
         return [*story(page), *["A famous quote."] * (page < 4)]
 
-    pages = [(page, f"http://a.example/{page}", "<article><p>" + "<p>".join([*lines(page), "Like us"])) for page in range(6)]
+    articles = ["<article><p>" + "<p>".join([*lines(page), "Like us"]) for page in range(6)]
+    pages = [(page, f"http://a.example/{page}", article) for page, article in enumerate(articles)]
     assert texts_of(spark, pages) == {page: "\n\n".join(lines(page)) for page in range(6)}
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.substrings import remove_repeats, repeated_passages
-from tests.llm.corpus import PASSAGE, assert_as_defined, table, words
+from tests.llm.corpus import EIGHT_TASKS, PASSAGE, assert_as_defined, table, words
 from tests.support import settings
 
 
@@ -43,8 +43,8 @@ def test_texts_without_a_repeat_come_back_unchanged(docs, results_of):
 
 
 def test_very_many_equal_rows_are_worked_on_in_pieces(spark):
-    copies = spark.range(0, 8000, numPartitions=8).select(F.expr("least(id, 1) AS doc_id"), F.lit(PASSAGE).alias("text"))
-    with settings(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    copies = spark.range(0, 8000, 1, 8).select(F.expr("least(id, 1) AS doc_id"), F.lit(PASSAGE).alias("text"))
+    with settings(spark, EIGHT_TASKS):
         tasks = remove_repeats(copies).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("n_removed")).collect()
     assert sum(task[2] for task in tasks) == 7999 * 60
     assert max(task[1] for task in tasks) <= 5000

@@ -40,7 +40,8 @@ def test_site_rules_overrule_keywords_and_the_longest_wins(spark, tmp_path):
 def test_repeated_rows_ties_and_faulty_rules(spark, tmp_path, results_of):
     pages = read_pages(spark, write_corpus(tmp_path, pages=[(1, "http://a.org/x")] * 2 + [(None, "http://a.org/")]))
     tied = [UrlRule("allow", "a.org", "/x"), UrlRule("block", "A.org", "/x"), UrlRule("block", "a.org", "/x")]
-    rules = rule_table(spark, [*tied, UrlRule(None, "a.org", "/", 9), UrlRule("block", None), ("allow", "org", None, None)])
+    faulty = [UrlRule(None, "a.org", "/", 9), UrlRule("block", None), UrlRule("allow", "org", None, None)]
+    rules = rule_table(spark, tied + faulty)
     judged = results_of(pages, judge_urls(pages, rules))
     assert {(row.page_id, row.rule, row.verdict) for row in judged} == {(1, "a.org/x", "block"), (None, "org", "allow")}
     assert {row.verdict for row in judge_urls(pages, rule_table(spark, []), default="block").collect()} == {"block"}
@@ -58,7 +59,7 @@ def test_the_index_finds_what_trying_every_rule_finds(spark, no_broadcast):
     judged = judge_urls(pages, rule_table(spark, rules)).collect()
     assert 50 < sum(row.rule is not None for row in judged) < 400
     for row in judged:
-        on_host = [rule for rule in rules if fnmatchcase(row.host, rule.host) or fnmatchcase(row.host, f"*.{rule.host}")]
+        on_host = [rule for rule in rules if any(fnmatchcase(row.host, sub + rule.host) for sub in ("", "*."))]
         fitting = [rule.host + rule.path for rule in on_host if fnmatchcase(row.path, f"{rule.path}*")]
         assert row.rule == (fitting[-1] if fitting else None)
 
