@@ -1,14 +1,12 @@
 """Carrying a caller's columns through an operator, and keeping the disk free between its steps."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import ColumnOrName, column
-
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from starloom.settings import overridden
 
 
 def packed(rows: DataFrame, /, **working: ColumnOrName) -> DataFrame:
@@ -30,16 +28,10 @@ def with_text(rows: DataFrame, text: Column, /, **results: ColumnOrName) -> Data
     return unpacked(rows, text=text, **length, **results)
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark release the shuffle files of each action in the block when that action ends.
 
     Otherwise they stay until some later garbage collection, and the disk has to hold all steps of an operator at
     once. Checkpoint whatever is needed after the block.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
