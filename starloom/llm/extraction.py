@@ -3,22 +3,22 @@
 Pages with neighbouring URLs on one host come from the same template, so the lines that they have in common are
 the template and the rest is the article. Each page is paired with the nearest one by path, their lines are aligned
 by longest common subsequence, and the aligned lines are deleted. Adverts and comments that change from page to
-page can't be found that way, so ``markup`` first leaves out whatever a page itself labels as such.
+page can't be found that way, so whatever a page's own markup labels as such goes as well.
 
 Only hashes of lines are sorted and paired, in blocks of consecutive URLs, so a host may be of any size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import packed, short_lived_shuffles, unpacked
-from starloom.llm.markup import page_lines
+from starloom.llm.markup import ARTICLE, FURNITURE, page_lines
 from starloom.llm.tables import read_pages
 from starloom.llm.urls import url_host, url_path
 from starloom.operators.joins import lookup, sized
@@ -38,16 +38,20 @@ class _Page(NamedTuple):
     host: str
     path: str
     html_hash: int
-    in_article: bool
+    roles: list[int]
     hashes: list[int]
     lengths: list[int]
 
+    def text_in(self, lines: Iterable[int]) -> int:
+        """The characters of those of the lines that aren't furniture."""
+        return sum(self.lengths[line] for line in lines if self.roles[line] != FURNITURE)
+
 
 def extract_main_text(pages: DataFrame, max_shared: float = MAX_SHARED) -> DataFrame:
-    """Add the main ``text`` of each ``html``, its ``n_chars``, and ``n_template_lines``, which differencing deleted.
+    """Add the main ``text`` of each ``html``, its ``n_chars``, and ``n_template_lines``, the unlabelled lines deleted.
 
-    Blocks are joined by an empty line. Articles quote each other, so a line inside an ``article`` element goes
-    only if all of the page's eight nearest neighbours, and at least three, align with it too.
+    Blocks are joined by an empty line. Articles quote each other, so a headline or a line inside an ``article``
+    element goes only if all of the page's eight nearest neighbours, and at least three, align with it.
 
     A null or textless ``html`` gives the empty text. A page that is alone on its host, or whose ``url`` is null or
     has no host, has no partner and loses only what its markup labels. Equally near pages go by path, then by a hash
@@ -58,9 +62,9 @@ def extract_main_text(pages: DataFrame, max_shared: float = MAX_SHARED) -> DataF
             all are, the one that shares least is the partner, unless it would leave nothing.
     """
 
-    @F.arrow_udf("lines array<string>, in_article boolean")
+    @F.arrow_udf("lines array<string>, roles array<tinyint>")
     def parse(htmls: pa.Array) -> pa.Array:
-        layout = pa.struct({"lines": pa.list_(pa.string()), "in_article": pa.bool_()})
+        layout = pa.struct({"lines": pa.list_(pa.string()), "roles": pa.list_(pa.int8())})
         return pa.array([tuple(page_lines(html.as_py())) for html in htmls], layout)
 
     parsed = packed(
@@ -73,25 +77,29 @@ def extract_main_text(pages: DataFrame, max_shared: float = MAX_SHARED) -> DataF
     )
     outlines = parsed.where("host != ''").select(
         *_PAGE_KEY,
-        "page.in_article",
+        "page.roles",
         F.transform("page.lines", lambda line: F.xxhash64(line)).alias("hashes"),
         F.transform("page.lines", lambda line: F.length(line)).alias("lengths"),
     )
     with short_lived_shuffles(pages.sparkSession), Scratch(pages.sparkSession) as scratch:
-        templates = sized(_templates(scratch.keep(outlines.distinct()).where("size(hashes) > 0"), max_shared))
+        outlines = scratch.keep(outlines.distinct()).where(F.array_max("roles") > FURNITURE)
+        templates = sized(_templates(outlines, max_shared))
+
+    def is_own(line: Column, place: Column) -> Column:
+        return ~F.get("template", place).eqNullSafe(True) & (F.get("page.roles", place) != FURNITURE)
 
-    own_lines = F.filter("page.lines", lambda line, place: ~F.coalesce(F.get("template", place), F.lit(False)))
-    cleaned = lookup(parsed, templates, _PAGE_KEY, spread_by=["page_id"]).withColumn("own", own_lines)
+    cleaned = lookup(parsed, templates, _PAGE_KEY, spread_by=["page_id"])
+    cleaned = cleaned.withColumn("own", F.filter("page.lines", is_own))
     return unpacked(
         cleaned.withColumn("text", F.concat_ws("\n\n", "own")),
         text="text",
         n_chars=F.length("text").cast("long"),
-        n_template_lines=(F.size("page.lines") - F.size("own")).cast("long"),
+        n_template_lines=(F.size(F.array_remove("page.roles", FURNITURE)) - F.size("own")).cast("long"),
     )
 
 
 def _templates(outlines: DataFrame, max_shared: float) -> DataFrame:
-    """For each page that loses lines, a ``template`` flag per line.
+    """For each page that loses more than its furniture, a ``template`` flag per line.
 
     Pages near the edge of a block also visit the next block, so that every page finds all of its neighbours.
     """
@@ -102,7 +110,7 @@ def _templates(outlines: DataFrame, max_shared: float) -> DataFrame:
         for place, page in enumerate(block):
             if page.number // _BLOCK_PAGES == key[0].as_py():
                 around = block[max(place - _NEIGHBOURS, 0) : place + _NEIGHBOURS + 1]
-                if shared := _template_lines(page, _nearest(page, around), max_shared):
+                if page.text_in(shared := _template_lines(page, _nearest(page, around), max_shared)):
                     found.append(page._asdict() | {"template": [line in shared for line in range(len(page.hashes))]})
         layout = visitors.select(_PAGE_KEY).schema.append(pa.field("template", pa.list_(pa.bool_())))
         return pa.Table.from_pylist(found, layout)
@@ -119,25 +127,25 @@ def _nearest(page: _Page, around: list[_Page]) -> list[_Page]:
     def distance(other: _Page) -> tuple[int, int]:
         return -len(commonprefix([page.path, other.path])), abs(other.number - page.number)
 
-    return sorted((other for other in around if other.host == page.host and other is not page), key=distance)[
-        :_NEIGHBOURS
-    ]
+    on_host = [other for other in around if other.host == page.host and other is not page]
+    return sorted(on_host, key=distance)[:_NEIGHBOURS]
 
 
 def _template_lines(page: _Page, neighbours: list[_Page], max_shared: float) -> set[int]:
-    def share(lines: set[int]) -> float:
-        return sum(page.lengths[line] for line in lines) / sum(page.lengths)
-
+    """The lines that align with the nearest neighbour that is no copy; of the article, those that align with all."""
+    whole = page.text_in(range(len(page.roles)))
+    article = {line for line, role in enumerate(page.roles) if role == ARTICLE}
     partners, copies = [], []
     for other in neighbours:
         shared = set(common_subsequence(page.hashes, other.hashes))
-        (copies if share(shared) > max_shared else partners).append(shared)
-        if partners and not (page.in_article and partners[-1]):
-            return partners[-1]
-    if page.in_article:
-        return set.intersection(*partners) if len(partners) >= _MIN_WITNESSES else set()
-    least = min(copies, key=share, default=set())
-    return least if len(least) < len(page.hashes) else set()
+        (copies if page.text_in(shared) > max_shared * whole else partners).append(shared)
+        if partners and not article.intersection(*partners):
+            break
+    if partners:
+        agreed = article.intersection(*partners) if len(partners) >= _MIN_WITNESSES else set()
+        return (partners[0] - article) | agreed
+    least = min(copies, key=page.text_in, default=set())
+    return least - article if page.text_in(least) < whole else set()
 
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:

@@ -1,4 +1,4 @@
-"""The text lines of one HTML page, without what its own markup declares to be something other than the article.
+"""The text lines of one HTML page, and what its own markup declares each of them to be.
 
 Any input is accepted: stray end tags are ignored, and elements left open end with their parent or with the page.
 """
@@ -10,6 +10,9 @@ from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
 
+# The roles of a line: certainly not the article, unknown, or the article's own text.
+FURNITURE, UNMARKED, ARTICLE = range(3)
+
 # Elements that start a new line of text.
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -20,7 +23,7 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 # Elements whose end tag may be left out before the next one.
 _LIST_ITEMS = frozenset("dd dt li td th tr".split())
 # Elements that never hold the article's text.
-_FURNITURE = frozenset(
+_FURNITURE_ELEMENTS = frozenset(
     "aside audio button canvas dialog footer label menu nav object select svg template video".split()
 )
 # Words in a class or id that suggest the same.
@@ -43,10 +46,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class PageLines(NamedTuple):
-    """A page's lines, and whether they are those of an ``article`` element."""
+    """A page's lines, and the role of each."""
 
     lines: list[str]
-    in_article: bool
+    roles: list[int]
 
 
 @dataclass
@@ -54,7 +57,9 @@ class _Element:
     name: str
     first_line: int
     end_line: int = 0
-    hidden: bool = False
+    furniture: bool = False
+    # Furniture within a line, such as a button, adds nothing to it.
+    silent: bool = False
     suspect: bool = False
     # The names of this element and all within it, as far as they mark the core of a page.
     landmarks: set[str] = field(default_factory=set)
@@ -64,7 +69,7 @@ class _Reader:
     """Splits a page into ``lines`` and notes which of them each of its ``blocks`` spans."""
 
     def __init__(self, html: str):
-        self.lines, self.is_link, self.blocks = [], [], []
+        self.lines, self.is_link, self.is_furniture, self.blocks = [], [], [], []
         self._open, self._depth = [_Element("", 0)], Counter()
         self._parts, self._has_plain_text = [], False
         position = 0
@@ -81,13 +86,14 @@ class _Reader:
             self._close(self._open[-1].name)
 
     def _add_text(self, text: str) -> None:
-        if text and not self._open[-1].hidden:
+        if text and not self._open[-1].silent:
             self._parts.append(unescape(text))
             self._has_plain_text |= not self._depth["a"] and any(map(str.isalnum, self._parts[-1]))
 
     def _end_line(self) -> None:
         if line := " ".join("".join(self._parts).split()):
             self.lines.append(line)
+            self.is_furniture.append(self._open[-1].furniture)
             self.is_link.append(not self._has_plain_text and not self._depth["h1"] and any(map(str.isalnum, line)))
         self._parts, self._has_plain_text = [], False
 
@@ -104,9 +110,10 @@ class _Reader:
         names = set(re.findall("[a-z]+", f"{values.get('class', '')} {values.get('id', '')}")) if values else set()
         # Inside an article, a header holds its headline and a further article is a reader's comment.
         misplaced = "article" if self._depth["article"] else "header"
-        hidden = name in _FURNITURE or name == misplaced or bool(values) and _is_hidden(values)
+        marked = name in _FURNITURE_ELEMENTS or name == misplaced or bool(values) and _marks_furniture(values)
         suspect = name == "form" or not names.isdisjoint(_FURNITURE_NAMES) or misplaced == "header" in names
-        self._open.append(_Element(name, len(self.lines), hidden=hidden or self._open[-1].hidden, suspect=suspect))
+        furniture, silent = self._open[-1].furniture or marked, self._open[-1].silent or marked and name not in _BLOCKS
+        self._open.append(_Element(name, len(self.lines), furniture=furniture, silent=silent, suspect=suspect))
         self._depth[name] += 1
 
     def _close(self, name: str) -> None:
@@ -116,7 +123,7 @@ class _Reader:
                 self._end_line()
                 self.blocks.append(element)
             element.end_line = len(self.lines)
-            if element.name in ("h1", "main") and element.end_line > element.first_line:
+            if element.name in ("h1", "main") and not element.furniture and element.end_line > element.first_line:
                 element.landmarks.add(element.name)
             self._depth[self._open.pop().name] -= 1
             self._open[-1].landmarks |= element.landmarks
@@ -124,7 +131,7 @@ class _Reader:
                 return
 
 
-def _is_hidden(attributes: dict[str, str]) -> bool:
+def _marks_furniture(attributes: dict[str, str]) -> bool:
     by_role = _FURNITURE_ROLE.search(attributes.get("role", ""))
     return "hidden" in attributes or bool(by_role or _INVISIBLE.search(attributes.get("style", "")))
 
@@ -132,12 +139,13 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 def page_lines(html: str | None) -> PageLines:
     """One line per block, with character references decoded and white space collapsed.
 
-    Left out are scripts, styles, hidden elements, and whatever tag, role, class or id marks as navigation, advert,
-    notice, form or comment. If the page marks its article, only that and its headline remain. Otherwise lines of
-    nothing but links go, and so does what lies outside a container that holds the headline and most of the text.
+    Scripts and styles give no lines. ``FURNITURE`` is what is hidden, and whatever tag, role, class or id marks as
+    navigation, advert, notice, form or comment. If the page marks its article, that and its headline are ``ARTICLE``
+    and the rest is furniture. Otherwise only headlines are ``ARTICLE``; lines of nothing but links are furniture, and
+    so is what lies outside a container that holds the headline and most of the text.
     """
     page = _Reader(html or "")
-    wanted = [True] * len(page.lines)
+    wanted = [not is_furniture for is_furniture in page.is_furniture]
 
     def holding_most() -> list[_Element]:
         """The blocks with more than half of the wanted text, innermost first."""
@@ -156,10 +164,14 @@ def page_lines(html: str | None) -> PageLines:
     present = [block for block in page.blocks if block.landmarks and any(wanted[place] for place in span(block))]
     main = holding_most()
     articles = [block for block in present + main if block.name == "article"]
+    headlines = [block for block in present if block.name == "h1"]
     if articles:
-        headlines = [block for block in present if block.name == "h1" and block.end_line <= articles[0].first_line]
-        scope = [articles[0]] if articles[0].landmarks else [*headlines[-1:], articles[0]]
-        return PageLines([page.lines[place] for block in scope for place in span(block) if wanted[place]], True)
-    containers = [span(block) for block in main if block.landmarks and block.name in ("div", "main", "td")]
-    places = next((lines for lines in containers if len(lines) > 1), range(len(wanted)))
-    return PageLines([page.lines[place] for place in places if wanted[place] and not page.is_link[place]], False)
+        above = [block for block in headlines if block.end_line <= articles[0].first_line]
+        own, unmarked = [articles[0]] if articles[0].landmarks else [*above[-1:], articles[0]], range(0)
+    else:
+        containers = [span(block) for block in main if block.landmarks and block.name in ("div", "main", "td")]
+        unmarked = next((lines for lines in containers if len(lines) > 1), range(len(wanted)))
+        own = [block for block in headlines if block.first_line in unmarked]
+    roles = {place: UNMARKED for place in unmarked if wanted[place] and not page.is_link[place]}
+    roles |= {place: ARTICLE for block in own for place in span(block) if wanted[place]}
+    return PageLines(page.lines, [roles.get(place, FURNITURE) for place in range(len(wanted))])

@@ -8,7 +8,7 @@ from functools import cache
 import pytest
 
 from starloom.llm.extraction import common_subsequence, extract_main_text, page_texts
-from starloom.llm.markup import page_lines
+from starloom.llm.markup import FURNITURE, page_lines
 from starloom.llm.tables import read_pages
 from tests.llm.corpus import LONG_TEXT, prose, table, write_corpus
 
@@ -45,8 +45,8 @@ def texts_of(spark, pages):
     ],
     ids=range(13),
 )
-def test_markup_gives_lines_without_labelled_furniture(page, lines):
-    assert page_lines(page).lines == lines
+def test_markup_labels_furniture(page, lines):
+    assert [line for line, role in zip(*page_lines(page)) if role != FURNITURE] == lines
 
 
 def test_the_alignment_is_a_longest_common_subsequence():
@@ -85,6 +85,15 @@ def test_a_copy_is_no_partner_but_a_heavy_template_is(spark):
     assert (texts[5], texts[6]) == ("Note 5", "Note 6")
 
 
+def test_a_short_page_is_aligned_with_the_whole_of_a_long_one_and_keeps_its_headline(spark):
+    def page(headline, link, *blocks):
+        return plain_page(story("site")[0], f"<h1>{headline}</h1><p>{'<p>'.join(blocks)}", f"<a>{link}</a>", "Imprint")
+
+    short, long = page("Brief", "Long", "Short."), page("Long", "Brief", *story(1))
+    texts = texts_of(spark, [(1, "http://a.example/1", short), (2, "http://a.example/2", long)])
+    assert texts == {1: "Brief\n\nShort.", 2: "\n\n".join(["Long", *story(1)])}
+
+
 def test_an_article_loses_a_line_that_all_neighbours_have_but_keeps_a_quote(spark):
     def lines(page):
         return [*story(page), *["A famous quote."] * (page < 4)]
