@@ -6,7 +6,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import SourceError
@@ -27,11 +27,11 @@ OPTIONAL_COLUMNS = {"prd_end_dt"}
 
 
 class _Outline(NamedTuple):
-    """The number of files with a record, the least and the greatest of their headers, and their odd lines."""
+    """A source's header, its files with a record, those that start with the header, and its lines with odd quotes."""
 
-    parts: int
     names: list[str]
-    other_names: list[str]
+    parts: int
+    headed_parts: int
     odd_lines: int
 
 
@@ -81,37 +81,54 @@ def read_csv(spark: SparkSession, path: str, table: Table, scratch: Scratch) ->
         lines = read_lines(spark, path)
     except AnalysisException as error:
         raise SourceError(f"{path} is missing") from error
-    outline = _outline(records := as_records(lines))
-    if outline.odd_lines:
-        outline = _outline(records := as_records(rejoined(lines, path, scratch)))
-
-    if not outline.parts:
+    records = as_records(lines)
+    if (header := _header(records)) is None:
         raise SourceError(f"{path} is empty")
-    if outline.names != outline.other_names:
-        raise SourceError(f"{path} has {outline.parts} parts, headed {outline.names} and {outline.other_names}")
-    if missing := set(table.columns) - set(outline.names) - OPTIONAL_COLUMNS:
+    if header.odd:
+        records = as_records(rejoined(lines, path, scratch))
+        header = _header(records.orderBy("file", "split", "line"))
+    if missing := set(table.columns) - set(header.names) - OPTIONAL_COLUMNS:
         raise SourceError(f"{path} lacks the columns {sorted(missing)}")
+
+    outline = _outline(records, header.names, table)
+    if outline.headed_parts != outline.parts:
+        raise SourceError(f"{path} has {outline.parts} parts, but {outline.headed_parts} start with {outline.names}")
+    if outline.odd_lines:
+        records = as_records(rejoined(lines, path, scratch))
     return _parse(records, outline, path, table, scratch)
 
 
-def _outline(records: DataFrame) -> _Outline:
-    first = F.expr("min(struct(split, line, text)).text AS first")
-    files = records.groupBy("file").agg(first, F.sum("odd").alias("odd"))
-    names = F.transform(csv_text.fields("first"), csv_text.header_name)
-    return _Outline(*files.agg(F.count("*"), F.min(names), F.max(names), F.sum("odd")).first())
+def _names() -> Column:
+    return F.transform(csv_text.fields("text"), csv_text.header_name)
+
+
+def _header(records: DataFrame) -> Row | None:
+    return records.select(_names().alias("names"), "odd").first()
+
+
+def _spells(names: list[str], table: Table) -> Column:
+    """Whether a record reads like the header. Looking for one column's name settles that for nearly all."""
+    return F.lower("text").contains(next(iter(table.columns))) & (_names() == F.lit(names))
+
+
+def _outline(records: DataFrame, names: list[str], table: Table) -> _Outline:
+    """Only numbers are aggregated, so Spark sorts no lines."""
+    splits = (
+        records.withColumn("header_line", F.when(_spells(names, table), F.col("line")))
+        .groupBy("file", "split")
+        .agg(F.expr("min(line) <=> min(header_line) AS headed"), F.expr("sum(odd) AS odd"))
+    )
+    files = splits.groupBy("file").agg(F.expr("min_by(headed, split) AS headed"), F.expr("sum(odd) AS odd"))
+    return _Outline(names, *files.coalesce(1).selectExpr("count(*)", "count_if(headed)", "sum(odd)").first())
 
 
 def _parse(records: DataFrame, outline: _Outline, path: str, table: Table, scratch: Scratch) -> DataFrame:
     names = outline.names
-    # The first field settles it for nearly every record, before the whole array is compared.
-    spells_header = csv_text.header_name(F.get("record", 0)).eqNullSafe(names[0]) & (
-        F.transform("record", csv_text.header_name) == F.lit(names)
-    )
     records = records.withColumn("record", csv_text.fields("text")).select(
         "record",
         F.lit([names.index(name) if name in names else -1 for name in table.columns]).alias("places"),
         csv_text.is_well_quoted("text").alias("well_quoted"),
-        F.when(spells_header, F.struct("file", "split", "line")).alias("header_at"),
+        F.when(_spells(names, table), F.struct("file", "split", "line")).alias("header_at"),
     )
     rows, found = observed(
         with_types(with_text_columns(records, table), table),

@@ -30,7 +30,7 @@ def as_records(lines: DataFrame) -> DataFrame:
     """Lines that are whole records, without the blank ones and without the CR of a CRLF."""
     text = F.col("text")
     unterminated = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.withColumn("text", unterminated).where(~text.rlike(r"^[ \t]*+\z"))
+    return lines.withColumn("text", unterminated).where(F.ltrim(text, F.lit(" \t")) != "")
 
 
 def rejoined(lines: DataFrame, path: str, scratch: Scratch) -> DataFrame:

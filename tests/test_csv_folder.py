@@ -38,7 +38,7 @@ def test_an_exported_extract_reads_back_unchanged(spark, awkward_dir, tmp_path,
 
 
 def test_columns_are_found_by_normalized_header(spark, tmp_path, scratch, any_split_size):
-    text = '﻿ \r\n Cntry ,"ex\ntra","CID"\r\n"Korea, ""South""",x,a\\\r\n\r\n \t\r\nNA,x,b\r\nshort\r\n,,'
+    text = '\ufeff \r\n Cntry ,"ex\ntra","CID"\r\n"Korea, ""South""",x,a\\\r\n\r\n \t\r\nNA,x,b\r\nshort\r\n,,'
     rows = read_csv(spark, written(tmp_path / "f.csv", text), LOCATIONS, scratch)
     assert bag(rows) == Counter([("a\\", 'Korea, "South"'), ("b", None), (None, "short"), (None, None)])
 
@@ -91,7 +91,7 @@ def test_one_large_file_is_parsed_by_many_tasks_though_its_records_span_lines(sp
         (LOCATIONS, ["cid\na\n"], "lacks the columns"),
         (LOCATIONS, ["cid,cntry\na,b,\n"], "1 records are longer"),
         (LOCATIONS, ["cid,cntry\na,b\n", "cntry,cid\nb,a\n"], "has 2 parts"),
-        (LOCATIONS, ["cid,cntry\na,b\n", "a,b\ncid,cntry\n"], "has 2 parts"),
+        (LOCATIONS, ["cid,cntry\na,b\nc,d\n", "a,b\ncid,cntry\n"], "has 2 parts"),
         (CUSTOMERS, [f"{CUSTOMER_HEADER}\ntbd\n"], "1 hold a number"),
         (CUSTOMERS, [f"{CUSTOMER_HEADER}\n{CUSTOMER_HEADER}\n"], "1 hold a number"),
     ],
