@@ -3,13 +3,14 @@
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DoubleType, FloatType, StringType, StructField
 
 from starloom.scratch import checkpoint, observed
-from starloom.session import shuffle_width
+from starloom.session import concurrently, shuffle_width
 
 # Columns to join on: names that both sides share, or left names mapped to right names.
 JoinKeys = str | Sequence[str] | Mapping[str, str]
@@ -52,20 +53,27 @@ def broadcast_limit(spark: SparkSession) -> int:
 def sized(table: DataFrame, keys: Sequence[str] = ()) -> Sized:
     """Find out whether ``table`` may be broadcast. Do this once for a table that several joins use.
 
-    The table is checkpointed and measured on the way, because neither an estimate nor a compressed file proves
-    it small. Only a plain scan whose files are too large already is left as it is. Name the ``keys`` of a table
-    that may repeat them.
+    Neither an estimate nor a compressed file proves a table small, so its rows are measured: a plain scan where it
+    lies, unless its files are too large already, and anything else on the way into a checkpoint. Name the ``keys``
+    of a table that may repeat them.
     """
-    limit = broadcast_limit(table.sparkSession)
-    if _scanned_bytes(table) > max(limit, 0):
+    limit, stored = broadcast_limit(table.sparkSession), _scanned_bytes(table)
+    if stored > max(limit, 0):
         return Sized(table, small=False)
-    row_bytes = " + ".join(map(_bytes_sql, table.schema))
-    table, seen = observed(table, size=f"coalesce(sum({row_bytes}), 0)")
-    table, size = checkpoint(table), seen.get["size"]
-    if size > limit or not keys or not size:
-        return Sized(table, size <= limit, size=size)
-    per_key = table.coalesce(1).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return Sized(table, True, per_key.agg(F.max("_rows")).first()[0], size)
+    total_bytes = f"coalesce(sum({' + '.join(map(_bytes_sql, table.schema))}), 0)"
+    if not stored:
+        table, seen = observed(table, size=total_bytes)
+        table, size = checkpoint(table), seen.get["size"]
+        if size > limit or not keys or not size:
+            return Sized(table, size <= limit, size=size)
+    per_key = table.coalesce(1).groupBy(*keys).agg(F.expr(f"{total_bytes} AS _bytes"), F.count("*").alias("_rows"))
+    size, most_rows = per_key.selectExpr("coalesce(sum(_bytes), 0)", "coalesce(max(_rows), 1)").first()
+    return Sized(table, size <= limit, most_rows if keys else 1, size)
+
+
+def sized_together(*tables: tuple[DataFrame, str]) -> list[Sized]:
+    """``sized`` for several tables at once, each given with its key."""
+    return concurrently(tables[0][0].sparkSession, [partial(sized, table, [key]) for table, key in tables])
 
 
 def _scanned_bytes(table: DataFrame) -> int:

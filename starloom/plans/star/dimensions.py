@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import UNKNOWN, first_known
-from starloom.operators.joins import lookup
+from starloom.operators.joins import Sized, lookup, sized, sized_together
 from starloom.operators.ordering import number_rows
 from starloom.operators.ranking import first_per_key
 from starloom.plans.star.cleaning import (
@@ -36,17 +36,22 @@ PRODUCT_KEY_ORDER = (
 )
 
 
+def _with_erp(customers: DataFrame, table: DataFrame | Sized, extract: Extract) -> DataFrame:
+    return lookup(customers, table, {"cst_key": "cid"}, nulls_match=True, skew_like=extract.customers)
+
+
+def _with_gender(customers: DataFrame, erp_gender: str = "gen") -> DataFrame:
+    return customers.withColumn("gender", first_known("cst_gndr", erp_gender))
+
+
 def with_demographics(customers: DataFrame, extract: Extract) -> DataFrame:
     """Add the ERP's ``bdate`` and ``gen``, and the surviving ``gender``: the CRM's if known, else the ERP's."""
-    demographics = cleaned_demographics(extract.demographics, extract.as_of)
-    joined = lookup(customers, demographics, {"cst_key": "cid"}, nulls_match=True, skew_like=extract.customers)
-    return joined.withColumn("gender", first_known("cst_gndr", "gen"))
+    return _with_gender(_with_erp(customers, cleaned_demographics(extract.demographics, extract.as_of), extract))
 
 
 def with_location(customers: DataFrame, extract: Extract) -> DataFrame:
     """Add the ERP's ``cntry``, null for a customer without a location row."""
-    locations = cleaned_locations(extract.locations)
-    return lookup(customers, locations, {"cst_key": "cid"}, nulls_match=True, skew_like=extract.customers)
+    return _with_erp(customers, cleaned_locations(extract.locations), extract)
 
 
 def with_category(products: DataFrame, extract: Extract) -> DataFrame:
@@ -56,8 +61,12 @@ def with_category(products: DataFrame, extract: Extract) -> DataFrame:
 
 def customer_rows(extract: Extract) -> DataFrame:
     """The rows of the customer dimension before they get their keys."""
-    customers = with_demographics(cleaned_customers(extract.customers), extract)
-    return with_location(customers, extract).selectExpr(
+    demographics, locations = sized_together(
+        (cleaned_demographics(extract.demographics, extract.as_of), "cid"),
+        (cleaned_locations(extract.locations), "cid"),
+    )
+    customers = _with_gender(_with_erp(cleaned_customers(extract.customers), demographics, extract))
+    return _with_erp(customers, locations, extract).selectExpr(
         "cst_id AS customer_id",
         "cst_key AS customer_number",
         "cst_firstname AS first_name",
@@ -109,9 +118,8 @@ def customer_attributes(extract: Extract) -> DataFrame:
         F.expr("min(bdate) AS earliest_birthdate"),
         F.expr("min(struct(gen, bdate IS NULL, bdate)) FILTER (WHERE gen IS NOT NULL) AS by_gender"),
     )
-    customers = cleaned_customers(extract.customers)
-    joined = lookup(customers, accounts, {"cst_key": "cid"}, nulls_match=True, skew_like=extract.customers)
-    return joined.withColumn("gender", first_known("cst_gndr", "by_gender.gen")).selectExpr(
+    joined = _with_erp(cleaned_customers(extract.customers), sized(accounts), extract)
+    return _with_gender(joined, "by_gender.gen").selectExpr(
         "cst_id AS customer_id",
         "cst_key AS customer_number",
         "cst_firstname AS first_name",

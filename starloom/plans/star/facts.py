@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.joins import Sized, lookup, sized
+from starloom.operators.joins import Sized, lookup, sized, sized_together
 from starloom.operators.key_filter import KeyFilter
 from starloom.plans.star.cleaning import cleaned_sales
 from starloom.plans.star.dimensions import customer_dimension, product_dimension
@@ -49,8 +49,10 @@ class Star(NamedTuple):
 
     def flattened(self, customer_columns: Sequence[str], product_columns: Sequence[str]) -> DataFrame:
         """Every fact row with some columns of its customer and its product; null for a null key."""
-        customers = self.customers.select("customer_key", *customer_columns)
-        products = self.products.select("product_key", *product_columns)
+        customers, products = sized_together(
+            (self.customers.select("customer_key", *customer_columns), "customer_key"),
+            (self.products.select("product_key", *product_columns), "product_key"),
+        )
         with_customer = lookup(self.sales, customers, "customer_key")
         return lookup(with_customer, products, "product_key", skew_like=self.sales)
 
@@ -59,11 +61,10 @@ class KeyResolver:
     """Adds surrogate keys to sales lines. The dimensions are measured once, for any number of batches."""
 
     def __init__(self, customers: DataFrame, products: DataFrame):
-        steps = [
-            partial(sized, customers.select("customer_id", "customer_key"), ["customer_id"]),
-            partial(sized, products.select("product_number", "product_key"), ["product_number"]),
-        ]
-        self._customers, self._products = concurrently(customers.sparkSession, steps)
+        self._customers, self._products = sized_together(
+            (customers.select("customer_id", "customer_key"), "customer_id"),
+            (products.select("product_number", "product_key"), "product_number"),
+        )
 
     def resolve(self, lines: DataFrame) -> DataFrame:
         """Add ``product_key`` and ``customer_key``, null without a match.
