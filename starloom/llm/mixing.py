@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from starloom.llm.frames import packed, short_lived_shuffles, unpacked
 from starloom.llm.tables import read_documents
 from starloom.llm.text import text_digest, word_count
-from starloom.operators.joins import equal, lookup, sized
+from starloom.operators.joins import hot_keys, lookup, sized
 from starloom.operators.ordering import number_rows, running_totals
 from starloom.operators.ranking import first_per_key
-from starloom.scratch import checkpoint, observed
+from starloom.operators.stacking import stack
+from starloom.scratch import checkpoint, counted, observed
 
 WEIGHT_CYCLE = (3, 1, 2)
 
@@ -49,10 +50,22 @@ class Mix:
 
         Adds ``epoch``, from 0, and ``word_offset``, the words that come before it. Order by that to train.
         """
-        key = {"doc_id": "text_id", "digest": "text_digest", "source": "text_source"}
-        texts = packed(self.docs, text_id="doc_id", text_digest=text_digest("text"), text_source="source")
-        texts = first_per_key(texts, list(key.values()), [F.xxhash64(F.col("row").cast("string"))])
-        return unpacked(texts.join(self.schedule.hint("merge"), equal(key)), epoch="epoch", word_offset="word_offset")
+        texts = packed(self.docs, identity=F.struct("doc_id", "source", text_digest("text").alias("digest")))
+        turns = self.schedule.select(F.struct("doc_id", "source", "digest").alias("identity"), "epoch", "word_offset")
+
+        def once(rows: DataFrame) -> DataFrame:
+            return first_per_key(rows, ["identity"], [F.xxhash64(F.col("row").cast("string"))])
+
+        # There are fewer hot keys than pieces of a shuffle, which bounds this broadcast.
+        repeated, count = counted(hot_keys(turns.select("identity")).select("identity"))
+        repeated, parts = F.broadcast(repeated), []
+        if count:
+            own_turns, own_texts = (rows.join(repeated, "identity", "semi") for rows in (turns, texts))
+            parts.append(lookup(own_turns, sized(once(own_texts)), "identity", spread_by=["word_offset"]))
+            turns = turns.join(repeated, "identity", "anti")
+        # The join reuses the shuffle that removes repeated rows, so the texts move once.
+        parts.append(turns.join(once(texts).hint("merge"), "identity"))
+        return unpacked(stack(parts), epoch="epoch", word_offset="word_offset")
 
 
 def plan_mix(

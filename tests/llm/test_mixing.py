@@ -2,10 +2,11 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm.mixing import cyclic_weights, plan_mix, source_mix
-from tests.llm.corpus import DOCUMENTS, table, words
-from tests.support import bag, frame
+from tests.llm.corpus import DOCUMENTS, EIGHT_TASKS, table, words
+from tests.support import bag, executed_plan, frame, settings
 
 
 def targets_by_resharing(sizes):
@@ -67,3 +68,15 @@ def test_every_stretch_of_the_stream_holds_the_sources_in_proportion(spark):
     first = stream(seed=0)
     assert "".join(row.source for row in first) == "aaab" * 60
     assert [row.doc_id for row in first] != [row.doc_id for row in stream(seed=1)]
+
+
+def test_the_texts_are_shuffled_once(docs):
+    assert executed_plan(plan_mix(docs, cyclic_weights(docs)).documents()).count("Exchange hashpartitioning") == 2
+
+
+def test_the_turns_of_a_much_repeated_row_are_shared_out(spark, no_broadcast):
+    docs = spark.range(20_000).selectExpr("least(id, 99) AS doc_id", "'word' AS text", "'a' AS source")
+    with settings(spark, EIGHT_TASKS):
+        stream = plan_mix(docs, cyclic_weights(docs)).documents()
+        sizes = [size for _, size in stream.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 10_000
