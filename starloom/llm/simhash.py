@@ -33,7 +33,8 @@ _SEED = 42
 _SHINGLES_AT_ONCE = 65_536
 # How many variants a task holds in its hash table.
 _VARIANTS_PER_TASK = 500_000
-# The variants outweigh the texts, so they are shuffled in this many parts, one after the other.
+# The variants outweigh the texts, so they are shuffled in this many parts, one after the other. The lowest bits
+# choose the part, which keeps nearly all variants of a fingerprint together, where they compress well.
 _WAVES = 2
 
 
@@ -132,7 +133,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     def variants(masks: Column, wave: int) -> DataFrame:
         flipped = distinct.repartition(tasks, "fingerprint").select("fingerprint", F.explode(masks).alias("mask"))
         emitted = flipped.selectExpr("fingerprint ^ mask AS variant", "fingerprint")
-        return emitted.where(F.pmod(F.xxhash64("variant"), _WAVES) == wave).repartition(tasks, "variant")
+        return emitted.where(F.pmod("variant", _WAVES) == wave).repartition(tasks, "variant")
 
     def links(wave: int) -> DataFrame:
         hubs = variants(_masks(ball), wave).groupBy("variant").agg(F.min("fingerprint").alias("hub"))
