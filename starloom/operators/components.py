@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import Sized, lookup, sized
 from starloom.scratch import Scratch, checkpoint, observed
 
 
@@ -28,17 +28,17 @@ def component_roots(edges: DataFrame) -> DataFrame:
             edges = _small_star(scratch.keep(_large_star(edges)))
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+def _lowest_neighbours(edges: DataFrame) -> Sized:
+    return sized(edges.groupBy("high").agg(F.min("low").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
-    joined = lookup(edges, _lowest_neighbours(edges), {"low": "high"})
+    joined = lookup(edges, _lowest_neighbours(edges), {"low": "high"}, spread_by=["high"])
     return joined.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's other smaller neighbours on to its smallest one."""
-    joined = lookup(edges, _lowest_neighbours(edges), "high")
+    joined = lookup(edges, _lowest_neighbours(edges), "high", spread_by=["low"])
     return joined.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
