@@ -12,11 +12,11 @@ STEM_LETTERS = 4
 
 # The ids before those of the vocabulary: the context of a text's first word, and any word without an id.
 _START, _UNKNOWN, _RESERVED = 0, 1, 2
-_BYTES_AT_ONCE = 4 * 1024**2
+_BYTES_AT_ONCE = 1024**2
 
 
 def in_portions(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of a few megabytes of whole texts, which bound the memory of per-word arrays."""
+    """Consecutive ranges of about a megabyte of whole texts, which bound the memory of per-word arrays."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     starts = np.flatnonzero(np.diff(ends // _BYTES_AT_ONCE, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
