@@ -5,10 +5,14 @@ the template and the rest is the article. Each page is paired with the nearest o
 by longest common subsequence, and the aligned lines are deleted. Adverts and comments that change from page to
 page can't be found that way, so whatever a page's own markup labels as such goes as well.
 
-Only hashes of lines are sorted and paired, in blocks of consecutive URLs, so a host may be of any size.
+Consecutive pages that are near copies of each other form a run. A run counts as one neighbour, so that the fetches
+of one article, however many, don't hide the host's other articles.
+
+Only hashes of lines are sorted and paired, in blocks of consecutive URLs, so a host or a run may be of any size.
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -22,7 +26,7 @@ from starloom.llm.markup import ARTICLE, FURNITURE, page_lines
 from starloom.llm.tables import read_pages
 from starloom.llm.urls import url_host, url_path
 from starloom.operators.joins import lookup, sized
-from starloom.operators.ordering import number_rows
+from starloom.operators.ordering import number_rows, running_totals
 from starloom.scratch import Scratch
 
 MAX_SHARED = 0.8
@@ -46,6 +50,10 @@ class _Page(NamedTuple):
         """The characters of those of the lines that aren't furniture."""
         return sum(self.lengths[line] for line in lines if self.roles[line] != FURNITURE)
 
+    def shared_with(self, other: "_Page") -> set[int]:
+        """The lines that align with the other page."""
+        return set(common_subsequence(self.hashes, other.hashes))
+
 
 def extract_main_text(pages: DataFrame, max_shared: float = MAX_SHARED) -> DataFrame:
     """Add the main ``text`` of each ``html``, its ``n_chars``, and ``n_template_lines``, the unlabelled lines deleted.
@@ -54,12 +62,13 @@ def extract_main_text(pages: DataFrame, max_shared: float = MAX_SHARED) -> DataF
     element goes only if all of the page's eight nearest neighbours, and at least three, align with it.
 
     A null or textless ``html`` gives the empty text. A page that is alone on its host, or whose ``url`` is null or
-    has no host, has no partner and loses only what its markup labels. Equally near pages go by path, then by a hash
-    of their HTML.
+    has no host, has no partner and loses only what its markup labels. Equally near pages go by path, then by the
+    length of their text, then by a hash of their HTML.
 
     Args:
         max_shared: a neighbour with more than this share of a page's text is taken for a copy and passed over. If
-            all are, the one that shares least is the partner, unless it would leave nothing.
+            the host has nothing else, or the eight distinct pages on either side all have that much, the page is
+            mostly template: the one that shares least is the partner, unless it would leave nothing.
     """
 
     @F.arrow_udf("lines array<string>, roles array<tinyint>")
@@ -83,7 +92,7 @@ def extract_main_text(pages: DataFrame, max_shared: float = MAX_SHARED) -> DataF
     )
     with short_lived_shuffles(pages.sparkSession), Scratch(pages.sparkSession) as scratch:
         outlines = scratch.keep(outlines.distinct()).where(F.array_max("roles") > FURNITURE)
-        templates = sized(_templates(outlines, max_shared))
+        templates = sized(_templates(_in_runs(outlines, max_shared, scratch), max_shared))
 
     def is_own(line: Column, place: Column) -> Column:
         return ~F.get("template", place).eqNullSafe(True) & (F.get("page.roles", place) != FURNITURE)
@@ -98,53 +107,92 @@ def extract_main_text(pages: DataFrame, max_shared: float = MAX_SHARED) -> DataF
     )
 
 
-def _templates(outlines: DataFrame, max_shared: float) -> DataFrame:
+def _visits(pages: DataFrame, reach: int) -> DataFrame:
+    """Each page with its own ``block``, and again with any other block that is at most ``reach`` pages away."""
+    blocks = f"sequence((number - {reach}) DIV {_BLOCK_PAGES}, (number + {reach}) DIV {_BLOCK_PAGES})"
+    return pages.withColumn("block", F.explode(F.expr(blocks)))
+
+
+def _pages_of(visitors: pa.Table) -> list[_Page]:
+    return [_Page(**row) for row in visitors.select(_Page._fields).to_pylist()]
+
+
+def _in_runs(outlines: DataFrame, max_shared: float, scratch: Scratch) -> DataFrame:
+    """Add each page's ``number``, the number of its ``run``, and whether it ``opens`` or ``closes`` that run."""
+
+    def is_within(page: _Page, other: _Page) -> bool:
+        return page.text_in(page.shared_with(other)) > max_shared * page.text_in(range(len(page.roles)))
+
+    def differ(page: _Page, other: _Page) -> bool:
+        return not (page.host == other.host and is_within(page, other) and is_within(other, page))
+
+    def find_ends(key: tuple, visitors: pa.Table) -> pa.Table:
+        block = sorted(_pages_of(visitors))
+        breaks = [True, *[differ(*pair) for pair in pairwise(block)], True]
+        ends = pa.table({"number": [page.number for page in block], "opens": breaks[:-1], "closes": breaks[1:]})
+        return ends.filter([page.number // _BLOCK_PAGES == key[0].as_py() for page in block])
+
+    # Where one path has several articles or versions, their lengths bring the fetches of each together.
+    own_lengths = F.zip_with("lengths", "roles", lambda length, role: F.when(role != FURNITURE, length).otherwise(0))
+    measured = outlines.withColumn("chars", F.aggregate(own_lengths, F.lit(0), lambda total, length: total + length))
+    numbered = number_rows(measured, ["host", "path", "chars", "html_hash"], "number", start=0).drop("chars")
+    ends = _visits(numbered, 1).groupBy("block").applyInArrow(find_ends, "number bigint, opens boolean, closes boolean")
+    runs = running_totals(scratch.keep(ends).withColumn("runs", F.col("opens").cast("int")), ["number"], ["runs"])
+    return scratch.keep(numbered.join(runs.selectExpr("number", "running_runs AS run", "opens", "closes"), "number"))
+
+
+def _templates(pages: DataFrame, max_shared: float) -> DataFrame:
     """For each page that loses more than its furniture, a ``template`` flag per line.
 
-    Pages near the edge of a block also visit the next block, so that every page finds all of its neighbours.
+    An earlier run is represented by its last page and a later one by its first. Those visit every block that needs
+    them, however far away, so that every page finds all of its neighbours.
     """
 
     def difference(key: tuple, visitors: pa.Table) -> pa.Table:
-        block = sorted(_Page(**row) for row in visitors.select(_Page._fields).to_pylist())
-        found = []
-        for place, page in enumerate(block):
-            if page.number // _BLOCK_PAGES == key[0].as_py():
-                around = block[max(place - _NEIGHBOURS, 0) : place + _NEIGHBOURS + 1]
-                if page.text_in(shared := _template_lines(page, _nearest(page, around), max_shared)):
+        block = {page.number: page for page in _pages_of(visitors)}
+        marks = visitors.select(["number", "run", "opens", "closes"]).to_pylist()
+        runs = {mark["number"]: mark["run"] for mark in marks}
+        firsts = {mark["run"]: block[mark["number"]] for mark in marks if mark["opens"]}
+        lasts = {mark["run"]: block[mark["number"]] for mark in marks if mark["closes"]}
+        steps, found = range(1, _NEIGHBOURS + 1), []
+        for number, page in block.items():
+            if number // _BLOCK_PAGES == key[0].as_py():
+                run = runs[number]
+                others = [end for step in steps for end in (lasts.get(run - step), firsts.get(run + step)) if end]
+                own_run = [block[at] for step in steps for at in (number - step, number + step) if runs.get(at) == run]
+                shared = _template_lines(page, _nearest(page, others), _nearest(page, own_run), max_shared)
+                if page.text_in(shared):
                     found.append(page._asdict() | {"template": [line in shared for line in range(len(page.hashes))]})
         layout = visitors.select(_PAGE_KEY).schema.append(pa.field("template", pa.list_(pa.bool_())))
         return pa.Table.from_pylist(found, layout)
 
-    numbered = number_rows(outlines, _PAGE_KEY, "number", start=0)
-    blocks = f"sequence((number - {_NEIGHBOURS}) DIV {_BLOCK_PAGES}, (number + {_NEIGHBOURS}) DIV {_BLOCK_PAGES})"
-    visits = numbered.withColumn("block", F.explode(F.expr(blocks))).groupBy("block")
+    earlier = F.sequence(F.min("run") - _NEIGHBOURS, F.min("run") - 1)
+    later = F.sequence(F.max("run") + 1, F.max("run") + _NEIGHBOURS)
+    blocks = _visits(pages, 0).groupBy("block").agg(F.concat(earlier, later).alias("runs"))
+    ends = pages.where("opens OR closes").join(blocks.select("block", F.explode("runs").alias("run")), "run")
+    visits = _visits(pages, _NEIGHBOURS).unionByName(ends).groupBy("block")
     return visits.applyInArrow(difference, "host string, path string, html_hash bigint, template array<boolean>")
 
 
 def _nearest(page: _Page, around: list[_Page]) -> list[_Page]:
-    """The page's neighbours on its host: those with the longest common path first, then the closest in order."""
-
-    def distance(other: _Page) -> tuple[int, int]:
-        return -len(commonprefix([page.path, other.path])), abs(other.number - page.number)
-
-    on_host = [other for other in around if other.host == page.host and other is not page]
-    return sorted(on_host, key=distance)[:_NEIGHBOURS]
+    """Those of the pages that are on the page's host: the longest common path first, and otherwise as given."""
+    on_host = [other for other in around if other.host == page.host]
+    return sorted(on_host, key=lambda other: -len(commonprefix([page.path, other.path])))
 
 
-def _template_lines(page: _Page, neighbours: list[_Page], max_shared: float) -> set[int]:
+def _template_lines(page: _Page, neighbours: list[_Page], own_run: list[_Page], max_shared: float) -> set[int]:
     """The lines that align with the nearest neighbour that is no copy; of the article, those that align with all."""
     whole = page.text_in(range(len(page.roles)))
     article = {line for line, role in enumerate(page.roles) if role == ARTICLE}
     partners, copies = [], []
-    for other in neighbours:
-        shared = set(common_subsequence(page.hashes, other.hashes))
+    for shared in map(page.shared_with, neighbours):
         (copies if page.text_in(shared) > max_shared * whole else partners).append(shared)
-        if partners and not article.intersection(*partners):
+        if len(partners) == _NEIGHBOURS or (partners and not article.intersection(*partners)):
             break
     if partners:
         agreed = article.intersection(*partners) if len(partners) >= _MIN_WITNESSES else set()
         return (partners[0] - article) | agreed
-    least = min(copies, key=page.text_in, default=set())
+    least = min([*copies, *map(page.shared_with, own_run)], key=page.text_in, default=set())
     return least - article if page.text_in(least) < whole else set()
 
 

@@ -85,6 +85,42 @@ def test_a_copy_is_no_partner_but_a_heavy_template_is(spark):
     assert (texts[5], texts[6]) == ("Note 5", "Note 6")
 
 
+def test_any_number_of_fetches_of_a_page_meet_another_article(spark):
+    def site(host, fetches, path, extra, kept):
+        for fetch in range(fetches):
+            page = plain_page("Menu", *story(0), extra.format(fetch), "Imprint")
+            yield f"http://{host}.example/{path.format(fetch)}", page, [*story(0), *[extra.format(fetch)] * kept]
+        yield f"http://{host}.example/m", plain_page("Menu", *story(1), "Imprint"), story(1)
+
+    fetched = [
+        *site("stamps", 20, "a?visit={}", "Fetched at {}", kept=True),
+        *site("adverts", 20, "z?visit={}", "<aside>Advert {}</aside>", kept=False),
+        *site("before", 600, "a/{}", "Fetched at {}", kept=True),
+        *site("behind", 600, "z?visit={}", "Fetched at {}", kept=True),
+    ]
+    texts = texts_of(spark, [(number, url, page) for number, (url, page, _) in enumerate(fetched)])
+    assert sum(texts[number] != "\n\n".join(lines) for number, (*_, lines) in enumerate(fetched)) == 0
+
+
+def test_fetches_of_a_longer_version_hide_no_partner(spark):
+    def fetch(number):
+        return [*story(0), *story("update") * (number % 2), f"Fetched at {number}"]
+
+    pages = [(page, f"http://a.example/a?visit={page}", plain_page("Menu", *fetch(page))) for page in range(80)]
+    texts = texts_of(spark, [*pages, (80, "http://a.example/b", plain_page("Menu", *story(1)))])
+    assert all(texts[page] == "\n\n".join(fetch(page)) for page in range(0, 80, 2))
+
+
+def test_the_fetches_of_an_article_are_one_witness(spark):
+    def lines(page):
+        return [*story(min(page, 4)), *["A famous quote."] * (page >= 3), f"Fetched at {page}"]
+
+    articles = ["<article><p>" + "<p>".join([*lines(page), "Like us"]) for page in range(24)]
+    paths = ["a", "b", "c", "news/1", *["news/2"] * 20]
+    pages = [(page, f"http://a.example/{paths[page]}", article) for page, article in enumerate(articles)]
+    assert texts_of(spark, pages) == {page: "\n\n".join(lines(page)) for page in range(24)}
+
+
 def test_a_short_page_is_aligned_with_the_whole_of_a_long_one_and_keeps_its_headline(spark):
     def page(headline, link, *blocks):
         return plain_page(story("site")[0], f"<h1>{headline}</h1><p>{'<p>'.join(blocks)}", f"<a>{link}</a>", "Imprint")
