@@ -80,9 +80,11 @@ class KneserNeyPair:
     """
 
     def __init__(self, counts: BigramCounts):
-        self._size, self._bigrams = counts.as_word.shape[1], counts.bigrams
-        contexts, words = np.divmod(counts.bigrams, self._size)
-        kept = np.maximum(counts.frequent - DISCOUNT, 0)
+        self._size, order = counts.as_word.shape[1], np.argsort(counts.bigrams)
+        # Sorted, so that a lookup builds no table of the model's size. The last code is above every bigram's.
+        self._bigrams = np.append(counts.bigrams[order], self._size**2)
+        contexts, words = np.divmod(self._bigrams[:-1], self._size)
+        kept = np.maximum(counts.frequent[:, order] - DISCOUNT, 0)
 
         def kept_by(ids: np.ndarray) -> np.ndarray:
             return np.stack([np.bincount(ids, weights, self._size) for weights in kept])
@@ -100,5 +102,6 @@ class KneserNeyPair:
     def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
         """One row per class, with the probability of each bigram's word given its context."""
         contexts, words = np.divmod(bigrams, self._size)
-        listed = pc.index_in(bigrams, pa.array(self._bigrams)).fill_null(len(self._bigrams)).to_numpy()
+        places = np.searchsorted(self._bigrams, bigrams)
+        listed = np.where(self._bigrams[places] == bigrams, places, -1)
         return self._direct[:, listed] + self._backoff[:, contexts] * self._unigram[:, words]

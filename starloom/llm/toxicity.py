@@ -3,7 +3,8 @@
 One bigram model is counted on toxic texts and one on ordinary texts. A text's evidence is the difference of its two
 log-likelihoods per word, and a logistic curve, fitted on examples that were held back, turns that into a score.
 
-Spark does the counting. The model has a fixed largest size, so every task gets it and scoring needs no shuffle.
+Spark does the counting. The model holds every word and bigram that enough examples have. It grows with the examples,
+which are bounded, and not with the corpus, so every task gets it and scoring needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -41,16 +42,17 @@ class Training:
 
     Attributes:
         max_examples: the bound on the labelled texts used. If there are more, a hash of the text picks them.
-        max_words: the most words in the model, and the most stems. Other words count as their stem or as unknown.
-        max_bigrams: the most bigrams in the model. The counts of all others go to the backoff.
-        min_texts: a word, stem or bigram that fewer examples have is treated the same way.
+        max_words: if given, only so many of the most frequent words, and as many stems, are in the model.
+        max_bigrams: the same for bigrams. Either limit costs the rarer class most, so there is none by default.
+        min_texts: a word that fewer examples have counts as its stem, and such a stem as unknown. The counts of
+            such a bigram go to the backoff.
         toxic_share: even a toxic text is mostly ordinary words, so its likelihood mixes this share of the toxic
             model with the rest of the ordinary one. That keeps differences in topic from drowning the few insults.
     """
 
     max_examples: int = 200_000
-    max_words: int = 250_000
-    max_bigrams: int = 250_000
+    max_words: int | None = None
+    max_bigrams: int | None = None
     min_texts: int = 8
     toxic_share: float = 0.01
 
@@ -129,6 +131,12 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, scratch: Sc
     return scratch.keep(examples.selectExpr("text", "toxic", f"text_hash % {_CALIBRATION_PARTS} = 0 AS held_back"))
 
 
+def _frequent(counts: DataFrame, key: str, texts: Column, min_texts: int, limit: int | None) -> DataFrame:
+    """The rows with at least ``min_texts``: all of them, or the ``limit`` most frequent."""
+    frequent = counts.where(texts >= min_texts)
+    return frequent if limit is None else frequent.orderBy(texts.desc(), key).limit(limit)
+
+
 def _vocabulary(examples: DataFrame, training: Training, scratch: Scratch) -> Vocabulary:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,8 +146,8 @@ def _vocabulary(examples: DataFrame, training: Training, scratch: Scratch) -> Vo
                 yield from once_per_text.group_by("word", use_threads=False).aggregate([("text", "count")]).to_batches()
 
     def most_frequent(counts: DataFrame) -> DataFrame:
-        frequent = counts.where(F.col("texts") >= training.min_texts)
-        return scratch.keep(frequent.orderBy(F.desc("texts"), "word").limit(training.max_words).select("word"))
+        frequent = _frequent(counts, "word", F.col("texts"), training.min_texts, training.max_words)
+        return scratch.keep(frequent.select("word"))
 
     counts = examples.select("text").mapInArrow(count_words, "word string, text_count bigint")
     counts = scratch.keep(counts.groupBy("word").agg(F.sum("text_count").alias("texts")))
@@ -180,8 +188,7 @@ def _bigram_counts(examples: DataFrame, vocabulary: Vocabulary, training: Traini
         totals[:, ids] = tallies
         return totals
 
-    texts = F.expr(" + ".join(_TALLIES))
-    frequent = counts.where(texts >= training.min_texts).orderBy(texts.desc(), "bigram").limit(training.max_bigrams)
+    frequent = _frequent(counts, "bigram", F.expr(" + ".join(_TALLIES)), training.min_texts, training.max_bigrams)
     return BigramCounts(*collected(frequent), totals_by(f"bigram DIV {size}"), totals_by(f"bigram % {size}"))
 
 

@@ -90,6 +90,16 @@ def test_the_bounds_on_examples_and_model_hold(spark):
     assert len(small.vocabulary.words) == len(small.vocabulary.stems) == 20
 
 
+def test_ordinary_words_and_bigrams_crowd_out_no_toxic_ones(spark):
+    filler = " ".join(f"w{number}" for number in range(251_000))
+    texts = list(enumerate([f"yon blip {number}" for number in range(8)] + [f"{filler} {end}" for end in "abcdefghi"]))
+    labels = [(number, int(number < 8)) for number, _ in texts]
+    large = train_toxicity(table(spark, "documents", texts), table(spark, "labels", labels))
+    _, toxic = large.models.probabilities(large.vocabulary.bigrams(pa.array(["yon blip"]))[1])
+    assert toxic[1] > 0.9
+    assert len(large.vocabulary.words) == 251_002
+
+
 def test_held_out_labels_change_no_score(spark, tmp_path_factory):
     def scores(labels):
         return toxicity_scores(spark, write_corpus(tmp_path_factory.mktemp("toxic"), documents=EXAMPLES, labels=labels))
