@@ -22,7 +22,7 @@ _SAMPLE_RATE = 0.01
 _PIECES_PER_TASK = 8
 _MIN_PIECE_ROWS = 1000
 # A join that multiplies some rows by more than this is worth a shuffle that shares out its input.
-_MAX_FAN_OUT = 8
+MAX_FAN_OUT = 8
 # Up to this many bytes per task, hashing the table is cheaper than sorting both sides.
 _HASHED_BYTES_PER_TASK = 32 * 1024**2
 
@@ -60,7 +60,7 @@ def sized(table: DataFrame, keys: Sequence[str] = ()) -> Sized:
     limit, stored = broadcast_limit(table.sparkSession), _scanned_bytes(table)
     if stored > max(limit, 0):
         return Sized(table, small=False)
-    total_bytes = f"coalesce(sum({' + '.join(map(_bytes_sql, table.schema))}), 0)"
+    total_bytes = f"coalesce(sum({row_bytes(table)}), 0)"
     if not stored:
         table, seen = observed(table, size=total_bytes)
         table, size = checkpoint(table), seen.get["size"]
@@ -84,6 +84,11 @@ def _scanned_bytes(table: DataFrame) -> int:
     return int(plan.stats().sizeInBytes()) if node.nodeName() == "LogicalRelation" else 0
 
 
+def row_bytes(table: DataFrame) -> str:
+    """SQL for the bytes that a row of ``table`` counts towards the broadcast threshold."""
+    return " + ".join(map(_bytes_sql, table.schema))
+
+
 def _bytes_sql(field: StructField) -> str:
     if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, StringType | BinaryType):
         return "8L"
@@ -119,7 +124,7 @@ def lookup(
     keys = {left: f"_key{place}" for place, left in enumerate(pairs)}
     right = table.rows.withColumnsRenamed({pairs[left]: alias for left, alias in keys.items()})
     if table.small:
-        if table.fan_out > _MAX_FAN_OUT:
+        if table.fan_out > MAX_FAN_OUT:
             rows = rows.repartition(shuffle_width(rows.sparkSession))
         return rows.join(F.broadcast(right), equal(keys, nulls_match), how).drop(*keys.values())
     if not nulls_match:

@@ -9,8 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.money import total_money
+from starloom.functions.money import total_money, total_units
+from starloom.operators.joins import sized
 from starloom.operators.stacking import stack_labelled
+from starloom.operators.star_join import Dimension, star_join
 from starloom.plans.loading.gate import Audit, StarRefused, stage_dimension, stage_fact
 from starloom.plans.loading.run_log import COUNTS, RUN_LOG, count_sources, stage_run_log
 from starloom.plans.star.dimensions import customer_dimension, product_dimension
@@ -109,11 +111,19 @@ class ResumableRefresh:
 
 
 def revenue_by_country_and_category(star: Star) -> DataFrame:
-    """Lines and revenue through both surrogate keys, which comes out wrong if tables of two builds are mixed."""
+    """Lines and revenue through both surrogate keys, which comes out wrong if tables of two builds are mixed.
+
+    The lines are added up per country and product before they meet the products, so no product is a hot key there.
+    """
+    countries = Dimension(sized(star.customers.select("customer_key", "country"), ["customer_key"]), "customer_key")
+    categories = sized(star.products.select("product_key", "category"))
     return (
-        star.flattened(["country"], ["category"])
+        star_join(star.sales, [countries])
+        .groupBy("country", "product_key")
+        .agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"))
+        .join(categories.rows.hint("broadcast" if categories.small else "merge"), "product_key", "left")
         .groupBy("country", "category")
-        .agg(F.count("*").alias("line_count"), total_money("sales").alias("revenue"))
+        .agg(total_units("lines").alias("line_count"), total_money("sales").alias("revenue"))
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.joins import Sized, lookup, sized, sized_together
 from starloom.operators.key_filter import KeyFilter
+from starloom.operators.star_join import Dimension, star_join
 from starloom.plans.star.cleaning import cleaned_sales
 from starloom.plans.star.dimensions import customer_dimension, product_dimension
 from starloom.schemas import BUILT_SALES, STAR_TABLES, Table
@@ -72,7 +73,8 @@ class KeyResolver:
         The current product is used whatever the order date, and a business key that a dimension holds twice
         doubles the line.
         """
-        return _with_keys(lines, self._customers, self._products)
+        products = Dimension(self._products, "product_number", nulls_match=True)
+        return star_join(lines, [products, Dimension(self._customers, "customer_id")])
 
     def resolve_batch(self, lines: DataFrame) -> DataFrame:
         """``resolve`` for a small part of the sales. A large dimension is cut down to their keys, not shuffled."""
@@ -82,12 +84,8 @@ class KeyResolver:
                 return dimension
             return sized(KeyFilter(lines.select(key)).passed(dimension.rows, key), [key])
 
-        return _with_keys(lines, reduced(self._customers, "customer_id"), reduced(self._products, "product_number"))
-
-
-def _with_keys(lines: DataFrame, customers: Sized, products: Sized) -> DataFrame:
-    with_product = lookup(lines, products, "product_number", nulls_match=True)
-    return lookup(with_product, customers, "customer_id", skew_like=lines)
+        with_product = lookup(lines, reduced(self._products, "product_number"), "product_number", nulls_match=True)
+        return lookup(with_product, reduced(self._customers, "customer_id"), "customer_id", skew_like=lines)
 
 
 def sales_lines(raw_lines: DataFrame) -> DataFrame:

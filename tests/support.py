@@ -131,6 +131,27 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(rows):
+    """Compute a DataFrame, and list the number of rows that each shuffle of its plan wrote."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        else:
+            children = node.children()
+            for place in range(children.size()):
+                yield from below(children.apply(place))
+
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return list(below(execution.executedPlan()))
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name) for name in values}
