@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom import schemas
 from starloom.functions.dates import ISO_FORMAT, in_iso_form
 from starloom.schemas import Table
+from starloom.scratch import checkpoint
 from starloom.settings import run_date, source_date_format
 
 
@@ -81,7 +82,8 @@ def read_later_extract(spark: SparkSession, data_dir: str) -> Extract:
         if table not in schemas.FEEDS:
             return rows
         messages = read_table(spark, data_dir, schemas.FEEDS[table]).select("msg_id", *table.columns)
-        return rows.unionByName(messages.distinct().drop("msg_id"))
+        # A build samples, counts and joins its sources, and each of those would shuffle the feed again.
+        return rows.unionByName(checkpoint(messages.distinct().drop("msg_id")))
 
     return Extract(with_feed, run_date(spark))
 

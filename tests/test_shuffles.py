@@ -9,7 +9,7 @@ from starloom.plans.loading.restart import revenue_by_country_and_category
 from starloom.plans.star.facts import build_star
 from starloom.schemas import CUSTOMERS, PRODUCTS, SALES, SALES_FEED
 from starloom.scratch import checkpoint
-from starloom.sources.extract import read_extract
+from starloom.sources.extract import read_extract, read_later_extract
 from tests.support import bag, record, sale, settings, shuffles, version, write_tables
 
 LINES = 20_000
@@ -65,3 +65,9 @@ def test_a_star_join_matches_keys_of_different_types(spark):
 
 def test_revenue_is_added_up_before_it_meets_the_products(star):
     assert sum(shuffles(revenue_by_country_and_category(star._replace(sales=checkpoint(star.sales))))) < LINES / 2
+
+
+def test_a_feed_is_not_shuffled_again_for_each_use_of_the_later_extract(spark, shop_dir):
+    sales = read_later_extract(spark, shop_dir).sales
+    assert shuffles(sales) == []
+    assert sales.count() == LINES + 2
