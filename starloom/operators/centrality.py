@@ -1,19 +1,24 @@
 """Weighted PageRank over the graph in which items are linked by the baskets they share, without listing its links."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, closing, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.baskets import Baskets
+from starloom.operators.copies import count_copies
 from starloom.operators.joins import lookup, sized
-from starloom.scratch import checkpoint, counted
+from starloom.operators.star_join import Dimension, star_join
+from starloom.scratch import checkpoint, counted, observed
 from starloom.session import concurrently, width_for
 
 # About how many targets of one node are kept in one row, so that a best seller or a giant basket spans many tasks.
 _TARGETS_PER_PIECE = 2048
+# Every zone exchanges a sum per item in each round, so there is only one per core until they would exceed this.
+_ROWS_PER_ZONE = 25_000_000
 _CHECKPOINT_EVERY = 2
+_OWN_BASKET = "OVER (PARTITION BY zone, basket)"
 
 
 def item_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -21,86 +26,149 @@ def item_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
 
     In a round, every basket pools what its items offer per unit of link weight. An item then receives the pools of
     its baskets, less its own part of them. A round is thus linear in the rows, however large the baskets are. The
-    rows are partitioned once for either direction, and only the sums move.
+    rows are partitioned once, and only the sums move.
     """
-    graph = BasketGraph(baskets)
-    even_share = 1 / max(graph.item_count, 1)
-
-    def ranked() -> DataFrame:
-        scores = graph.items.select(F.col("id").alias("node"), "pieces", F.lit(even_share).alias("amount"))
-        with _relay(graph.offers(), graph.partitions) as pool, _relay(graph.returns(), graph.partitions) as hand_back:
-            for iteration in range(1, iterations + 1):
-                received = hand_back(pool(scores))
-                scores = received.withColumn("amount", (1 - damping) * even_share + damping * F.col("amount"))
-                if iteration % _CHECKPOINT_EVERY == 0 or iteration == iterations:
-                    scores = checkpoint(scores)
-        return scores.selectExpr("node AS id", "amount AS score")
-
-    scores, neighbours = concurrently(graph.items.sparkSession, [ranked, graph.neighbours])
+    with closing(BasketGraph(baskets)) as graph:
+        even_share = 1 / max(graph.item_count, 1)
+
+        def ranked() -> DataFrame:
+            scores = graph.items.select("id", F.lit(even_share).alias("amount"))
+            with graph.rounds() as passed_on:
+                for iteration in range(1, iterations + 1):
+                    received = passed_on(scores)
+                    scores = received.withColumn("amount", (1 - damping) * even_share + damping * F.col("amount"))
+                    if iteration % _CHECKPOINT_EVERY == 0 or iteration == iterations:
+                        scores = checkpoint(scores)
+            return scores.withColumnRenamed("amount", "score")
+
+        scores, neighbours = concurrently(graph.items.sparkSession, [ranked, graph.neighbours])
     return graph.items.join(neighbours, "id").join(scores, "id").select("item", "neighbours", "score")
 
 
 class BasketGraph:
-    """The baskets of two or more items and their items, under compact ids; those of baskets are negative.
+    """The baskets of two or more items and their items, under compact ids. Close it to free its cache.
+
+    An ordinary basket lies whole in one partition, its zone, so its pool never leaves the task. A large basket is a
+    node of its own, with a negative id, whose rows span many tasks.
 
     Attributes:
-        items: each ``item`` with its ``id``, its number of ``baskets`` and its total link weight, ``strength``.
-        edges: one row per basket and item.
+        items: each ``item`` with its ``id``, its total link weight, ``strength``, the ``zones`` of its ordinary
+            baskets and its number of large ``baskets``.
+        zoned: one row per ordinary basket and item.
+        edges: one row per large basket and item.
     """
 
     def __init__(self, baskets: Baskets):
         def pieces(count: str) -> str:
             return f"int({count} DIV {_TARGETS_PER_PIECE} + 1)"
 
-        sizes = baskets.members.groupBy("basket").agg(F.count("*").alias("members")).where("members > 1")
-        pools = sizes.selectExpr("*", "~monotonically_increasing_id() AS pool", f"{pieces('members')} AS pool_pieces")
-        members = lookup(baskets.members, sized(pools), "basket", "inner", spread_by=["item"])
-        members = checkpoint(members.selectExpr("item", "members", "pool", "pool_pieces", "size IS NOT NULL AS large"))
-        items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.expr("sum(members - 1) AS strength"))
-        self.items, self.item_count = counted(
-            items.selectExpr("*", "monotonically_increasing_id() AS id", f"{pieces('baskets')} AS pieces")
+        spark, self._has_large = baskets.members.sparkSession, baskets.has_large
+        items = baskets.members.groupBy("item").agg(
+            F.expr("count(*) AS rows"), F.expr("count(size) AS baskets"), F.expr("sum(size - 1) AS in_large")
+        )
+        items, seen = observed(items, ordinary="coalesce(sum(rows - baskets), 0)", large="coalesce(sum(baskets), 0)")
+        items = items.selectExpr("*", "monotonically_increasing_id() AS id", f"{pieces('baskets')} AS pieces")
+        items, rows = checkpoint(items), seen.get
+        cores = min(spark.sparkContext.defaultParallelism, width_for(spark, rows["ordinary"]))
+        self._zones = max(cores, rows["ordinary"] // _ROWS_PER_ZONE + 1)
+        self._partitions = width_for(spark, rows["large"])
+
+        ids = Dimension(sized(items.select("item", "id")), "item")
+        self.zoned = (
+            star_join(baskets.members.where("size IS NULL"), [ids])
+            .selectExpr(f"int(pmod(xxhash64(basket), {self._zones})) AS zone", "basket", "id")
+            .repartitionById(self._zones, "zone")
+            .selectExpr("*", f"int(count(*) {_OWN_BASKET}) - 1 AS others")
+            .where("others > 0")
+            .persist()
         )
-        edges = lookup(members, sized(self.items.drop("baskets")), "item", spread_by=["pool"])
-        self.edges, edge_count = counted(edges.drop("item", "members"))
-        self.partitions = width_for(edges.sparkSession, edge_count)
+        in_zones = self.zoned.groupBy("zone", "id").agg(F.sum("others").alias("others"))
+        in_zones = in_zones.groupBy("id").agg(F.sum("others").alias("others"), F.collect_list("zone").alias("zones"))
+        strength = "coalesce(others, 0) + coalesce(in_large, 0) AS strength"
+        linked = items.join(in_zones, "id", "left").selectExpr("item", "id", "zones", "baskets", "pieces", strength)
+        self.items, self.item_count = counted(linked.where("strength > 0"))
+
+        if self._has_large:
+            large = baskets.members.where("size IS NOT NULL")
+            pools = large.select("basket", "size").distinct()
+            pool = ["~monotonically_increasing_id() AS pool", f"{pieces('size')} AS pool_pieces"]
+            edges = lookup(large, sized(pools.selectExpr("basket", *pool)), "basket", spread_by=["item"])
+            ids = sized(items.where("baskets > 0").select("item", "id", "pieces"))
+            edges = lookup(edges, ids, "item", skew_like=large, spread_by=["pool"])
+            self.edges = checkpoint(edges.select("id", "pieces", "pool", "pool_pieces"))
+        else:
+            self.edges = spark.range(0).selectExpr("id", "1 AS pieces", "id AS pool", "1 AS pool_pieces")
+
+    def close(self) -> None:
+        """Drop the cached rows."""
+        self.zoned.unpersist()
 
     def offers(self) -> DataFrame:
-        """The steps from items to pools. Each item also has a pool of its own, under its own id."""
-        steps = self.edges.selectExpr("id", "pieces", "1 / strength", "pool", "pool_pieces")
-        return steps.union(self.items.selectExpr("id", "pieces", "1 / strength", "id", "1"))
+        """The steps from items to the pools of large baskets. Each of those items also has a pool under its own id."""
+        steps = self.edges.selectExpr("id", "pieces", "1D", "pool", "pool_pieces")
+        return steps.union(self.items.where("baskets > 0").selectExpr("id", "pieces", "1D", "id", "1"))
 
     def returns(self) -> DataFrame:
-        """The steps from pools to items. An item's own pool takes its part out of each of its baskets again."""
+        """The steps from those pools to items. An item's own pool takes its part out of each of its baskets again."""
         steps = self.edges.selectExpr("pool", "pool_pieces", "1D", "id", "pieces")
-        return steps.union(self.items.selectExpr("id", "1", "-double(baskets)", "id", "pieces"))
+        return steps.union(self.items.where("baskets > 0").selectExpr("id", "1", "-double(baskets)", "id", "pieces"))
+
+    @contextmanager
+    def rounds(self) -> Iterator:
+        """A function that shares each ``id``'s ``amount`` among its neighbours, by link weight, and sums it there."""
+        with ExitStack() as cached:
+            routes = self.items.select("id", "strength", "zones", "pieces").repartition(self._zones, "id").persist()
+            cached.callback(routes.unpersist)
+            routes.count()
+            steps = [self.offers(), self.returns()] if self._has_large else []
+            relays = [cached.enter_context(_relay(each, self._partitions)) for each in steps]
+
+            def passed_on(amounts: DataFrame) -> DataFrame:
+                offers = routes.join(amounts.repartition(self._zones, "id").hint("shuffle_hash"), "id")
+                offers = offers.withColumn("amount", F.expr("amount / strength"))
+                sent = offers.selectExpr("explode(zones) AS zone", "id", "amount").repartitionById(self._zones, "zone")
+                met = self.zoned.join(sent.hint("shuffle_hash"), ["zone", "id"])
+                received = met.selectExpr("id", f"sum(amount) {_OWN_BASKET} - amount AS amount")
+                if relays:
+                    pool, hand_back = relays
+                    from_large = hand_back(pool(offers.selectExpr("id AS node", "pieces", "amount")))
+                    received = received.union(from_large.select("node", "amount"))
+                return received.groupBy("id").agg(F.sum("amount").alias("amount"))
+
+            yield passed_on
 
     def neighbours(self) -> DataFrame:
         """Each item's ``id`` and the number of other items in the union of its baskets.
 
-        Baskets are united as bitmaps, 64 ids to a word. The large ones are united only once for each class of items
-        that lie in the same large baskets, which two independent 64-bit hashes of those baskets identify.
+        Ordinary baskets list their pairs. Large ones are united as bitmaps, 64 ids to a word, and only once for each
+        class of items that lie in the same large baskets, which two independent 64-bit hashes of those identify.
         """
-        words = self.edges.groupBy("pool", "large", F.expr("id DIV 64 AS word"))
-        words = checkpoint(words.agg(F.expr("bit_or(shiftleft(1L, int(id % 64))) AS bits")))
-
-        def united(owners: DataFrame, owner: str, which: str) -> DataFrame:
-            seen = lookup(owners, words.where(which).drop("large"), "pool", "inner", spread_by=[owner])
-            return seen.groupBy(owner, "word").agg(F.bit_or("bits").alias("bits"))
-
-        large = self.edges.where("large").select("id", "pool")
+        pairs = self.zoned.selectExpr("id", f"collect_list(id) {_OWN_BASKET} AS ids")
+        pairs = count_copies(pairs.selectExpr("id AS a", "explode(ids) AS b").where("a < b"), "baskets")
+        near = pairs.selectExpr("stack(2, a, b, b, a) AS (id, other)")
+        parts = self._with_large_baskets(near) if self._has_large else near.selectExpr("id", "1L AS reached")
+        return checkpoint(parts.groupBy("id").agg(F.sum("reached").alias("neighbours")))
+
+    def _with_large_baskets(self, near: DataFrame) -> DataFrame:
+        """Rows whose ``reached`` adds up to an ``id``'s neighbours in large baskets and its other ``near`` ones."""
+        words = self.edges.groupBy("pool", F.expr("id DIV 64 AS word"))
+        words = words.agg(F.expr("bit_or(shiftleft(1L, int(id % 64))) AS bits"))
+        large = self.edges.select("id", "pool")
         signature = F.expr("struct(bit_xor(xxhash64(pool)), bit_xor(xxhash64(1, pool))) AS kind")
         kinds = sized(large.groupBy("id").agg(signature))
         in_large = lookup(large, kinds, "id", spread_by=["pool"]).select("kind", "pool").distinct()
-        far = sized(united(in_large, "kind", "large").withColumnRenamed("bits", "far_bits"))
-        reach = far.rows.groupBy("kind").agg(F.expr("sum(bit_count(far_bits)) AS reached"))
-
-        near = lookup(self.edges.where("NOT large").select("id", "pool"), kinds, "id", spread_by=["pool"])
-        near = united(near.selectExpr("struct(id, kind) AS own", "pool"), "own", "NOT large")
-        further = lookup(near.select("own.*", "word", "bits"), far, ["kind", "word"], spread_by=["id"])
-        parts = further.selectExpr("id", "bit_count(bits & ~coalesce(far_bits, 0)) AS reached").union(
+        seen = lookup(in_large, words, "pool", "inner", spread_by=["kind"])
+        far = sized(seen.groupBy("kind", "word").agg(F.bit_or("bits").alias("bits")))
+        reach = far.rows.groupBy("kind").agg(F.expr("sum(bit_count(bits)) - 1 AS reached"))
+
+        if not (kinds.small and far.small):
+            # Joins that shuffle sample their rows first.
+            near = checkpoint(near)
+        near = lookup(near, kinds, "id", spread_by=["other"]).selectExpr("*", "other DIV 64 AS word")
+        further = lookup(near, far, ["kind", "word"], spread_by=["id", "other"])
+        return further.selectExpr("id", "1L - coalesce(getbit(bits, int(other % 64)), 0) AS reached").union(
             lookup(kinds.rows, sized(reach), "kind", spread_by=["id"]).select("id", "reached")
         )
-        return checkpoint(parts.groupBy("id").agg(F.expr("sum(reached) - 1 AS neighbours")))
 
 
 @contextmanager

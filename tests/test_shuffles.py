@@ -1,8 +1,12 @@
 """How many rows the jobs shuffle once their dimensions are too large to broadcast whole."""
 
+from contextlib import closing
+
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.baskets import Baskets
+from starloom.operators.centrality import BasketGraph
 from starloom.operators.joins import sized
 from starloom.operators.star_join import Dimension, star_join
 from starloom.plans.loading.restart import revenue_by_country_and_category
@@ -71,3 +75,11 @@ def test_a_feed_is_not_shuffled_again_for_each_use_of_the_later_extract(spark, s
     sales = read_later_extract(spark, shop_dir).sales
     assert shuffles(sales) == []
     assert sales.count() == LINES + 2
+
+
+def test_ranking_moves_sums_per_item_and_nothing_per_ordinary_basket(spark):
+    rows = spark.range(LINES).selectExpr("id DIV 4 AS basket", "id % 50 AS item")
+    with closing(BasketGraph(Baskets(rows, "basket", "item"))) as graph, graph.rounds() as passed_on:
+        received = passed_on(graph.items.selectExpr("id", "1D AS amount"))
+        assert sum(shuffles(received)) <= 10 * 50
+        assert [row.amount for row in received.collect()] == pytest.approx([1] * 50)
