@@ -54,8 +54,7 @@ class Star(NamedTuple):
             (self.customers.select("customer_key", *customer_columns), "customer_key"),
             (self.products.select("product_key", *product_columns), "product_key"),
         )
-        with_customer = lookup(self.sales, customers, "customer_key")
-        return lookup(with_customer, products, "product_key", skew_like=self.sales)
+        return star_join(self.sales, [Dimension(customers, "customer_key"), Dimension(products, "product_key")])
 
 
 class KeyResolver:

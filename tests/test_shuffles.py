@@ -83,3 +83,10 @@ def test_ranking_moves_sums_per_item_and_nothing_per_ordinary_basket(spark):
         received = passed_on(graph.items.selectExpr("id", "1D AS amount"))
         assert sum(shuffles(received)) <= 10 * 50
         assert [row.amount for row in received.collect()] == pytest.approx([1] * 50)
+
+
+def test_reading_the_star_back_leaves_most_sales_in_place(star):
+    sales = checkpoint(star.sales)
+    flat = star._replace(sales=sales).flattened(["customer_id"], ["product_number"])
+    assert sum(shuffles(flat)) < LINES / 2
+    assert bag(flat.select(sales.columns)) == bag(sales)
