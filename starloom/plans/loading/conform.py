@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.constraints import any_breach, narrowed, oversized_values
 from starloom.operators.stacking import stack
-from starloom.plans.star.facts import KeyResolver, build_dimensions, sales_lines
+from starloom.plans.star.facts import build_star
 from starloom.schemas import BUILT_TABLES, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, STAR_TABLES, Table
 from starloom.session import concurrently
 from starloom.sinks.warehouse import Staged, Warehouse
@@ -23,22 +23,16 @@ BUSINESS_KEYS = {DIM_CUSTOMERS: "customer_id", DIM_PRODUCTS: "product_number", F
 def conform_star(warehouse: Warehouse, extract: Extract) -> DataFrame:
     """Build the star, store fitting rows in the warehouse's types and the others whole, and list the bad values.
 
-    The fact's limits concern only a line's own values, so lines are sorted before their keys are looked up
-    and each passes through the joins once.
+    The fact's limits concern only a line's own values, so Spark sorts the lines before their keys are looked up
+    and each passes through the joins once. The joins are prepared once for both kinds.
     """
-    customers, products = build_dimensions(extract)
-    keys = KeyResolver(customers, products)
-    inputs = {DIM_CUSTOMERS: customers, DIM_PRODUCTS: products, FACT_SALES: sales_lines(extract.sales)}
-
-    def rows_where(table: Table, condition: str) -> DataFrame:
-        rows = inputs[table].where(condition)
-        return keys.resolve(rows).select(*table.columns) if table is FACT_SALES else rows
+    built = dict(zip(STAR_TABLES, build_star(extract)))
 
     def stage_fitting(table: Table) -> Staged:
-        return warehouse.stage(FITTING[table], narrowed(rows_where(table, f"NOT {any_breach(table)}"), table))
+        return warehouse.stage(FITTING[table], narrowed(built[table].where(f"NOT {any_breach(table)}"), table))
 
     def stage_others(table: Table) -> Staged:
-        return warehouse.stage(QUARANTINED[table], rows_where(table, any_breach(table)))
+        return warehouse.stage(QUARANTINED[table], built[table].where(any_breach(table)))
 
     writes = [partial(stage, table) for table in STAR_TABLES for stage in (stage_fitting, stage_others)]
     warehouse.publish(concurrently(warehouse.spark, writes))

@@ -9,10 +9,12 @@ from starloom.operators.baskets import Baskets
 from starloom.operators.centrality import BasketGraph
 from starloom.operators.joins import sized
 from starloom.operators.star_join import Dimension, star_join
+from starloom.plans.loading.conform import FITTING, QUARANTINED, conform_star
 from starloom.plans.loading.restart import revenue_by_country_and_category
 from starloom.plans.star.facts import build_star
-from starloom.schemas import CUSTOMERS, PRODUCTS, SALES, SALES_FEED
+from starloom.schemas import CUSTOMERS, FACT_SALES, PRODUCTS, SALES, SALES_FEED
 from starloom.scratch import checkpoint
+from starloom.sinks.warehouse import Warehouse
 from starloom.sources.extract import read_extract, read_later_extract
 from tests.support import bag, record, sale, settings, shuffles, version, write_tables
 
@@ -90,3 +92,22 @@ def test_reading_the_star_back_leaves_most_sales_in_place(star):
     flat = star._replace(sales=sales).flattened(["customer_id"], ["product_number"])
     assert sum(shuffles(flat)) < LINES / 2
     assert bag(flat.select(sales.columns)) == bag(sales)
+
+
+@pytest.fixture
+def staged(monkeypatch):
+    """The rows that were last written to each table of any warehouse."""
+    frames, stage = {}, Warehouse.stage
+
+    def noted(warehouse, table, rows, replaces=None):
+        frames[table.name] = rows
+        return stage(warehouse, table, rows, replaces)
+
+    monkeypatch.setattr(Warehouse, "stage", noted)
+    return frames
+
+
+def test_conforming_shuffles_few_lines_and_none_twice(spark, shop_dir, warehouse, staged):
+    assert conform_star(warehouse, read_extract(spark, shop_dir)).count() == 1
+    assert sum(shuffles(staged[FITTING[FACT_SALES].name])) < LINES / 2
+    assert sum(shuffles(staged[QUARANTINED[FACT_SALES].name])) < 2 * KEYS
