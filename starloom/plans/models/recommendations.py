@@ -6,7 +6,9 @@ with many imagined purchases, so only a long history moves them off the best sel
 made with few.
 
 Within a category, and among all products of categories that the customer has never bought in, both scores fall with
-popularity. So the true best products are always among the first few unbought ones of those lists.
+popularity. So the true best products are always among the first few unbought ones of those lists, here called shelves.
+What a customer has bought from the front of a shelf fits into one bitmap, so the candidates there need no join to the
+purchases. Only for those who have nearly the whole front does the search go deeper.
 """
 
 from datetime import date
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import lookup, sized
 from starloom.operators.ordering import number_rows
 from starloom.operators.ranking import first_per_key, top_per_key
+from starloom.operators.star_join import Dimension, star_join
 from starloom.plans.models.customers import CUTOFF
 from starloom.plans.star.cleaning import VERSION_TIES, product_versions
 from starloom.plans.star.facts import sales_lines
@@ -28,84 +31,140 @@ HALF_LIFE_DAYS = 180
 IMAGINED_FOR_SAFE_PICKS = 1000
 IMAGINED_FOR_DISCOVERY = 15
 
-_RANKS_PER_ROW = 4096
+# The positions of a shelf that one bitmap covers.
+_FRONT = 64
+# The shelf of all products. Those of the categories have positive numbers.
+_ALL_PRODUCTS = 0
+_POSITIONS_PER_ROW = 4096
 
 
-def _purchases(lines: DataFrame, versions: DataFrame, cutoff: date) -> DataFrame:
-    """Each customer's distinct listed products before the cutoff, with the category and a fading weight."""
-    listed = first_per_key(versions, ["prd_key"], [F.desc_nulls_last("prd_start_dt"), *VERSION_TIES])
-    bought = (
+def _purchases(lines: DataFrame, cutoff: date) -> DataFrame:
+    """Each customer's distinct products before the cutoff, with a fading weight."""
+    return (
         lines.where(f"customer_id IS NOT NULL AND order_date < DATE '{cutoff}'")
         .groupBy("customer_id", "product_number")
         .agg(F.expr(f"pow(0.5, datediff(DATE '{cutoff}', max(order_date)) / {HALF_LIFE_DAYS}) AS weight"))
         # Whole numbers add up to the same total in any order, and nothing fades to zero.
         .withColumn("weight", F.expr("1 + bigint(weight * 1000000)"))
     )
-    return lookup(bought, listed.select("prd_key", "cat_id"), {"product_number": "prd_key"}, "inner", skew_like=lines)
 
 
-def _catalogue(purchases: DataFrame) -> DataFrame:
-    """The bought products by ``rank`` of popularity, with their share of all demand and of their category's."""
-    demand = purchases.groupBy("product_number", "cat_id").agg(F.sum("weight").alias("demand"))
+def _catalogue(purchases: DataFrame, versions: DataFrame) -> DataFrame:
+    """The listed products that were bought, with their ``share`` of all demand and the ``lead`` in their category's.
+
+    Popularity gives each a ``rank`` among all and a ``position`` on its category's ``shelf``, both from 0.
+    """
+    listed = first_per_key(versions, ["prd_key"], [F.desc_nulls_last("prd_start_dt"), *VERSION_TIES])
+    demand = purchases.groupBy("product_number").agg(F.sum("weight").alias("demand"))
+    demand = demand.join(listed.selectExpr("prd_key AS product_number", "cat_id").hint("merge"), "product_number")
     demand, total = observed(demand, all="coalesce(sum(demand), 1)")
-    ranked = number_rows(checkpoint(demand), [F.desc("demand"), "product_number"], "rank")
-    categories = ranked.groupBy("cat_id").agg(F.sum("demand").alias("category_demand"))
-    return lookup(ranked, categories, "cat_id").selectExpr(
-        "rank", "product_number", "cat_id", f"demand / {total.get['all']} AS share", "demand / category_demand AS lead"
+    ranked = number_rows(checkpoint(demand), [F.desc("demand"), "product_number"], "rank", start=0)
+    shelved = number_rows(ranked, ["cat_id", "rank"], "slot")
+    categories = shelved.groupBy("cat_id").agg(F.sum("demand").alias("category_demand"), F.min("slot").alias("shelf"))
+    return lookup(shelved, categories, "cat_id").selectExpr(
+        "product_number",
+        "rank",
+        "shelf",
+        "slot - shelf AS position",
+        f"demand / {total.get['all']} AS share",
+        "demand / category_demand AS lead",
     )
 
 
-def _shelves(catalogue: DataFrame) -> DataFrame:
-    """Each category's products by ``rank``, then all products under a null category, at consecutive ``position``s."""
-    entries = catalogue.selectExpr("rank", "explode(array(cat_id, NULL)) AS cat_id")
-    return number_rows(entries, ["cat_id", "rank"], "position")
+def _on_both_shelves(products: DataFrame) -> DataFrame:
+    """Each row once on the shelf of its category and once on that of all products."""
+    places = f"stack(2, shelf, position, {_ALL_PRODUCTS}L, rank) AS (shelf, position)"
+    return products.selectExpr("* EXCEPT (shelf, position)", places)
+
+
+def _tastes(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """One row for each customer and shelf that they have bought from.
+
+    ``own`` counts their products of a category and ``taken`` marks those at the shelf's front. The first ``reach``
+    positions hold enough unbought products for all places, and so do the products with a share of at least ``floor``.
+    """
 
+    def marks(position: str) -> str:
+        return f"bit_or(IF({position} < {_FRONT}, shiftleft(1L, int({position})), 0L))"
 
-def _candidate_ranks(tastes: DataFrame, shelves: DataFrame) -> DataFrame:
-    """For a customer who has n products of a shelf, the first n + ``PLACES``, of which enough must be unbought.
+    def reach(own: str, taken: str) -> str:
+        return f"IF(bit_count({taken}) + {PLACES} <= {_FRONT}, bit_count({taken}), {own}) + {PLACES}"
+
+    best_shares = sorted((row.share for row in catalogue.where(f"rank < {_FRONT}").collect()), reverse=True)
+    floor = F.zeroifnull(F.try_element_at(F.lit([*best_shares, 0.0]), F.col("whole_reach").cast("int")))
+    customer = "OVER (PARTITION BY customer_id)"
+    return (
+        owned.groupBy("customer_id", "shelf")
+        .agg(F.expr("count(*) AS own"), F.expr(f"{marks('position')} AS taken"), F.expr(f"{marks('rank')} AS best"))
+        .selectExpr(
+            "*",
+            f"sum(own) {customer} AS all_own",
+            f"bit_or(best) {customer} AS all_taken",
+            f"shelf = min(shelf) {customer} AS is_first",
+        )
+        .selectExpr("*", f"{reach('all_own', 'all_taken')} AS whole_reach")
+        .withColumn("floor", floor)
+        .selectExpr(
+            "customer_id",
+            "floor",
+            "is_first",
+            f"""stack(2, shelf, own, taken, {reach("own", "taken")},
+                         {_ALL_PRODUCTS}L, 0L, all_taken, whole_reach) AS (shelf, own, taken, reach)""",
+        )
+        .where(f"is_first OR shelf != {_ALL_PRODUCTS}")
+        .drop("is_first")
+    )
+
+
+def _behind_the_front(tastes: DataFrame, owned: DataFrame) -> DataFrame:
+    """The first unbought positions that the bitmaps don't cover, for the tastes that reach that far.
 
     The positions are counted out in two steps with a shuffle between, since one account may have bought everything.
     """
-    overall = tastes.groupBy("customer_id").agg(F.sum("own").alias("own"))
-    bounds = shelves.groupBy("cat_id").agg(F.min("position").alias("start"), F.max("position").alias("end"))
-    owned = tastes.unionByName(overall, allowMissingColumns=True)
+    deep = tastes.where(f"reach > {_FRONT}")
     positions = (
-        lookup(owned, sized(bounds), "cat_id", nulls_match=True, spread_by=["customer_id"])
-        .selectExpr("customer_id", "start", f"least(start + own + {PLACES - 1}, end) AS last")
-        .selectExpr("*", f"explode(sequence(start, last, {_RANKS_PER_ROW})) AS first")
-        .repartition("customer_id", "first")
-        .selectExpr("customer_id", f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS position")
+        deep.selectExpr("*", f"explode(sequence({_FRONT}L, reach - 1, {_POSITIONS_PER_ROW})) AS first")
+        .repartition("customer_id", "shelf", "first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {_POSITIONS_PER_ROW}, reach) - 1)) AS position")
     )
-    ranks = lookup(positions, sized(shelves.select("position", "rank")), "position", spread_by=["customer_id"])
-    return ranks.select("customer_id", "rank")
+    theirs = lookup(owned, deep.select("customer_id").distinct(), "customer_id", "semi", spread_by=["rank"])
+    unbought = positions.join(_on_both_shelves(theirs).hint("merge"), ["customer_id", "shelf", "position"], "anti")
+    return top_per_key(unbought, ["customer_id", "shelf"], ["position"], PLACES).select(*tastes.columns, "position")
+
+
+def _candidates(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The first few unbought products of each shelf that a customer has bought from, with the customer's taste."""
+    tastes, seen = observed(_tastes(owned, catalogue), deep=f"count_if(reach > {_FRONT})")
+    tastes, shelves, place = checkpoint(tastes), _on_both_shelves(catalogue), ["shelf", "position"]
+    front = tastes.selectExpr("*", f"explode(sequence(0L, least(reach, {_FRONT}) - 1)) AS position")
+    front = front.where("getbit(taken, int(position)) = 0")
+    found = lookup(front, shelves.where(f"position < {_FRONT}"), place, "inner", spread_by=["customer_id"])
+    if not seen.get["deep"]:
+        return found
+    behind = checkpoint(_behind_the_front(tastes, owned))
+    return found.unionByName(lookup(behind, sized(shelves), place, "inner", spread_by=["customer_id"]))
 
 
 def recommend(lines: DataFrame, versions: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """``PLACES`` products for each buyer before ``cutoff`` that they hadn't bought; fewer only if fewer remain."""
-    purchases = checkpoint(_purchases(lines, versions, cutoff))
-    catalogue = sized(_catalogue(purchases))
-    tastes = checkpoint(purchases.groupBy("customer_id", "cat_id").agg(F.count("*").alias("own")))
-
-    ranks = _candidate_ranks(tastes, _shelves(catalogue.rows))
-    candidates = lookup(ranks.distinct(), catalogue, "rank", "inner", skew_like=ranks, spread_by=["customer_id"])
-    unbought = candidates.join(purchases, ["customer_id", "product_number"], "anti")
-    weighed = lookup(unbought, sized(tastes), ["customer_id", "cat_id"], skew_like=purchases, spread_by=["rank"])
-    scored = weighed.selectExpr(
-        "customer_id",
-        "product_number",
-        "rank",
-        f"coalesce(own, 0) * lead + {IMAGINED_FOR_SAFE_PICKS} * share AS safe",
-        f"coalesce(own, 0) * lead + {IMAGINED_FOR_DISCOVERY} * share AS daring",
-    )
+    purchases = checkpoint(_purchases(lines, cutoff))
+    catalogue = checkpoint(_catalogue(purchases, versions))
+    places = Dimension(sized(catalogue.drop("share", "lead")), "product_number")
+    owned = star_join(purchases, [places]).where("rank IS NOT NULL").select("customer_id", "rank", "shelf", "position")
 
-    # The best few by either score are enough to fill every place, and are found before the shuffle.
-    both_ways = scored.selectExpr("*", "stack(2, 'safe', safe, 'daring', daring) AS (way, score)")
-    shortlist = top_per_key(both_ways, ["customer_id", "way"], [F.desc("score"), "rank"], PLACES)
+    # The shelf of all products scores without a taste. If that matters, the product's own shelf offers it too.
     own_list = "PARTITION BY customer_id ORDER BY"
     return (
-        shortlist.select(scored.columns)
+        _candidates(owned, catalogue)
+        .selectExpr(
+            "*",
+            f"own * lead + {IMAGINED_FOR_SAFE_PICKS} * share AS safe",
+            f"own * lead + {IMAGINED_FOR_DISCOVERY} * share AS daring",
+        )
+        .where(f"safe >= {IMAGINED_FOR_SAFE_PICKS} * floor OR daring >= {IMAGINED_FOR_DISCOVERY} * floor")
         .repartition("customer_id")
-        .distinct()
+        .groupBy("customer_id", "product_number", "rank")
+        .agg(F.max("safe").alias("safe"), F.max("daring").alias("daring"))
         .selectExpr("*", f"least(row_number() OVER ({own_list} safe DESC, rank), {PLACES}) AS safe_place")
         .selectExpr("*", f"row_number() OVER ({own_list} safe_place, daring DESC, rank) AS place")
         .select("customer_id", "place", "product_number")

@@ -11,6 +11,7 @@ from starloom.operators.joins import sized
 from starloom.operators.star_join import Dimension, star_join
 from starloom.plans.loading.conform import FITTING, QUARANTINED, conform_star
 from starloom.plans.loading.restart import revenue_by_country_and_category
+from starloom.plans.models.recommendations import product_recommendations
 from starloom.plans.star.facts import build_star
 from starloom.schemas import CUSTOMERS, FACT_SALES, PRODUCTS, SALES, SALES_FEED
 from starloom.scratch import checkpoint
@@ -94,6 +95,11 @@ def test_reading_the_star_back_leaves_most_sales_in_place(star):
     assert bag(flat.select(sales.columns)) == bag(sales)
 
 
+def test_only_the_shortlist_of_recommendations_is_shuffled(spark, shop_dir):
+    result = product_recommendations(spark, shop_dir)
+    assert sum(shuffles(result)) < 4 * result.count()
+
+
 @pytest.fixture
 def staged(monkeypatch):
     """The rows that were last written to each table of any warehouse."""
