@@ -10,14 +10,14 @@ from starloom.operators.centrality import BasketGraph
 from starloom.operators.joins import sized
 from starloom.operators.star_join import Dimension, star_join
 from starloom.plans.loading.conform import FITTING, QUARANTINED, conform_star
-from starloom.plans.loading.restart import revenue_by_country_and_category
+from starloom.plans.loading.restart import revenue_by_country_and_category, stage_row_counts
 from starloom.plans.models.recommendations import product_recommendations
 from starloom.plans.star.facts import build_star
-from starloom.schemas import CUSTOMERS, FACT_SALES, PRODUCTS, SALES, SALES_FEED
+from starloom.schemas import BUILT_SALES, CUSTOMERS, FACT_SALES, PRODUCTS, SALES, SALES_FEED
 from starloom.scratch import checkpoint
 from starloom.sinks.warehouse import Warehouse
 from starloom.sources.extract import read_extract, read_later_extract
-from tests.support import bag, record, sale, settings, shuffles, version, write_tables
+from tests.support import assert_as_defined, bag, record, sale, settings, shuffles, version, write_tables
 
 LINES = 20_000
 KEYS = 1000
@@ -117,3 +117,8 @@ def test_conforming_shuffles_few_lines_and_none_twice(spark, shop_dir, warehouse
     assert conform_star(warehouse, read_extract(spark, shop_dir)).count() == 1
     assert sum(shuffles(staged[FITTING[FACT_SALES].name])) < LINES / 2
     assert sum(shuffles(staged[QUARANTINED[FACT_SALES].name])) < 2 * KEYS
+
+
+def test_a_counted_refresh_leaves_most_sales_in_place(spark, shop_dir, staged):
+    assert_as_defined(stage_row_counts(spark, shop_dir), "stage_row_counts", shop_dir)
+    assert sum(shuffles(staged[BUILT_SALES.name])) < LINES / 2
