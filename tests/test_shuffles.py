@@ -13,6 +13,7 @@ from starloom.plans.loading.conform import FITTING, QUARANTINED, conform_star
 from starloom.plans.loading.restart import revenue_by_country_and_category, stage_row_counts
 from starloom.plans.models.recommendations import product_recommendations
 from starloom.plans.star.facts import build_star
+from starloom.plans.star.storing import fact_sales
 from starloom.schemas import BUILT_SALES, CUSTOMERS, FACT_SALES, PRODUCTS, SALES, SALES_FEED
 from starloom.scratch import checkpoint
 from starloom.sinks.warehouse import Warehouse
@@ -122,3 +123,8 @@ def test_conforming_shuffles_few_lines_and_none_twice(spark, shop_dir, warehouse
 def test_a_counted_refresh_leaves_most_sales_in_place(spark, shop_dir, staged):
     assert_as_defined(stage_row_counts(spark, shop_dir), "stage_row_counts", shop_dir)
     assert sum(shuffles(staged[BUILT_SALES.name])) < LINES / 2
+
+
+def test_building_the_fact_leaves_most_sales_in_place(spark, shop_dir, staged):
+    assert_as_defined(fact_sales(spark, shop_dir), "fact_sales", shop_dir)
+    assert sum(shuffles(staged[BUILT_SALES.name])) < LINES / 2
