@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup, sized
+from starloom.operators.stacking import stack
+from starloom.scratch import checkpoint, observed
+from starloom.session import shuffle_width
 
 
 class Pattern(NamedTuple):
@@ -26,6 +29,9 @@ class Pattern(NamedTuple):
 
 # Up to this many texts in a block, comparing them directly is less work than making their signatures.
 SMALL_BLOCK = 32
+# Up to this many, a block's texts go to one task and are signed there, so that their signatures need no shuffle.
+LOCAL_BLOCK = 10_000
+_TEXTS_PER_TASK = 100_000
 
 
 def similar_texts(
@@ -40,20 +46,37 @@ def similar_texts(
     if max_edits not in (1, 2):
         raise ValueError("max_edits must be 1 or 2")
     one_table = right is None
-    right = left if one_table else right
-    large_blocks = sized(right.groupBy(*block).count().where(f"count > {SMALL_BLOCK}")) if block else None
-
-    def signed(rows: DataFrame, name: str, patterns: list[Pattern]) -> DataFrame:
-        texts = rows.select(*block, F.col(text).alias(name)).dropna().distinct()
-        crowded = "true"
-        if large_blocks:
-            texts, crowded = lookup(texts, large_blocks, block, skew_like=rows), "count IS NOT NULL"
-        return _with_signatures(texts, name, patterns, segments, crowded).select(*block, name, "signature")
-
     # Within one table it is enough for the longer text to find the shorter.
     probes = [pattern for pattern in _patterns(segments, max_edits) if pattern.growth >= 0 or not one_table]
-    index = signed(right, "text_b", [pattern for pattern in probes if pattern.shift == pattern.growth == 0])
-    candidates = lookup(signed(left, "text_a", probes), index, ["signature", *block], "inner")
+    patterns = {"text_a": probes, "text_b": [pattern for pattern in probes if pattern.shift == pattern.growth == 0]}
+
+    def signed(sides: Sequence[DataFrame], crowded: str = "true") -> list[DataFrame]:
+        named = [texts.withColumnRenamed("_text", name) for texts, name in zip((sides[0], sides[-1]), patterns)]
+        return [
+            _with_signatures(texts, name, patterns[name], segments, crowded).select(*texts.columns, "signature")
+            for texts, name in zip(named, patterns)
+        ]
+
+    def across_tasks(sides: Sequence[DataFrame]) -> DataFrame:
+        return lookup(*signed(sides), ["signature", *block], "inner").select(*block, *patterns)
+
+    def within_tasks(sides: Sequence[DataFrame], texts: int) -> DataFrame:
+        width = max(shuffle_width(left.sparkSession), texts // _TEXTS_PER_TASK + 1)
+        task = F.pmod(F.hash(*block), F.lit(width))
+        dealt = [side.withColumn("_task", task).repartitionById(width, "_task") for side in sides]
+        probing, index = signed(dealt, f"_texts > {SMALL_BLOCK}")
+        return probing.join(index.hint("shuffle_hash"), ["_task", "signature", *block]).select(*block, *patterns)
+
+    tables = [left] if one_table else [left, right]
+    sides = [rows.select(*block, F.col(text).alias("_text")).dropna().distinct() for rows in tables]
+    if block:
+        sides, texts, largest = _with_block_sizes(sides, block)
+        candidates = within_tasks([side.where(f"_texts <= {LOCAL_BLOCK}") for side in sides], texts)
+        if largest > LOCAL_BLOCK:
+            huge = [side.where(f"_texts > {LOCAL_BLOCK}").drop("_texts") for side in sides]
+            candidates = candidates.union(across_tasks(huge))
+    else:
+        candidates = across_tasks(sides)
     if one_table:
         candidates = candidates.where(
             "length(text_a) > length(text_b) OR (length(text_a) = length(text_b) AND text_a <= text_b)"
@@ -65,6 +88,15 @@ def similar_texts(
     )
 
 
+def _with_block_sizes(sides: Sequence[DataFrame], block: Sequence[str]) -> tuple[list[DataFrame], int, int]:
+    """The sides with the number of ``_texts`` in each row's block, the texts in all, and those of the largest block."""
+    sides = list(map(checkpoint, sides))
+    sizes = stack(sides).groupBy(*block).agg(F.count("*").alias("_texts"))
+    sizes, seen = observed(sizes, texts="coalesce(sum(_texts), 0)", largest="coalesce(max(_texts), 0)")
+    sizes = sized(sizes)
+    return [lookup(side, sizes, block, spread_by=["_text"]) for side in sides], seen.get["texts"], seen.get["largest"]
+
+
 def _patterns(segments: int, max_edits: int) -> list[Pattern]:
     steps = (-1, 0, 1)
     if max_edits == 1:

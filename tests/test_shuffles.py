@@ -5,6 +5,7 @@ from contextlib import closing
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators import similarity
 from starloom.operators.baskets import Baskets
 from starloom.operators.centrality import BasketGraph
 from starloom.operators.joins import sized
@@ -128,3 +129,17 @@ def test_a_counted_refresh_leaves_most_sales_in_place(spark, shop_dir, staged):
 def test_building_the_fact_leaves_most_sales_in_place(spark, shop_dir, staged):
     assert_as_defined(fact_sales(spark, shop_dir), "fact_sales", shop_dir)
     assert sum(shuffles(staged[BUILT_SALES.name])) < LINES / 2
+
+
+def test_the_signatures_of_crowded_blocks_are_not_shuffled(spark):
+    texts = spark.range(2000).selectExpr("id % 10 AS block", "left(md5(string(id)), 16) AS text")
+    assert sum(shuffles(similarity.similar_texts(texts, None, "text", 2, block=["block"]))) <= 3 * 2000
+
+
+def test_a_block_too_large_for_one_task_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "LOCAL_BLOCK", 100)
+    texts = spark.range(200).selectExpr("int(id < 150) + int(id < 10) AS block", "bin(id * 7) AS text", "id")
+    left, right = texts.where("id % 3 > 0").drop("id"), texts.where("id % 2 > 0").drop("id")
+    every_pair = left.toDF("block", "a").join(right.toDF("block", "b"), "block")
+    close = every_pair.selectExpr("*", "levenshtein(a, b) AS distance").where("distance <= 2")
+    assert bag(similarity.similar_texts(left, right, "text", 2, block=["block"])) == bag(close)
