@@ -13,6 +13,7 @@ from starloom.operators.star_join import Dimension, star_join
 from starloom.plans.loading.conform import FITTING, QUARANTINED, conform_star
 from starloom.plans.loading.restart import revenue_by_country_and_category, stage_row_counts
 from starloom.plans.models.recommendations import product_recommendations
+from starloom.plans.quality.amounts import monthly_reconciliation
 from starloom.plans.star.facts import build_star
 from starloom.plans.star.storing import fact_sales
 from starloom.schemas import BUILT_SALES, CUSTOMERS, FACT_SALES, PRODUCTS, SALES, SALES_FEED
@@ -143,3 +144,9 @@ def test_a_block_too_large_for_one_task_loses_no_pair(spark, monkeypatch):
     every_pair = left.toDF("block", "a").join(right.toDF("block", "b"), "block")
     close = every_pair.selectExpr("*", "levenshtein(a, b) AS distance").where("distance <= 2")
     assert bag(similarity.similar_texts(left, right, "text", 2, block=["block"])) == bag(close)
+
+
+def test_reconciling_leaves_most_sales_in_place(spark, shop_dir, star):
+    totals = monthly_reconciliation(read_extract(spark, shop_dir).sales, star.sales)
+    assert sum(shuffles(totals)) < LINES / 2
+    assert_as_defined(totals, "sales_reconciliation", shop_dir)
