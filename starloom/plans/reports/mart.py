@@ -5,7 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.joins import Sized, equal, lookup, sized
+from starloom.operators.joins import equal, sized
+from starloom.operators.star_join import Dimension, star_join
 from starloom.plans.star.cleaning import CLEAN_SALES_COLUMNS
 from starloom.plans.star.dimensions import customer_attributes, product_attributes
 from starloom.plans.star.facts import LINE_NAMES, sales_lines
@@ -33,15 +34,14 @@ def mart_lines(extract: Extract, customer: Sequence[str] = (), product: Sequence
     A dimension of which no attribute is asked for is neither built nor joined.
     """
 
-    def narrow(build, key: str, columns: Sequence[str]) -> tuple[str, Sized]:
-        return key, sized(build(extract).select(key, *columns))
+    def narrow(build, key: str, columns: Sequence[str]) -> Dimension:
+        return Dimension(sized(build(extract).select(key, *columns)), key, nulls_match=key == "product_number")
 
-    wanted = [(product_attributes, "product_number", product), (customer_attributes, "customer_id", customer)]
-    result = lines = sales_lines(extract.sales)
+    # Products come last, so that their long names pass through no shuffle of the lines.
+    wanted = [(customer_attributes, "customer_id", customer), (product_attributes, "product_number", product)]
+    lines = sales_lines(extract.sales)
     steps = [partial(narrow, build, key, columns) for build, key, columns in wanted if columns]
-    for key, attributes in concurrently(lines.sparkSession, steps):
-        result = lookup(result, attributes, key, nulls_match=key == "product_number", skew_like=lines)
-    return result
+    return star_join(lines, concurrently(lines.sparkSession, steps)).select(*lines.columns, *product, *customer)
 
 
 def with_product_attribute(totals: DataFrame, extract: Extract, attribute: str) -> DataFrame:

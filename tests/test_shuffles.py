@@ -14,6 +14,7 @@ from starloom.plans.loading.conform import FITTING, QUARANTINED, conform_star
 from starloom.plans.loading.restart import revenue_by_country_and_category, stage_row_counts
 from starloom.plans.models.recommendations import product_recommendations
 from starloom.plans.quality.amounts import monthly_reconciliation
+from starloom.plans.reports.mart import sales_mart
 from starloom.plans.star.facts import build_star
 from starloom.plans.star.storing import fact_sales
 from starloom.schemas import BUILT_SALES, CUSTOMERS, FACT_SALES, PRODUCTS, SALES, SALES_FEED
@@ -150,3 +151,8 @@ def test_reconciling_leaves_most_sales_in_place(spark, shop_dir, star):
     totals = monthly_reconciliation(read_extract(spark, shop_dir).sales, star.sales)
     assert sum(shuffles(totals)) < LINES / 2
     assert_as_defined(totals, "sales_reconciliation", shop_dir)
+
+
+def test_the_mart_leaves_most_sales_in_place(spark, shop_dir, staged):
+    assert_as_defined(sales_mart(spark, shop_dir), "sales_mart", shop_dir)
+    assert sum(shuffles(staged["sales_mart"])) < LINES / 2
