@@ -17,13 +17,16 @@ REPORTING_PERIOD = (date(2022, 1, 1), date(2025, 12, 31))
 def shipping_lags(lines: DataFrame) -> DataFrame:
     """Per country and year: the mean and exact percentiles of the days to shipment, and the late lines.
 
-    Percentiles come from a count per number of days, so no group's lines are ever gathered or sorted.
+    Percentiles come from a count per number of days, so no group's lines are ever gathered or sorted. Lines without a
+    valid lag are dropped by their count. A filter on the lag itself would move to the scan, with several more copies of
+    the parsing of each date.
     """
+    lag = "greatest(datediff(shipping_date, order_date), -1) AS lag"
     histogram = (
-        lines.selectExpr("*", "year(order_date) AS order_year", "datediff(shipping_date, order_date) AS lag")
-        .where("lag >= 0")
+        lines.selectExpr("*", "year(order_date) AS order_year", lag)
         .groupBy("country", "order_year", "lag")
-        .agg(F.expr("count(*) AS lines"), F.expr("count_if(shipping_date > due_date) AS late"))
+        .agg(F.expr("count_if(lag >= 0) AS lines"), F.expr("count_if(shipping_date > due_date) AS late"))
+        .where("lines > 0")
     )
     return (
         short_running_totals(histogram, "lag", ["lines"], keys=["country", "order_year"])

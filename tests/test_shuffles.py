@@ -15,13 +15,14 @@ from starloom.plans.loading.restart import revenue_by_country_and_category, stag
 from starloom.plans.models.recommendations import product_recommendations
 from starloom.plans.quality.amounts import monthly_reconciliation
 from starloom.plans.reports.mart import sales_mart
+from starloom.plans.reports.shipping import shipping_performance
 from starloom.plans.star.facts import build_star
 from starloom.plans.star.storing import fact_sales
 from starloom.schemas import BUILT_SALES, CUSTOMERS, FACT_SALES, PRODUCTS, SALES, SALES_FEED
 from starloom.scratch import checkpoint
 from starloom.sinks.warehouse import Warehouse
 from starloom.sources.extract import read_extract, read_later_extract
-from tests.support import assert_as_defined, bag, record, sale, settings, shuffles, version, write_tables
+from tests.support import assert_as_defined, bag, executed_plan, record, sale, settings, shuffles, version, write_tables
 
 LINES = 20_000
 KEYS = 1000
@@ -156,3 +157,9 @@ def test_reconciling_leaves_most_sales_in_place(spark, shop_dir, star):
 def test_the_mart_leaves_most_sales_in_place(spark, shop_dir, staged):
     assert_as_defined(sales_mart(spark, shop_dir), "sales_mart", shop_dir)
     assert sum(shuffles(staged["sales_mart"])) < LINES / 2
+
+
+def test_shipping_lags_parse_no_date_in_a_filter(spark, shop_dir):
+    lags = shipping_performance(spark, shop_dir)
+    assert not [step for step in executed_plan(lags).splitlines() if " Filter " in step and "sls_ship_dt" in step]
+    assert_as_defined(lags, "shipping_performance", shop_dir)
