@@ -13,6 +13,7 @@ from starloom.operators.star_join import Dimension, star_join
 from starloom.plans.loading.conform import FITTING, QUARANTINED, conform_star
 from starloom.plans.loading.restart import revenue_by_country_and_category, stage_row_counts
 from starloom.plans.models.recommendations import product_recommendations
+from starloom.plans.quality import keys
 from starloom.plans.quality.amounts import monthly_reconciliation
 from starloom.plans.reports.mart import sales_mart
 from starloom.plans.reports.shipping import shipping_performance
@@ -163,3 +164,16 @@ def test_shipping_lags_parse_no_date_in_a_filter(spark, shop_dir):
     lags = shipping_performance(spark, shop_dir)
     assert not [step for step in executed_plan(lags).splitlines() if " Filter " in step and "sls_ship_dt" in step]
     assert_as_defined(lags, "shipping_performance", shop_dir)
+
+
+def first_checkpoint(monkeypatch, module, job):
+    """The result of a job, and the first frame that ``module`` computed for it."""
+    frames = []
+    monkeypatch.setattr(module, "checkpoint", lambda rows: frames.append(rows.select("*")) or checkpoint(rows))
+    return job(), frames[0]
+
+
+def test_counting_orphans_leaves_most_sales_in_place(spark, shop_dir, monkeypatch):
+    counts, computed = first_checkpoint(monkeypatch, keys, lambda: keys.orphan_counts(spark, shop_dir))
+    assert_as_defined(counts, "orphan_counts", shop_dir)
+    assert sum(shuffles(computed)) < LINES / 2
