@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import lookup, sized
 from starloom.scratch import checkpoint
 
 # The filter has at most this many 64-bit words, whatever the number of keys, so it is safe to broadcast.
@@ -37,6 +38,19 @@ class KeyFilter:
         return rows.join(self._words, F.expr(f"{word} = _filter_word AND {bits} & ~_filter_bits = 0"), how)
 
 
+def sift(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows that are (``semi``) or aren't (``anti``) among ``keys``, by all its columns; nulls match nulls.
+
+    Where the keys are too many to broadcast, only the rows that may have a match are shuffled.
+    """
+    names, table = keys.columns, sized(keys)
+    if table.small or rows.select(names).dtypes != keys.dtypes:
+        return lookup(rows, table, names, how, nulls_match=True)
+    known = KeyFilter(table.rows)
+    checked = lookup(known.passed(rows, *names), table, names, how, nulls_match=True)
+    return checked if how == "semi" else checked.unionByName(known.stopped(rows, *names))
+
+
 def _address(key: Sequence[str]) -> tuple[str, str]:
     """SQL for a key's word and for its bits in that word. A shift uses only the low six bits of its distance."""
     hashed = f"xxhash64({', '.join(f'`{name}`' for name in key)})"

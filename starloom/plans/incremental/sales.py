@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import total_money, total_units
 from starloom.operators.joins import lookup, sized
-from starloom.operators.key_filter import KeyFilter
+from starloom.operators.key_filter import KeyFilter, sift
 from starloom.plans.incremental.messages import newest_messages, stage_keyless
 from starloom.plans.star.cleaning import CLEAN_SALES_COLUMNS, clean_sales, cleaned_sales
 from starloom.schemas import SALES_FEED, Partitioning, Table
@@ -110,7 +110,7 @@ def _stage_summary(warehouse: Warehouse, rewritten_months: DataFrame, touched: D
     """Recount the affected groups from their lines; a highest price can't be updated by subtraction."""
     groups = touched.selectExpr(f"{_MONTH} AS order_month", "sls_prd_key")
     lines = rewritten_months.selectExpr("*", f"{_MONTH} AS order_month")
-    recounted = summarize(lookup(lines, groups, SUMMARY_KEY, "semi", nulls_match=True))
+    recounted = summarize(sift(lines, groups, "semi"))
     return warehouse.stage_upsert(MONTHLY_SUMMARY, recounted, SUMMARY_KEY, groups)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starloom.errors import LayoutError
 from starloom.files import Folder
 from starloom.operators.constraints import in_layout
-from starloom.operators.joins import lookup
+from starloom.operators.key_filter import sift
 from starloom.schemas import Table
 from starloom.scratch import checkpoint, new_folder, observed
 
@@ -142,7 +142,7 @@ class Warehouse:
         if outdated is None:
             outdated = rows = checkpoint(rows)
         touched = partitions_of(outdated, table)
-        kept = lookup(stored.read(table, touched), outdated.select(*keys), keys, "anti", nulls_match=True)
+        kept = sift(stored.read(table, touched), outdated.select(*keys), "anti")
         return self.stage(table, kept.unionByName(rows), replaces=touched)
 
     def publish(self, changes: Sequence[Staged], progress: Mapping[str, Any] | None = None) -> None:

@@ -9,6 +9,7 @@ from starloom.operators import similarity
 from starloom.operators.baskets import Baskets
 from starloom.operators.centrality import BasketGraph
 from starloom.operators.joins import sized
+from starloom.operators.key_filter import sift
 from starloom.operators.star_join import Dimension, star_join
 from starloom.plans.loading.conform import FITTING, QUARANTINED, conform_star
 from starloom.plans.loading.restart import revenue_by_country_and_category, stage_row_counts
@@ -177,3 +178,11 @@ def test_counting_orphans_leaves_most_sales_in_place(spark, shop_dir, monkeypatc
     counts, computed = first_checkpoint(monkeypatch, keys, lambda: keys.orphan_counts(spark, shop_dir))
     assert_as_defined(counts, "orphan_counts", shop_dir)
     assert sum(shuffles(computed)) < LINES / 2
+
+
+@pytest.mark.parametrize("how", ["semi", "anti"])
+def test_sifting_shuffles_only_the_rows_that_may_match(spark, how):
+    rows = spark.range(LINES).selectExpr("nullif(id, 0) AS key", "id")
+    sifted = sift(rows, rows.where("id % 10 = 0").select("key"), how)
+    assert sum(shuffles(sifted)) < LINES / 2
+    assert bag(sifted) == bag(rows.where("id % 10 = 0" if how == "semi" else "id % 10 > 0"))
