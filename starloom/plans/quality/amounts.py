@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import line_amount, total_money
+from starloom.operators.copies import count_copies
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import percentile_of, running_totals
 from starloom.plans.star import rules
@@ -79,8 +80,7 @@ def copied_lines(raw_lines: DataFrame) -> DataFrame:
     """Each raw line that occurs more than once, with its ``copies`` and the revenue that the extra ones add."""
     excess = F.zeroifnull((F.col("copies") - 1) * line_amount("sls_quantity", "sls_price"))
     return (
-        raw_lines.groupBy(raw_lines.columns)
-        .agg(F.count("*").alias("copies"))
+        count_copies(raw_lines, "copies")
         .where("copies > 1")
         .withColumn("excess_revenue", excess.cast("decimal(38,2)"))
     )

@@ -1,5 +1,6 @@
 """How many rows the jobs shuffle once their dimensions are too large to broadcast whole."""
 
+from collections import Counter
 from contextlib import closing
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.operators import similarity
 from starloom.operators.baskets import Baskets
 from starloom.operators.centrality import BasketGraph
+from starloom.operators.copies import ROWS_PER_TASK, count_copies
 from starloom.operators.joins import sized
 from starloom.operators.key_filter import sift
 from starloom.operators.star_join import Dimension, star_join
@@ -15,7 +17,7 @@ from starloom.plans.loading.conform import FITTING, QUARANTINED, conform_star
 from starloom.plans.loading.restart import revenue_by_country_and_category, stage_row_counts
 from starloom.plans.models.recommendations import product_recommendations
 from starloom.plans.quality import keys
-from starloom.plans.quality.amounts import monthly_reconciliation
+from starloom.plans.quality.amounts import copied_lines, monthly_reconciliation
 from starloom.plans.reports.mart import sales_mart
 from starloom.plans.reports.shipping import shipping_performance
 from starloom.plans.star.facts import build_star
@@ -186,3 +188,17 @@ def test_sifting_shuffles_only_the_rows_that_may_match(spark, how):
     sifted = sift(rows, rows.where("id % 10 = 0").select("key"), how)
     assert sum(shuffles(sifted)) < LINES / 2
     assert bag(sifted) == bag(rows.where("id % 10 = 0" if how == "semi" else "id % 10 > 0"))
+
+
+def test_no_task_groups_more_than_its_share_of_different_lines(spark):
+    columns = ["id AS sls_ord_num", "1 AS sls_quantity", "1.50 AS sls_price"]
+    copied = copied_lines(spark.range(3 * ROWS_PER_TASK).union(spark.range(1)).selectExpr(*columns))
+    assert "Aggregate" not in executed_plan(copied).split("Exchange")[-1]
+    assert copied.rdd.getNumPartitions() > 3
+    assert [(row.sls_ord_num, row.copies) for row in copied.collect()] == [(0, 2)]
+
+
+def test_a_row_with_very_many_copies_is_counted_before_the_shuffle(spark):
+    counts = count_copies(spark.range(LINES).selectExpr("IF(id % 10 = 0, id DIV 20, NULL) AS value"), "copies")
+    assert sum(shuffles(counts)) < LINES / 2
+    assert bag(counts) == Counter([(None, LINES * 9 // 10), *[(value, 2) for value in range(LINES // 20)]])
