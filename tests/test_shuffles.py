@@ -18,6 +18,7 @@ from starloom.plans.loading.restart import revenue_by_country_and_category, stag
 from starloom.plans.models.recommendations import product_recommendations
 from starloom.plans.quality import keys
 from starloom.plans.quality.amounts import copied_lines, monthly_reconciliation
+from starloom.plans.reports import revenue
 from starloom.plans.reports.mart import sales_mart
 from starloom.plans.reports.shipping import shipping_performance
 from starloom.plans.star.facts import build_star
@@ -202,3 +203,9 @@ def test_a_row_with_very_many_copies_is_counted_before_the_shuffle(spark):
     counts = count_copies(spark.range(LINES).selectExpr("IF(id % 10 = 0, id DIV 20, NULL) AS value"), "copies")
     assert sum(shuffles(counts)) < LINES / 2
     assert bag(counts) == Counter([(None, LINES * 9 // 10), *[(value, 2) for value in range(LINES // 20)]])
+
+
+def test_the_cube_gets_its_axes_with_most_sales_in_place(spark, shop_dir, monkeypatch):
+    cube, lines = first_checkpoint(monkeypatch, revenue, lambda: revenue.sales_cube(spark, shop_dir))
+    assert_as_defined(cube, "sales_cube", shop_dir)
+    assert sum(shuffles(lines)) < LINES / 2
