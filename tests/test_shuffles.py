@@ -209,3 +209,9 @@ def test_the_cube_gets_its_axes_with_most_sales_in_place(spark, shop_dir, monkey
     cube, lines = first_checkpoint(monkeypatch, revenue, lambda: revenue.sales_cube(spark, shop_dir))
     assert_as_defined(cube, "sales_cube", shop_dir)
     assert sum(shuffles(lines)) < LINES / 2
+
+
+def test_checking_foreign_keys_leaves_most_sales_in_place(spark, shop_dir, monkeypatch):
+    dangling, fact_keys = first_checkpoint(monkeypatch, keys, lambda: keys.foreign_key_check(spark, shop_dir))
+    assert_as_defined(dangling, "foreign_key_check", shop_dir)
+    assert sum(shuffles(fact_keys)) < LINES / 2
