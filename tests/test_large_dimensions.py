@@ -6,6 +6,7 @@ from starloom.operators.joins import sized
 from starloom.operators.packed_numbers import pack_numbers
 from starloom.plans.loading.restart import stage_row_counts
 from starloom.plans.star.facts import KeyResolver
+from starloom.plans.star.storing import fact_sales
 from starloom.schemas import BUILT_SALES, CUSTOMERS, LOCATIONS, PRODUCTS, SALES
 from starloom.sinks.warehouse import Warehouse
 from tests.support import assert_as_defined, bag, record, sale, settings, shuffles, version, write_tables
@@ -71,3 +72,8 @@ def test_customer_keys_equal_those_of_a_plain_join(spark, rows, customer_id, cus
 def test_a_counted_refresh_shuffles_no_sale_for_its_customer(spark, shop_dir, staged):
     assert_as_defined(stage_row_counts(spark, shop_dir), "stage_row_counts", shop_dir)
     assert shuffles(staged[BUILT_SALES.name]) == []
+
+
+def test_building_the_fact_shuffles_no_sale_for_its_customer(spark, shop_dir, staged):
+    assert_as_defined(fact_sales(spark, shop_dir), "fact_sales", shop_dir)
+    assert shuffles(staged[BUILT_SALES.name]) == []
