@@ -5,6 +5,7 @@ import pytest
 from starloom.operators.joins import sized
 from starloom.operators.packed_numbers import pack_numbers
 from starloom.plans.loading.restart import stage_row_counts
+from starloom.plans.quality.amounts import sales_reconciliation
 from starloom.plans.star.facts import KeyResolver
 from starloom.plans.star.storing import fact_sales
 from starloom.schemas import BUILT_SALES, CUSTOMERS, LOCATIONS, PRODUCTS, SALES
@@ -77,3 +78,9 @@ def test_a_counted_refresh_shuffles_no_sale_for_its_customer(spark, shop_dir, st
 def test_building_the_fact_shuffles_no_sale_for_its_customer(spark, shop_dir, staged):
     assert_as_defined(fact_sales(spark, shop_dir), "fact_sales", shop_dir)
     assert shuffles(staged[BUILT_SALES.name]) == []
+
+
+def test_reconciling_shuffles_only_monthly_totals(spark, shop_dir):
+    totals = sales_reconciliation(spark, shop_dir)
+    assert sum(shuffles(totals)) < 10
+    assert_as_defined(totals, "sales_reconciliation", shop_dir)
