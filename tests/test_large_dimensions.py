@@ -5,10 +5,12 @@ import pytest
 from starloom.operators.joins import sized
 from starloom.operators.packed_numbers import pack_numbers
 from starloom.plans.loading.restart import stage_row_counts
+from starloom.plans.quality import keys
 from starloom.plans.quality.amounts import sales_reconciliation
 from starloom.plans.star.facts import KeyResolver
 from starloom.plans.star.storing import fact_sales
 from starloom.schemas import BUILT_SALES, CUSTOMERS, LOCATIONS, PRODUCTS, SALES
+from starloom.scratch import checkpoint
 from starloom.sinks.warehouse import Warehouse
 from tests.support import assert_as_defined, bag, record, sale, settings, shuffles, version, write_tables
 
@@ -84,3 +86,10 @@ def test_reconciling_shuffles_only_monthly_totals(spark, shop_dir):
     totals = sales_reconciliation(spark, shop_dir)
     assert sum(shuffles(totals)) < 10
     assert_as_defined(totals, "sales_reconciliation", shop_dir)
+
+
+def test_counting_orphans_shuffles_only_the_counts(spark, shop_dir, monkeypatch):
+    computed = []
+    monkeypatch.setattr(keys, "checkpoint", lambda rows: computed.append(rows.select("*")) or checkpoint(rows))
+    assert_as_defined(keys.orphan_counts(spark, shop_dir), "orphan_counts", shop_dir)
+    assert sum(shuffles(computed[0])) < 10
