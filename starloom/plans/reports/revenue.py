@@ -1,15 +1,22 @@
 """Revenue over time and across countries, categories and kinds of buyers."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import completed_years
 from starloom.functions.money import total_money, total_units
 from starloom.functions.text import UNKNOWN
+from starloom.operators.joins import sized
+from starloom.operators.ordering import number_rows
+from starloom.operators.star_join import Dimension, star_join
 from starloom.plans.reports.mart import mart_lines, with_product_attribute
 from starloom.plans.star.facts import sales_lines
 from starloom.plans.star.rules import PRODUCT_LINES
 from starloom.scratch import checkpoint
+from starloom.session import concurrently
 from starloom.sources.extract import read_extract
 
 CUBE_AXES = ("order_year", "country", "category")
@@ -48,53 +55,89 @@ def monthly_trend(months: DataFrame) -> DataFrame:
     )
 
 
-def _rolled_up(cells: DataFrame) -> DataFrame:
+class _CellNumbers:
+    """Numbers for the cube's cells in which each axis has bits of its own, so that rolling up is masking.
+
+    Attributes:
+        masks: the bits that each subset of the axes keeps, in the order of ``rolled_up``.
+    """
+
+    def __init__(self, cells: DataFrame):
+        def numbered(axis: str) -> Dimension:
+            values = number_rows(cells.select(axis).distinct(), [axis], f"{axis}_code")
+            return Dimension(sized(values), axis, nulls_match=True)
+
+        self._axes = concurrently(cells.sparkSession, [partial(numbered, axis) for axis in CUBE_AXES])
+        self._shifts, self.masks, shift = {}, [0], 0
+        for values, axis, _ in self._axes:
+            width = values.rows.count().bit_length()
+            self._shifts[f"{axis}_code"] = shift
+            self.masks = [mask | kept for mask in self.masks for kept in ((2**width - 1) << shift, 0)]
+            shift += width
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Add the ``cell`` of each row."""
+        cell = " | ".join(f"shiftleft({code}, {shift})" for code, shift in self._shifts.items())
+        return star_join(rows, self._axes).withColumn("cell", F.expr(cell)).drop(*self._shifts)
+
+
+def _in_each_subset(rows: DataFrame, masks: Sequence[int]) -> DataFrame:
+    return rows.selectExpr("*", f"posexplode(array({', '.join(f'{mask}L' for mask in masks)})) AS (rolled_up, kept)")
+
+
+def _rolled_up(cells: DataFrame, masks: Sequence[int]) -> DataFrame:
     """Each row once for every subset of the axes, with a bit in ``rolled_up`` for each axis that is nulled."""
     bits = dict(zip(CUBE_AXES, reversed(range(len(CUBE_AXES)))))
-    return cells.selectExpr("*", f"explode(sequence(0, {2 ** len(bits) - 1})) AS rolled_up").withColumns(
-        {axis: F.expr(f"IF(getbit(rolled_up, {bit}) = 0, {axis}, NULL)") for axis, bit in bits.items()}
-    )
+    axes = {axis: F.expr(f"IF(getbit(rolled_up, {bit}) = 0, {axis}, NULL)") for axis, bit in bits.items()}
+    return _in_each_subset(cells, masks).withColumns(axes | {"cell": F.expr("cell & kept")}).drop("kept")
 
 
-def _distinct_shares(lines: DataFrame, column: str, name: str) -> DataFrame:
+def _distinct_shares(lines: DataFrame, column: str, name: str, masks: Sequence[int]) -> DataFrame:
     """Rows whose ``name`` adds up, in every group of the cube, to the distinct values of ``column`` there.
 
     Values that occur in exactly the same cells behave alike, so each such class goes through the cube once,
-    with its size. A value's set of cells is no larger than the cube itself.
+    with its size. A value's set of cells is no larger than the cube itself, and is rolled up within its row.
     """
     classes = (
         lines.where(f"{column} IS NOT NULL")
         .groupBy(column)
-        .agg(F.expr(f"sort_array(collect_set(struct({', '.join(CUBE_AXES)}))) AS cells"))
+        .agg(F.expr("sort_array(collect_set(cell)) AS cells"))
         .groupBy("cells")
-        .agg(F.min(column).alias("delegate"), F.count("*").alias(name))
+        .agg(F.count("*").alias(name))
     )
-    return _rolled_up(classes.selectExpr("inline(cells)", "delegate", name)).distinct().drop("delegate")
+    groups = "explode(array_distinct(transform(cells, cell -> cell & kept))) AS cell"
+    shares = _in_each_subset(classes, masks).selectExpr("rolled_up", groups, name)
+    return shares.groupBy("rolled_up", "cell").agg(F.sum(name).alias(name))
 
 
 def revenue_cube(lines: DataFrame) -> DataFrame:
     """Totals for all eight subsets of year, country and category; ``rolled_up`` has a bit for each left out.
 
     A plain cube with two exact distinct counts would copy every line 24 times, so all three parts are reduced
-    before they are rolled up.
+    before they are rolled up. Orders and customers are shuffled with the numbers of their cells, not the names.
     """
     lines = lines.withColumn("order_year", F.year("order_date"))
     lines = checkpoint(lines.select(*CUBE_AXES, "order_number", "customer_id", "quantity", "sales"))
     cells = lines.groupBy(*CUBE_AXES).agg(
         F.expr("count(*) AS lines"), F.expr("sum(quantity) AS quantity"), F.expr("sum(sales) AS sales")
     )
+    cells = checkpoint(cells)
+    numbers = _CellNumbers(cells)
+    lines, masks = numbers.add_to(lines), numbers.masks
     return (
-        _rolled_up(cells)
-        .unionByName(_distinct_shares(lines, "order_number", "orders"), allowMissingColumns=True)
-        .unionByName(_distinct_shares(lines, "customer_id", "customers"), allowMissingColumns=True)
-        .groupBy("rolled_up", *CUBE_AXES)
+        _rolled_up(numbers.add_to(cells), masks)
+        .unionByName(_distinct_shares(lines, "order_number", "orders", masks), allowMissingColumns=True)
+        .unionByName(_distinct_shares(lines, "customer_id", "customers", masks), allowMissingColumns=True)
+        .groupBy("rolled_up", "cell")
         .agg(
+            *[F.max(axis).alias(axis) for axis in CUBE_AXES],
             total_units("lines").alias("line_count"),
             total_units("orders").alias("orders"),
             total_units("customers").alias("customers"),
             total_units("quantity").alias("units"),
             total_money("sales").alias("revenue"),
         )
+        .drop("cell")
     )
 
 

@@ -7,6 +7,7 @@ from starloom.operators.packed_numbers import pack_numbers
 from starloom.plans.loading.restart import stage_row_counts
 from starloom.plans.quality import keys
 from starloom.plans.quality.amounts import sales_reconciliation
+from starloom.plans.reports.revenue import revenue_cube
 from starloom.plans.star.facts import KeyResolver
 from starloom.plans.star.storing import fact_sales
 from starloom.schemas import BUILT_SALES, CUSTOMERS, LOCATIONS, PRODUCTS, SALES
@@ -93,3 +94,25 @@ def test_counting_orphans_shuffles_only_the_counts(spark, shop_dir, monkeypatch)
     monkeypatch.setattr(keys, "checkpoint", lambda rows: computed.append(rows.select("*")) or checkpoint(rows))
     assert_as_defined(keys.orphan_counts(spark, shop_dir), "orphan_counts", shop_dir)
     assert sum(shuffles(computed[0])) < 10
+
+
+@pytest.mark.parametrize("padding", [0, 2000])
+def test_the_cube_rolls_up_the_cells_of_a_buyer_without_shuffling_them(spark, padding):
+    lines = spark.range(LINES, numPartitions=1).selectExpr(
+        "make_date(nullif(2020 + pmod(hash(id, 1), 4), 2020), 1, 1) AS order_date",
+        f"repeat('x', IF(id % 1000 < 7, {padding}, 0)) || nullif(id DIV 12 % 7, 0) AS country",
+        "string(nullif(pmod(hash(id, 2), 8), 0)) AS category",
+        "string(nullif(id DIV 10, 0)) AS order_number",
+        "nullif(id DIV 12, 1) AS customer_id",
+        "int(id % 3) AS quantity",
+        "CAST(id AS decimal(20,2)) AS sales",
+    )
+    cube = revenue_cube(lines)
+    assert sum(shuffles(cube)) < LINES
+    plain = spark.sql(
+        """SELECT grouping_id(), year(order_date), country, category, count(*), count(DISTINCT order_number),
+                  count(DISTINCT customer_id), sum(quantity), sum(sales)
+           FROM {lines} GROUP BY CUBE (year(order_date), country, category)""",
+        lines=lines,
+    )
+    assert bag(cube) == bag(plain)
