@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.errors import LayoutError
+from starloom.operators.joins import sized
+from starloom.operators.packed_numbers import bit_of, block_of
 from starloom.schemas import Table
 
 
@@ -66,7 +68,16 @@ def unsound_keys(rows: DataFrame, key: str) -> DataFrame:
 def dangling_keys(rows: DataFrame, key: str, target: DataFrame, target_key: str) -> DataFrame:
     """Each non-null ``key_value`` that the target lacks, with its ``row_count``.
 
-    Both sides are reduced to one row per key first, so the join has no hot keys.
+    Integer keys of the target are gathered in bitmaps. If those can be broadcast, only dangling keys are shuffled.
+    Otherwise both sides are reduced to at most one row per key first, so the join has no hot keys.
     """
-    known = target.select(F.col(target_key).alias("key_value")).distinct()
-    return _key_counts(rows, key).where("key_value IS NOT NULL").join(known, "key_value", "anti")
+    used = rows.select(F.col(key).alias("key_value")).where("key_value IS NOT NULL")
+    known = target.select(F.col(target_key).alias("key_value"))
+    if not used.dtypes == known.dtypes == [("key_value", "bigint")]:
+        return _key_counts(used, "key_value").join(known.distinct(), "key_value", "anti")
+    block, bit = block_of("key_value"), bit_of("key_value")
+    bitmaps = sized(known.groupBy(F.expr(f"{block} AS _block")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits")))
+    listed = F.expr(f"{block} = _block AND getbit(_bits, {bit}) = 1")
+    if bitmaps.small:
+        return _key_counts(used.join(F.broadcast(bitmaps.rows), listed, "anti"), "key_value")
+    return _key_counts(used, "key_value").join(bitmaps.rows.hint("merge"), listed, "anti")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starloom.operators.constraints import dangling_keys
 from starloom.operators.joins import sized
 from starloom.operators.packed_numbers import pack_numbers
 from starloom.plans.loading.restart import stage_row_counts
@@ -116,3 +117,18 @@ def test_the_cube_rolls_up_the_cells_of_a_buyer_without_shuffling_them(spark, pa
         lines=lines,
     )
     assert bag(cube) == bag(plain)
+
+
+def test_checking_foreign_keys_shuffles_no_customer_that_is_known(spark, shop_dir):
+    dangling = keys.foreign_key_check(spark, shop_dir)
+    assert sum(shuffles(dangling)) < BUYERS / 10
+    assert_as_defined(dangling, "foreign_key_check", shop_dir)
+
+
+@pytest.mark.parametrize("spacing", [1, 2**52 + 1])
+def test_dangling_keys_are_exact_however_far_apart_they_lie(spark, spacing):
+    ids = spark.range(-1000, 1000)
+    rows = ids.union(ids).selectExpr(f"nullif(id, 5) * {spacing} AS reference")
+    target = ids.union(ids).selectExpr(f"IF(id % 5 = 0, NULL, id * {spacing}) AS key")
+    missing = {(number * spacing, 2): 1 for number in range(-1000, 1000, 5) if number != 5}
+    assert bag(dangling_keys(rows, "reference", target, "key")) == missing
