@@ -99,7 +99,7 @@ def test_counting_orphans_shuffles_only_the_counts(spark, shop_dir, monkeypatch)
 
 @pytest.mark.parametrize("padding", [0, 2000])
 def test_the_cube_rolls_up_the_cells_of_a_buyer_without_shuffling_them(spark, padding):
-    lines = spark.range(LINES, numPartitions=1).selectExpr(
+    lines = spark.range(LINES, numPartitions=2).selectExpr(
         "make_date(nullif(2020 + pmod(hash(id, 1), 4), 2020), 1, 1) AS order_date",
         f"repeat('x', IF(id % 1000 < 7, {padding}, 0)) || nullif(id DIV 12 % 7, 0) AS country",
         "string(nullif(pmod(hash(id, 2), 8), 0)) AS category",
