@@ -1,10 +1,12 @@
 """Jobs over many customers who all buy equally often, so that broadcasting the most used keys helps little."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.operators.constraints import dangling_keys
 from starloom.operators.joins import sized
 from starloom.operators.packed_numbers import pack_numbers
+from starloom.operators.star_join import Dimension, star_join
 from starloom.plans.loading.restart import stage_row_counts
 from starloom.plans.quality import keys
 from starloom.plans.quality.amounts import sales_reconciliation
@@ -14,7 +16,7 @@ from starloom.plans.star.storing import fact_sales
 from starloom.schemas import BUILT_SALES, CUSTOMERS, LOCATIONS, PRODUCTS, SALES
 from starloom.scratch import checkpoint
 from starloom.sinks.warehouse import Warehouse
-from tests.support import assert_as_defined, bag, record, sale, settings, shuffles, version, write_tables
+from tests.support import assert_as_defined, bag, frame, record, sale, settings, shuffles, version, write_tables
 
 BUYERS = 4000
 LINES = 3 * BUYERS
@@ -84,6 +86,42 @@ def test_building_the_fact_shuffles_no_sale_for_its_customer(spark, shop_dir, st
     assert shuffles(staged[BUILT_SALES.name]) == []
 
 
+def test_building_the_fact_shuffles_no_sale_for_a_product_that_fits_packed(spark, tmp_path, staged):
+    # A made-up range whose keys take twice the threshold unpacked.
+    tables = {
+        CUSTOMERS: [record(1)],
+        PRODUCTS: [version(f"BK-R{number:05}") for number in range(650)],
+        SALES: [sale(f"O{number}", f"BK-R{number % 700:05}") for number in range(LINES)],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    assert_as_defined(fact_sales(spark, data_dir), "fact_sales", data_dir)
+    assert shuffles(staged[BUILT_SALES.name]) == []
+
+
+@pytest.mark.parametrize(
+    ("rows", "code", "nulls_match", "moved_share"),
+    [
+        pytest.param(500, "id % 450", True, 0, id="all fit"),
+        pytest.param(500, "id % 450", False, 0, id="all fit, nulls apart"),
+        pytest.param(1200, "id", True, 0.65, id="half fit"),
+        pytest.param(500, "least(id, 450)", True, 1, id="one key very often"),
+    ],
+)
+def test_packed_text_keys_give_the_rows_of_a_plain_join(spark, rows, code, nulls_match, moved_share):
+    # Made-up keys that look like parts of a packed list, or differ only in case, padding or accents.
+    endings = ["", ";", "=", "%", "%1", "1=", "1=1;2", ",", "x", "X", "x ", "é", "e", "🚲"]
+    odd = [None, "", "B", *[f"BK-R0001{ending}" for ending in endings]]
+    listed = [*zip(odd[::2], range(-5, 5)), (None, 2**63 - 1), ("B", None), ("", None)]
+    table = spark.range(rows).selectExpr(f"printf('BK-R%05d', {code}) AS code", "id AS number")
+    table = table.union(frame(spark, {"code": "string", "number": "bigint"}, listed))
+    facts = spark.range(LINES).selectExpr(f"printf('BK-R%05d', id % {rows + 9}) AS code")
+    facts = facts.union(frame(spark, {"code": "string"}, [(key,) for key in odd]))
+    joined = star_join(facts, [Dimension(sized(table, ["code"]), "code", nulls_match)])
+    assert max(shuffles(joined), default=0) <= moved_share * LINES
+    plain = facts.join(table.toDF("key", "number"), F.expr("code <=> key" if nulls_match else "code = key"), "left")
+    assert bag(joined) == bag(plain.drop("key"))
+
+
 def test_reconciling_shuffles_only_monthly_totals(spark, shop_dir):
     totals = sales_reconciliation(spark, shop_dir)
     assert sum(shuffles(totals)) < 10
