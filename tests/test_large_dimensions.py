@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators import packed_numbers
 from starloom.operators.constraints import dangling_keys
 from starloom.operators.joins import sized
 from starloom.operators.packed_numbers import pack_numbers
@@ -61,6 +62,9 @@ def staged(monkeypatch):
         pytest.param(30_000, "id", "id + 1", True, id="too many blocks to broadcast"),
         pytest.param(2000, "id", "IF(id = 70, 5000, id + 1)", False, id="one key out of order"),
         pytest.param(2000, "id", "nullif(id, 70)", False, id="one key missing"),
+        pytest.param(2000, "id", "IF(id = 65, 65, id + 1)", False, id="one key twice"),
+        pytest.param(2000, "id", "IF(id IN (70, 71), 141 - id, id)", False, id="two keys swapped"),
+        pytest.param(2000, "id DIV 8", "id - 700", True, id="full blocks and negative keys"),
         pytest.param(2000, "least(id, 1000)", "id + 1", False, id="one id very often"),
         pytest.param(2000, "id * 1000", "id + 1", False, id="ids far apart"),
     ],
@@ -128,6 +132,18 @@ def test_reconciling_shuffles_only_monthly_totals(spark, shop_dir):
     assert_as_defined(totals, "sales_reconciliation", shop_dir)
 
 
+def test_reconciling_packs_the_customer_keys_without_shuffling_each(spark, shop_dir, monkeypatch):
+    computed = []
+
+    def noted(rows):
+        computed.append(rows.select("*"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(packed_numbers, "checkpoint", noted)
+    assert_as_defined(sales_reconciliation(spark, shop_dir), "sales_reconciliation", shop_dir)
+    assert sum(shuffles(computed[0])) < BUYERS / 10
+
+
 def test_counting_orphans_shuffles_only_the_counts(spark, shop_dir, monkeypatch):
     computed = []
     monkeypatch.setattr(keys, "checkpoint", lambda rows: computed.append(rows.select("*")) or checkpoint(rows))
