@@ -69,9 +69,9 @@ class _CellNumbers:
 
         self._axes = concurrently(cells.sparkSession, [partial(numbered, axis) for axis in CUBE_AXES])
         self._shifts, self.masks, shift = {}, [0], 0
-        for values, axis, _ in self._axes:
-            width = values.rows.count().bit_length()
-            self._shifts[f"{axis}_code"] = shift
+        for axis in self._axes:
+            width = axis.table.rows.count().bit_length()
+            self._shifts[f"{axis.key}_code"] = shift
             self.masks = [mask | kept for mask in self.masks for kept in ((2**width - 1) << shift, 0)]
             shift += width
 

@@ -133,11 +133,19 @@ def executed_plan(rows):
 
 def shuffles(rows):
     """Compute a DataFrame, and list the number of rows that each shuffle of its plan wrote."""
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in _exchanges(rows)]
 
+
+def shuffled_columns(rows):
+    """Compute a DataFrame, and list the names of the columns that each shuffle of its plan wrote."""
+    return [set(node.schema().fieldNames()) for node in _exchanges(rows)]
+
+
+def _exchanges(rows):
     def below(node):
         kind = node.getClass().getSimpleName()
         if kind == "ShuffleExchangeExec":
-            yield node.metrics().apply("shuffleRecordsWritten").value()
+            yield node
         if kind == "AdaptiveSparkPlanExec":
             yield from below(node.executedPlan())
         elif kind.endswith("QueryStageExec"):

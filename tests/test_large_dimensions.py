@@ -17,7 +17,18 @@ from starloom.plans.star.storing import fact_sales
 from starloom.schemas import BUILT_SALES, CUSTOMERS, LOCATIONS, PRODUCTS, SALES
 from starloom.scratch import checkpoint
 from starloom.sinks.warehouse import Warehouse
-from tests.support import assert_as_defined, bag, frame, record, sale, settings, shuffles, version, write_tables
+from tests.support import (
+    assert_as_defined,
+    bag,
+    frame,
+    record,
+    sale,
+    settings,
+    shuffled_columns,
+    shuffles,
+    version,
+    write_tables,
+)
 
 BUYERS = 4000
 LINES = 3 * BUYERS
@@ -151,6 +162,20 @@ def test_counting_orphans_shuffles_only_the_counts(spark, shop_dir, monkeypatch)
     assert sum(shuffles(computed[0])) < 10
 
 
+def test_counting_orphans_moves_only_the_business_keys_of_a_sale_to_its_product(spark, tmp_path, monkeypatch):
+    # A made-up shop whose product keys don't all fit in a broadcast, even packed.
+    tables = {
+        CUSTOMERS: [record(number, f"K{number}") for number in range(BUYERS) if number % 97],
+        PRODUCTS: [version(f"BK-R{number:05}") for number in range(2000)],
+        SALES: [sale(f"O{number}", f"BK-R{number % 2050:05}", number % BUYERS) for number in range(LINES)],
+    }
+    data_dir, computed = write_tables(tmp_path, tables), []
+    monkeypatch.setattr(keys, "checkpoint", lambda rows: computed.append(rows.select("*")) or checkpoint(rows))
+    assert_as_defined(keys.orphan_counts(spark, data_dir), "orphan_counts", data_dir)
+    moved = [columns for columns in shuffled_columns(computed[0]) if "customer_id" in columns]
+    assert moved == [{"product_number", "customer_id"}]
+
+
 @pytest.mark.parametrize("padding", [0, 2000])
 def test_the_cube_rolls_up_the_cells_of_a_buyer_without_shuffling_them(spark, padding):
     lines = spark.range(LINES, numPartitions=2).selectExpr(
